@@ -20,9 +20,16 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
-def parse_timestamp(column: ColumnOrName, shape: str = DATE_OR_SECOND) -> Column:
-    """ISO text of exactly the given shape as a time; null otherwise and for impossible dates."""
-    return F.regexp_extract(column, rf"^(?!0000){shape}\z", 0).try_cast("timestamp_ntz")
+def parse_timestamp(
+    column: ColumnOrName, shape: str = DATE_OR_SECOND, padded: bool = False
+) -> Column:
+    """ISO text of exactly the given shape as a time; null otherwise and for impossible dates.
+
+    If the text may be ``padded``, Unicode white space around it is ignored.
+    """
+    space = r"(?U:\s*+)" if padded else ""
+    pattern = rf"^{space}(?!0000)({shape}){space}\z"
+    return F.regexp_extract(column, pattern, 1).try_cast("timestamp_ntz")
 
 
 def parse_date(column: ColumnOrName, formats: Sequence[str]) -> Column:
@@ -32,7 +39,7 @@ def parse_date(column: ColumnOrName, formats: Sequence[str]) -> Column:
 
 def epoch_seconds(column: ColumnOrName) -> Column:
     """Whole seconds from 1970 to a time."""
-    return (as_column(column).cast("timestamp_ntz") - F.expr(_EPOCH)).cast("long")
+    return F.to_unix_timestamp(as_column(column).cast("timestamp_ntz"))
 
 
 def from_epoch_seconds(column: ColumnOrName) -> Column:

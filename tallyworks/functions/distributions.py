@@ -1,7 +1,7 @@
 """Probability distributions that Spark does not have.
 
-The normal functions are long formulas that use their argument many times. They take the name of
-a column, so that the argument is computed once, and they stay inside generated code.
+The normal functions are SQL formulas over a named column, so they run in the JVM on any number of
+rows.
 """
 
 import math
@@ -48,20 +48,25 @@ def polynomial_sql(coefficients: Sequence[float], x: str) -> str:
     return f"({constant!r}D + {x} * {polynomial_sql(higher, x)})" if higher else f"{constant!r}D"
 
 
+def _with_variable(name: str, value: str, formula: str) -> str:
+    """SQL for a formula in which ``name`` stands for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {formula})[0]"
+
+
 def _rational_sql(parts: tuple[Sequence[float], Sequence[float]], x: str) -> str:
-    return f"{polynomial_sql(parts[0], x)} / {polynomial_sql(parts[1], x)}"
+    numerator, denominator = (polynomial_sql(part, "_r") for part in parts)
+    return _with_variable("_r", x, f"{numerator} / {denominator}")
 
 
 def normal_quantile(name: str) -> Column:
     """The standard normal quantile of a column of probabilities; null outside (0, 1)."""
     p = quoted(name)
-    offset = f"({p} - 0.5D)"
-    depth = f"sqrt(-ln(least({p}, 1 - {p})))"
+    offset, depth = f"({p} - 0.5D)", f"sqrt(-ln(least({p}, 1 - {p})))"
     return F.expr(f"""
         CASE WHEN abs({offset}) <= 0.425D
-             THEN {offset} * {_rational_sql(_CENTRE, f"(0.180625D - {offset} * {offset})")}
-             WHEN {depth} <= 5 THEN signum({offset}) * {_rational_sql(_TAIL, f"({depth} - 1.6D)")}
-             ELSE signum({offset}) * {_rational_sql(_FAR_TAIL, f"({depth} - 5)")}
+             THEN {offset} * {_rational_sql(_CENTRE, f"0.180625D - {offset} * {offset}")}
+             WHEN {depth} <= 5 THEN signum({offset}) * {_rational_sql(_TAIL, f"{depth} - 1.6D")}
+             ELSE signum({offset}) * {_rational_sql(_FAR_TAIL, f"{depth} - 5")}
         END""")
 
 
@@ -69,19 +74,20 @@ def normal_tail(name: str) -> Column:
     """The probability that a standard normal value exceeds the column's.
 
     This is the trapezoidal sum for the complementary error function (Matta and Reichel, 1971),
-    which keeps about 13 digits even far out in the tail. Near 0 a Taylor series takes over.
+    which keeps about 13 digits until the tail underflows. Near 0 a Taylor series takes over.
     """
     z = quoted(name)
-    x, square = f"(abs({z}) / sqrt(2))", f"({z} * 0.5D * {z})"
     nodes = [(k / 2) ** 2 for k in range(1, 13)]
-    terms = " + ".join(f"{math.exp(-node)!r}D / ({node}D + {square})" for node in nodes)
+    terms = " + ".join(f"{math.exp(-node)!r}D / ({node}D + _x * _x)" for node in nodes)
+    taylor = polynomial_sql((1, -1 / 3, 1 / 10, -1 / 42), "_x * _x")
     upper = f"""
-        CASE WHEN {x} < 0.02D
-             THEN 0.5D - {x} / sqrt(pi()) * {polynomial_sql((1, -1 / 3, 1 / 10, -1 / 42), square)}
-             ELSE {x} * exp(-{square}) / (2 * pi()) * (0.5D / {square} + {terms})
-                  - if({x} < 2 * pi(), 1 / expm1(4 * pi() * {x}), 0)
+        CASE WHEN _x > 28 THEN 0
+             WHEN _x < 0.02D THEN 0.5D - _x / sqrt(pi()) * {taylor}
+             ELSE _x * exp(-_x * _x) / (2 * pi()) * (0.5D / (_x * _x) + {terms})
+                  - if(_x < 2 * pi(), 1 / expm1(4 * pi() * _x), 0)
         END"""
-    return F.expr(f"if({z} < 0, 1, 0) + if({z} < 0, -1, 1) * {upper}")
+    beyond = _with_variable("_x", f"abs({z}) / sqrt(2)", upper)
+    return F.expr(f"if({z} < 0, 1, 0) + if({z} < 0, -1, 1) * {beyond}")
 
 
 def student_two_sided(statistic: ColumnOrName, dof: ColumnOrName) -> Column:

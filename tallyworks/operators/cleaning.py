@@ -73,6 +73,12 @@ def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     })
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of very few files ahead of a costly parse. A larger scan is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
 def parsed_once(df: DataFrame) -> DataFrame:
     """The same rows, behind a step that later filters cannot be pushed through.
 
@@ -87,6 +93,15 @@ def any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns))
 
 
+def complete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows without a null in the given columns, or in any.
+
+    ``dropna`` makes one condition of all columns, which Parquet cannot use, and which takes the
+    optimizer exponential time once those columns are renamed.
+    """
+    return df.where(~any_null(columns or df.columns))
+
+
 def one_row_per_key(
     df: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName], last: bool = False
 ) -> DataFrame:

@@ -13,13 +13,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import attach
+from tallyworks.operators.joins import join_null_safe
 from tallyworks.operators.models.autoregression import (
     differencing,
     extend,
     forecast_rows,
     last_values,
 )
+from tallyworks.operators.reshape import deal_out
 from tallyworks.operators.timeseries.series import Series
 
 
@@ -34,7 +35,7 @@ class ArimaOrder:
     period: int = 24
 
     def polynomials(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The autoregressive and moving-average lag polynomials; any parameters give stable ones."""
+        """The autoregressive and moving-average lag polynomials, stable for any parameters."""
         cuts = np.cumsum([self.ar, self.seasonal_ar, self.ma])
         spacings = (1, self.period, 1, self.period)
         factors = list(map(_stable_polynomial, np.split(parameters, cuts), spacings))
@@ -57,7 +58,9 @@ def seasonal_arima_forecast(
     recent = history.where(F.col("steps_ahead") > -memory).groupBy(*series.keys).agg(
         last_values(series, memory).alias("_recent")
     )
-    summaries = attach(recent, _lagged_products(history, series, order.period, memory), series.keys)
+    products = _lagged_products(history, series, order.period, memory)
+    joined = join_null_safe(recent.hint("merge"), products, series.keys, "inner")
+    summaries = deal_out(joined, *series.keys)
 
     @F.pandas_udf("array<double>")
     def forecast(products: pd.Series, recent: pd.Series) -> pd.Series:

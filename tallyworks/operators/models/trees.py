@@ -1,10 +1,14 @@
-"""Random forests and boosted trees, trained by MLlib on all rows."""
+"""Random forests and boosted trees, trained by MLlib on all rows.
+
+MLlib samples rows by their position. Rows are therefore laid out by their unique ``key`` first, so
+that a seed gives the same model however they were stored, and after the loss of an executor too.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model, Predictor
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -49,23 +53,38 @@ class TreeModel:
 
 
 def fit_forest_classifier(
-    df: DataFrame, label: str, features: Sequence[str], *, trees: int, seed: int, depth: int = 8
+    df: DataFrame,
+    key: Sequence[str],
+    label: str,
+    features: Sequence[str],
+    *,
+    trees: int,
+    seed: int,
+    depth: int = 6,
 ) -> TreeModel:
     """A random forest for a label coded from 0."""
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
-    return _fit(forest, df, label, features)
+    return _fit(forest, df, key, label, features)
 
 
 def fit_forest_regressor(
-    df: DataFrame, label: str, features: Sequence[str], *, trees: int, seed: int, depth: int = 8
+    df: DataFrame,
+    key: Sequence[str],
+    label: str,
+    features: Sequence[str],
+    *,
+    trees: int,
+    seed: int,
+    depth: int = 6,
 ) -> TreeModel:
     """A random forest for a numeric label."""
     forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=seed)
-    return _fit(forest, df, label, features)
+    return _fit(forest, df, key, label, features)
 
 
 def fit_boosted_regressor(
     df: DataFrame,
+    key: Sequence[str],
     label: str,
     features: Sequence[str],
     *,
@@ -84,13 +103,14 @@ def fit_boosted_regressor(
         featureSubsetStrategy=str(sample_share),
         seed=seed,
     )
-    return _fit(boosting, df, label, features)
+    return _fit(boosting, df, key, label, features)
 
 
-def _fit(estimator: Estimator, df: DataFrame, label: str, features: Sequence[str]) -> TreeModel:
-    """Fit on a layout that depends only on the rows' content, so that a rerun draws the same."""
+def _fit(
+    estimator: Predictor, df: DataFrame, key: Sequence[str], label: str, features: Sequence[str]
+) -> TreeModel:
     rows, found = materialize_and_measure(
-        df.select(F.xxhash64("*").alias("_row"), F.col(label).cast("double"), *features),
+        df.select(F.xxhash64(*key).alias("_row"), F.col(label).cast("double"), *features),
         count=F.count("*"),
         lowest=F.min(label),
         highest=F.max(label),
@@ -103,7 +123,7 @@ def _fit(estimator: Estimator, df: DataFrame, label: str, features: Sequence[str
         math.ceil(found["count"] / MAX_ROWS_PER_TASK),
     )
     laid_out = rows.repartition(tasks, "_row").sortWithinPartitions("_row")
-    ensemble = estimator.fit(_assembled(laid_out, features), {estimator.labelCol: label})
+    ensemble = estimator.setLabelCol(label).fit(_assembled(laid_out, features))
     return TreeModel(spark, tuple(features), ensemble)
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.operators.joins import with_group_values
 from tallyworks.operators.timeseries.series import Series
@@ -40,15 +41,16 @@ class TrendSeasonModel:
 
     seasons: tuple[Season, ...] = HOURLY_SEASONS
     changepoints: int = 25
-    changepoint_range: float = 0.8
+    changepoint_range: float = 0.95
     stiffness: float = 1e-5
-    trend_fade: float = 720.0
+    trend_fade: float = 168.0
     min_values: int = 336
     coverage: float = 0.95
 
     def design(self, steps: np.ndarray, history: int) -> np.ndarray:
         """The regressors at each step: level, slope, bends, then the seasons' waves."""
-        faded = np.where(steps > 0, -self.trend_fade * np.expm1(-np.abs(steps) / self.trend_fade), steps)
+        past, ahead = np.minimum(steps, 0), np.maximum(steps, 0)
+        faded = past - self.trend_fade * np.expm1(-ahead / self.trend_fade)
         elapsed = 1 + faded[:, None] / history
         bends = np.linspace(0, self.changepoint_range, self.changepoints + 1)
         columns = [np.ones_like(elapsed), np.maximum(elapsed - bends, 0)]
@@ -104,7 +106,7 @@ def trend_season_forecast(
         bounded = dict(zip(("predicted", "lower", "upper"), paths))
         return pd.DataFrame({**labels(parts), "steps_ahead": steps, **bounded})
 
-    def schema(**types: str):
+    def schema(**types: str) -> StructType:
         added = [F.lit(None).cast(kind).alias(name) for name, kind in types.items()]
         return blocks.select(*keys, "_history", *added).schema
 

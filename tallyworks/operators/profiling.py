@@ -51,11 +51,11 @@ def numeric_profile(df: DataFrame) -> DataFrame:
     missing. ``position`` is the column's place in the table, from 0.
     """
     is_text = [isinstance(field.dataType, StringType) for field in df.schema]
-    # Within this array NaN marks unreadable text, as every other missing value has become null.
+    # In a text column's cells, NaN marks text that is there but unreadable.
     cells = [
         F.when(F.isnotnull(name), F.coalesce(parse_number(name), F.lit(math.nan)))
         if text
-        else finite(name).cast("double")
+        else F.col(name).cast("double")
         for name, text in zip(map(quoted, df.columns), is_text)
     ]
     number = finite("cell")
@@ -81,7 +81,8 @@ def numeric_profile(df: DataFrame) -> DataFrame:
         "position int, column_name string, stored_as_text boolean",
     )
     profile = columns.join(measured, "position", "left").fillna(0, list(counts))
-    return profile.withColumns(_profile_percents())
+    unreadable = F.when(F.col("stored_as_text"), F.col("unreadable_count")).otherwise(0)
+    return profile.withColumns({"unreadable_count": unreadable, **_profile_percents()})
 
 
 def _profile_percents() -> dict[str, Column]:

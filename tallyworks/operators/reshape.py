@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import record
+from tallyworks.functions.columns import ColumnOrName, record
 from tallyworks.functions.numbers import percent
 from tallyworks.operators.joins import with_group_values
 from tallyworks.storage import materialize
@@ -35,6 +35,14 @@ def matching_labels(conditions: Mapping[str, Column]) -> Column:
     return F.explode(F.array_compact(F.array(*labels)))
 
 
+def deal_out(df: DataFrame, *by: str) -> DataFrame:
+    """Deal the groups out over all shuffle partitions, ahead of a step with much work per row.
+
+    Adaptive execution judges partitions by their bytes, and would merge these into a few tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, with nulls for the columns that a table lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -62,7 +70,9 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stack_columns(df, columns, names=names).groupBy(*names).count()
 
 
-def with_shares(df: DataFrame, shares: Mapping[str, str], within: Sequence[str] = ()) -> DataFrame:
+def with_shares(
+    df: DataFrame, shares: Mapping[str, ColumnOrName], within: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's percent of its group or table; ``shares`` maps new names to measures."""
     totals = {f"_{name}": F.sum(measure) for name, measure in shares.items()}
     with_totals = with_group_values(materialize(df), within, **totals)

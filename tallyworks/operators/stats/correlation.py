@@ -1,9 +1,11 @@
 """Pearson correlations and trend lines."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.distributions import student_two_sided
@@ -12,6 +14,10 @@ from tallyworks.operators.reshape import union_tagged
 from tallyworks.sources.tables import literal_table
 from tallyworks.storage import materialize
 
+_PAIR_MOMENTS = """a bigint, b bigint, n double, moment_ab double,
+    mean_a double, moment_aa double, low_a double, high_a double,
+    mean_b double, moment_bb double, low_b double, high_b double"""
+
 
 def _paired(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
     """``_x`` and ``_y``, both null wherever either is missing, so that every group keeps a row."""
@@ -30,24 +36,65 @@ def _pearson(x: str, y: str) -> Column:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n`` and ``r`` for every two columns, over the rows where both have a finite value."""
-    indices = list(combinations(range(len(columns)), 2))
-    firsts, seconds = (F.expr(f"array({', '.join(map(str, side))})") for side in zip(*indices))
-    cells, pair = F.col("_cells"), F.col("_pair")
-    measured = (
-        df.select(F.array(*[finite(name).cast("double") for name in columns]).alias("_cells"))
-        .withColumn("_pair", F.explode(F.sequence(F.lit(0), F.lit(len(indices) - 1))))
-        .select("_pair", cells[firsts[pair]].alias("_x"), cells[seconds[pair]].alias("_y"))
-        .where("_x IS NOT NULL AND _y IS NOT NULL")
-        .groupBy("_pair")
-        .agg(F.count("*").alias("n"), _pearson("_x", "_y").alias("r"))
+    """``n`` and ``r`` for every two columns, over the rows where both have a finite value.
+
+    Each task reduces its rows to one set of moments per pair by matrix products, which is many
+    times faster than hundreds of SQL aggregates. Spark then pools the tasks' moments.
+    """
+    numbers = df.select(*[F.col(name).cast("double") for name in columns])
+    parts = numbers.mapInArrow(_pair_moments, _PAIR_MOMENTS)
+
+    def offset_from_mean(side: str) -> Column:
+        # A pair has one row per task, which bounds its window.
+        pair, own = Window.partitionBy("a", "b"), F.col(f"mean_{side}")
+        return own - F.sum(own * F.col("n")).over(pair) / F.sum("n").over(pair)
+
+    def pooled(first: str, second: str) -> Column:
+        return F.expr(f"sum(moment_{first}{second} + n * off_{first} * off_{second})")
+
+    r = safe_divide(pooled("a", "b"), F.sqrt(pooled("a", "a") * pooled("b", "b")))
+    both_vary = F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b)")
+    centred = parts.withColumns({f"off_{side}": offset_from_mean(side) for side in "ab"})
+    measured = centred.groupBy("a", "b").agg(
+        F.sum("n").cast("long").alias("n"), F.when(both_vary, clamp(r, -1.0, 1.0)).alias("r")
     )
     names = literal_table(
         df.sparkSession,
-        [(number, columns[a], columns[b]) for number, (a, b) in enumerate(indices)],
-        "_pair int, column_a string, column_b string",
+        [(a, b, columns[a], columns[b]) for a, b in combinations(range(len(columns)), 2)],
+        "a bigint, b bigint, column_a string, column_b string",
     )
-    return names.join(measured, "_pair", "left").fillna(0, ["n"]).drop("_pair")
+    return names.join(measured, ["a", "b"], "left").fillna(0, ["n"]).drop("a", "b")
+
+
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's moments. In each matrix, cell (a, b) is about column a where b is present too."""
+    origin, sums, low, high = np.nan, 0.0, np.inf, -np.inf
+    for batch in filter(len, batches):
+        values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        present = np.isfinite(values)
+        values[~present] = np.nan
+        # Sums are taken from a value of the column itself, so that a large mean costs no digits.
+        origin = np.where(np.isnan(origin), np.fmin.reduce(values, axis=1), origin)
+        shifted, mask = np.where(present, values - origin[:, None], 0), present.astype(float)
+        sums += np.stack(
+            [mask @ mask.T, shifted @ mask.T, shifted**2 @ mask.T, shifted @ shifted.T]
+        )
+        shared = [values if rows.all() else values[:, rows] for rows in present]
+        low = np.fmin(low, np.stack([np.fmin.reduce(v, 1, initial=np.inf) for v in shared], 1))
+        high = np.fmax(high, np.stack([np.fmax.reduce(v, 1, initial=-np.inf) for v in shared], 1))
+    if np.ndim(sums):
+        count, total, squares, products = sums
+        a, b = np.nonzero(np.triu(count, 1))
+        n = count[a, b]
+        row = {"a": a, "b": b, "n": n, "moment_ab": products[a, b] - total[a, b] * total[b, a] / n}
+        for side, cell in (("a", (a, b)), ("b", (b, a))):
+            row |= {
+                f"mean_{side}": origin[cell[0]] + total[cell] / n,
+                f"moment_{side}{side}": squares[cell] - total[cell] ** 2 / n,
+                f"low_{side}": low[cell],
+                f"high_{side}": high[cell],
+            }
+        yield pa.record_batch(row)
 
 
 def trend_line(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:

@@ -4,11 +4,12 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.distributions import student_two_sided
 from tallyworks.functions.numbers import finite, safe_divide, varies
+from tallyworks.operators.cleaning import complete_rows
 from tallyworks.operators.reshape import labelled_rows
 
 # Predictors are taken as collinear when their correlation matrix has an eigenvalue below this.
@@ -36,9 +37,9 @@ def least_squares(
     unique solution or degrees of freedom, and for a constant outcome.
     """
     used = list(dict.fromkeys(name for terms in models.values() for name in (*terms, outcome)))
-    complete = df.select(*by, *[finite(name).cast("double").alias(name) for name in used])
+    numbers = df.select(*by, *[finite(name).cast("double").alias(name) for name in used])
 
-    def covariance(first: str, second: str):
+    def covariance(first: str, second: str) -> Column:
         if first == second:
             return F.var_pop(first) * varies(first).cast("int")
         return F.covar_pop(*sorted((first, second)))
@@ -52,7 +53,7 @@ def least_squares(
             "means": F.array(*map(F.avg, columns)),
             "covariances": F.array(*[covariance(a, b) for a in columns for b in columns]),
         }
-    summaries = complete.dropna(subset=used).groupBy(*by).agg(labelled_rows("model", moments))
+    summaries = complete_rows(numbers, used).groupBy(*by).agg(labelled_rows("model", moments))
 
     @F.pandas_udf("coefficients array<double>, errors array<double>, r_squared double")
     def solve(n: pd.Series, means: pd.Series, covariances: pd.Series) -> pd.DataFrame:

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import finite, percent, varies
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.ordering import row_numbers
-from tallyworks.operators.reshape import labelled_rows
+from tallyworks.operators.reshape import deal_out, labelled_rows
 from tallyworks.storage import materialize
 
 # Trials are dealt out to tasks in lots of this many.
@@ -43,15 +43,15 @@ def bootstrap_standard_error(
         )
     )
 
-    def counting(start: str, stop: str, step: int = 1):
+    def counting(start: str, stop: str | int, step: int = 1) -> Column:
         return F.expr(f"explode(sequence({start}, {stop}, {step}))")
 
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots = populations.where("population_size > 0").select(
+        "_first", "population_size", counting("1", trials, TRIALS_PER_LOT).alias("_lot")
+    )
     picked = f"_first + pmod(xxhash64({seed}, _first, _trial, _draw), population_size)"
     draws = (
-        populations.where("population_size > 0")
-        .select("_first", "population_size", counting("1", trials, TRIALS_PER_LOT).alias("_lot"))
-        .repartition(tasks, "_first", "_lot")
+        deal_out(lots, "_first", "_lot")
         .withColumn("_trial", counting("_lot", f"least(_lot + {TRIALS_PER_LOT - 1}, {trials})"))
         .withColumn("_draw", counting("1", max(sample_sizes)))
         .selectExpr("_first", "_lot", "_trial", "_draw", f"{picked} AS _number")

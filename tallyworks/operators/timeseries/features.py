@@ -46,12 +46,12 @@ def with_lags(
 
     Both are null until the series has that many earlier points.
     """
-    block = series.block_window()
-    columns = {f"lag_{n}": F.lag(series.value, n).over(block) for n in lags}
-    for n in means:
-        complete = F.lag(series.value, n).over(block).isNotNull()
-        columns[f"roll_{n}"] = F.when(complete, F.avg(series.value).over(block.rowsBetween(-n, -1)))
-    return own_rows(series.in_blocks(df, before=max([*lags, *means])).withColumns(columns))
+    blocked = series.in_blocks(df, before=max([*lags, *means]))
+    if means:
+        blocked = series.with_moving_sums(blocked, {f"roll_{n}": range(-n, 0) for n in means})
+    lagged = {f"lag_{n}": F.lag(series.value, n).over(series.block_window()) for n in lags}
+    averaged = {f"roll_{n}": F.col(f"roll_{n}") / n for n in means}
+    return own_rows(blocked.withColumns(lagged | averaged))
 
 
 def forecast_features(

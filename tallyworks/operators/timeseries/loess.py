@@ -8,18 +8,20 @@ block too. Values next to a block's edge agree closely, though not to the last d
 that a single pass over the series would give.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.reshape import union_all
+from tallyworks.operators.reshape import deal_out, union_all
 from tallyworks.operators.timeseries.series import Series
 
 # Passes over season and trend between two updates of the robustness weights.
 INNER_PASSES = 2
+# The fit has settled once a pass moves the residuals by less than this share of their mean size.
+SETTLED = 0.02
 
 
 def loess_decompose(
@@ -55,14 +57,15 @@ def loess_decompose(
             fit = _decompose(observed, period, seasonal_cycles, robust_passes)
         return block.assign(**dict(zip(parts, fit))).loc[block["_own"], columns]
 
-    grouped = union_all(map(blocks, periods)).groupBy(*series.keys, "period", "_block")
+    group = [*series.keys, "period", "_block"]
+    grouped = deal_out(union_all(map(blocks, periods)), *group).groupBy(*group)
     return grouped.applyInPandas(decompose, result.schema)
 
 
 def _decompose(observed: np.ndarray, period: int, cycles: int, robust_passes: int) -> tuple:
     trend_span = 1.5 * period / (1 - 1.5 / cycles)
     trend, weight = np.zeros_like(observed), np.ones_like(observed)
-    slow_part = _smoother(weight, period + 1)
+    slow_part, residual = _smoother(weight, period + 1), observed
     for _ in range(robust_passes + 1):
         over_cycles = _smoother(_by_cycle(weight, period), cycles)
         over_time = _smoother(weight, trend_span)
@@ -73,10 +76,12 @@ def _decompose(observed: np.ndarray, period: int, cycles: int, robust_passes: in
                 drift = np.convolve(drift, np.full(width, 1 / width), "valid")
             seasonal = cyclic[period : period + len(observed)] - slow_part(drift)
             trend = over_time(observed - seasonal)
-        residual = observed - trend - seasonal
+        previous, residual = residual, observed - trend - seasonal
         scale = max(6 * np.median(np.abs(residual)), 1e-9 * np.abs(observed).max(), 1e-300)
         # A trace of weight remains, so that a stretch of outliers can still be fitted.
         weight = np.maximum((1 - np.minimum(np.abs(residual) / scale, 1) ** 2) ** 2, 1e-9)
+        if np.abs(residual - previous).sum() <= SETTLED * np.abs(residual).sum():
+            break
     return trend, seasonal, residual, weight.round(8)
 
 
@@ -85,7 +90,7 @@ def _by_cycle(values: np.ndarray, period: int) -> np.ndarray:
     return np.pad(values, (period, period + -len(values) % period)).reshape(-1, period)
 
 
-def _smoother(weights: np.ndarray, span: float):
+def _smoother(weights: np.ndarray, span: float) -> Callable[[np.ndarray], np.ndarray]:
     """A local linear regression along the first axis, with tricube weights over ``span`` points."""
     radius = int(span // 2)
     offsets = np.arange(-radius, radius + 1) / (radius + 1)

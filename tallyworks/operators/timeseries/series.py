@@ -1,6 +1,10 @@
 """How a table holds time series, and how they are cut into blocks."""
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,6 +51,25 @@ class Series:
         """The rows of one block of :meth:`in_blocks`, in time order."""
         return Window.partitionBy(*self.keys, "_block").orderBy("_tick")
 
+    def with_moving_sums(self, blocked: DataFrame, spans: Mapping[str, range]) -> DataFrame:
+        """Add, under each name, the sum of the values at the given offsets from the row.
+
+        Spark adds up a sliding frame anew for every row. Summing short runs first, and then every
+        run that a span holds, needs far fewer additions and, unlike differences of running totals,
+        loses no digits. Sums are only meaningful where the whole span lies inside the series.
+        """
+        block = self.block_window()
+        run = math.isqrt(max(map(len, spans.values())))
+        runs = blocked.withColumn("_run", F.sum(self.value).over(block.rowsBetween(0, run - 1)))
+
+        def total(span: range) -> Column:
+            in_runs = len(span) - len(span) % run
+            terms = [F.lead("_run", offset) for offset in span[:in_runs:run]]
+            terms += [F.lead(self.value, offset) for offset in span[in_runs:]]
+            return reduce(add, [term.over(block) for term in terms])
+
+        return runs.withColumns({name: total(span) for name, span in spans.items()}).drop("_run")
+
 
 def own_rows(blocked: DataFrame) -> DataFrame:
     """Undo :meth:`Series.in_blocks`."""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import finite, parse_number
+from tallyworks.operators.cleaning import complete_rows
 from tallyworks.sources.delimited import CsvExport
 
 ACCOUNTS = CsvExport(
@@ -19,14 +20,15 @@ YES, NO = "Yes", "No"
 
 def typed_accounts(raw: DataFrame) -> DataFrame:
     """Accounts with both charges as finite numbers or null."""
-    return raw.withColumns(
-        {"monthly_charges": finite("monthly_charges"), "total_charges": parse_number("total_charges")}
-    )
+    return raw.withColumns({
+        "monthly_charges": finite("monthly_charges"),
+        "total_charges": parse_number("total_charges"),
+    })
 
 
 def complete_accounts(raw: DataFrame) -> DataFrame:
     """The typed accounts that lack no value, which are the ones the analyses count."""
-    return typed_accounts(raw).dropna()
+    return complete_rows(typed_accounts(raw))
 
 
 def has_left() -> Column:

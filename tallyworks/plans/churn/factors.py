@@ -28,4 +28,4 @@ def churn_forest(accounts: DataFrame, trees: int = 100, seed: int = 42) -> TreeM
     """A random forest that predicts churn from all attributes of all accounts."""
     coded = label_codes(accounts)
     features = [name for name in coded.columns if name not in ("customer_id", "churn")]
-    return fit_forest_classifier(coded, "churn", features, trees=trees, seed=seed)
+    return fit_forest_classifier(coded, ["customer_id"], "churn", features, trees=trees, seed=seed)

@@ -17,7 +17,9 @@ def cohort_report(
 ) -> JobResult:
     """Write size, churn and mean charges of the tenure cohorts to OUTPUT/tenure_cohorts."""
     complete, dropped = _load(spark, accounts, csv_options)
-    return publish(tenure_cohorts(complete), f"{output}/tenure_cohorts", ["cohort_order"], **dropped)
+    return publish(
+        tenure_cohorts(complete), f"{output}/tenure_cohorts", ["cohort_order"], **dropped
+    )
 
 
 def factor_report(

@@ -68,9 +68,17 @@ def account_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def charge_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of monthly charges by phone lines or internet service, and churn status."""
     services, names = ("multiple_lines", "internet_service"), ("attribute", "category")
-    charges = stack_columns(_complete(spark, data_dir), services, ["churn", "monthly_charges"], names)
+    charges = stack_columns(
+        _complete(spark, data_dir), services, ["churn", "monthly_charges"], names
+    )
     return box_stats(charges, "monthly_charges", [*names, "churn"]).select(
-        *names, "churn", F.col("n").alias("accounts"), *QUARTILES, "whisker_low", "whisker_high", "outliers"
+        *names,
+        "churn",
+        F.col("n").alias("accounts"),
+        *QUARTILES,
+        "whisker_low",
+        "whisker_high",
+        "outliers",
     )
 
 

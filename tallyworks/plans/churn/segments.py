@@ -26,11 +26,19 @@ ADD_ONS = (
 # Cohorts by months of tenure: 0-3, 4-6, 7-12, 13-24, and 25 or more.
 TENURE_COHORTS = Bands(
     (0, 4, 7, 13, 25, math.inf),
-    ("New Customers", "Early Adopters", "Settling Customers", "Established Users", "Loyal Customers"),
+    (
+        "New Customers",
+        "Early Adopters",
+        "Settling Customers",
+        "Established Users",
+        "Loyal Customers",
+    ),
 )
 
 
-def churn_by_category(accounts: DataFrame, attributes: Sequence[str] = MAIN_ATTRIBUTES) -> DataFrame:
+def churn_by_category(
+    accounts: DataFrame, attributes: Sequence[str] = MAIN_ATTRIBUTES
+) -> DataFrame:
     """Accounts per churn status within each value of each attribute, and their percent of it."""
     names = ("attribute", "category")
     as_text = accounts.select("churn", *[F.col(name).cast("string") for name in attributes])
@@ -72,8 +80,8 @@ def churn_by_tenure(accounts: DataFrame) -> DataFrame:
 def tenure_cohorts(accounts: DataFrame, cohorts: Bands = TENURE_COHORTS) -> DataFrame:
     """Size, churn and mean charges of each tenure cohort, to two places."""
     charges = ("monthly_charges", "total_charges")
-    placed = accounts.withColumn("cohort_order", cohorts.order("tenure")).dropna(subset="cohort_order")
-    sums = placed.groupBy("cohort_order").agg(
+    placed = accounts.withColumn("cohort_order", cohorts.order("tenure"))
+    sums = placed.dropna(subset="cohort_order").groupBy("cohort_order").agg(
         F.count("*").alias("accounts"),
         F.count_if(has_left()).alias("churned"),
         *[F.sum(exact(name)).alias(name) for name in charges],
@@ -84,7 +92,10 @@ def tenure_cohorts(accounts: DataFrame, cohorts: Bands = TENURE_COHORTS) -> Data
         "accounts",
         "churned",
         round_percent("churned", "accounts", 2).cast("double").alias("churn_pct"),
-        *[round_ratio(name, "accounts", 2).cast("double").alias(f"mean_{name}") for name in charges],
+        *[
+            round_ratio(name, "accounts", 2).cast("double").alias(f"mean_{name}")
+            for name in charges
+        ],
     )
 
 

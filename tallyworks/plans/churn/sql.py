@@ -29,7 +29,8 @@ WITH complete AS MATERIALIZED (
            ('Settling Customers', 3, 7, 12), ('Established Users', 4, 13, 24),
            ('Loyal Customers', 5, 25, 2147483647)
 )"""
-_CATEGORIES = "SELECT '@' AS attribute, @::VARCHAR AS category, churn, monthly_charges FROM complete"
+_CATEGORIES = """
+SELECT '@' AS attribute, @::VARCHAR AS category, churn, monthly_charges FROM complete"""
 
 CHURN_BY_CATEGORY = f"""{_COMPLETE}
 SELECT attribute, category, churn, count(*) AS accounts,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import finite, round_half_even, round_percent, sum_or_zero
-from tallyworks.operators.cleaning import fill_missing
+from tallyworks.operators.cleaning import complete_rows, fill_missing
 from tallyworks.operators.ordering import top_k
 from tallyworks.operators.profiling import defect_impact
 from tallyworks.operators.quantiles import describe
@@ -87,7 +87,7 @@ def approximate_percentiles(
     """Percentiles per payer and category from mergeable sketches, within 1 / accuracy in rank."""
     group = ["payer", "service_category"]
     shares = [pct / 100 for pct in percents]
-    sketched = claims.dropna(subset=[*group, "paid_amount"]).groupBy(*group).agg(
+    sketched = complete_rows(claims, [*group, "paid_amount"]).groupBy(*group).agg(
         F.count("*").alias("n"), F.percentile_approx("paid_amount", shares, accuracy).alias("found")
     )
     rows = {
@@ -122,13 +122,19 @@ def monthly_trend(claims: DataFrame) -> DataFrame:
     members = stack_columns(
         claims.withColumn("all", F.lit("all")), ["all", *DIMENSIONS], ["claim_month", "paid_amount"]
     )
-    totals = materialize(members.groupBy(*MEMBER, "claim_month").agg(F.sum("paid_amount").alias("paid")))
+    totals = materialize(
+        members.groupBy(*MEMBER, "claim_month").agg(F.sum("paid_amount").alias("paid"))
+    )
 
     # The calendar bounds both the list of months and each member's window.
     payers = totals.where(F.col("dimension") == "payer")
     months = payers.agg(F.collect_set("claim_month")).scalar()
     every_month = payers.select(*MEMBER).distinct().withColumn("months", months)
-    grid = union_all([totals, every_month.select(*MEMBER, F.explode("months").alias("claim_month"))])
+    grid = union_all(
+        [totals, every_month.select(*MEMBER, F.explode("months").alias("claim_month"))]
+    )
     month_start = F.expr("make_date(claim_month div 100, claim_month % 100, 1) AS month_start")
     filled = grid.groupBy(*MEMBER, month_start).agg(sum_or_zero("paid").alias("total_paid"))
-    return filled.withColumn("median_paid", F.median("total_paid").over(Window.partitionBy(*MEMBER)))
+    return filled.withColumn(
+        "median_paid", F.median("total_paid").over(Window.partitionBy(*MEMBER))
+    )

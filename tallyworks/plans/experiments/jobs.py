@@ -3,6 +3,8 @@
 An export without an ``experiment_id`` is taken as a single experiment with the id 1.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallyworks.functions.dates import parse_date
 from tallyworks.operators.profiling import table_profile
 from tallyworks.operators.reshape import union_tagged
 from tallyworks.plans.experiments import campaigns, revenue
-from tallyworks.plans.experiments.campaigns import ARM_KEY, ARMS
+from tallyworks.plans.experiments.campaigns import ARMS
 from tallyworks.sources.delimited import CsvExport, CsvOptions
 from tallyworks.sources.reports import JobResult, publish, write_report
 from tallyworks.storage import materialize
@@ -61,7 +63,7 @@ def revenue_test_report(
     orders: str,
     visitors: str,
     output: str,
-    day_formats: tuple[str, ...] = VISITOR_DAY_FORMATS,
+    day_formats: Sequence[str] = VISITOR_DAY_FORMATS,
     csv_options: CsvOptions | None = None,
 ) -> JobResult:
     """Test conversion, order value and revenue per visitor, writing OUTPUT/tests.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.labels import padded_id, title_label
+from tallyworks.operators.cleaning import complete_rows
 from tallyworks.operators.ordering import running_mean
 from tallyworks.operators.profiling import events_per_entity, table_profile
 from tallyworks.operators.quantiles import exceedance
@@ -99,7 +100,7 @@ def order_revenue_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_per_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers of each arm placed one order, two orders, and so on."""
     orders = _orders(spark, data_dir).select("transaction_id", *ARM_KEY, "visitor_id")
-    spread = events_per_entity(orders.dropna().distinct(), "visitor_id", ARM_KEY)
+    spread = events_per_entity(complete_rows(orders).distinct(), "visitor_id", ARM_KEY)
     return spread.withColumnsRenamed(
         {"events": "order_count", "entities": "buyers", "mean_events": "mean_orders"}
     )

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import aliased
 from tallyworks.functions.numbers import exact, finite, safe_divide, sum_or_zero, varies
+from tallyworks.operators.cleaning import complete_rows
 from tallyworks.operators.joins import attach
 from tallyworks.operators.quantiles import trim_by_percentile
 from tallyworks.operators.reshape import labelled_rows, union_tagged
-from tallyworks.operators.stats.significance import chi_square, is_significant, mann_whitney, welch_t
+from tallyworks.operators.stats.significance import (
+    chi_square,
+    is_significant,
+    mann_whitney,
+    welch_t,
+)
 from tallyworks.plans.experiments.campaigns import ARM_KEY, ARMS, DAY_KEY, report_date
 from tallyworks.storage import materialize
 
@@ -30,7 +36,7 @@ METRICS = {
 
 def usable_orders(raw: DataFrame) -> DataFrame:
     """The distinct orders that lack no value."""
-    return raw.withColumn("revenue", finite("revenue")).dropna().distinct()
+    return complete_rows(raw).where(finite("revenue").isNotNull()).distinct()
 
 
 def mark_contaminated(orders: DataFrame) -> DataFrame:

@@ -56,9 +56,10 @@ FROM (
     ) USING (experiment_id, metric)
 )"""
 
+_FIGURES = {"n": "count", "mean": "avg", "median": "median", "std": "stddev_pop"}
 _PER_ARM = ", ".join(
     f"{function}(v) FILTER (arm = '{arm}') AS {name}_{arm.lower()}"
-    for name, function in {"n": "count", "mean": "avg", "median": "median", "std": "stddev_pop"}.items()
+    for name, function in _FIGURES.items()
     for arm in "AB"
 )
 

@@ -13,10 +13,10 @@ from tallyworks.errors import InputError
 from tallyworks.functions.dates import parse_timestamp
 from tallyworks.functions.numbers import parse_number
 from tallyworks.functions.text import map_values, normalize_text, strip
-from tallyworks.operators.cleaning import parsed_once
+from tallyworks.operators.cleaning import across_cores, parsed_once
 from tallyworks.operators.joins import attach
 from tallyworks.plans.marketing.channels import AFFILIATE, normalized_channel
-from tallyworks.sources.delimited import read_lines_with_headers, split_fields, unquote
+from tallyworks.sources.delimited import read_lines_with_headers, split_fields
 from tallyworks.storage import materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,7 @@ AD_COLUMNS = (
     "ad_source", "platform", "country", "campaign", "campaign_id", "campaign_start_date",
     "affiliate_name", "affiliate_id", "spend_usd", "conversions",
 )
+AFFILIATE_TITLES = ["affiliate_name", "affiliate_id"]
 
 # Other titles of the standard columns: in every file, and in files of ad networks only.
 COMMON_ALIASES = {
@@ -65,30 +66,19 @@ def conform_ads(lines: DataFrame) -> DataFrame:
     """
     name = F.col("file_name")
     ad_lines = lines.where(name.endswith(".csv") & ~name.rlike("(?i)purchase"))
-    layouts = _checked_layouts(ad_lines)
     ids = [column for column in lines.columns if column == "line_id"]
-    split = parsed_once(
-        attach(ad_lines, layouts, _LAYOUT_KEY).select(
-            *ids, *layouts.drop(*_LAYOUT_KEY).columns, split_fields("line_text").alias("fields")
-        )
-    )
+    fields = F.concat("stand_ins", split_fields("line_text")).alias("fields")
+    layouts = _checked_layouts(ad_lines)
+    split = attach(across_cores(ad_lines), layouts, _LAYOUT_KEY).select("*", fields)
+    picked = [f"get(fields, positions[{n}]) AS {column}" for n, column in enumerate(AD_COLUMNS)]
+    cells = parsed_once(split.selectExpr(*ids, "is_affiliate", *picked))
 
     network = ~F.col("is_affiliate")
-    stand_ins = {
-        "ad_source": F.col("file_source"),
-        **dict.fromkeys(("platform", "country", "campaign", "campaign_id"), F.when(network, "unknown")),
-    }
-
-    def cell(column: str) -> Column:
-        written = unquote(F.try_element_at("fields", f"{column}_at"))
-        return F.when(F.isnotnull(f"{column}_at"), written).otherwise(stand_ins.get(column))
-
-    cells = split.select(*ids, "is_affiliate", *[cell(c).alias(c) for c in AD_COLUMNS])
     return cells.withColumns({
         **normalized_channel(),
         "campaign": normalize_text("campaign", "lower"),
         "campaign_id": normalize_text("campaign_id"),
-        "campaign_start_date": parse_timestamp(strip("campaign_start_date")),
+        "campaign_start_date": parse_timestamp("campaign_start_date", padded=True),
         "affiliate_name": F.when(network, "").otherwise(normalize_text("affiliate_name")),
         "affiliate_id": F.when(network, "").otherwise(normalize_text("affiliate_id")),
         "spend_usd": F.coalesce(parse_number("spend_usd"), F.lit(0.0)),
@@ -103,46 +93,57 @@ def _checked_layouts(ad_lines: DataFrame) -> DataFrame:
         F.count("*").alias("rows"),
         F.min("folder").alias("folder"),
     )
-    lacks_spend = ~F.col("is_affiliate") & F.isnull("spend_usd_at")
     layouts, found = materialize_and_measure(
         _with_layout(files),
         files=F.sum("files"),
         rows=F.sum("rows"),
-        unusable=F.min(F.when(lacks_spend, F.concat_ws("/", "folder", "file_name"))),
+        unusable=F.min(F.when(F.col("lacks_spend"), F.concat_ws("/", "folder", "file_name"))),
     )
     if not found["files"]:
         raise InputError("There is no ad file with data.")
     if found["unusable"]:
         raise InputError(f"The ad file {found['unusable']} has no spend column.")
     log.info("Loading %d ad rows from %d files.", found["rows"], found["files"])
-    return layouts.drop("files", "rows", "folder")
+    return layouts.select(*_LAYOUT_KEY, "is_affiliate", "stand_ins", "positions")
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    """Add ``is_affiliate``, ``file_source`` and ``<column>_at``, each column's field number."""
-    plain_titles = F.transform(
-        split_fields("header_text"), lambda title: F.translate(F.lower(strip(unquote(title))), " ", "_")
-    )
+    """Add, for each of ``AD_COLUMNS``, the text that stands in if it is absent, and its position.
+
+    Positions count from 0 through the ``stand_ins`` and then on through the fields of a line.
+    """
     affiliate = F.col("is_affiliate")
+    network = ~affiliate
+
+    def plain(title: Column) -> Column:
+        return F.translate(F.lower(strip(title)), " ", "_")
 
     def standard(title: Column) -> Column:
-        common = map_values(title, COMMON_ALIASES, keep_unmapped=True)
-        return F.coalesce(F.when(~affiliate, map_values(title, NETWORK_ALIASES)), common)
+        dates_campaign = (title == "date_day") & ~F.array_contains("titles", "campaign_start_date")
+        own = F.when(dates_campaign, "campaign_start_date").otherwise(
+            map_values(title, NETWORK_ALIASES)
+        )
+        return F.coalesce(F.when(network, own), map_values(title, COMMON_ALIASES), title)
 
-    def position(title: str) -> Column:
-        return F.nullif(F.array_position("titles", title), F.lit(0)).cast("int")
+    def position(column: Column, stand_in: Column) -> Column:
+        found = F.array_position("titles", column)
+        is_read = (found > 0) & (network | (column != "ad_source"))
+        return F.when(is_read, found + (len(AD_COLUMNS) - 1)).otherwise(stand_in).cast("int")
 
-    positions = {column: position(column) for column in AD_COLUMNS}
-    positions["ad_source"] = F.when(~affiliate, position("ad_source"))
-    positions["campaign_start_date"] = F.coalesce(
-        position("campaign_start_date"), F.when(~affiliate, position("date_day"))
-    )
     from_name = F.regexp_replace(F.lower("file_name"), r"\.csv\z|_ads_2025|_ads", "")
+    unknown = F.when(network, "unknown")
+    stand_ins = {
+        **dict.fromkeys(AD_COLUMNS, F.lit(None)),
+        **dict.fromkeys(("platform", "country", "campaign", "campaign_id"), unknown),
+        "ad_source": F.when(affiliate, AFFILIATE).otherwise(from_name),
+    }
     return (
-        files.withColumn("titles", plain_titles)
-        .withColumn("is_affiliate", F.arrays_overlap("titles", F.lit(["affiliate_id", "affiliate_name"])))
+        files.withColumn("titles", F.transform(split_fields("header_text"), plain))
+        .withColumn("is_affiliate", F.arrays_overlap("titles", F.lit(AFFILIATE_TITLES)))
         .withColumn("titles", F.transform("titles", standard))
-        .withColumn("file_source", F.when(affiliate, AFFILIATE).otherwise(from_name))
-        .withColumns({f"{column}_at": at for column, at in positions.items()})
-        .drop("titles")
+        .withColumns({
+            "lacks_spend": network & ~F.array_contains("titles", "spend_usd"),
+            "stand_ins": F.array(*stand_ins.values()),
+            "positions": F.transform(F.lit(list(AD_COLUMNS)), position),
+        })
     )

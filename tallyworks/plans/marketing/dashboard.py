@@ -151,7 +151,9 @@ def cost_revenue_trend(
 ) -> DataFrame:
     """``Costs`` and ``Revenue`` of every period that has either, at each grain."""
     amounts = union_all([
-        ads.select(F.to_date("campaign_start_date").alias("day"), exact("spend_usd").alias("Costs")),
+        ads.select(
+            F.to_date("campaign_start_date").alias("day"), exact("spend_usd").alias("Costs")
+        ),
         purchases.select(
             F.to_date("purchase_date").alias("day"), exact("purchase_amount").alias("Revenue")
         ),
@@ -174,9 +176,13 @@ def filter_choices(purchases: DataFrame, ads: DataFrame) -> DataFrame:
         stack_columns(side.select(*dimensions).distinct(), dimensions) for side in (purchases, ads)
     )
     found_in = (
-        F.when(~F.col("in_right"), "purchases_only").when(~F.col("in_left"), "ads_only").otherwise("both")
+        F.when(~F.col("in_right"), "purchases_only")
+        .when(~F.col("in_left"), "ads_only")
+        .otherwise("both")
+    )
+    members = compare_keys(bought, advertised).select(
+        "dimension", "member", found_in.alias("found_in")
     )
-    members = compare_keys(bought, advertised).select("dimension", "member", found_in.alias("found_in"))
     return row_numbers(members, ["dimension"], ["member"], "sort_position")
 
 
@@ -186,8 +192,8 @@ def monthly_buyers(purchases: DataFrame) -> DataFrame:
     Sketches merge, so totals count a user once without a second pass or a shuffle of user ids.
     """
     month = period_start("purchase_date", "month").alias("month_start")
-    placed = parsed_once(purchases.select(month, "ad_source", "user_id", "purchase_amount")).dropna()
-    cells = placed.groupBy("month_start", "ad_source").agg(
+    needed = parsed_once(purchases.select(month, "ad_source", "user_id", "purchase_amount"))
+    cells = needed.dropna().groupBy("month_start", "ad_source").agg(
         F.count("*").alias("purchases"),
         F.sum(exact("purchase_amount")).alias("amount"),
         F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"),

@@ -58,7 +58,10 @@ def cac_by_channel(purchases: DataFrame, ads: DataFrame) -> DataFrame:
     their next purchase. The two dates span the first purchases of the channel's customers.
     """
     channels = join_filled(
-        _new_customers(purchases, CHANNEL), _spend(ads, CHANNEL), CHANNEL, ["new_customers", "spend"]
+        _new_customers(purchases, CHANNEL),
+        _spend(ads, CHANNEL),
+        CHANNEL,
+        ["new_customers", "spend"],
     )
     return channels.select(*CHANNEL, *_cost_columns(), "first_purchase_date", "last_purchase_date")
 

@@ -24,7 +24,11 @@ LTV_REPORT = CsvExport(
 
 
 def cac_report(
-    spark: SparkSession, purchases: str, ads: str, output: str, csv_options: CsvOptions | None = None
+    spark: SparkSession,
+    purchases: str,
+    ads: str,
+    output: str,
+    csv_options: CsvOptions | None = None,
 ) -> JobResult:
     """Write acquisition cost per channel to OUTPUT/cac, from a purchase CSV and an ad folder."""
     bought = read_purchases(spark, purchases, csv_options)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import parse_timestamp
 from tallyworks.functions.numbers import parse_number
-from tallyworks.functions.text import normalize_text, strip
+from tallyworks.functions.text import normalize_text
 from tallyworks.plans.marketing.channels import normalized_channel
 from tallyworks.sources.delimited import CsvExport, CsvOptions
 from tallyworks.storage import measure
@@ -34,7 +34,7 @@ def conform_purchases(raw: DataFrame) -> DataFrame:
     """
     return raw.withColumns({
         "user_id": normalize_text("user_id"),
-        "purchase_date": parse_timestamp(strip("purchase_date")),
+        "purchase_date": parse_timestamp("purchase_date", padded=True),
         "purchase_amount": F.coalesce(parse_number("purchase_amount"), F.lit(0.0)),
         **normalized_channel(),
     })

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.operators.cleaning import across_cores
 from tallyworks.plans.marketing import dashboard, economics
 from tallyworks.plans.marketing.ads import AD_LINES, conform_ads
 from tallyworks.plans.marketing.dashboard import Selection, YearView
@@ -13,6 +14,7 @@ from tallyworks.plans.marketing.purchases import (
     count_unreadable_dates,
 )
 from tallyworks.sources.tables import read_table
+from tallyworks.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +24,13 @@ FOCUS = Selection(countries=("US", "GB", "DE"), platforms=("ios",), sources=("go
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform_purchases(read_table(spark, data_dir, "purchases", PURCHASES.schema))
+    raw = read_table(spark, data_dir, "purchases", PURCHASES.schema)
+    return conform_purchases(across_cores(raw))
+
+
+def _stored_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard reads purchases three times, so their text is parsed once beforehand."""
+    return materialize(_purchases(spark, data_dir).drop("affiliate_id", "affiliate_name"))
 
 
 def _year_view(purchases: DataFrame, ads: DataFrame) -> YearView:
@@ -45,7 +53,9 @@ def ad_exports_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cac_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a new customer costs per source, platform and country."""
-    return economics.cac_by_channel(_purchases(spark, data_dir), ad_exports_conform(spark, data_dir))
+    return economics.cac_by_channel(
+        _purchases(spark, data_dir), ad_exports_conform(spark, data_dir)
+    )
 
 
 def affiliate_cac(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +78,7 @@ def purchase_campaign_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting year's headline figures, overall and for the focus markets."""
-    purchases = _purchases(spark, data_dir)
+    purchases = _stored_purchases(spark, data_dir)
     view = _year_view(purchases, ad_exports_conform(spark, data_dir))
     selections = {"all": Selection(), "focus": FOCUS}
     return dashboard.marketing_kpis(view.cac, view.ltv, view.purchases(purchases), selections)
@@ -76,21 +86,23 @@ def marketing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_economics_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting year's cost, value and profit per source, platform and country."""
-    purchases = _purchases(spark, data_dir)
+    purchases = _stored_purchases(spark, data_dir)
     view = _year_view(purchases, ad_exports_conform(spark, data_dir))
     return dashboard.unit_economics(view.cac, view.purchases(purchases))
 
 
 def cost_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting year's cost beside its revenue per day, week, month and quarter."""
-    purchases, ads = _purchases(spark, data_dir), ad_exports_conform(spark, data_dir)
+    purchases, ads = _stored_purchases(spark, data_dir), ad_exports_conform(spark, data_dir)
     view = _year_view(purchases, ads)
     return dashboard.cost_revenue_trend(view.ads(ads), view.purchases(purchases))
 
 
 def channel_value_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values on offer as filters, and whether each has spend, purchases or both."""
-    return dashboard.filter_choices(_purchases(spark, data_dir), ad_exports_conform(spark, data_dir))
+    return dashboard.filter_choices(
+        _purchases(spark, data_dir), ad_exports_conform(spark, data_dir)
+    )
 
 
 def monthly_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ A comparison with a missing value is no fault. Copies of a message each count.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import aliased, record
 from tallyworks.functions.dates import from_epoch_nanos, from_epoch_seconds
 from tallyworks.functions.numbers import finite, floor_divide, parse_number, percent, sum_or_zero
-from tallyworks.operators.cleaning import any_null, missing_as_null
+from tallyworks.operators.cleaning import missing_as_null
+from tallyworks.operators.joins import with_group_values
 from tallyworks.operators.ordering import label_of_largest
 from tallyworks.operators.profiling import numeric_profile, row_fingerprint, sequence_breaks
 from tallyworks.operators.reshape import labelled_rows
@@ -109,11 +110,12 @@ def ladder_violations(messages: DataFrame) -> DataFrame:
 
 def column_profile(messages: DataFrame) -> DataFrame:
     """The numeric profile of every column, marking the first with the most missing values."""
-    worst = label_of_largest("position", "missing_count").over(Window.partitionBy())
-    return numeric_profile(messages).select(
+    profile = materialize(numeric_profile(messages))
+    worst = label_of_largest("position", "missing_count")
+    return with_group_values(profile, [], worst=worst).select(
         "column_name", "stored_as_text", "row_count", "missing_count", "unreadable_count",
         "zero_count", "negative_count", "missing_pct", "zero_pct", "min_value", "max_value",
-        (F.col("position") == worst).alias("most_missing"),
+        F.expr("position = worst AS most_missing"),
     )
 
 
@@ -123,7 +125,9 @@ def audit(messages: DataFrame) -> DataFrame:
     The wide rows are read once and reduced to their flags and a fingerprint. Copies and breaks
     in the sequence are then found among these narrow rows.
     """
-    unreadable = [F.isnotnull(name) & parse_number(name).isNull() for name in _text_columns(messages)]
+    unreadable = [
+        F.isnotnull(name) & parse_number(name).isNull() for name in _text_columns(messages)
+    ]
     marked = messages.select(
         "*",
         F.struct(*row_fingerprint(messages.columns)).alias("fingerprint"),
@@ -131,7 +135,7 @@ def audit(messages: DataFrame) -> DataFrame:
     )
     flags = {
         "unreadable_number": F.col("unreadable_number"),
-        "missing_value": any_null(messages.columns),
+        "missing_value": F.exists(F.array(*messages.columns), F.isnull),
         **{fault: measure.isNotNull() for fault, measure in fault_measures().items()},
         "bid_ladder": reduce(or_, _ladder_steps("buy").values()),
         "ask_ladder": reduce(or_, _ladder_steps("sell").values()),

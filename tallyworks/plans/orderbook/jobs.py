@@ -24,7 +24,11 @@ def audit_report(spark: SparkSession, captures: str, output: str) -> JobResult:
 
 
 def count_faults(
-    spark: SparkSession, landing: str, target: str, progress: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    progress: str,
+    files_per_batch: int | None = None,
 ) -> JobResult:
     """Add the faults of newly landed Parquet files to the counts per feed and minute in TARGET.
 

@@ -4,7 +4,12 @@ from tallyworks.plans.sql_fragments import finite, number, stacked
 
 _INTEGERS = ("feed_id", "msg_seq_num", "msg_type", "exch_host_time", "adapter_time")
 _FIGURES = (
-    *[f"{kind}_{side}_{n}" for side in ("buy", "sell") for n in range(1, 11) for kind in ("px", "amt")],
+    *[
+        f"{kind}_{side}_{n}"
+        for side in ("buy", "sell")
+        for n in range(1, 11)
+        for kind in ("px", "amt")
+    ],
     "trade_px", "trade_amt", "trade_cnt", "more_trades_in_batch",
 )
 _COLUMNS = (*_INTEGERS, *_FIGURES)
@@ -84,7 +89,8 @@ _ROW_FAULTS = {
     **{fault: condition for fault, (condition, _) in _FAULTS.items()},
 }
 _ROW_FAULT_COUNTS = " UNION ALL ".join(
-    f"SELECT '{fault}', count(*) FROM messages WHERE {found}" for fault, found in _ROW_FAULTS.items()
+    f"SELECT '{fault}', count(*) FROM messages WHERE {found}"
+    for fault, found in _ROW_FAULTS.items()
 )
 
 BOOK_FAULT_SUMMARY = f"""{_MESSAGES}, counts (fault, affected_rows) AS (

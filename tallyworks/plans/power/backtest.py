@@ -15,10 +15,12 @@ from tallyworks.operators.reshape import union_tagged
 from tallyworks.operators.timeseries.anomalies import clip_outliers
 from tallyworks.operators.timeseries.features import feature_names, forecast_features, holdout_split
 from tallyworks.operators.timeseries.scoring import leaderboard
-from tallyworks.plans.power.load import LOAD
+from tallyworks.plans.power.load import HOUR_KEY, LOAD
 from tallyworks.storage import materialize
 
 HORIZON_HOURS = 720
+# MLlib's first tree has full weight, so few are needed; each further one costs five passes.
+BOOSTED_TREES = 20
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class Backtest:
 
     hours: DataFrame
     horizon: int = HORIZON_HOURS
-    boosted_trees: int = 30
+    boosted_trees: int = BOOSTED_TREES
     seed: int = 42
 
     @cached_property
@@ -40,7 +42,7 @@ class Backtest:
         """The split series, clipped to three deviations of each zone's training hours."""
         split = holdout_split(self.hours, LOAD, self.horizon, min_points=2 * self.horizon)
         return clip_outliers(split, LOAD, fit_on=~F.col("is_holdout")).selectExpr(
-            "zone_id", "reading_time", "steps_ahead", "is_holdout", "is_anomaly", "clipped AS load_mw"
+            *HOUR_KEY, "steps_ahead", "is_holdout", "is_anomaly", "clipped AS load_mw"
         )
 
     @property
@@ -67,7 +69,7 @@ class Backtest:
 
     def boosted(self) -> DataFrame:
         """Boosted trees. These look just one hour ahead, as their lags read earlier actuals."""
-        scored = self.boosted_model.predict(self._relative_features.where("is_holdout"))
+        scored = self.boosted_model.predict(self.relative_features.where("is_holdout"))
         return self._beside_actuals(
             scored.selectExpr("zone_id", "steps_ahead", "predicted * scale AS predicted")
         )
@@ -75,9 +77,10 @@ class Backtest:
     @cached_property
     def boosted_model(self) -> TreeModel:
         """One ensemble for all zones, trained on loads relative to each zone's size."""
-        training = self._relative_features.where(~F.col("is_holdout"))
+        training = self.relative_features.where(~F.col("is_holdout"))
+        features = feature_names(LOAD)
         return fit_boosted_regressor(
-            training, "load_mw", feature_names(LOAD), trees=self.boosted_trees, seed=self.seed
+            training, HOUR_KEY, "load_mw", features, trees=self.boosted_trees, seed=self.seed
         )
 
     def forecasts(self) -> DataFrame:
@@ -101,14 +104,17 @@ class Backtest:
         )
 
     @cached_property
-    def _relative_features(self) -> DataFrame:
-        loads = ["load_mw", *[name for name in feature_names(LOAD) if name.startswith(("lag", "roll"))]]
+    def relative_features(self) -> DataFrame:
+        """:attr:`features` with every load as a share of the zone's largest training load."""
         sized = join_null_safe(self.features, self._zones, ["zone_id"], "inner")
-        return materialize(sized.withColumns({name: F.col(name) / F.col("scale") for name in loads}))
+        loads = [name for name in sized.columns if name.startswith(("load_", "lag_", "roll_"))]
+        return materialize(
+            sized.withColumns({name: F.col(name) / F.col("scale") for name in loads})
+        )
 
     def _beside_actuals(self, forecast: DataFrame) -> DataFrame:
         holdout = self.series.where("is_holdout").selectExpr(
-            "zone_id", "reading_time", "steps_ahead", "load_mw AS actual_mw"
+            *HOUR_KEY, "steps_ahead", "load_mw AS actual_mw"
         )
         actuals = join_null_safe(holdout, self._zones.drop("scale"), ["zone_id"], "inner")
         in_mw = {name: f"{name}_mw" for name in ("predicted", "lower", "upper")}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.errors import InputError
 from tallyworks.operators.cleaning import normalize_title
-from tallyworks.plans.power.backtest import HORIZON_HOURS, Backtest, rank_models
+from tallyworks.plans.power.backtest import BOOSTED_TREES, HORIZON_HOURS, Backtest, rank_models
 from tallyworks.plans.power.load import LOAD_HOURS, count_repairs, hourly_load
 from tallyworks.sources.delimited import CsvOptions
 from tallyworks.sources.reports import JobResult, publish, write_report
@@ -19,6 +19,7 @@ def forecast_leaderboard(
     load: str,
     output: str,
     horizon: int = HORIZON_HOURS,
+    boosted_trees: int = BOOSTED_TREES,
     load_title: str = "load_mw",
     csv_options: CsvOptions | None = None,
 ) -> JobResult:
@@ -34,9 +35,11 @@ def forecast_leaderboard(
     stand_ins = {"row_id": F.monotonically_increasing_id(), "zone_id": F.lit(1).cast("long")}
     raw = raw.withColumns({name: ids for name, ids in stand_ins.items() if name not in raw.columns})
 
-    backtest = Backtest(hourly_load(raw), horizon)
+    backtest = Backtest(hourly_load(raw), horizon, boosted_trees)
     clipped = measure(backtest.series, clipped_hours=F.count_if("is_anomaly"))
     forecasts = publish(backtest.forecasts(), f"{output}/forecasts").table
     write_report(backtest.boosted_model.importances(), f"{output}/importances", ["importance_rank"])
     order = ["zone_id", "model_rank"]
-    return publish(rank_models(forecasts), f"{output}/leaderboard", order, **count_repairs(raw), **clipped)
+    return publish(
+        rank_models(forecasts), f"{output}/leaderboard", order, **count_repairs(raw), **clipped
+    )

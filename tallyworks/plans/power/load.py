@@ -14,6 +14,7 @@ LOAD_HOURS = CsvExport(
     optional=("row_id", "zone_id"),
 )
 LOAD = Series(keys=("zone_id",), time="reading_time", value="load_mw")
+HOUR_KEY = (*LOAD.keys, LOAD.time)
 
 
 def hourly_load(raw: DataFrame) -> DataFrame:
@@ -24,4 +25,6 @@ def hourly_load(raw: DataFrame) -> DataFrame:
 def count_repairs(raw: DataFrame) -> dict[str, int]:
     """How many repeated hours the repair drops and how many missing ones it fills, in all zones."""
     zones = repair_summary(raw, LOAD, "row_id")
-    return measure(zones, repeated_hours=sum_or_zero("repeated"), missing_hours=sum_or_zero("missing"))
+    return measure(
+        zones, repeated_hours=sum_or_zero("repeated"), missing_hours=sum_or_zero("missing")
+    )

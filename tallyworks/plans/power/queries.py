@@ -12,13 +12,12 @@ from tallyworks.operators.timeseries import anomalies, decompose, grid, profiles
 from tallyworks.operators.timeseries.features import feature_names
 from tallyworks.operators.timeseries.loess import loess_decompose
 from tallyworks.plans.power.backtest import Backtest
-from tallyworks.plans.power.load import LOAD, LOAD_HOURS, count_repairs, hourly_load
+from tallyworks.plans.power.load import HOUR_KEY, LOAD, LOAD_HOURS, count_repairs, hourly_load
 from tallyworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 DAY, WEEK = 24, 168
-HOUR_KEY = ("zone_id", "reading_time")
 PLOTTED_HOURS = 50_000
 
 
@@ -77,8 +76,16 @@ def load_resample_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and quartiles of load per hour of day, with each zone's peak and trough."""
-    return profiles.seasonal_profile(_with_calendar(spark, data_dir), LOAD, "hour_of_day").selectExpr(
-        "zone_id", "hour_of_day", "n AS hour_count", "mean AS mean_mw", "q1 AS q1_mw", "q3 AS q3_mw", "is_peak", "is_trough"
+    profile = profiles.seasonal_profile(_with_calendar(spark, data_dir), LOAD, "hour_of_day")
+    return profile.selectExpr(
+        "zone_id",
+        "hour_of_day",
+        "n AS hour_count",
+        "mean AS mean_mw",
+        "q1 AS q1_mw",
+        "q3 AS q3_mw",
+        "is_peak",
+        "is_trough",
     )
 
 
@@ -109,7 +116,9 @@ def load_anomaly_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     if log.isEnabledFor(logging.INFO):
         for zone in anomalies.anomaly_summary(flagged, LOAD).toLocalIterator():
             log.info("Load anomalies: %s", zone.asDict())
-    return flagged.selectExpr(*HOUR_KEY, "load_mw", "z_score", "is_anomaly", "clipped AS clipped_mw")
+    return flagged.selectExpr(
+        *HOUR_KEY, "load_mw", "z_score", "is_anomaly", "clipped AS clipped_mw"
+    )
 
 
 def load_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +140,14 @@ def load_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread and histogram of what the weekly decomposition leaves unexplained."""
     parts = decompose.seasonal_decompose(_clipped(spark, data_dir), LOAD, [WEEK])
     return decompose.residual_diagnostics(parts, "residual", LOAD.keys).selectExpr(
-        "zone_id", "bin", "count AS bin_count", "n AS residual_count", "mean AS mean_mw", "std AS std_mw", "min_value AS min_mw", "max_value AS max_mw"
+        "zone_id",
+        "bin",
+        "count AS bin_count",
+        "n AS residual_count",
+        "mean AS mean_mw",
+        "std AS std_mw",
+        "min_value AS min_mw",
+        "max_value AS max_mw",
     )
 
 

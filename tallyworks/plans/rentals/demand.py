@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import floor_divide, percent, safe_divide, sum_or_zero, unscale
 from tallyworks.functions.text import map_values
-from tallyworks.operators.cleaning import missing_as_null
+from tallyworks.operators.cleaning import complete_rows, missing_as_null
 from tallyworks.operators.joins import with_group_values
 from tallyworks.operators.models.trees import fit_forest_regressor
 from tallyworks.operators.quantiles import VALUES, frequency_table
@@ -20,7 +20,9 @@ RENTAL_DAYS = CsvExport(
     """scheme_id bigint, rental_date date, season int, yr int, mnth int, holiday int,
     weekday_no int, workingday int, weathersit int, temp_norm double, atemp_norm double,
     hum double, windspeed double, casual int, registered int, cnt int""",
-    aliases={"dteday": "rental_date", "weekday": "weekday_no", "temp": "temp_norm", "atemp": "atemp_norm"},
+    aliases={
+        "dteday": "rental_date", "weekday": "weekday_no", "temp": "temp_norm", "atemp": "atemp_norm"
+    },
     optional=("scheme_id",),
 )
 DAY_KEY = ("scheme_id", "rental_date")
@@ -34,7 +36,7 @@ RENTALS_PER_BIKE = 12
 
 
 def distinct_days(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The given columns of each scheme and day, without copies, and with null for missing values."""
+    """The given columns of each scheme and day, without copies and with null for NaN."""
     return missing_as_null(raw.select(*DAY_KEY, *columns).distinct())
 
 
@@ -90,7 +92,7 @@ def demand_forecast(
     Schemes with at least twice ``holdout_days`` complete days share one random forest. It learns
     rentals relative to a scheme's training mean, so that small and large schemes teach it alike.
     """
-    days = distinct_days(raw, [*FEATURES, "cnt"]).dropna()
+    days = complete_rows(distinct_days(raw, [*FEATURES, "cnt"]))
     split = holdout_last_rows(days, ["scheme_id"], "rental_date", holdout_days, 2 * holdout_days)
     training = ~F.col("is_holdout")
     levelled = with_group_values(
@@ -98,7 +100,7 @@ def demand_forecast(
     )
     relative = F.coalesce(safe_divide("cnt", "baseline"), F.lit(1.0))
     examples = levelled.where(training).select(*DAY_KEY, *FEATURES, relative.alias("relative"))
-    model = fit_forest_regressor(examples, "relative", FEATURES, trees=trees, seed=seed)
+    model = fit_forest_regressor(examples, DAY_KEY, "relative", FEATURES, trees=trees, seed=seed)
 
     predicted = F.col("predicted") * F.col("baseline")
     scored = model.predict(levelled.where("is_holdout")).select(

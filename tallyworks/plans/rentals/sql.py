@@ -6,7 +6,9 @@ from tallyworks.plans.sql_fragments import finite, half_even, stacked
 
 _MEASURES = ("temp_norm", "atemp_norm", "hum", "windspeed")
 _CODES = ("season", "yr", "mnth", "holiday", "weekday_no", "workingday", "weathersit")
-_CORRELATED = ("mnth", "holiday", "weekday_no", "weathersit", "temp_norm", "hum", "windspeed", "cnt")
+_CORRELATED = (
+    "mnth", "holiday", "weekday_no", "weathersit", "temp_norm", "hum", "windspeed", "cnt"
+)
 
 DISTINCT_DAYS = f"""
 SELECT * REPLACE ({", ".join(f"{finite(name)} AS {name}" for name in _MEASURES)})

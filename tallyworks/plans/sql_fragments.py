@@ -17,7 +17,8 @@ def finite(value: str) -> str:
 def number(text: str) -> str:
     """Possibly padded text as a finite double."""
     bare = trimmed(text)
-    return finite(f"try_cast(CASE WHEN regexp_full_match({bare}, '{_NUMBER}') THEN {bare} END AS DOUBLE)")
+    digits = f"CASE WHEN regexp_full_match({bare}, '{_NUMBER}') THEN {bare} END"
+    return finite(f"try_cast({digits} AS DOUBLE)")
 
 
 def money(value: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.cleaning import any_null
+from tallyworks.operators.cleaning import any_null, complete_rows
 from tallyworks.plans.steps import panel
 from tallyworks.plans.steps.impact import impact_test
 from tallyworks.sources.delimited import CsvOptions
@@ -23,7 +23,7 @@ def impact_study(
         users=F.count_distinct(F.when(~incomplete, F.col("user_id"))),
     )
     users, kept = materialize_and_measure(
-        panel.returning_users(raw.dropna()),
+        panel.returning_users(complete_rows(raw)),
         users_seen_after=F.count("*"),
         users_seen_before_too=F.count_if(F.col("days_before") > 0),
         users_compared=F.count_if(panel.has_baseline()),

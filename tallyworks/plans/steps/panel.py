@@ -10,8 +10,10 @@ from tallyworks.functions.bands import Bands, classify_sign
 from tallyworks.functions.columns import aliased
 from tallyworks.functions.dates import WEEKDAYS
 from tallyworks.functions.numbers import percent, round_half_even, safe_divide
+from tallyworks.operators.joins import with_group_values
 from tallyworks.operators.reshape import labelled_rows, with_shares
 from tallyworks.sources.delimited import CsvExport
+from tallyworks.storage import materialize
 
 # The export's first column is an untitled index.
 STEP_DAYS = CsvExport(
@@ -112,15 +114,17 @@ def change_bands(changes: DataFrame) -> DataFrame:
     counts = (
         changes.select(round_half_even("diff_pct", 6).alias("change"))
         .groupBy(order.alias("band_order"))
-        .agg(F.count_if(change >= 0).alias("growth_users"), F.count_if(change < 0).alias("decline_users"))
+        .agg(
+            F.count_if(change >= 0).alias("growth_users"),
+            F.count_if(change < 0).alias("decline_users"),
+        )
     )
-    # There are at most twelve bands, so one window holds them all.
-    users = F.sum(F.expr("growth_users + decline_users")).over(Window.partitionBy())
-    return counts.select(
+    users = F.sum(F.expr("growth_users + decline_users"))
+    return with_group_values(materialize(counts), [], users=users).select(
         GROWTH_BANDS.label_of_order("band_order").alias("band"),
-        "*",
-        percent("growth_users", users).alias("growth_pct"),
-        percent("decline_users", users).alias("decline_pct"),
+        *counts.columns,
+        percent("growth_users", "users").alias("growth_pct"),
+        percent("decline_users", "users").alias("decline_pct"),
     )
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.cleaning import complete_rows
 from tallyworks.operators.histograms import trimmed_histograms
+from tallyworks.operators.joins import attach
 from tallyworks.operators.profiling import entity_violations
 from tallyworks.operators.quantiles import exceedance_of_limits
-from tallyworks.operators.joins import attach
 from tallyworks.operators.stats.fitting import fit_continuous, fit_counts
 from tallyworks.operators.stats.significance import Arms, mann_whitney, rank_biserial, welch_t
 from tallyworks.plans.steps import impact, panel
@@ -20,7 +21,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _raw(spark, data_dir).dropna()
+    return complete_rows(_raw(spark, data_dir))
 
 
 def _with_platform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,13 @@ def steps_distribution_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal, exponential and uniform fits to the steps of active days, per platform."""
     active = _with_platform(spark, data_dir).where("steps > 0")
     return fit_continuous(active, "steps", bin_width=1000, bins=21, by=["platform"]).selectExpr(
-        "platform", "family", "bin_low", "count AS records", "observed_share", "expected_share", "expected_cdf"
+        "platform",
+        "family",
+        "bin_low",
+        "count AS records",
+        "observed_share",
+        "expected_share",
+        "expected_cdf",
     )
 
 

@@ -1,14 +1,14 @@
 """What is billed: revenue, prices, discounts, fees and changes of plan, from accepted invoices."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import period_start
-from tallyworks.functions.numbers import exact, percent, round_percent, sum_or_zero
+from tallyworks.functions.numbers import exact, round_percent, sum_or_zero
 from tallyworks.operators.joins import with_group_values
 from tallyworks.operators.ordering import row_numbers
 from tallyworks.operators.quantiles import Sample, frequency_table
-from tallyworks.operators.reshape import stack_columns
+from tallyworks.operators.reshape import stack_columns, with_shares
 from tallyworks.plans.subscriptions.invoices import ANNUAL, MONTHLY
 from tallyworks.storage import materialize
 
@@ -33,9 +33,7 @@ def monthly_plan_mix(invoices: DataFrame) -> DataFrame:
             for name, held in plans.items()
         ],
     )
-    # One row per calendar month is few enough for a single window.
-    all_months = F.sum(exact("total_revenue")).over(Window.partitionBy())
-    return months.withColumn("revenue_share_pct", percent("total_revenue", all_months))
+    return with_shares(months, {"revenue_share_pct": exact("total_revenue")})
 
 
 def amount_catalog(invoices: DataFrame) -> DataFrame:
@@ -67,14 +65,16 @@ def discount_trend(invoices: DataFrame) -> DataFrame:
         F.sum(exact("discount_applied")).alias("discount_total"),
     )
     levels = months.groupingSets([key, key[:1]], *key).agg(*[F.sum(s).alias(s) for s in sums])
+    how_often = round_percent("discounted_count", "invoice_count", 2)
+    how_deeply = round_percent("discount_total", "list_total", 2)
     return levels.select(
         *key,
         "invoice_count",
         "discounted_count",
-        round_percent("discounted_count", "invoice_count", 2).cast("double").alias("discounted_pct"),
+        how_often.cast("double").alias("discounted_pct"),
         F.col("list_total").cast("double"),
         F.col("discount_total").cast("double"),
-        round_percent("discount_total", "list_total", 2).cast("double").alias("discount_pct_of_list"),
+        how_deeply.cast("double").alias("discount_pct_of_list"),
     )
 
 
@@ -85,7 +85,7 @@ def plan_switchers(invoices: DataFrame) -> DataFrame:
         F.count("*").alias("invoices"), F.max("month_start").alias("last_month")
     )
 
-    def last_month(duration: str):
+    def last_month(duration: str) -> Column:
         return F.max(F.when(F.col("plan_duration") == duration, F.col("last_month")))
 
     users = plans.groupBy("user_id").agg(

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import calendar_months, period_start
 from tallyworks.functions.numbers import exact, round_ratio, safe_divide
+from tallyworks.operators.joins import with_group_values
+from tallyworks.storage import materialize
 
 
 def cohort_table(
@@ -49,23 +51,22 @@ def age_curves(cohorts: DataFrame) -> DataFrame:
     """Unweighted means over the cohorts present at each age, and the means of those over ages."""
     # Shares such as 1/3 have no exact decimal. Adding them with digits to spare and then dropping
     # those digits restores a sum that lies exactly on a rounding tie.
-    share = F.col("active_users").cast("decimal(12,0)") / F.col("cohort_users").cast("decimal(20,0)")
-    mean_share = F.round(F.sum(share).cast("decimal(27,21)") / F.count("*").cast("decimal(6,0)"), 18)
+    share = "cast(active_users AS decimal(12)) / cast(cohort_users AS decimal(20))"
+    total = f"cast(sum({share}) AS decimal(27, 21))"
+    mean_share = F.expr(f"round({total} / cast(count(*) AS decimal(6)), 18)")
     ages = cohorts.groupBy("age").agg(
         F.count("*").alias("cohorts"),
-        F.bround(mean_share, 2).alias("retention"),
-        _rounded_mean(F.sum(exact("cumulative_ltv")), F.count("*")).alias("ltv"),
+        F.bround(mean_share, 2).alias("mean_retention"),
+        _rounded_mean(F.sum(exact("cumulative_ltv")), F.count("*")).alias("mean_cumulative_ltv"),
     )
-    every_age = Window.partitionBy()
-    overall_ltv = _rounded_mean(F.sum("ltv").over(every_age), F.count("*").over(every_age))
-    return ages.select(
-        "age",
-        "cohorts",
-        F.col("retention").cast("double").alias("mean_retention"),
-        F.col("ltv").cast("double").alias("mean_cumulative_ltv"),
-        F.avg(F.col("retention").cast("double")).over(every_age).alias("overall_retention"),
-        overall_ltv.cast("double").alias("overall_ltv"),
+    overall = with_group_values(
+        materialize(ages),
+        [],
+        overall_retention=safe_divide(F.sum("mean_retention"), F.count("*")),
+        overall_ltv=_rounded_mean(F.sum("mean_cumulative_ltv"), F.count("*")),
     )
+    decimals = ("mean_retention", "mean_cumulative_ltv", "overall_ltv")
+    return overall.withColumns({name: F.col(name).cast("double") for name in decimals})
 
 
 def simple_ltv(invoices: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ FROM (SELECT cohort_month, age, cohort_users, paid::DOUBLE AS revenue,
 
 COHORT_AGE_CURVES = f"""
 SELECT *, avg(mean_retention) OVER () AS overall_retention,
-       {half_even(f"sum({money('mean_cumulative_ltv')}) OVER ()", "count(*) OVER ()")} AS overall_ltv
+       {half_even(f"sum({money('mean_cumulative_ltv')}) OVER ()", "count(*) OVER ()")}
+           AS overall_ltv
 FROM (
     SELECT age, count(*) AS cohorts,
            round_even(round(100 * avg(retention), 10), 0) / 100 AS mean_retention,

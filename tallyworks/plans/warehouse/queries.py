@@ -9,5 +9,6 @@ from tallyworks.storage import scratch_path
 
 def staging_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the declared tests on the staged experiment tables."""
-    orders, days = table_path(data_dir, "experiment_orders"), table_path(data_dir, "experiment_days")
+    orders = table_path(data_dir, "experiment_orders")
+    days = table_path(data_dir, "experiment_days")
     return stage_experiments(spark, orders, days, scratch_path(spark, "staging")).table

@@ -1,8 +1,8 @@
 """Loads of the weather star schema from landed Parquet files. Each is safe to run again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyworks.operators.cleaning import across_cores
 from tallyworks.operators.validation import load_gate, require_passed
 from tallyworks.plans.weather import star
 from tallyworks.plans.weather.responses import (
@@ -22,18 +22,22 @@ from tallyworks.streaming.landing import drain, read_landed
 
 def _landed(spark: SparkSession, landing: str) -> DataFrame:
     require_path(spark, landing)
-    return spark.read.schema(RESPONSES).parquet(landing, recursiveFileLookup=True)
+    return across_cores(spark.read.schema(RESPONSES).parquet(landing, recursiveFileLookup=True))
 
 
 def backfill_load(spark: SparkSession, landing: str, target: str) -> JobResult:
-    """Upsert the landed history into the fact table TARGET. Stored live readings keep their place."""
+    """Upsert the landed history into the fact table TARGET, leaving live readings in place."""
     facts = star.fact_table(spark, target)
     days = facts.upsert(accepted_readings(_landed(spark, landing), (BACKFILL,)))
     return JobResult(facts.read(), {"days_written": len(days)})
 
 
 def hourly_load(
-    spark: SparkSession, landing: str, target: str, progress: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    progress: str,
+    files_per_batch: int | None = None,
 ) -> JobResult:
     """Upsert newly landed live readings into the fact table TARGET, however late they are.
 
@@ -43,8 +47,10 @@ def hourly_load(
     facts = star.fact_table(spark, target)
 
     def load(batch: DataFrame, number: int) -> None:
-        days = facts.upsert(accepted_readings(batch, (LIVE,)))
-        verdict = load_gate(facts.read(days or None), [*FACT_KEY, "temperature_c"], PLAUSIBLE_TEMPERATURE)
+        days = facts.upsert(accepted_readings(across_cores(batch), (LIVE,)))
+        verdict = load_gate(
+            facts.read(days or None), [*FACT_KEY, "temperature_c"], PLAUSIBLE_TEMPERATURE
+        )
         require_passed(verdict, f"Load {number} of {target}")
 
     drain(read_landed(spark, landing, RESPONSES, files_per_batch), progress, load)
@@ -58,13 +64,15 @@ def merge_backfill(spark: SparkSession, landing: str, target: str) -> JobResult:
     ``kept``) and the temperature that an update replaced.
     """
     facts = star.fact_table(spark, target, preferred_feed=BACKFILL)
-    history = materialize(star.winning_readings(accepted_readings(_landed(spark, landing), (BACKFILL,))))
+    readings = accepted_readings(_landed(spark, landing), (BACKFILL,))
+    history = materialize(star.winning_readings(readings))
     facts.recover()
-    before = facts.read().select(
-        *FACT_KEY, F.lit("updated").alias("outcome"), F.col("temperature_c").alias("previous_temperature_c")
+    before = facts.read().selectExpr(
+        *FACT_KEY, "'updated' AS outcome", "temperature_c AS previous_temperature_c"
     )
     # What the table held has to be noted before the upsert replaces it.
-    changes = materialize(history.select(*FACT_KEY).join(before, list(FACT_KEY), "left").fillna("inserted"))
+    matched = history.select(*FACT_KEY).join(before, list(FACT_KEY), "left")
+    changes = materialize(matched.fillna("inserted", ["outcome"]))
     days = facts.upsert(history)
     merged = facts.read().join(changes, list(FACT_KEY), "left").fillna("kept", ["outcome"])
     return JobResult(merged, {"days_written": len(days)})

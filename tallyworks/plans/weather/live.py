@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.cleaning import one_row_per_key
+from tallyworks.operators.cleaning import across_cores, one_row_per_key
 from tallyworks.plans.weather.responses import LIVE, MEASURES, RESPONSES, accepted_readings
 from tallyworks.plans.weather.star import ARRIVAL, CITY_SHARD, FACT_KEY, FACTS
 from tallyworks.sources.files import StoredPath
@@ -25,25 +25,32 @@ TIMELY_HOURS = 24
 WATERMARK_DELAY = f"{TIMELY_HOURS + 1} hours"
 
 
-def _live_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
-    return accepted_readings(read_landed(spark, landing, RESPONSES, files_per_batch), (LIVE,))
-
-
 def deduplicate(
-    spark: SparkSession, landing: str, target: str, progress: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    progress: str,
+    files_per_batch: int | None = None,
 ) -> JobResult:
     """Append the first timely reading of each city and hour to TARGET, dropping later repeats."""
     delay = F.col("fetched_at") - F.col("observed_at")
-    timely = _live_stream(spark, landing, files_per_batch).where(
+    landed = read_landed(spark, landing, RESPONSES, files_per_batch)
+    timely = accepted_readings(landed, (LIVE,)).where(
         delay.between(F.expr("INTERVAL 0 HOURS"), F.expr(f"INTERVAL {TIMELY_HOURS} HOURS"))
     )
     firsts = first_arrivals(timely, ["city_id"], "observed_at", ARRIVAL, WATERMARK_DELAY)
-    drain(firsts.select(*FACT_KEY, *MEASURES, "response_id"), progress, append_once(target), "update")
+    drain(
+        firsts.select(*FACT_KEY, *MEASURES, "response_id"), progress, append_once(target), "update"
+    )
     return JobResult(read_appended(spark, target, FIRST_READINGS))
 
 
 def daily_means(
-    spark: SparkSession, landing: str, target: str, progress: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    progress: str,
+    files_per_batch: int | None = None,
 ) -> JobResult:
     """Keep each city's daily temperatures current in TARGET/days, open days included.
 
@@ -72,11 +79,20 @@ def daily_means(
 
 
 def current_conditions(
-    spark: SparkSession, landing: str, target: str, progress: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    progress: str,
+    files_per_batch: int | None = None,
 ) -> JobResult:
     """Keep the latest live reading of every city in TARGET, whatever order files land in."""
-    latest = partial(one_row_per_key, key=["city_id"], order_by=["observed_at", *ARRIVAL], last=True)
+    latest = partial(
+        one_row_per_key, key=["city_id"], order_by=["observed_at", *ARRIVAL], last=True
+    )
     current = KeyedTable(spark, target, FACTS, CITY_SHARD, latest)
-    stream = _live_stream(spark, landing, files_per_batch)
-    drain(stream, progress, lambda batch, _: current.upsert(batch))
+
+    def load(batch: DataFrame, number: int) -> None:
+        current.upsert(accepted_readings(across_cores(batch), (LIVE,)))
+
+    drain(read_landed(spark, landing, RESPONSES, files_per_batch), progress, load)
     return JobResult(current.read())

@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.operators.cleaning import across_cores
 from tallyworks.plans.weather import jobs, live, responses, star
 from tallyworks.plans.weather.responses import LIVE, MEASURES
 from tallyworks.plans.weather.star import FACT_KEY
@@ -21,7 +22,7 @@ READING = (*FACT_KEY, *MEASURES, "response_id")
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TABLE, responses.RESPONSES)
+    return across_cores(read_table(spark, data_dir, TABLE, responses.RESPONSES))
 
 
 def _streamed(job: Callable[..., JobResult], spark: SparkSession, data_dir: str) -> DataFrame:

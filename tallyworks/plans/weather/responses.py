@@ -1,5 +1,7 @@
 """From raw JSON responses to typed readings and city descriptions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from tallyworks.operators.cleaning import parsed_once
 from tallyworks.operators.reshape import union_all
 from tallyworks.operators.validation import first_broken_rule, out_of_range
 
-RESPONSES = "response_id bigint, city_id bigint, feed string, fetched_at timestamp_ntz, payload string"
+RESPONSES = """response_id bigint, city_id bigint, feed string, fetched_at timestamp_ntz,
+    payload string"""
 LIVE, BACKFILL = "live", "backfill"
 PLAUSIBLE_TEMPERATURE = {"temperature_c": (-60, 60)}
 
@@ -53,14 +56,16 @@ def _backfill_readings(responses: DataFrame) -> DataFrame:
     })
 
 
-def validated_readings(responses: DataFrame, feeds: tuple[str, ...] = (LIVE, BACKFILL)) -> DataFrame:
+def validated_readings(responses: DataFrame, feeds: Sequence[str] = (LIVE, BACKFILL)) -> DataFrame:
     """One row per hourly reading of the feeds, with a ``reject_reason`` if it must not be loaded.
 
     A payload that is not complete JSON has no readings. A value that is absent or of the wrong
     JSON type is null.
     """
     flatten = {LIVE: _live_readings, BACKFILL: _backfill_readings}
-    columns = ["response_id", "reading_no", "city_id", "feed", "fetched_at", "observed_at", *MEASURES]
+    columns = [
+        "response_id", "reading_no", "city_id", "feed", "fetched_at", "observed_at", *MEASURES
+    ]
     readings = parsed_once(union_all(flatten[feed](responses).select(*columns) for feed in feeds))
     reason = first_broken_rule({
         "no_time": F.isnull("observed_at"),
@@ -70,9 +75,10 @@ def validated_readings(responses: DataFrame, feeds: tuple[str, ...] = (LIVE, BAC
     return readings.withColumn("reject_reason", reason)
 
 
-def accepted_readings(responses: DataFrame, feeds: tuple[str, ...] = (LIVE, BACKFILL)) -> DataFrame:
+def accepted_readings(responses: DataFrame, feeds: Sequence[str] = (LIVE, BACKFILL)) -> DataFrame:
     """The readings that may be loaded. Repeats are still among them."""
-    return validated_readings(responses, feeds).where(F.isnull("reject_reason")).drop("reject_reason")
+    readings = validated_readings(responses, feeds)
+    return readings.where(F.isnull("reject_reason")).drop("reject_reason")
 
 
 def city_descriptions(responses: DataFrame) -> DataFrame:

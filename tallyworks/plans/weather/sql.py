@@ -6,7 +6,8 @@ _NEWEST_FIRST = "fetched_at DESC, response_id DESC, reading_no DESC"
 
 
 def _number(value: str) -> str:
-    return f"CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN ({value})::DOUBLE END"
+    return f"""CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN ({value})::DOUBLE END"""
 
 
 def _whole(value: str) -> str:

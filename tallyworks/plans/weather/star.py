@@ -29,7 +29,7 @@ SANE_RANGES = {"humidity_pct": (0, 100), "wind_ms": (0, math.inf)}
 
 
 def winning_readings(readings: DataFrame, preferred_feed: str = LIVE) -> DataFrame:
-    """One reading per city and time: of the preferred feed if it has one, and the last to arrive."""
+    """One reading per city and time: the last to arrive, from the preferred feed if possible."""
     order = [F.col("feed") == preferred_feed, *ARRIVAL]
     return one_row_per_key(readings, FACT_KEY, order, last=True)
 
@@ -60,7 +60,8 @@ def city_rollup(facts: DataFrame, cities: DataFrame) -> DataFrame:
     Facts are reduced to months before they meet the dimension, so the join is small.
     """
     temperature = F.col("temperature_c")
-    months = facts.groupBy("city_id", period_start("observed_at", "month").alias("month_start")).agg(
+    month = period_start("observed_at", "month").alias("month_start")
+    months = facts.groupBy("city_id", month).agg(
         F.count("*").alias("n"),
         F.sum(temperature).alias("total"),
         F.min(temperature).alias("low"),
@@ -85,7 +86,9 @@ def city_rollup(facts: DataFrame, cities: DataFrame) -> DataFrame:
     return rolled.select("scope", *rolled.drop("scope").columns)
 
 
-def daily_load_verdicts(responses: DataFrame, required: Sequence[str] = ("humidity_pct",)) -> DataFrame:
+def daily_load_verdicts(
+    responses: DataFrame, required: Sequence[str] = ("humidity_pct",)
+) -> DataFrame:
     """A verdict on what each feed loaded for each city and day, also where nothing was readable.
 
     Pass the result to :func:`~tallyworks.operators.validation.require_passed` to fail a run.
@@ -100,9 +103,14 @@ def daily_load_verdicts(responses: DataFrame, required: Sequence[str] = ("humidi
 
 
 def city_freshness(
-    responses: DataFrame, as_of: datetime, warn_after_hours: float = 6, error_after_hours: float = 24
+    responses: DataFrame,
+    as_of: datetime,
+    warn_after_hours: float = 6,
+    error_after_hours: float = 24,
 ) -> DataFrame:
     """How old each city's newest usable reading is. A failed response does not make it fresh."""
     times = union_all([accepted_readings(responses).select(*FACT_KEY), responses.select("city_id")])
-    aged = source_freshness(times, "observed_at", as_of, warn_after_hours, error_after_hours, ["city_id"])
+    aged = source_freshness(
+        times, "observed_at", as_of, warn_after_hours, error_after_hours, ["city_id"]
+    )
     return aged.withColumnRenamed("newest", "newest_reading")

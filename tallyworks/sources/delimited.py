@@ -16,8 +16,9 @@ from tallyworks.sources.files import StoredPath
 
 CsvOptions = Mapping[str, str]
 
-# Quotes inside a field are doubled. An empty field and \N are null, while "" is empty text.
-READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": r"\N"}
+# Quotes inside a field are doubled. An empty field is null; with a null marker that no export
+# uses, a quoted "" stays empty text.
+READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0"}
 
 # One comma-terminated field: quoted with inner quotes doubled, or running to the next comma.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -98,11 +99,11 @@ def read_lines_with_headers(spark: SparkSession, folder: str, pattern: str = "*.
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The comma-separated fields of a line, still in their quotes; see :func:`unquote`."""
-    return F.regexp_extract_all(F.concat(as_column(line), F.lit(",")), F.lit(_FIELD), 1)
+    """The comma-separated fields of a line, without their quotes."""
 
+    def content(text: Column) -> Column:
+        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"') & text.endswith('"'), inner).otherwise(text)
 
-def unquote(text: Column) -> Column:
-    """The content of one field of :func:`split_fields`."""
-    inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.startswith('"') & text.endswith('"'), inner).otherwise(text)
+    written = F.regexp_extract_all(F.concat(as_column(line), F.lit(",")), F.lit(_FIELD), 1)
+    return F.transform(written, content)

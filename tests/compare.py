@@ -32,7 +32,9 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table, rtol: fl
                 left.to_pandas(), right.to_pandas(), rtol=rtol, atol=1e-9, obj=name
             )
         else:
-            differing = [pair for pair in zip(left.to_pylist(), right.to_pylist()) if pair[0] != pair[1]]
+            differing = [
+                pair for pair in zip(left.to_pylist(), right.to_pylist()) if pair[0] != pair[1]
+            ]
             assert not differing, f"{name} differs in {len(differing)} rows: {differing[:5]}"
 
 
