@@ -58,6 +58,7 @@ JOBS = {
     "lead-score-review": leads.score_review,
     "step-study": steps.impact_study,
     "fleet-plan": rentals.fleet_report,
+    "load-clean": power.clean_load,
     "forecast-leaderboard": power.forecast_leaderboard,
     "weather-backfill": weather.backfill_load,
     "weather-hourly": weather.hourly_load,

@@ -133,9 +133,17 @@ def top_k(
 def sample_rows(df: DataFrame, size: int, key: Sequence[str], seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all, drawn uniformly without replacement.
 
-    The draw depends only on the seed and on the unique ``key``, not on how rows are stored.
+    The rows with the smallest hashes of the seed and the unique ``key`` are drawn, however they
+    are stored. A limit alone would send ``size`` rows from every partition to one task, so all but
+    a few more than ``size`` are ruled out by their hash first.
     """
-    return df.orderBy(F.xxhash64(F.lit(seed), *key), *key).limit(size)
+    ticket = F.xxhash64(F.lit(seed), *key)
+    rows, found = materialize_and_measure(df, count=F.count("*"))
+    share = (1.1 * size + 100) / max(found["count"], 1)
+    if share < 1:
+        shortlist = rows.where(ticket < int(share * 2**64) - 2**63)
+        rows = shortlist if shortlist.count() >= size else rows
+    return rows.orderBy(ticket, *key).limit(size)
 
 
 def label_of_largest(label: str, measure: str) -> Column:

@@ -44,8 +44,9 @@ class Sample:
         return F.sum(f"{self.count}_mass")
 
     def mean(self) -> Column:
-        """The mean of the values."""
-        return safe_divide(self.total(), F.sum(self.count))
+        """The mean of the values; exactly the value if there is only one."""
+        only = F.expr(f"max(if({self.count} = nullif({self.count}_total, 0), value, NULL))")
+        return F.coalesce(only, safe_divide(self.total(), F.sum(self.count)))
 
     def variance(self, ddof: int) -> Column:
         """The population (``ddof=0``) or sample (``ddof=1``) variance; exactly 0 if constant."""

@@ -7,11 +7,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import aliased
 from tallyworks.functions.distributions import normal_quantile, normal_tail, polynomial_sql
 from tallyworks.functions.numbers import finite, varies
 from tallyworks.operators.joins import with_group_values
 from tallyworks.operators.ordering import row_numbers
-from tallyworks.operators.stats.significance import ALPHA
+from tallyworks.operators.stats.significance import ALPHA, Arms
 from tallyworks.storage import materialize
 
 # Polynomials of Royston (1995), algorithm AS R94, in ascending powers. The first two correct the
@@ -95,6 +96,21 @@ def choose_test(p_values: Sequence[str], paired: bool = False, alpha: float = AL
     return F.when(all_normal, parametric).otherwise(by_rank)
 
 
+def arm_normality(
+    df: DataFrame, value: str, unique: str, arms: Arms, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group with both arms: each arm's ``n``, ``w`` and ``p``, and the ``recommended_test``."""
+    samples = shapiro_wilk(arms.only(df), value, unique, [*by, arms.column])
+    figures = {
+        f"{name}_{suffix}": F.max(F.when(member, F.col(column)))
+        for suffix, member in arms.members().items()
+        for name, column in (("n", "n"), ("w", "w"), ("p", "p_value"))
+    }
+    paired = samples.groupBy(*by).agg(*aliased(figures)).dropna(subset=["n_a", "n_b"])
+    recommended = choose_test(["p_a", "p_b"]).alias("recommended_test")
+    return paired.select(*by, "n_a", "n_b", "w_a", "p_a", "w_b", "p_b", recommended)
+
+
 def qq_points(df: DataFrame, value: str, unique: str, by: Sequence[str] = ()) -> DataFrame:
     """The points of a normal quantile plot at Filliben's positions, with their fitted line.
 

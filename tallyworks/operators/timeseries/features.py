@@ -11,18 +11,22 @@ from tallyworks.operators.ordering import row_numbers
 from tallyworks.operators.timeseries.series import Series, own_rows
 
 
-def holdout_split(df: DataFrame, series: Series, horizon: int, min_points: int = 0) -> DataFrame:
-    """Set the last ``horizon`` points of each series aside; shorter series are left out.
+def holdout_split(
+    df: DataFrame, series: Series, horizon: int, min_points: int = 0, lookback: int | None = None
+) -> DataFrame:
+    """Set the last ``horizon`` points of each series aside, if it has ``min_points``.
 
     Adds ``is_holdout`` and ``steps_ahead``, which is 0 at the last training point, negative before
     it and positive in the holdout. With a horizon of 0, the models forecast the real future.
+    ``lookback`` keeps only that many training points, for series whose early years mislead.
     """
     tick = series.tick()
     measured = with_group_values(df, series.keys, _last=F.max(tick), _points=F.count("*"))
     ahead = (tick - F.col("_last") + horizon).cast("int")
-    return measured.where(F.col("_points") >= min_points).select(
+    split = measured.where(F.col("_points") >= min_points).select(
         *df.columns, ahead.alias("steps_ahead"), (ahead > 0).alias("is_holdout")
     )
+    return split if lookback is None else split.where(F.col("steps_ahead") > -lookback)
 
 
 def holdout_last_rows(

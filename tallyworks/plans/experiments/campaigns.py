@@ -8,7 +8,7 @@ from tallyworks.functions.labels import share_label
 from tallyworks.functions.numbers import parse_percent, safe_divide
 from tallyworks.operators.cleaning import fill_missing
 from tallyworks.operators.reshape import stack_columns
-from tallyworks.operators.stats.normality import choose_test, qq_points, shapiro_wilk
+from tallyworks.operators.stats.normality import arm_normality, qq_points
 from tallyworks.operators.stats.significance import (
     EFFECT_GRADES,
     Arms,
@@ -85,23 +85,8 @@ def rank_tests(ratios: DataFrame) -> DataFrame:
 
 def normality_check(ratios: DataFrame) -> DataFrame:
     """Per experiment with both arms and per ratio: each arm's normality, and the test to use."""
-    samples = shapiro_wilk(
-        ratio_samples(ARMS.only(ratios)), "ratio", "day_text", [*ARM_KEY, "metric"]
-    )
-
-    def of_arm(figure: str, arm: str, name: str) -> Column:
-        return F.max(F.when(ARMS.members()[arm], F.col(figure))).alias(f"{name}_{arm}")
-
-    paired = samples.groupBy("experiment_id", "metric").agg(
-        *[of_arm("n", arm, "n") for arm in "ab"],
-        *[
-            of_arm(figure, arm, name)
-            for arm in "ab"
-            for figure, name in (("w", "w"), ("p_value", "p"))
-        ],
-    )
-    both = paired.dropna(subset=["n_a", "n_b"])
-    return both.withColumn("recommended_test", choose_test(["p_a", "p_b"]))
+    group = ["experiment_id", "metric"]
+    return arm_normality(ratio_samples(ratios), "ratio", "day_text", ARMS, group)
 
 
 def quantile_plots(ratios: DataFrame) -> DataFrame:

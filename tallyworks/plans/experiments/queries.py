@@ -8,6 +8,7 @@ from tallyworks.operators.cleaning import complete_rows
 from tallyworks.operators.ordering import running_mean
 from tallyworks.operators.profiling import events_per_entity, table_profile
 from tallyworks.operators.quantiles import exceedance
+from tallyworks.operators.validation import orphan_keys
 from tallyworks.plans.experiments import campaigns, revenue
 from tallyworks.plans.experiments.campaigns import ARM_KEY
 from tallyworks.sources.tables import read_table
@@ -84,6 +85,21 @@ def experiment_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_metrics(orders, revenue.daily_visitors(_days(spark, data_dir)))
 
 
+def experiment_arm_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion, order value and revenue per visitor of each arm over its whole run."""
+    return revenue.arm_totals(experiment_daily_metrics(spark, data_dir))
+
+
+def revenue_normality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether daily order value and revenue per visitor look normal, and the test that suits."""
+    return revenue.normality_check(experiment_daily_metrics(spark, data_dir))
+
+
+def experiment_orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Experiments that have orders but no traffic report, and so drop out of every comparison."""
+    return orphan_keys(_orders(spark, data_dir), _days(spark, data_dir), "experiment_id")
+
+
 def experiment_arm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests of conversion, order value and revenue per visitor in each experiment."""
     return revenue.compare_arms(experiment_daily_metrics(spark, data_dir))

@@ -10,7 +10,8 @@ from tallyworks.functions.numbers import exact, finite, safe_divide, sum_or_zero
 from tallyworks.operators.cleaning import complete_rows
 from tallyworks.operators.joins import attach
 from tallyworks.operators.quantiles import trim_by_percentile
-from tallyworks.operators.reshape import labelled_rows, union_tagged
+from tallyworks.operators.reshape import labelled_rows, stack_columns, union_tagged
+from tallyworks.operators.stats.normality import arm_normality
 from tallyworks.operators.stats.significance import (
     chi_square,
     is_significant,
@@ -111,6 +112,13 @@ def arm_totals(daily: DataFrame) -> DataFrame:
     return daily.groupBy(*ARM_KEY).agg(*aliased(_ratios(lambda name: sum_or_zero(exact(name)))))
 
 
+def normality_check(daily: DataFrame) -> DataFrame:
+    """Whether each arm's daily order values and revenues per visitor look normal."""
+    metrics = ["order_value", "revenue_per_visitor"]
+    samples = stack_columns(daily, metrics, [*ARM_KEY, "report_date"], ("metric", "amount"))
+    return arm_normality(samples, "amount", "report_date", ARMS, ["experiment_id", "metric"])
+
+
 def compare_arms(daily: DataFrame) -> DataFrame:
     """Per experiment with both arms and per metric: the arms' values, a test, and any winner.
 

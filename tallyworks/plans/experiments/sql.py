@@ -121,6 +121,16 @@ SELECT *, {ratio("buyers", "visitors")} AS conversion,
            AS cum_revenue_per_visitor
 FROM days WINDOW w AS (PARTITION BY experiment_id, arm ORDER BY report_date)"""
 
+EXPERIMENT_ARM_TOTALS = f"""
+SELECT experiment_id, arm, cum_conversion AS conversion, cum_order_value AS order_value,
+       cum_revenue_per_visitor AS revenue_per_visitor
+FROM ({EXPERIMENT_DAILY_METRICS})
+QUALIFY report_date = max(report_date) OVER (PARTITION BY experiment_id, arm)"""
+
+EXPERIMENT_ORPHAN_ORDERS = """
+SELECT experiment_id, count(*) AS orphan_rows
+FROM experiment_orders ANTI JOIN experiment_days USING (experiment_id) GROUP BY experiment_id"""
+
 # Welch's test has its degrees of freedom in place of a p-value.
 ARM_TEST_STATISTICS = f"""
 WITH daily AS MATERIALIZED (FROM ({EXPERIMENT_DAILY_METRICS}) WHERE arm IN ('A', 'B')),

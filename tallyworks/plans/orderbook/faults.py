@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import aliased, record
 from tallyworks.functions.dates import from_epoch_nanos, from_epoch_seconds
 from tallyworks.functions.numbers import finite, floor_divide, parse_number, percent, sum_or_zero
-from tallyworks.operators.cleaning import missing_as_null
 from tallyworks.operators.joins import with_group_values
 from tallyworks.operators.ordering import label_of_largest
 from tallyworks.operators.profiling import numeric_profile, row_fingerprint, sequence_breaks
+from tallyworks.operators.quantiles import describe
 from tallyworks.operators.reshape import labelled_rows
 from tallyworks.storage import materialize
 
@@ -48,18 +48,23 @@ def _text_columns(messages: DataFrame) -> list[str]:
 
 
 def _as_numbers(messages: DataFrame) -> DataFrame:
-    """Messages in which every value is a finite number or null."""
-    parsed = {name: parse_number(name) for name in _text_columns(messages)}
-    return missing_as_null(messages).withColumns(parsed)
+    """Messages with text columns read as numbers, and the text kept as ``written_<column>``."""
+    texts = _text_columns(messages)
+    kept = messages.withColumns({f"written_{name}": F.col(name) for name in texts})
+    return kept.withColumns({name: parse_number(name) for name in texts})
+
+
+def _delay_nanos() -> Column:
+    # Subtracting as longs keeps every nanosecond; doubles only step in where that would overflow.
+    return F.expr("""coalesce(double(try_subtract(adapter_time, exch_host_time)),
+                              double(adapter_time) - exch_host_time)""")
 
 
 def fault_measures() -> dict[str, Column]:
     """For each fault of a single message: its size if the message has it, else null."""
     count, amount = finite("trade_cnt"), finite("trade_amt")
     overlap = finite("px_buy_1") - finite("px_sell_1")
-    # Subtracting as longs keeps every nanosecond; doubles only step in where that would overflow.
-    delay = F.expr("""coalesce(double(try_subtract(adapter_time, exch_host_time)),
-                               double(adapter_time) - exch_host_time)""")
+    delay = _delay_nanos()
     return {
         "negative_trade_count": F.when(count < 0, count),
         "negative_trade_amount": F.when(amount < 0, amount),
@@ -71,11 +76,12 @@ def fault_measures() -> dict[str, Column]:
 
 def _ladder_steps(side: str) -> dict[int, Column]:
     """For each level but the last: whether the next one offers a strictly better price."""
-    better = "<" if side == "buy" else ">"
-    return {
-        level: F.expr(f"px_{side}_{level} {better} px_{side}_{level + 1}")
-        for level in range(1, LEVELS)
-    }
+    steps = {}
+    for level in range(1, LEVELS):
+        rise = f"px_{side}_{level + 1} - px_{side}_{level}"
+        gain = rise if side == "buy" else f"-({rise})"
+        steps[level] = F.expr(f"{gain} > 0 AND {gain} < double('inf')")
+    return steps
 
 
 def faulty_messages(messages: DataFrame) -> DataFrame:
@@ -108,6 +114,19 @@ def ladder_violations(messages: DataFrame) -> DataFrame:
     return _as_numbers(messages).select(*MESSAGE_KEY, F.inline(found)).dropna(subset="side")
 
 
+def latency_summary(messages: DataFrame) -> DataFrame:
+    """Per feed, the milliseconds from sending to receiving; negative where the clocks disagree."""
+    delays = messages.select("feed_id", (_delay_nanos() / 1e6).alias("ms"))
+    return describe(delays, "ms", ["feed_id"], {"median_ms": 0.5, "p99_ms": 0.99}).selectExpr(
+        "feed_id",
+        "n AS messages",
+        "min_value AS min_ms",
+        "median_ms",
+        "p99_ms",
+        "max_value AS max_ms",
+    )
+
+
 def column_profile(messages: DataFrame) -> DataFrame:
     """The numeric profile of every column, marking the first with the most missing values."""
     profile = materialize(numeric_profile(messages))
@@ -125,22 +144,19 @@ def audit(messages: DataFrame) -> DataFrame:
     The wide rows are read once and reduced to their flags and a fingerprint. Copies and breaks
     in the sequence are then found among these narrow rows.
     """
-    unreadable = [
-        F.isnotnull(name) & parse_number(name).isNull() for name in _text_columns(messages)
-    ]
-    marked = messages.select(
-        "*",
-        F.struct(*row_fingerprint(messages.columns)).alias("fingerprint"),
-        reduce(or_, unreadable, F.lit(False)).alias("unreadable_number"),
-    )
+    texts = _text_columns(messages)
+    stored = [f"written_{name}" if name in texts else name for name in messages.columns]
+    unreadable = [F.isnotnull(f"written_{name}") & F.isnull(name) for name in texts]
     flags = {
-        "unreadable_number": F.col("unreadable_number"),
-        "missing_value": F.exists(F.array(*messages.columns), F.isnull),
+        "unreadable_number": reduce(or_, unreadable, F.lit(False)),
+        "missing_value": F.exists(F.array(*messages.columns), lambda cell: finite(cell).isNull()),
         **{fault: measure.isNotNull() for fault, measure in fault_measures().items()},
         "bid_ladder": reduce(or_, _ladder_steps("buy").values()),
         "ask_ladder": reduce(or_, _ladder_steps("sell").values()),
     }
-    narrow = _as_numbers(marked).select("feed_id", "msg_seq_num", "fingerprint.*", *aliased(flags))
+    narrow = _as_numbers(messages).select(
+        "feed_id", "msg_seq_num", *row_fingerprint(stored), *aliased(flags)
+    )
     distinct = materialize(narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies")))
 
     breaks = sequence_breaks(distinct, "msg_seq_num", ["feed_id"], weight="copies")

@@ -45,6 +45,11 @@ def book_faulty_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.faulty_messages(_messages(spark, data_dir))
 
 
+def book_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual and the extreme delay of each feed, to judge what counts as clock skew."""
+    return faults.latency_summary(_messages(spark, data_dir))
+
+
 def stream_book_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults per feed and minute, from the table's files read as a stream."""
     work = scratch_path(spark, "book-faults")

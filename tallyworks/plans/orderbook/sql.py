@@ -113,3 +113,8 @@ SELECT feed_id, date_trunc('minute', received_at) AS minute_start, count(*) AS m
            AS bad_trades,
        count(*) FILTER (abs(delay) > 1000000000) AS skewed
 FROM messages GROUP BY ALL"""
+
+BOOK_LATENCY_SUMMARY = f"""{_MESSAGES}
+SELECT feed_id, count(*) AS messages, min(ms) AS min_ms, median(ms) AS median_ms,
+       quantile_cont(ms, 0.99) AS p99_ms, max(ms) AS max_ms
+FROM (SELECT feed_id, delay / 1e6 AS ms FROM messages) WHERE ms IS NOT NULL GROUP BY feed_id"""

@@ -1,19 +1,39 @@
-"""The forecast competition, from the hourly export to CSV reports."""
+"""Power load jobs, from the hourly export to CSV reports.
+
+An export without a ``zone_id`` is taken as a single zone with the id 1. ``load_title`` is the
+title of its load column.
+"""
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.errors import InputError
 from tallyworks.operators.cleaning import normalize_title
+from tallyworks.operators.timeseries.anomalies import anomaly_summary, clip_outliers
 from tallyworks.plans.power.backtest import BOOSTED_TREES, HORIZON_HOURS, Backtest, rank_models
-from tallyworks.plans.power.load import LOAD_HOURS, count_repairs, hourly_load
+from tallyworks.plans.power.load import HOUR_KEY, LOAD, LOAD_HOURS, count_repairs, hourly_load
 from tallyworks.sources.delimited import CsvOptions
 from tallyworks.sources.reports import JobResult, publish, write_report
 from tallyworks.storage import measure
 
 
+def clean_load(
+    spark: SparkSession,
+    load: str,
+    output: str,
+    load_title: str = "load_mw",
+    csv_options: CsvOptions | None = None,
+) -> JobResult:
+    """Write repaired, clipped hours to OUTPUT/hours, and what was clipped to OUTPUT/anomalies."""
+    raw = _read(spark, load, load_title, csv_options)
+    flagged = clip_outliers(hourly_load(raw), LOAD)
+    write_report(anomaly_summary(flagged, LOAD), f"{output}/anomalies", LOAD.keys)
+    hours = flagged.selectExpr(*HOUR_KEY, "clipped AS load_mw", "is_anomaly")
+    return publish(hours, f"{output}/hours", HOUR_KEY, **count_repairs(raw))
+
+
 def forecast_leaderboard(
     spark: SparkSession,
     load: str,
@@ -26,20 +46,22 @@ def forecast_leaderboard(
     """Rank three forecasters on each zone's last HORIZON hours, writing OUTPUT/leaderboard.
 
     Their forecasts go to OUTPUT/forecasts, and the weights of the boosted model's features to
-    OUTPUT/importances. An export without a ``zone_id`` is taken as a single zone with the id 1.
+    OUTPUT/importances.
     """
     if horizon < 1:
         raise InputError("The horizon must be at least one hour.")
-    aliases = {**LOAD_HOURS.aliases, normalize_title(load_title): "load_mw"}
-    raw = replace(LOAD_HOURS, aliases=aliases).read(spark, load, csv_options)
-    stand_ins = {"row_id": F.monotonically_increasing_id(), "zone_id": F.lit(1).cast("long")}
-    raw = raw.withColumns({name: ids for name, ids in stand_ins.items() if name not in raw.columns})
-
+    raw = _read(spark, load, load_title, csv_options)
     backtest = Backtest(hourly_load(raw), horizon, boosted_trees)
-    clipped = measure(backtest.series, clipped_hours=F.count_if("is_anomaly"))
+    figures = count_repairs(raw) | measure(backtest.series, clipped_hours=F.count_if("is_anomaly"))
+
     forecasts = publish(backtest.forecasts(), f"{output}/forecasts").table
     write_report(backtest.boosted_model.importances(), f"{output}/importances", ["importance_rank"])
-    order = ["zone_id", "model_rank"]
-    return publish(
-        rank_models(forecasts), f"{output}/leaderboard", order, **count_repairs(raw), **clipped
-    )
+    ranked = rank_models(forecasts)
+    return publish(ranked, f"{output}/leaderboard", ["zone_id", "model_rank"], **figures)
+
+
+def _read(spark: SparkSession, path: str, load_title: str, options: CsvOptions | None) -> DataFrame:
+    aliases = {**LOAD_HOURS.aliases, normalize_title(load_title): "load_mw"}
+    raw = replace(LOAD_HOURS, aliases=aliases).read(spark, path, options)
+    ids = {"row_id": F.monotonically_increasing_id(), "zone_id": F.lit(1).cast("long")}
+    return raw.withColumns({name: ids[name] for name in ids if name not in raw.columns})

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import WEEKDAYS, calendar_parts
 from tallyworks.operators.ordering import sample_rows
+from tallyworks.operators.quantiles import box_stats
+from tallyworks.operators.reshape import stack_columns
 from tallyworks.operators.stats.fitting import sigma_coverage
 from tallyworks.operators.timeseries import anomalies, decompose, grid, profiles
 from tallyworks.operators.timeseries.features import feature_names
 from tallyworks.operators.timeseries.loess import loess_decompose
 from tallyworks.plans.power.backtest import Backtest
 from tallyworks.plans.power.load import HOUR_KEY, LOAD, LOAD_HOURS, count_repairs, hourly_load
+from tallyworks.sources.reports import write_report
 from tallyworks.sources.tables import read_table
+from tallyworks.storage import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -97,6 +101,13 @@ def load_calendar_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.calendar_matrix(hours, LOAD, "hour_of_day", "calendar_year", columns)
 
 
+def load_calendar_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plots of each zone's load per day of the week and per month, over all its hours."""
+    hours, names = _with_calendar(spark, data_dir), ("calendar_part", "number")
+    stacked = stack_columns(hours, ["day_of_week", "month_no"], ["zone_id", "load_mw"], names)
+    return box_stats(stacked, "load_mw", ["zone_id", *names])
+
+
 def load_hours_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of repaired hours that is small enough to plot."""
     hours = _repaired(spark, data_dir).drop("interpolated")
@@ -114,8 +125,9 @@ def load_anomaly_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour with its distance from the zone's mean, and clipped to three deviations."""
     flagged = _flagged(spark, data_dir)
     if log.isEnabledFor(logging.INFO):
-        for zone in anomalies.anomaly_summary(flagged, LOAD).toLocalIterator():
-            log.info("Load anomalies: %s", zone.asDict())
+        report = scratch_path(spark, "load-anomalies")
+        zones = write_report(anomalies.anomaly_summary(flagged, LOAD), report, LOAD.keys)
+        log.info("The anomalies of %d zones are summarised in %s.", zones, report)
     return flagged.selectExpr(
         *HOUR_KEY, "load_mw", "z_score", "is_anomaly", "clipped AS clipped_mw"
     )

@@ -70,6 +70,21 @@ FROM (SELECT *, year(reading_time)::INT AS calendar_year, hour(reading_time)::IN
       FROM repaired)
 GROUP BY zone_id, hour_of_day, ROLLUP (calendar_year)"""
 
+LOAD_CALENDAR_BOX_STATS = f"""{_REPAIRED}, parts AS (
+    SELECT zone_id, load_mw AS v, unnest(['day_of_week', 'month_no']) AS calendar_part,
+           unnest([isodow(reading_time) - 1, month(reading_time)])::INT AS number
+    FROM repaired
+), boxes AS (
+    SELECT zone_id, calendar_part, number, quantile_cont(v, 0.25) AS q1, median(v) AS median,
+           quantile_cont(v, 0.75) AS q3
+    FROM parts GROUP BY ALL
+)
+SELECT * EXCLUDE (v, inside), count(*) AS n, min(v) FILTER (inside) AS whisker_low,
+       max(v) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS outliers
+FROM (SELECT *, abs(v - (q1 + q3) / 2) <= 2 * (q3 - q1) + 1e-9 AS inside
+      FROM boxes JOIN parts USING (zone_id, calendar_part, number))
+GROUP BY ALL"""
+
 LOAD_SIGMA_COVERAGE = f"""{_REPAIRED}, distances AS (
     SELECT zone_id, abs(load_mw - avg(load_mw) OVER zones) AS distance,
            stddev_pop(load_mw) OVER zones AS deviation

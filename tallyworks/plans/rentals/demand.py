@@ -10,7 +10,7 @@ from tallyworks.functions.text import map_values
 from tallyworks.operators.cleaning import complete_rows, missing_as_null
 from tallyworks.operators.joins import with_group_values
 from tallyworks.operators.models.trees import fit_forest_regressor
-from tallyworks.operators.quantiles import VALUES, frequency_table
+from tallyworks.operators.quantiles import QUARTILES, VALUES, describe, frequency_table
 from tallyworks.operators.reshape import stack_columns
 from tallyworks.operators.timeseries.features import holdout_last_rows
 from tallyworks.sources.delimited import CsvExport
@@ -84,6 +84,14 @@ def seasonal_demand(raw: DataFrame) -> DataFrame:
     return periods.select("scheme_id", *names, "day_count", "rentals", share, "mean_temp_c")
 
 
+def temperature_summary(raw: DataFrame) -> DataFrame:
+    """Each scheme's temperatures in °C, with the range that holds nine days in ten."""
+    celsius = unscale("temp_norm", *TEMPERATURE_RANGE)
+    days = distinct_days(raw, ["temp_norm"]).withColumn("celsius", celsius)
+    quantiles = {"p5": 0.05, **QUARTILES, "p95": 0.95}
+    return describe(days, "celsius", ["scheme_id"], quantiles).drop("total")
+
+
 def demand_forecast(
     raw: DataFrame, holdout_days: int = 30, trees: int = 100, seed: int = 0
 ) -> DataFrame:

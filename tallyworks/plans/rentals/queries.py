@@ -41,6 +41,11 @@ def seasonal_rental_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.seasonal_demand(_raw(spark, data_dir))
 
 
+def rental_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temperatures in which each scheme operates."""
+    return demand.temperature_summary(_raw(spark, data_dir))
+
+
 def rental_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each calendar and weather code occurs, to check their ranges."""
     counts = value_counts(distinct_days(_raw(spark, data_dir), demand.CODES), demand.CODES)

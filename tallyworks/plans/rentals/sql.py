@@ -46,6 +46,12 @@ SELECT scheme_id, grain, period_name, count(*) AS day_count,
        avg(temp_norm * 47 - 8) AS mean_temp_c
 FROM periods GROUP BY scheme_id, grain, period_name"""
 
+RENTAL_TEMPERATURE_SUMMARY = f"""{_DAYS}
+SELECT scheme_id, count(*) AS n, avg(c) AS mean, stddev_samp(c) AS std, min(c) AS min_value,
+       quantile_cont(c, 0.05) AS p5, quantile_cont(c, 0.25) AS q1, median(c) AS median,
+       quantile_cont(c, 0.75) AS q3, quantile_cont(c, 0.95) AS p95, max(c) AS max_value
+FROM (SELECT scheme_id, temp_norm * 47 - 8 AS c FROM days) WHERE c IS NOT NULL GROUP BY scheme_id"""
+
 _COUNTS = """
 SELECT '@' AS column_name, @ AS code, count(*) AS day_count,
        row_number() OVER (ORDER BY count(*) DESC, @)::INT AS frequency_rank

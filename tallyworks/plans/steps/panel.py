@@ -10,7 +10,7 @@ from tallyworks.functions.bands import Bands, classify_sign
 from tallyworks.functions.columns import aliased
 from tallyworks.functions.dates import WEEKDAYS
 from tallyworks.functions.numbers import percent, round_half_even, safe_divide
-from tallyworks.operators.joins import with_group_values
+from tallyworks.operators.joins import attach, with_group_values
 from tallyworks.operators.reshape import labelled_rows, with_shares
 from tallyworks.sources.delimited import CsvExport
 from tallyworks.storage import materialize
@@ -20,6 +20,7 @@ STEP_DAYS = CsvExport(
     "row_id bigint, user_id string, platform string, reg_date date, steps_date date, steps bigint",
     optional=("row_id",),
 )
+REGISTRATION = ("user_id", "reg_date")
 SIDES = {"before": "steps_date < reg_date", "after": "steps_date >= reg_date"}
 
 # The days of the week, from Monday as 0, that each slice covers.
@@ -47,6 +48,12 @@ def _side_totals(suffix: str = "", condition: str = "true") -> dict[str, Column]
     return totals
 
 
+def _returning_registrations(days: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    last_seen = F.max("steps_date").alias("last_seen")
+    registrations = days.groupBy(*REGISTRATION).agg(last_seen, *aliased(totals))
+    return registrations.where("last_seen > reg_date")
+
+
 def returning_users(days: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Days and steps on each side, for users seen after the day they registered.
 
@@ -54,10 +61,7 @@ def returning_users(days: DataFrame, extra: Mapping[str, Column] | None = None)
     further additive aggregates. Two aggregations do it all, so a hot user costs no more than any.
     """
     totals = {**_side_totals(), **(extra or {})}
-    registrations = days.groupBy("user_id", "reg_date").agg(
-        F.max("steps_date").alias("last_seen"), *aliased(totals)
-    )
-    returned = registrations.where("last_seen > reg_date")
+    returned = _returning_registrations(days, totals)
     return returned.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in totals])
 
 
@@ -66,6 +70,16 @@ def has_baseline() -> Column:
     return F.col("steps_before") != 0
 
 
+def comparable_days(days: DataFrame) -> DataFrame:
+    """The rows behind :func:`user_changes`, each with the ``side`` of registration it lies on."""
+    registrations = _returning_registrations(days, _side_totals())
+    # A user has one row per registration date, so the calendar bounds the window.
+    per_user = F.sum("steps_before").over(Window.partitionBy("user_id"))
+    comparable = registrations.withColumn("steps_before", per_user).where(has_baseline())
+    kept = attach(days, comparable.select(*REGISTRATION), REGISTRATION, "semi")
+    return kept.withColumn("side", F.when(F.expr(SIDES["before"]), "before").otherwise("after"))
+
+
 def user_changes(users: DataFrame) -> DataFrame:
     """Mean daily steps before and after, and their difference, per comparable returning user."""
     before, after = (safe_divide(f"steps_{side}", f"days_{side}") for side in SIDES)
@@ -131,7 +145,7 @@ def change_bands(changes: DataFrame) -> DataFrame:
 def observation_windows(days: DataFrame) -> DataFrame:
     """Per registration: the days observed on each side, and whether a side has only zeros."""
     only_zeros = [f"only_zeros_{side}" for side in SIDES]
-    spans = days.groupBy("user_id", "reg_date").agg(
+    spans = days.groupBy(*REGISTRATION).agg(
         F.datediff("reg_date", F.min("steps_date")).alias("days_before_reg"),
         F.datediff(F.max("steps_date"), "reg_date").alias("days_after_reg"),
         *[

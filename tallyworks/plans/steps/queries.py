@@ -28,6 +28,11 @@ def _with_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return _raw(spark, data_dir).where(F.isnotnull("platform"))
 
 
+def step_comparable_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rows of the users who can be compared, marked as before or after registering."""
+    return panel.comparable_days(_complete(spark, data_dir))
+
+
 def step_user_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily steps before and after registering, for each user who can be compared."""
     return panel.user_changes(panel.returning_users(_complete(spark, data_dir)))

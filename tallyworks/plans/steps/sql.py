@@ -9,6 +9,9 @@ kept AS (
     QUALIFY max(steps_date) OVER (PARTITION BY user_id, reg_date) > reg_date
 ), panel AS (FROM kept QUALIFY avg(steps) FILTER (early) OVER (PARTITION BY user_id) <> 0)"""
 
+STEP_COMPARABLE_PANEL = f"""{_PANEL}
+SELECT * EXCLUDE (early), if(early, 'before', 'after') AS side FROM panel"""
+
 _SIDE_MEANS = """
     sum(steps) FILTER (early)::DOUBLE / count(*) FILTER (early) AS mean_before,
     sum(steps) FILTER (NOT early)::DOUBLE / count(*) FILTER (NOT early) AS mean_after"""

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import parse_money
-from tallyworks.operators.cleaning import any_null, parsed_once
+from tallyworks.operators.cleaning import any_null, complete_rows, parsed_once
+from tallyworks.operators.joins import attach
+from tallyworks.operators.reshape import stack_columns
 from tallyworks.operators.validation import first_broken_rule
 from tallyworks.sources.delimited import CsvExport
+from tallyworks.storage import materialize
 
 INVOICES = CsvExport(
     """invoice_id string, user_id string, plan_id string, plan_duration string,
@@ -35,3 +38,17 @@ def clean_invoices(raw: DataFrame) -> DataFrame:
 def accepted(cleaned: DataFrame) -> DataFrame:
     """The cleaned invoices that analyses use, each counted once."""
     return cleaned.where(F.col("status") == "accepted").drop("copies", "status")
+
+
+def negative_amounts(cleaned: DataFrame) -> DataFrame:
+    """One row per distinct invoice and money column that is below zero."""
+    amounts = stack_columns(cleaned, MONEY, ["invoice_id", "user_id"], ("column_name", "amount"))
+    return amounts.where("amount < 0")
+
+
+def plan_conflicts(raw: DataFrame) -> DataFrame:
+    """The rows per duration of every plan that is billed under more than one duration."""
+    key = ["plan_id", "plan_duration"]
+    billed = materialize(complete_rows(raw, key).groupBy(*key).agg(F.count("*").alias("row_count")))
+    conflicting = billed.groupBy("plan_id").count().where("count > 1")
+    return attach(billed, conflicting, ["plan_id"], "semi")

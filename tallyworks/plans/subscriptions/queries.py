@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.plans.subscriptions import billing, cohorts
+from tallyworks.plans.subscriptions import billing, cohorts, invoices
 from tallyworks.plans.subscriptions.invoices import INVOICES, MONTHLY, accepted, clean_invoices
 from tallyworks.sources.tables import read_table
 
@@ -29,6 +29,16 @@ def invoices_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_invoices(_raw(spark, data_dir))
 
 
+def invoice_negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The negative prices, discounts, fees and payments, for review."""
+    return invoices.negative_amounts(invoices_clean(spark, data_dir))
+
+
+def invoice_plan_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plans that are billed under more than one duration, which exposes stray spellings."""
+    return invoices.plan_conflicts(_raw(spark, data_dir))
+
+
 def monthly_plan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices and revenue per month and plan duration."""
     return billing.monthly_plan_mix(_accepted(spark, data_dir))

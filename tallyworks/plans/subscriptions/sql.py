@@ -21,6 +21,17 @@ FROM (
     FROM (SELECT *, count(*) AS copies FROM invoices GROUP BY ALL)
 )"""
 
+INVOICE_NEGATIVE_AMOUNTS = f"""
+SELECT invoice_id, user_id, column_name, amount FROM ({INVOICES_CLEAN})
+UNPIVOT (amount FOR column_name IN (subscription_price, discount_applied, fees_charged,
+                                    amount_paid))
+WHERE amount < 0"""
+
+INVOICE_PLAN_CONFLICTS = """
+SELECT plan_id, plan_duration, count(*) AS row_count
+FROM invoices WHERE plan_id || plan_duration IS NOT NULL GROUP BY plan_id, plan_duration
+QUALIFY count(*) OVER (PARTITION BY plan_id) > 1"""
+
 _ACCEPTED = f"""
 WITH accepted AS (
     SELECT *, date_trunc('month', transaction_date)::DATE AS month_start,

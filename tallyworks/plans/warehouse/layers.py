@@ -4,11 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tallyworks.sources.files import StoredPath
+
 
 def write_layer(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Replace each table in ``folder``, and return them as read back for the next layer."""
     stored = {}
     for name, table in tables.items():
-        table.write.mode("overwrite").parquet(f"{folder}/{name}")
-        stored[name] = table.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
+        spark, path = table.sparkSession, f"{folder}/{name}"
+        StoredPath(spark, path).require_only_output("parquet")
+        table.write.mode("overwrite").parquet(path)
+        stored[name] = spark.read.schema(table.schema).parquet(path)
     return stored

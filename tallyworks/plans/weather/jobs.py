@@ -14,7 +14,7 @@ from tallyworks.plans.weather.responses import (
     city_descriptions,
 )
 from tallyworks.plans.weather.star import FACT_KEY
-from tallyworks.sources.delimited import require_path
+from tallyworks.sources.files import require_path
 from tallyworks.sources.reports import JobResult, publish
 from tallyworks.storage import materialize
 from tallyworks.streaming.landing import drain, read_landed

@@ -12,7 +12,7 @@ from tallyworks.errors import InputError
 from tallyworks.functions.columns import ColumnOrName, as_column
 from tallyworks.operators.cleaning import conform_columns
 from tallyworks.operators.joins import attach
-from tallyworks.sources.files import StoredPath
+from tallyworks.sources.files import require_path
 
 CsvOptions = Mapping[str, str]
 
@@ -62,12 +62,6 @@ def _header_titles(spark: SparkSession, path: str, separator: str) -> list[str]:
     return next(csv.reader([first_line.value], delimiter=separator))
 
 
-def require_path(spark: SparkSession, path: str) -> None:
-    """Stop with a plain message if an input is absent."""
-    if not StoredPath(spark, path).exists():
-        raise InputError(f"{path} does not exist.")
-
-
 def read_lines_with_headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Every data line of the files below ``folder``, beside the header of its own file.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyworks.sources.delimited import require_path
+from tallyworks.sources.files import require_path
 
 
 def read_feather(

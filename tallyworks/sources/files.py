@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tallyworks.errors import InputError
+
 
 @dataclass(frozen=True)
 class StoredPath:
@@ -29,6 +31,16 @@ class StoredPath:
         entries = system.listStatus(path) if system.exists(path) else []
         return [self / entry.getPath().getName() for entry in entries]
 
+    def require_only_output(self, extension: str) -> None:
+        """Before a rewrite, refuse a path that holds anything but Spark's files of that type."""
+        system, path = self._resolve()
+
+        def matches(pattern: str) -> int:
+            return len(system.globStatus((self / pattern)._resolve()[1]) or ())
+
+        if system.isFile(path) or matches("[^_.]*") > matches(f"part-*.{extension}"):
+            raise InputError(f"{self.location} holds other files than earlier output.")
+
     def touch(self) -> None:
         """Create an empty marker file."""
         system, path = self._resolve()
@@ -46,3 +58,9 @@ class StoredPath:
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.location)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def require_path(spark: SparkSession, path: str) -> None:
+    """Stop with a plain message if an input is absent."""
+    if not StoredPath(spark, path).exists():
+        raise InputError(f"{path} does not exist.")

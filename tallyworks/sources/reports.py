@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions.columns import ColumnOrName
-from tallyworks.sources.delimited import READ_OPTIONS, require_path
+from tallyworks.sources.delimited import READ_OPTIONS
+from tallyworks.sources.files import StoredPath, require_path
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,7 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[ColumnOrName] = ()
 
     The report is a folder of files with a header each. Taken by name, they are in sort order.
     """
+    StoredPath(df.sparkSession, path).require_only_output("csv")
     written = Observation()
     ordered = df.orderBy(*order_by) if order_by else df
     counted = ordered.observe(written, F.count("*").alias("rows"))

@@ -4,8 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.sources.delimited import require_path
-from tallyworks.sources.files import StoredPath
+from tallyworks.sources.files import StoredPath, require_path
 from tallyworks.sources.tables import literal_table
 
 

@@ -96,6 +96,15 @@ def test_normality_of_daily_ratios(spark, rough_dir, frame):
         assert (row.recommended_test == "t_test") == (min(row.p_a, row.p_b) >= 0.05)
 
 
+def test_normality_of_daily_revenue(spark, rough_dir, frame):
+    arms = frame(experiments_sql.EXPERIMENT_DAILY_METRICS).groupby(["experiment_id", "arm"])
+    found = experiments.revenue_normality_check(spark, rough_dir).collect()
+    assert len(found) == arms.ngroups
+    for row in found:
+        a, b = (arms.get_group((row.experiment_id, arm))[row.metric].dropna() for arm in "AB")
+        assert (row.w_a, row.w_b) == approx((brute.shapiro_w(a), brute.shapiro_w(b)))
+
+
 def test_quantile_plots(spark, rough_dir, frame):
     key = ["experiment_id", "arm", "metric"]
     plots = experiments.campaign_qq_points(

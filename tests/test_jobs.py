@@ -244,6 +244,18 @@ def test_lead_scores_pass_exactly_on_the_bounds(spark, export, output):
     assert rows(verdict.table, "payments_pct", "separation_ok", "passed") == [(75, True, True)]
 
 
+def test_cleaning_keeps_the_first_of_two_rows_in_the_file(spark, export, output):
+    load = export("""
+        Datetime,Load MW
+        2025-11-02 03:00:00,30
+        2025-11-02 01:00:00,10
+        2025-11-02 01:00:00,99
+    """)
+    result = power.clean_load(spark, load, output)
+    assert rows(result.table, "load_mw") == [(10,), (20,), (30,)]
+    assert result.figures == {"repeated_hours": 1, "missing_hours": 1, "rows_written": 3}
+
+
 def test_forecast_leaderboard_of_a_single_series(spark, export, output):
     hours = [n for n in range(900) if n != 7] + [3]
     lines = [

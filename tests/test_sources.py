@@ -87,6 +87,14 @@ def test_reports_survive_the_round_trip_and_are_replaced(table, tmp_path):
     assert rows(emptied.table) == [] and emptied.figures == {"rows_written": 0}
 
 
+def test_a_report_does_not_replace_other_files(spark, tmp_path):
+    notes = write_text(tmp_path / "report" / "notes.csv", "kept")
+    for path in (notes, str(tmp_path / "report"), str(tmp_path)):
+        with pytest.raises(InputError, match="other files"):
+            publish(spark.range(1), path)
+    assert (tmp_path / "report" / "notes.csv").read_text() == "kept"
+
+
 class TestKeyedTable:
     schema = "id int, version int, v string"
 

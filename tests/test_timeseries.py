@@ -105,6 +105,8 @@ def test_holdouts(hourly):
     assert rows(split.where("steps_ahead >= 0"), "v", "is_holdout") == [
         (7, False), (8, True), (9, True)
     ]
+    recent = features.holdout_split(df, SERIES, horizon=1, min_points=4, lookback=2)
+    assert rows(recent, "v") == [(7,), (8,), (9,)]
     last_quarter = features.holdout_last_rows(df, ["name"], "at", 0.25, min_rows=4)
     assert rows(last_quarter.where("is_holdout"), "v") == [(7,), (8,), (9,)]
 
