@@ -23,9 +23,13 @@ def json_documents(column: ColumnOrName) -> Column:
     return F.slice(F.flatten(F.filter(F.array(values), lambda found: F.size(found) == 2)), 1, 1)
 
 
+def _value_at(variant: ColumnOrName, path: str) -> Column:
+    return as_column(variant) if path == "$" else F.try_variant_get(variant, path, "variant")
+
+
 def json_number(variant: ColumnOrName, path: str = "$") -> Column:
     """The JSON number at ``path`` as a double. A quoted number is text, and gives null."""
-    return F.to_json(F.try_variant_get(variant, path, "variant")).try_cast("double")
+    return F.to_json(_value_at(variant, path)).try_cast("double")
 
 
 def json_integer(variant: ColumnOrName, path: str = "$") -> Column:
@@ -36,7 +40,7 @@ def json_integer(variant: ColumnOrName, path: str = "$") -> Column:
 
 def json_text(variant: ColumnOrName, path: str = "$") -> Column:
     """The JSON string at ``path``."""
-    value = F.try_variant_get(variant, path, "variant")
+    value = _value_at(variant, path)
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 

@@ -38,7 +38,9 @@ def parse_percent(column: ColumnOrName) -> Column:
 
 def _number_between(column: ColumnOrName, marks: str) -> Column:
     pattern = rf"(?U)^\s*+{marks}({DECIMAL_NUMBER}){marks}\s*+\z"
-    return finite(F.regexp_extract(column, pattern, 1).try_cast("double"))
+    number = F.regexp_extract(column, pattern, 1).try_cast("double")
+    # This remainder is NaN for an overflow and else the number; finite() would parse it twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def exact(column: ColumnOrName) -> Column:

@@ -8,11 +8,12 @@ from tallyworks.functions.text import map_values, normalize_text
 CHANNEL = ("ad_source", "platform", "country")
 AFFILIATE = "affiliate"
 
-# Other spellings of each ad source in exports, after lower-casing.
+# The spellings of each ad source in exports, after lower-casing.
 NETWORKS = ("google", "facebook", "instagram", "tiktok", "twitter")
 SOURCE_SPELLINGS = {
-    **{f"{name}{ending}": name for name in NETWORKS for ending in ("_ads", " source_data")},
+    **{f"{name}{ending}": name for name in NETWORKS for ending in ("", "_ads", " source_data")},
     "googleads": "google",
+    "affiliate": AFFILIATE,
     "affiliate_ads": AFFILIATE,
     "affiliate_ads_2025": AFFILIATE,
 }

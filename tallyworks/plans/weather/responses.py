@@ -51,7 +51,7 @@ def _backfill_readings(responses: DataFrame) -> DataFrame:
     })
     hours = arrays.select("*", F.posexplode("time").alias("reading_no", "hour"))
     return hours.withColumns({
-        "observed_at": parse_timestamp(json_text("hour"), MINUTE),
+        "observed_at": parse_timestamp(F.col("hour").try_cast("string"), MINUTE),
         **{name: json_number(F.get(name, "reading_no")) for name in MEASURES},
     })
 
