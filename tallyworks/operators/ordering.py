@@ -38,7 +38,9 @@ def running_totals(
     if cut["last_range"]:
         # Only the first and last group of a range can reach beyond it: two rows per partition.
         carried = F.broadcast(_sums_of_other_ranges(ranged, by, columns))
-        ranged = join_null_safe(ranged, carried, [*by, "_range"], "left")
+        # Hashing would put several ranges into some tasks and none into others.
+        one_range_each = ranged.repartitionById(cut["last_range"] + 1, "_range")
+        ranged = join_null_safe(one_range_each, carried, [*by, "_range"], "left")
         sums = {name: own + F.coalesce(name, F.lit(0)) for name, own in sums.items()}
     return ranged.withColumns(sums).drop("_range")
 

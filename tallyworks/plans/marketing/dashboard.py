@@ -198,9 +198,13 @@ def monthly_buyers(purchases: DataFrame) -> DataFrame:
         F.sum(exact("purchase_amount")).alias("amount"),
         F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"),
     )
-    totals = cells.cube("month_start", "ad_source").agg(
+    key = ["month_start", "ad_source"]
+    levels = cells.cube(*key).agg(
         F.sum("purchases").alias("purchase_count"),
         F.sum("amount").cast("double").alias("revenue"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
     )
+    # A cube of no rows has no grand total, so a row of zeros is added to it.
+    zeros = literal_table(levels.sparkSession, [(None, None, 0, 0, 0)], levels.schema.toDDL())
+    totals = levels.union(zeros).groupBy(*key).sum().toDF(*levels.columns)
     return totals.withColumn("revenue_per_buyer", safe_divide("revenue", "buyers"))

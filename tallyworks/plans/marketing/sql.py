@@ -207,7 +207,8 @@ WHERE member IS NOT NULL GROUP BY dimension, member"""
 
 EXACT_MONTHLY_BUYERS = f"""
 SELECT month_start, ad_source, count(*) AS purchase_count,
-       sum({money("purchase_amount")})::DOUBLE AS revenue, count(DISTINCT user_id) AS buyers
+       coalesce(sum({money("purchase_amount")}), 0)::DOUBLE AS revenue,
+       count(DISTINCT user_id) AS buyers
 FROM (SELECT *, date_trunc('month', purchase_date)::DATE AS month_start FROM ({PURCHASES_CONFORM}))
 WHERE user_id IS NOT NULL AND month_start IS NOT NULL AND ad_source IS NOT NULL
 GROUP BY CUBE (month_start, ad_source)"""

@@ -50,9 +50,8 @@ def seasonal_ar(history: np.ndarray, horizon: int) -> list[float]:
         return y[t] - y[t - 1] - y[t - 24] + y[t - 25]
 
     times = range(49, len(y))
-    fit = np.linalg.lstsq(
-        [[d(t - 1), d(t - 2), d(t - 24)] for t in times], [d(t) for t in times]
-    )[0]
+    lagged = [[d(t - 1), d(t - 2), d(t - 24)] for t in times]
+    fit = np.linalg.lstsq(lagged, [d(t) for t in times])[0]
     for t in range(len(y), len(y) + horizon):
         y.append(fit @ [d(t - 1), d(t - 2), d(t - 24)] + y[t - 1] + y[t - 24] - y[t - 25])
     return y[-horizon:]

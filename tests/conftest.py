@@ -15,11 +15,14 @@ from tests.support import AS_IF_LARGE, settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    """Four cores, with a second attempt for a task that fails."""
     session = build_session(
         "tests",
-        "local[4]",
+        "local[4, 2]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

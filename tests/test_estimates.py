@@ -66,9 +66,8 @@ def test_bootstrap_of_charges_is_close_to_theory(spark, rough_dir, frame):
     for row in found:
         size, mean, deviation, kurtosis = populations.loc[row.contract]
         theory = deviation / math.sqrt(row.sample_size)
-        assert (
-            row.population_size, row.population_mean, row.theoretical_se
-        ) == approx((size, mean, theory))
+        figures = (row.population_size, row.population_mean, row.theoretical_se)
+        assert figures == approx((size, mean, theory))
         assert abs(row.mean_of_means - mean) <= 0.06 * theory
         assert row.observed_se**2 == approx(
             theory**2, rel=0.01 + 0.06 * math.sqrt(2 + kurtosis / row.sample_size)

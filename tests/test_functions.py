@@ -103,9 +103,8 @@ def test_epoch_conversions_are_in_utc(apply):
 
 def test_calendar_of_a_new_year_in_iso_week_53(table):
     day = table([(datetime(2021, 1, 1, 5),)], "x timestamp_ntz")
-    assert tuple(
-        day.select(*dates.calendar_parts("x").values()).first()
-    ) == (5, 4, 1, 1, 2021, 1, 53)
+    actual = tuple(day.select(*dates.calendar_parts("x").values()).first())
+    assert actual == (5, 4, 1, 1, 2021, 1, 53)
     periods = day.select(
         dates.period_start("x", "week"),
         dates.period_end("x", "week"),
@@ -133,9 +132,8 @@ def test_labels(apply):
         1_245_000.0: "$1.24M", -40.0: "$-40", 2.5: "$2", 1e3: "$1.00K", -3e9: "$-3.00B", None: "-"
     }
     assert apply(labels.short_currency("x"), "double", dollars) == dollars
-    assert apply(
-        labels.share_label("x", F.lit(2000)), "long", [1250]
-    )[1250] == "1,250 of 2,000 (62.5%)"
+    actual = apply(labels.share_label("x", F.lit(2000)), "long", [1250])
+    assert actual[1250] == "1,250 of 2,000 (62.5%)"
     ids = {7: "U007", 12345: "U12345"}
     assert apply(labels.padded_id("x", "U", 3), "int", ids) == ids
 
@@ -158,18 +156,16 @@ def test_json_values_of_the_wrong_type_are_null(table):
 def test_normal_tail_keeps_its_digits(apply):
     scores = [-math.inf, -3.0, 0.0, 1e-9, 0.028, 0.029, 1.96, 8.8, 9.0, 30.0, 50.0, math.inf]
     expected = {z: approx(math.erfc(z / math.sqrt(2)) / 2, rel=1e-12, abs=0) for z in scores}
-    assert apply(
-        distributions.normal_tail("x"), "double", [*scores, None]
-    ) == expected | {None: None}
+    actual = apply(distributions.normal_tail("x"), "double", [*scores, None])
+    assert actual == expected | {None: None}
 
 
 def test_normal_quantile(apply):
     shares = [1e-300, 1e-12, 0.01, 0.3, 0.5, 0.93, 0.999999]
     expected = {p: approx(NormalDist().inv_cdf(p), rel=1e-14) for p in shares}
     outside = dict.fromkeys([0.0, 1.0, None])
-    assert apply(
-        distributions.normal_quantile("x"), "double", [*shares, *outside]
-    ) == expected | outside
+    actual = apply(distributions.normal_quantile("x"), "double", [*shares, *outside])
+    assert actual == expected | outside
 
 
 def test_student_tails(table):

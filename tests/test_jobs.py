@@ -141,9 +141,8 @@ def test_churn_reports(spark, small_dir, tmp_path, output):
     ]
     assert result.figures["incomplete"] == 1
     # Everybody left, so no attribute explains anything.
-    assert rows(
-        churn.factor_report(spark, str(tmp_path / "a.csv"), output).table, "importance"
-    ) == [(0,)] * 19
+    actual = rows(churn.factor_report(spark, str(tmp_path / "a.csv"), output).table, "importance")
+    assert actual == [(0,)] * 19
 
 
 def test_claims_trend_fills_payers_but_not_categories(spark, export, output):
@@ -156,9 +155,8 @@ def test_claims_trend_fills_payers_but_not_categories(spark, export, output):
     assert result.figures["invalid_months"] == 1
     medians = dict(rows(result.table, "member", "median_paid"))
     assert medians == {"all": 7, "Ward": 10, "Lab": 4, "North": 5, "South": 2}
-    assert rows(
-        spark.read.csv(f"{output}/invalid_months", header=True), "claim_month"
-    ) == [("202500",)]
+    actual = rows(spark.read.csv(f"{output}/invalid_months", header=True), "claim_month")
+    assert actual == [("202500",)]
 
 
 def test_audit_of_feather_captures(spark, rough_dir, tmp_path, output):
@@ -167,29 +165,23 @@ def test_audit_of_feather_captures(spark, rough_dir, tmp_path, output):
     pyarrow.feather.write_feather(messages[100:], tmp_path / "noon.feather")
     result = orderbook.audit_report(spark, str(tmp_path), output)
     assert_same_table(result.table, run_sql(BOOK_FAULT_SUMMARY, rough_dir))
-    assert result.figures["stored_as_text"] == ["px_sell_7"] and "trade" in result.figures[
-        "most_missing"
-    ]
+    assert result.figures["stored_as_text"] == ["px_sell_7"]
+    assert "trade" in result.figures["most_missing"]
 
 
 def test_campaign_exports_of_a_single_experiment(spark, export, output):
     def arm(name: str, purchases: list) -> str:
         header = "Name;Date;Spend [USD];# of Impressions;# of Website Clicks;# of Purchase\n"
-        return export(
-            header + "".join(
-                f"{name};{day}.08.2025;9;100;10;{n}\n" for day, n in enumerate(purchases, 1)
-            ),
-            name,
-        )
+        lines = [f"{name};{day}.08.2025;9;100;10;{n}\n" for day, n in enumerate(purchases, 1)]
+        return export(header + "".join(lines), name)
 
     result = experiments.campaign_test_report(
         spark, arm("old", [1, 2, ""]), arm("new", [4, 5, 6]), output
     )
     found = {row.metric: row for row in result.table.collect()}
     conversion = found["conversion_rate"]
-    assert (
-        conversion.u_statistic, conversion.effect_size, conversion.effect_grade
-    ) == (9, -1, "large")
+    figures = (conversion.u_statistic, conversion.effect_size, conversion.effect_grade)
+    assert figures == (9, -1, "large")
     assert (found["cost_per_click"].p_value, found["cost_per_click"].significant) == (None, False)
 
 
@@ -291,9 +283,8 @@ def test_flight_marts(spark, table, tmp_path, output):
     table(records, RAW_FLIGHTS).write.parquet(str(tmp_path / "raw"))
     routes = warehouse.flight_marts(spark, str(tmp_path / "raw"), output).table
     assert rows(routes) == [("AAA-BBB", "AAA", "BBB", 3, 1, 2, 50, 30, 45)]
-    assert rows(
-        spark.read.parquet(f"{output}/marts/mart_airport_days"), "flight_date"
-    ) == [(date(2025, 5, 1),)]
+    actual = rows(spark.read.parquet(f"{output}/marts/mart_airport_days"), "flight_date")
+    assert actual == [(date(2025, 5, 1),)]
     rejected = spark.read.parquet(f"{output}/staging/stg_rejected_flights")
     assert rows(rejected, "reject_reason") == [("incomplete",), ("unknown_status",)]
 
@@ -313,9 +304,8 @@ def test_command_line(spark, small_dir, tmp_path, output, capsys, caplog):
     days = days.assign(cnt=[25, 8714, None]).drop(columns="scheme_id").iloc[[0, 0, 1, 2]]
     days.rename(columns={"rental_date": "dteday"}).to_csv(tmp_path / "days.csv", index=False)
 
-    assert cli.main(
-        ["fleet-plan", "--rentals", str(tmp_path / "days.csv"), "--output", output]
-    ) == 0
+    status = cli.main(["fleet-plan", "--rentals", str(tmp_path / "days.csv"), "--output", output])
+    assert status == 0
     figures = {"repeated_rows": 1, "missing_values": {"cnt": 1}, "rows_written": 1}
     assert json.loads(capsys.readouterr().out) == figures
     plan = spark.read.csv(f"{output}/fleet", header=True, inferSchema=True)

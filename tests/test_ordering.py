@@ -54,7 +54,7 @@ def test_no_task_numbers_a_hot_group_alone(spark):
         )
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("n = id + 1")))
         sizes = [row[1] for row in tasks.collect()]
-    assert sum(sizes) == 8000 and max(sizes) < 8000 / 3
+    assert sum(sizes) == 8000 and max(sizes) < 8000 / 10
 
 
 def test_successors_cross_blocks(table):

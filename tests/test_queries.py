@@ -4,9 +4,11 @@ import inspect
 import re
 from importlib import import_module
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_table, run_sql
+from tests.rough_tables import TABLES
 from tests.support import plan_of
 
 DOMAINS = (
@@ -22,6 +24,11 @@ STREAM_SQL = {
     "stream_current_conditions": "CURRENT_CONDITIONS",
 }
 
+ROWS_FROM_NOTHING = (
+    "account_numeric_summary", "book_column_profile", "book_fault_summary", "churned_addon_usage",
+    "rental_correlation_matrix", "simple_ltv", "stratified_churn_rates",
+)
+
 # Steps that would not hold at scale: all pairs, Python row by row, and a window over everything.
 UNSCALABLE = (
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
@@ -62,6 +69,18 @@ def test_query_matches_its_sql(spark, rough_dir, checkpointed_plans, query, stat
     assert_same_table(result, run_sql(statement, rough_dir))
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"), [case for case in queries_with_sql() if case.id in ROWS_FROM_NOTHING]
+)
+def test_fixed_rows_are_there_without_input(spark, small_dir, tmp_path, query, statement):
+    for name in TABLES:
+        empty = pq.read_schema(f"{small_dir}/{name}.parquet").empty_table()
+        pq.write_table(empty, tmp_path / f"{name}.parquet")
+    expected = run_sql(statement, str(tmp_path))
+    assert len(expected) > 0
+    assert_same_table(query(spark, str(tmp_path)), expected)
+
+
 def test_columns_and_filters_reach_the_scan(spark, small_dir):
     claims = import_module("tallyworks.plans.claims.queries")
     plan = plan_of(claims.claims_sign_mix(spark, small_dir), "formatted")

@@ -67,9 +67,8 @@ def test_feather_files_are_conformed(spark, tmp_path):
         pa.table({"px": [7], "extra": [0], "n": [3]}), tmp_path / "b.feather"
     )
     schema = "seq_num long, px double"
-    assert rows(
-        read_feather(spark, str(tmp_path), schema, {"n": "seq_num"})
-    ) == [(1, 1.5), (2, None), (3, 7)]
+    actual = rows(read_feather(spark, str(tmp_path), schema, {"n": "seq_num"}))
+    assert actual == [(1, 1.5), (2, None), (3, 7)]
     with pytest.raises(Exception, match="b.feather does not fit"):
         read_feather(spark, str(tmp_path), schema).collect()
 

@@ -169,9 +169,8 @@ def test_least_squares(spark):
 
 def test_count_fit_of_all_zeros(table):
     fit = fitting.fit_counts(table([(0,), (0,), (None,)], "k int"), "k", trials=2)
-    assert rows(
-        fit.where("family = 'poisson'"), "k", "count", "expected_share"
-    ) == [(0, 2, 1), (1, 0, 0), (2, 0, 0)]
+    actual = rows(fit.where("family = 'poisson'"), "k", "count", "expected_share")
+    assert actual == [(0, 2, 1), (1, 0, 0), (2, 0, 0)]
 
 
 def test_a_constant_lies_within_every_sigma(table):

@@ -6,12 +6,14 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks import storage
 from tallyworks.errors import DataQualityError, InputError
 from tallyworks.operators import cleaning, encoding, joins, profiling, reshape, validation
+from tallyworks.operators.ordering import row_numbers
 from tests.support import AS_IF_LARGE, plan_of, rows, settings
 
 
@@ -47,9 +49,8 @@ def test_a_parse_is_not_copied_into_filters(spark):
 def test_attach_matches_null_keys(table, any_size):
     facts = table([("a", 1), (None, 2), ("b", 3)], "k string, n int")
     lookup = table([("a", "x"), (None, "y")], "k string, v string")
-    assert rows(
-        joins.attach(facts, lookup, ["k"], "left"), "n", "v"
-    ) == [(1, "x"), (2, "y"), (3, None)]
+    actual = rows(joins.attach(facts, lookup, ["k"], "left"), "n", "v")
+    assert actual == [(1, "x"), (2, "y"), (3, None)]
     assert rows(joins.attach(facts, lookup, ["k"], "semi"), "n") == [(1,), (2,)]
     assert rows(joins.attach(facts, lookup, ["k"], "anti"), "n") == [(3,)]
 
@@ -78,17 +79,25 @@ def test_a_hot_key_is_split_when_the_lookup_is_large(spark):
 
 
 def test_materialized_rows_lie_in_the_shared_folder(spark):
-    def stored_parts() -> set[Path]:
-        return set(
-            Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("part-*")
-        )
-
-    assert storage.shared_folder(spark).removeprefix(
-        "file:"
-    ) in spark.sparkContext.getCheckpointDir()
-    before = stored_parts()
+    shared = Path(storage.shared_folder(spark).removeprefix("file:"))
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    assert checkpoints.is_relative_to(shared)
+    before = set(checkpoints.rglob("part-*"))
     stored = storage.materialize(spark.range(5))
-    assert stored_parts() - before and stored.count() == 5
+    assert set(checkpoints.rglob("part-*")) - before and stored.count() == 5
+
+
+def test_retried_tasks_change_neither_rows_nor_measures(spark):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A failure made up for the test.")
+
+    flaky = spark.range(40_000, numPartitions=2).mapInArrow(die_once, "id long")
+    _, found = storage.materialize_and_measure(flaky, count=F.count("*"))
+    assert found == {"count": 40_000}
+    with settings(spark, AS_IF_LARGE):
+        assert row_numbers(flaky, [], ["id"], "n").where("n = id + 1").count() == 40_000
 
 
 def test_a_cluster_must_name_its_shared_folder():

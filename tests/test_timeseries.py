@@ -85,9 +85,8 @@ def test_only_anomalies_are_clipped(hourly):
     flagged = anomalies.clip_outliers(hourly(spiky=spiky, flat=[0.1] * 7, lone=[5]), SERIES)
     changed = rows(flagged.where("is_anomaly OR clipped != v"), "v", "clipped")
     assert changed == [(100, approx(np.mean(spiky) + 3 * np.std(spiky, ddof=1)))]
-    assert rows(
-        flagged.where("z_score IS NULL").select("name").distinct()
-    ) == [("flat",), ("lone",)]
+    actual = rows(flagged.where("z_score IS NULL").select("name").distinct())
+    assert actual == [("flat",), ("lone",)]
 
 
 def test_lags_and_means_reach_over_several_blocks(hourly):
