@@ -50,6 +50,7 @@ def _sums_of_other_ranges(
 ) -> DataFrame:
     """For each part of a group that was cut, the sums of its earlier and of all its other parts."""
     subtotals = ranged.groupBy(*by, "_range").agg(*[F.sum(name).alias(name) for name in columns])
+    # A group has at most one subtotal per partition, which bounds this window.
     parts = Window.partitionBy(*by).orderBy("_range")
     earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
     every = parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

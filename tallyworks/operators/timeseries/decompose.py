@@ -27,8 +27,8 @@ def seasonal_decompose(
     reach = max(periods) * cycles + max(periods) // 2
     block, observed = series.block_window(), F.col(series.value)
     blocked = series.in_blocks(df.select(*series.keys, series.time, series.value), reach, reach)
-    inner_spans = {f"_inner_{p}": range(1 - p // 2, p // 2) for p in periods}
-    with_trends = series.with_moving_sums(blocked, inner_spans).withColumns(
+    spans = {f"_cycle_{p}": range(-(p // 2), p - p // 2) for p in periods}
+    with_trends = series.with_moving_sums(blocked, spans).withColumns(
         {f"_trend_{period}": _centred_mean(observed, period, block) for period in periods}
     )
 
@@ -57,8 +57,9 @@ def seasonal_decompose(
 def _centred_mean(value: Column, period: int, block: WindowSpec) -> Column:
     """The mean over a period around each point. For an even period the two ends count half."""
     half = period // 2
-    ends = F.lag(value, half).over(block) + F.lead(value, half).over(block)
-    return (F.col(f"_inner_{period}") + (ends if period % 2 else ends / 2)) / period
+    rise = F.lead(value, half).over(block) - F.lag(value, half).over(block)
+    # An even cycle holds the first end but not the last. The rise is null if either is absent.
+    return (F.col(f"_cycle_{period}") + rise * (0.0 if period % 2 else 0.5)) / period
 
 
 def _median_of_sorted(name: str) -> Column:

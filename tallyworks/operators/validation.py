@@ -90,7 +90,7 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def run_data_tests(tables: Tables, tests: Sequence[DataTest]) -> DataFrame:
-    """One verdict per test. Every test runs; those that judge single rows share one scan."""
+    """One verdict per test. Every test runs; those that look at single rows share one scan."""
 
     def verdicts(table: str) -> DataFrame:
         own = [test for test in tests if test.table == table]

@@ -48,13 +48,13 @@ class Selection:
 
 
 class YearView:
-    """One year as the dashboard sees it.
+    """One year as the dashboard sees it, or all time if ``year`` is None.
 
     ``cac`` and ``ltv`` are the report rows whose first purchase lies in the year. The sources,
     platforms and countries that occur in them are the ones on offer.
     """
 
-    def __init__(self, cac: DataFrame, ltv: DataFrame, year: int) -> None:
+    def __init__(self, cac: DataFrame, ltv: DataFrame, year: int | None) -> None:
         self.year = year
         self.cac = materialize(cac.where(self._within("first_purchase_date")))
         self.ltv = ltv.where(self._within("first_purchase_date"))
@@ -77,6 +77,8 @@ class YearView:
         return rows
 
     def _within(self, column: str) -> Column:
+        if self.year is None:
+            return F.lit(True)
         return F.col(column).cast("date").between(date(self.year, 1, 1), date(self.year, 12, 31))
 
 

@@ -52,7 +52,7 @@ def dashboard_kpis(
     reports: str,
     purchases: str,
     output: str,
-    year: int,
+    year: int | None = None,
     countries: Sequence[str] = (),
     platforms: Sequence[str] = (),
     sources: Sequence[str] = (),
@@ -60,7 +60,7 @@ def dashboard_kpis(
 ) -> JobResult:
     """Write a year's headline figures, overall and for a selection, to OUTPUT/kpis.
 
-    REPORTS is the output folder of the cost and value jobs.
+    REPORTS is the output folder of the cost and value jobs. Without a YEAR, all rows count.
     """
     bought = read_purchases(spark, purchases, csv_options)
     view = _stored_year(spark, reports, year)
@@ -75,7 +75,7 @@ def dashboard_charts(
     purchases: str,
     ads: str,
     output: str,
-    year: int,
+    year: int | None = None,
     countries: Sequence[str] = (),
     platforms: Sequence[str] = (),
     sources: Sequence[str] = (),
@@ -83,7 +83,7 @@ def dashboard_charts(
 ) -> JobResult:
     """Write a selection's breakdowns and trends to OUTPUT/breakdown and OUTPUT/trend.
 
-    REPORTS is the output folder of the cost and value jobs.
+    REPORTS is the output folder of the cost and value jobs. Without a YEAR, all rows count.
     """
     selected = Selection(countries, platforms, sources).matches()
     view = _stored_year(spark, reports, year)
@@ -96,7 +96,7 @@ def dashboard_charts(
     return publish(breakdown, f"{output}/breakdown", ["dimension", "revenue_rank"])
 
 
-def _stored_year(spark: SparkSession, reports: str, year: int) -> YearView:
+def _stored_year(spark: SparkSession, reports: str, year: int | None) -> YearView:
     whole_fields = {"multiLine": "true"}
     view = YearView(
         CAC_REPORT.read(spark, f"{reports}/cac", whole_fields),
@@ -105,5 +105,5 @@ def _stored_year(spark: SparkSession, reports: str, year: int) -> YearView:
     )
     for name, rows in (("cac", view.cac), ("ltv", view.ltv)):
         if rows.isEmpty():
-            raise InputError(f"The report {reports}/{name} has no row for {year}.")
+            raise InputError(f"The report {reports}/{name} has no row for {year or 'any year'}.")
     return view

@@ -11,8 +11,13 @@ from tallyworks.streaming.landing import append_once, drain, read_appended, read
 
 
 def audit_report(spark: SparkSession, captures: str, output: str) -> JobResult:
-    """Audit a folder of Feather captures, writing OUTPUT/faults and OUTPUT/columns."""
-    messages = read_feather(spark, captures, faults.MESSAGES, aliases={"type": "msg_type"})
+    """Audit a folder of Feather captures, writing OUTPUT/faults and OUTPUT/columns.
+
+    A capture without a ``feed_id`` is taken to belong to the feed with the id 1.
+    """
+    messages = read_feather(
+        spark, captures, faults.MESSAGES, aliases={"type": "msg_type"}, defaults={"feed_id": 1}
+    )
     columns = publish(faults.column_profile(messages), f"{output}/columns").table
     name = F.col("column_name")
     findings = measure(

@@ -46,7 +46,7 @@ def book_faulty_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual and the extreme delay of each feed, to judge what counts as clock skew."""
+    """The usual and the extreme delay of each feed, to decide what counts as clock skew."""
     return faults.latency_summary(_messages(spark, data_dir))
 
 

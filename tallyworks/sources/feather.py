@@ -16,26 +16,28 @@ def read_feather(
     folder: str,
     schema: str,
     aliases: Mapping[str, str] | None = None,
+    defaults: Mapping[str, object] | None = None,
     pattern: str = "*.feather",
 ) -> DataFrame:
     """The rows of all Feather files below ``folder``, as the declared ``schema``.
 
     Columns are found by name, ignoring case and underscores, or by ``aliases``. A file that lacks
-    a column or holds a value of another type fails the job with its name. Files are decoded in
-    parallel; the format cannot be split, so each file has to fit into a task (2 GB at most).
+    a column without one of the ``defaults``, or holds a value of another type, fails the job with
+    its name. Files are decoded in parallel; the format cannot be split, so each file has to fit
+    into a task (2 GB at most).
     """
     require_path(spark, folder)
     declared = to_arrow_schema(StructType.fromDDL(schema))
-    renames = dict(aliases or {})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 try:
                     table = pyarrow.feather.read_table(pa.BufferReader(content.as_buffer()))
-                    yield from _conform(table, declared, renames).to_batches(max_chunksize=10_000)
+                    conformed = _conform(table, declared, aliases or {}, defaults or {})
                 except (KeyError, pa.ArrowException) as error:
                     raise ValueError(f"{path} does not fit the schema: {error}") from error
+                yield from conformed.to_batches(max_chunksize=10_000)
 
     files = spark.read.format("binaryFile").load(
         folder, recursiveFileLookup=True, pathGlobFilter=pattern
@@ -43,10 +45,12 @@ def read_feather(
     return files.select("path", "content").mapInArrow(decode, schema)
 
 
-def _conform(table: pa.Table, declared: pa.Schema, aliases: Mapping[str, str]) -> pa.Table:
+def _conform(
+    table: pa.Table, declared: pa.Schema, aliases: Mapping[str, str], defaults: Mapping[str, object]
+) -> pa.Table:
     def plain(name: str) -> str:
         return aliases.get(name, name).lower().replace("_", "")
 
-    stored = {plain(name): name for name in reversed(table.column_names)}
-    columns = [table[stored.get(plain(name), name)] for name in declared.names]
-    return pa.table(columns, names=declared.names).cast(declared)
+    found = {plain(name): pa.repeat(value, len(table)) for name, value in defaults.items()}
+    found |= {plain(name): table[name] for name in reversed(table.column_names)}
+    return pa.table({name: found[plain(name)] for name in declared.names}).cast(declared)

@@ -97,6 +97,9 @@ def test_marketing_reports_feed_the_dashboard(spark, export, tmp_path, output):
     assert rows(kpis, "selection", "spend", "revenue", "ltv") == [
         ("all", 2.25, 80, 40), ("focus", 0, 0, None)
     ]
+    # Spend that won no customer has no date, so it only counts when no year is chosen.
+    all_time = marketing.dashboard_kpis(spark, output, purchases, output, countries=["FR"]).table
+    assert rows(all_time, "selection", "spend", "revenue") == [("all", 7.25, 110), ("focus", 5, 0)]
     charts = marketing.dashboard_charts(
         spark, output, purchases, ads, output, 2025, platforms=["ios"]
     )

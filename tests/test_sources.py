@@ -69,6 +69,8 @@ def test_feather_files_are_conformed(spark, tmp_path):
     schema = "seq_num long, px double"
     actual = rows(read_feather(spark, str(tmp_path), schema, {"n": "seq_num"}))
     assert actual == [(1, 1.5), (2, None), (3, 7)]
+    with_default = read_feather(spark, str(tmp_path), schema, defaults={"seq_num": 0})
+    assert rows(with_default, "seq_num") == [(0,), (1,), (2,)]
     with pytest.raises(Exception, match="b.feather does not fit"):
         read_feather(spark, str(tmp_path), schema).collect()
 
