@@ -25,7 +25,15 @@ def attach(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inne
     if not on:
         values = lookup.select(F.struct("*")).scalar()
         return df.withColumn("_values", values).select(*map(quoted, df.columns), "_values.*")
-    return join_null_safe(df, broadcast_if_small(lookup), on, how)
+    stored, is_small = _measured(lookup)
+    if is_small:
+        return join_null_safe(df, F.broadcast(stored), on, how)
+    # Spark leaves a hot key whole if the next step could reuse the join's partitioning. Joining on
+    # a column that is then dropped rules that out.
+    common = df.select(*on).union(stored.select(*on)).schema
+    route = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
+    left, right = (side.withColumn("_route", route) for side in (df, stored))
+    return join_null_safe(left, right.hint("merge"), ["_route", *on], how).drop("_route")
 
 
 def with_group_values(df: DataFrame, by: Sequence[str], **values: Column) -> DataFrame:
@@ -38,9 +46,14 @@ def with_group_values(df: DataFrame, by: Sequence[str], **values: Column) -> Dat
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Materialize ``df``, and mark it for broadcast only if its measured size is in the limit."""
+    stored, is_small = _measured(df)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
+
+
+def _measured(df: DataFrame) -> tuple[DataFrame, bool]:
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    stored, measured = materialize_and_measure(df, size=F.sum(_row_bytes(df)))
-    return F.broadcast(stored) if (measured["size"] or 0) <= limit else stored.hint("merge")
+    stored, found = materialize_and_measure(df, size=F.sum(_row_bytes(df)))
+    return stored, (found["size"] or 0) <= limit
 
 
 def _row_bytes(df: DataFrame) -> Column:

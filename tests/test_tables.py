@@ -69,13 +69,20 @@ def test_a_hot_key_is_split_when_the_lookup_is_large(spark):
     tiny_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.shuffle.partitions": "32",
     }
     facts = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS k", "md5(string(id)) AS v")
     with settings(spark, AS_IF_LARGE | tiny_limits):
         sized = joins.with_group_values(facts, ["k"], size=F.count("*"))
-        assert len(sized.collect()) == 60_000
-        assert "skew=true" in plan_of(sized)
+        twice = joins.with_group_values(sized, ["k"], least=F.min("v"))
+        assert len(twice.collect()) == 60_000
+        assert plan_of(twice).count("skew=true") == 2
+
+
+def test_attach_matches_equal_keys_of_different_types(table, any_size):
+    facts, lookup = table([(1, -0.0)], "a int, b double"), table([(1, 0)], "a long, b int")
+    assert joins.attach(facts, lookup, ["a", "b"]).count() == 1
 
 
 def test_materialized_rows_lie_in_the_shared_folder(spark):
