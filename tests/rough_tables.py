@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,6 +24,51 @@ TABLES = {
     "weather_responses": (["response_id", "city_id", "feed", "fetched_at"], True, "city_id"),
 }
 
+_HOURS = '"2025-12-01T00:00", "2025-12-01T01:00", 7, "2025-13-01T00:00", "2025-12-01T02:00"'
+
+# Odd cells. Each entry is written over one of a table's first rows.
+ODD_CELLS = {
+    "purchases": [
+        {"user_id": "\u3000", "campaign": ""},
+        {"campaign": 'two\nlines, "quoted"', "campaign_id": "\U0001f600"},
+        {"campaign_id": "\uffee", "purchase_amount": "1e2"},
+        {"purchase_date": "2025-02-29", "purchase_amount": "0.125"},
+    ],
+    "ad_exports": [
+        {"file_name": "odd_ads.csv", "header_text": '" Cost ",GEO,os', "line_text": line}
+        for line in ("1", '2,"",,surplus', '" 3 ","u,s",ios', ",,")
+    ],
+    "invoices": [{"fees_charged": "-$0,00"}, {"plan_duration": ""}, {"amount_paid": "$ 1,005 $"}],
+    "telecom_accounts": [{"tenure": -1}, {"churn": "yes"}, {"gender": ""}, {"total_charges": "-0"}],
+    "claims": [
+        {"claim_month": 20251}, {"claim_month": -202501}, {"payer": "", "claim_month": 202513}
+    ],
+    "book_messages": [
+        {"exch_host_time": -(2**63)},
+        {"adapter_time": -1, "px_sell_7": "1e999"},
+        {"msg_seq_num": -5, "px_buy_2": -math.inf, "trade_cnt": -math.inf},
+    ],
+    "load_hours": [
+        {"zone_id": 90},
+        *[{"zone_id": 91, "load_mw": 0.1}] * 30,
+        {"zone_id": 92, "load_mw": math.nan},
+        {"zone_id": 93, "reading_time": datetime(2025, 1, 1, 0, 0, 0, 1)},
+    ],
+    "weather_responses": [
+        {
+            "feed": "live",
+            "payload": '{"dt": 1766000000.5, "main": {"temp": 1}, "city": {"name": 5}}',
+        },
+        {"feed": "live", "payload": '{"dt": 1766000000, "main": {"temp": 6e1, "humidity": "NaN"}}'},
+        {"feed": "live", "payload": '{"dt": 1766000000, "main": [1]} trailing'},
+        {"feed": "Live", "city_id": -3},
+        {
+            "feed": "backfill",
+            "payload": f'{{"hourly": {{"time": [{_HOURS}], "temperature": [-60, "2", 3, 4]}}}}',
+        },
+    ],
+}
+
 
 def write_rough_copy(source: str, target: Path) -> None:
     """Blank a cell in every fifth row, give a third of the rows one key, and repeat some rows.
@@ -32,6 +78,8 @@ def write_rough_copy(source: str, target: Path) -> None:
     for name, (filled, may_repeat, hot_key) in TABLES.items():
         original = pq.read_table(f"{source}/{name}.parquet")
         records = original.to_pylist()
+        for record, cells in zip(records, ODD_CELLS.get(name, ())):
+            record.update(cells)
         nullable = [field for field in original.schema if field.name not in filled]
         for record in records:
             chance = random.Random(repr(record))
