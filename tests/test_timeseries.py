@@ -80,6 +80,13 @@ def test_repair(table):
     ]
 
 
+def test_a_single_series_of_quarter_hours(table):
+    readings = [(1, hour(0), 0), (2, hour(0.1), 99), (3, hour(0.75), 6)]
+    df = table(readings, "id int, at timestamp_ntz, kwh int")
+    repaired = grid.repair_series(df, Series((), "at", "kwh", step_seconds=900), "id")
+    assert rows(repaired, "at", "kwh") == [(hour(n / 4), 2 * n) for n in range(4)]
+
+
 def test_only_anomalies_are_clipped(hourly):
     spiky = [0.0] * 30 + [100.0]
     flagged = anomalies.clip_outliers(hourly(spiky=spiky, flat=[0.1] * 7, lone=[5]), SERIES)
