@@ -1,5 +1,6 @@
 """The characters and words of a slice of texts as flat arrays, and hashes of word windows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def code_points(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of strings laid end to end, and the offsets between the strings."""
+    points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+    return points, offsets_of(np.fromiter(map(len, strings), np.int64))
+
+
 @dataclass(frozen=True)
 class Characters:
     """Texts laid end to end; null counts as empty.
@@ -42,16 +49,10 @@ class Characters:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Characters":
-        strings = texts.fill_null("").to_numpy(zero_copy_only=False)
-        joined = "".join(strings)
-        utf8 = np.frombuffer(joined.encode(), np.uint8)
+        strings = texts.fill_null("").to_pylist()
+        utf8 = np.frombuffer("".join(strings).encode(), np.uint8)
         is_first_byte = np.append(utf8 & 0xC0 != 0x80, True)
-        return cls(
-            np.frombuffer(joined.encode("utf-32-le"), np.uint32),
-            offsets_of(np.fromiter(map(len, strings), np.int64)),
-            utf8,
-            np.flatnonzero(is_first_byte).astype(np.int32),
-        )
+        return cls(*code_points(strings), utf8, np.flatnonzero(is_first_byte).astype(np.int32))
 
     def is_letter(self) -> np.ndarray:
         """Whether each code point is a letter of any script."""
