@@ -4,11 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import tables
+from tallyworks.llm.language import fit_languages, identify_languages
+from tallyworks.llm.mixing import BALANCED_MIX, TOKEN_SHARE, mix_to_targets
+from tallyworks.llm.near_duplicates import near_duplicate_classes
+from tallyworks.llm.neighbours import build_index, search
+from tallyworks.llm.piece_model import read_piece_model
+from tallyworks.llm.pieces import encode_texts
 from tallyworks.llm.pii import find_personal_data
 from tallyworks.llm.quality import apply_quality_rules
 from tallyworks.llm.substrings import remove_repeated_passages
+from tallyworks.llm.topics import with_topics
+from tallyworks.llm.toxicity import (
+    DEFAULT_THRESHOLD, calibrate_thresholds, fit_toxicity, flag_toxic, score_toxicity,
+)
 from tallyworks.llm.urls import RULE_SCHEMA, judge_urls
 from tallyworks.sources.tables import literal_table
+from tallyworks.storage import materialize
 
 URL_RULES = (
     ("com", "/", "allow"),
@@ -21,6 +32,32 @@ URL_RULES = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the quarter that classifiers are tested on and never learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, judged by one common and by its language's threshold."""
+    docs = tables.documents(spark, data_dir)
+    labels = tables.toxicity_labels(spark, data_dir).where(~is_held_out())
+    scores = score_toxicity(docs, fit_toxicity(docs, labels))
+    scored = materialize(scores.select("doc_id", "lang", "score"))
+    return flag_toxic(scored, calibrate_thresholds(scored, labels)).select(
+        "doc_id", is_held_out().alias("held_out"), "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold", "flagged",
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, the confidence in it, and its family."""
+    docs = tables.documents(spark, data_dir)
+    return identify_languages(docs, fit_languages(docs.where(~is_held_out()))).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "family"
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the address of each page is allowed or blocked, and by which rule."""
     rules = literal_table(spark, URL_RULES, RULE_SCHEMA)
@@ -57,6 +94,30 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product."""
+    vectors = tables.embeddings(spark, data_dir)
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of each document, named by its first member."""
+    return near_duplicate_classes(tables.documents(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability in a balanced mix, counted in words, and whether it is drawn."""
+    described = with_topics(tables.documents(spark, data_dir))
+    docs = materialize(described.select("doc_id", "source", "lang", "topic", "n_words"))
+    return mix_to_targets(docs, BALANCED_MIX, TOKEN_SHARE, tokens="n_words")
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    encoded = encode_texts(tables.documents(spark, data_dir), read_piece_model(), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 35 words, and a digest of what is left."""
     return remove_repeated_passages(tables.documents(spark, data_dir), window=35).select(
