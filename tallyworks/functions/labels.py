@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column
-from tallyworks.functions.numbers import exact, round_percent
+from tallyworks.functions.numbers import round_percent
 
 # The size from which each letter abbreviates an amount, largest first.
 MAGNITUDES = {"B": 10**9, "M": 10**6, "K": 10**3}
@@ -12,17 +12,17 @@ MAGNITUDES = {"B": 10**9, "M": 10**6, "K": 10**3}
 
 def short_currency(column: ColumnOrName) -> Column:
     """Dollars as ``$1.25M``, or whole below a thousand, rounded half to even; null is ``-``."""
-    amount = exact(column)
-    text = F.bround(amount).cast("string")
+    amount = as_column(column).cast("double")
+    text = F.when(amount.isNotNull(), F.format_string("%.0f", F.bround(amount)))
     for letter, size in reversed(MAGNITUDES.items()):
-        shortened = F.concat(F.bround(amount / size, 2).cast("string"), F.lit(letter))
+        shortened = F.format_string(f"%.2f{letter}", F.bround(amount / size, 2))
         text = F.when(F.abs(amount) >= size, shortened).otherwise(text)
     return F.coalesce(F.concat(F.lit("$"), text), F.lit("-"))
 
 
 def share_label(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """Two counts as ``1,250 of 2,000 (62.5%)``; null if the share is undefined."""
-    share = round_percent(part, whole, 1).cast("string")
+    share = round_percent(part, whole, 1).cast("decimal(38,1)").cast("string")
     counts = F.concat(F.format_number(part, 0), F.lit(" of "), F.format_number(whole, 0))
     return F.concat(counts, F.lit(" ("), share, F.lit("%)"))
 

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column
@@ -10,8 +10,9 @@ from tallyworks.functions.columns import ColumnOrName, as_column
 # Spark's cast alone would also accept '1d', '0x1p3' and 'Infinity'.
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-# The type in which money is added up: 22 digits before the point and 8 after it.
-EXACT = "decimal(30,8)"
+# Money is reckoned in decimals with 8 places. From the limit on, a double has no cents to lose.
+EXACT = "decimal(28,8)"
+EXACT_LIMIT = 1e20
 
 
 def finite(column: ColumnOrName) -> Column:
@@ -32,8 +33,11 @@ def parse_money(column: ColumnOrName) -> Column:
 
 
 def parse_percent(column: ColumnOrName) -> Column:
-    """Percent text as a fraction: ``64%`` is 0.64."""
-    return _number_between(column, "%*+") / 100
+    """Percent text as a fraction: ``64%`` is 0.64. A numeric column holds fractions already."""
+    value = as_column(column)
+    from_text = _number_between(value.cast("string"), "%*+") / 100
+    is_text = F.typeof(value).rlike("^(string|char|varchar)")
+    return F.when(is_text, from_text).otherwise(finite(value.try_cast("double")))
 
 
 def _number_between(column: ColumnOrName, marks: str) -> Column:
@@ -43,9 +47,22 @@ def _number_between(column: ColumnOrName, marks: str) -> Column:
     return F.nanvl(number % math.inf, F.lit(None))
 
 
-def exact(column: ColumnOrName) -> Column:
-    """The number as a decimal, whose sums do not depend on the order of the rows."""
-    return as_column(column).cast(EXACT)
+def exact_sum(column: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum as a double, or null if there is nothing to add.
+
+    Amounts are added as decimals, so the order of the rows does not matter. Those too large for
+    that are added as doubles, and none is left out.
+    """
+    value = as_column(column)
+    oversized = F.when(F.abs(value) >= EXACT_LIMIT, value.cast("double"))
+    sums = F.sum(value.try_cast(EXACT)), F.sum(oversized)
+    usual, huge = ((total.over(over) if over else total).cast("double") for total in sums)
+    return F.coalesce(usual + huge, usual, huge)
+
+
+def exact_total(column: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate: :func:`exact_sum`, which is 0 where there is nothing to add."""
+    return F.coalesce(exact_sum(column, over), F.lit(0.0))
 
 
 def sum_or_zero(column: ColumnOrName) -> Column:
@@ -81,23 +98,36 @@ def round_half_even(column: ColumnOrName, places: int = 0) -> Column:
 
 
 def round_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
-    """The exact quotient, rounded half to even, as a decimal; null for a zero denominator.
+    """The exact quotient, rounded half to even, as a double; null for a zero denominator."""
+    return _rounded_quotient(as_column(numerator), as_column(denominator), 1, places)
+
 
-    The remainder decides the last digit. Rounding the result of a division would round twice,
-    which goes wrong near ties once the denominator is large.
+def round_percent(part: ColumnOrName, whole: ColumnOrName, places: int) -> Column:
+    """``part`` as a percent of ``whole``, rounded like :func:`round_ratio`."""
+    return _rounded_quotient(as_column(part), as_column(whole), 100, places)
+
+
+def _rounded_quotient(top: Column, bottom: Column, times: int, places: int) -> Column:
+    """The remainder decides the last digit; a division would round twice, and err near ties.
+
+    Numbers too large for that are divided as doubles.
     """
-    top, bottom = exact(numerator), F.nullif(exact(denominator), F.lit(0))
-    scaled, divisor = F.abs(top) * 10**places, F.abs(bottom)
+    rough = safe_divide(top, bottom) * times
+    scaled = F.abs(top.try_cast(EXACT)) * (times * 10**places)
+    divisor = F.nullif(F.abs(bottom.try_cast(EXACT)), F.lit(0))
     units = F.call_function("div", scaled, divisor)
     beyond_half = scaled % divisor * 2 - divisor
     rounds_up = (beyond_half > 0) | ((beyond_half == 0) & (units % 2 == 1))
-    signed = (units + rounds_up.cast("long")) * (F.signum(top) * F.signum(bottom)).cast("long")
-    return (signed.cast("decimal(20,0)") / 10**places).cast(f"decimal(24,{places})")
+    signed = (units + rounds_up.cast("long")) * F.signum(rough).cast("long")
+    exact = F.when(F.abs(rough) < 2**53 / 10**places, signed / 10**places)
+    return F.coalesce(exact, F.bround(rough, places))
 
 
-def round_percent(part: ColumnOrName, whole: ColumnOrName, places: int) -> Column:
-    """``part`` as a percent of ``whole``, rounded like :func:`round_ratio`."""
-    return round_ratio(exact(part) * 100, whole, places)
+def round_product(amount: ColumnOrName, factor: ColumnOrName) -> Column:
+    """An amount in whole cents times a factor, rounded half to even to cents, as a double."""
+    amount, factor = as_column(amount), as_column(factor)
+    exact = amount.try_cast("decimal(18,2)") * factor.try_cast("decimal(18,8)")
+    return F.coalesce(F.bround(exact, 2).cast("double"), F.bround(amount * factor, 2))
 
 
 def clamp(column: ColumnOrName, low: Column | float, high: Column | float) -> Column:

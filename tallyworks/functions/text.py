@@ -37,6 +37,10 @@ def map_values(column: ColumnOrName, mapping: Mapping, keep_unmapped: bool = Fal
     return F.coalesce(mapped, value) if keep_unmapped else mapped
 
 
-def leading_integer(column: ColumnOrName) -> Column:
-    """The number that a label such as ``20% - 30%`` begins with, to sort by; else null."""
-    return F.regexp_extract(column, r"^\s*(-?\d+)", 1).try_cast("long")
+def leading_integer(column: ColumnOrName, strict: bool = False) -> Column:
+    """The number that a label such as ``20% - 30%`` begins with, to sort by; else null.
+
+    Spaces and a minus sign may precede the digits, unless ``strict``.
+    """
+    pattern = r"^(\d+)" if strict else r"^\s*(-?\d+)"
+    return F.regexp_extract(column, pattern, 1).try_cast("long")

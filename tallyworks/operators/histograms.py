@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import quoted
 from tallyworks.functions.numbers import finite, safe_divide, varies
 from tallyworks.operators.joins import attach, with_group_values
 from tallyworks.operators.quantiles import VALUES, frequency_table
@@ -23,48 +25,98 @@ def bin_number(value: str, low: str, high: str, bins: int) -> Column:
     return F.least(F.floor(position), F.lit(bins - 1)).cast("int")
 
 
-def with_empty_bins(counts: DataFrame, by: Sequence[str], last_bin: Column) -> DataFrame:
+def _whole_bin_number(value: str, low: str, high: str, bins: int) -> Column:
+    """:func:`bin_number` for longs, which a double cannot always tell apart."""
+    above_low, extent = (f"(cast({name} AS decimal(20)) - {low})" for name in (quoted(value), high))
+    return F.expr(f"int(least({above_low} * {bins} div greatest({extent}, 1), {bins - 1}))")
+
+
+def with_empty_bins(
+    counts: DataFrame, by: Sequence[str], last_bin: Column, sums: Sequence[str] = ()
+) -> DataFrame:
     """Complete a table of ``bin`` and ``count`` to bins 0 to ``last_bin``, and add the ``total``.
 
-    A group has one row per bin, so gathering it is bounded by the number of bins.
+    The columns ``sums`` are kept, and are 0 in an empty bin. A group has one row per bin, so
+    gathering it is bounded by the number of bins.
     """
+    entry = F.struct("bin", F.struct("count", *sums))
     gathered = counts.groupBy(*by).agg(
-        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts"),
-        F.sum("count").alias("total"),
+        F.map_from_entries(F.collect_list(entry)).alias("_bins"), F.sum("count").alias("total")
     )
     every_bin = gathered.where("total > 0").withColumn(
         "bin", F.explode(F.sequence(F.lit(0), last_bin))
     )
-    count = F.coalesce(F.try_element_at("_counts", "bin"), F.lit(0))
-    return every_bin.select(*by, "bin", count.alias("count"), "total")
+    found = F.try_element_at("_bins", "bin")
+    figures = [F.coalesce(found[name], F.lit(0)).alias(name) for name in ("count", *sums)]
+    return every_bin.select(*by, "bin", *figures, "total")
 
 
 def histogram(
-    df: DataFrame, value: str, bins: int, by: Sequence[str] = (), weight: str | None = None
+    df: DataFrame,
+    value: str,
+    bins: int,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """Equal bins over each group's range, with ``bin_low``, ``bin_high``, ``count``, ``density``.
 
     Empty bins are included. A constant group has only bin 0 and no density. ``weight`` names a
-    column that says how many values a row stands for.
+    column that says how many values a row stands for. The columns ``sums`` are added up per bin.
     """
     values = df.where(finite(value).isNotNull())
-    number = F.col(value).cast("double")
-    ranged = with_group_values(values, by, _low=F.min(number), _high=F.max(number))
+    ranged = with_group_values(values, by, _low=F.min(value), _high=F.max(value))
     group = [*by, "_low", "_high"]
-    counts = ranged.groupBy(*group, bin_number(value, "_low", "_high", bins).alias("bin")).agg(
-        (F.sum(weight) if weight else F.count("*")).alias("count")
+    locate = _whole_bin_number if dict(df.dtypes)[value] == "bigint" else bin_number
+    counts = ranged.groupBy(*group, locate(value, "_low", "_high", bins).alias("bin")).agg(
+        (F.sum(weight) if weight else F.count("*")).alias("count"),
+        *[F.sum(name).alias(name) for name in sums],
     )
-    low, width = F.col("_low"), (F.col("_high") - F.col("_low")) / bins
-    return with_empty_bins(counts, group, F.when(width > 0, bins - 1).otherwise(0)).select(
+    low = F.col("_low").cast("double")
+    width = (F.col("_high") - low) / bins
+    last_bin = F.when(F.col("_high") > F.col("_low"), bins - 1).otherwise(0)
+    return with_empty_bins(counts, group, last_bin, sums).select(
         *by,
         "bin",
         (low + width * F.col("bin")).alias("bin_low"),
         (low + width * (F.col("bin") + 1)).alias("bin_high"),
         "count",
+        *sums,
         safe_divide("count", width * F.col("total")).alias("density"),
     )
 
 
+def histogram_on_edges(
+    df: DataFrame, value: str, edges: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`histogram` on given, rising ``edges``, in one pass. The last bin includes both edges.
+
+    Values outside the edges are in no bin and no density. ``below_count`` and ``above_count``
+    count them, on every row of their group.
+    """
+    spans = [*pairwise(map(float, edges))]
+    if not spans or not all(low < high for low, high in spans):
+        raise ValueError(f"The edges {edges} do not rise.")
+    number = F.col(value)
+    under = [number < low for low, _ in spans] + [number <= edges[-1]]
+    counted = df.where(finite(value).isNotNull()).groupBy(*by).agg(
+        F.array(*map(F.count_if, under)).alias("_under"), F.count("*").alias("_values")
+    )
+    bins = {at: {"bin_low": F.lit(low), "bin_high": F.lit(high)} for at, (low, high) in enumerate(spans)}
+    so_far, own = F.col("_under"), F.col("bin")
+    count, below, not_above = so_far[own + 1] - so_far[own], so_far[0], so_far[len(spans)]
+    return counted.select("*", labelled_rows("bin", bins)).select(
+        *by,
+        "bin",
+        "bin_low",
+        "bin_high",
+        count.alias("count"),
+        safe_divide(count, F.expr("bin_high - bin_low") * (not_above - below)).alias("density"),
+        below.alias("below_count"),
+        (F.col("_values") - not_above).alias("above_count"),
+    )
+
+
 def trimmed_histograms(df: DataFrame, value: str, cuts: Sequence[int], bins: int) -> DataFrame:
     """One histogram per ``cut_pct``, of the values strictly below that percentile's ``threshold``.
 

@@ -20,6 +20,7 @@ from tallyworks.operators.ordering import running_totals
 from tallyworks.operators.reshape import labelled_rows
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+BOX_FIGURES = (*QUARTILES, "whisker_low", "whisker_high", "outliers")
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,14 @@ def describe(
     df: DataFrame, value: str, by: Sequence[str] = (), quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
     """Per group: ``n``, ``total``, ``mean``, sample ``std``, range and the named quantiles."""
-    return frequency_table(df, value, by).groupBy(*by).agg(
+    return describe_frequencies(frequency_table(df, value, by), by, quantiles)
+
+
+def describe_frequencies(
+    table: DataFrame, by: Sequence[str] = (), quantiles: Mapping[str, float] = QUARTILES
+) -> DataFrame:
+    """:func:`describe`, from a :func:`frequency_table` that is at hand."""
+    return table.groupBy(*by).agg(
         VALUES.size().alias("n"),
         VALUES.total().alias("total"),
         VALUES.mean().alias("mean"),
@@ -120,7 +128,12 @@ def describe(
 
 
 def box_stats(
-    df: DataFrame, value: str, by: Sequence[str] = (), reach: float = 1.5, tolerance: float = 1e-9
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    reach: float = 1.5,
+    tolerance: float = 1e-9,
+    with_mean: bool = False,
 ) -> DataFrame:
     """Quartiles, whiskers and the number of ``outliers`` of each group.
 
@@ -133,8 +146,9 @@ def box_stats(
     inside = F.col("value").between(F.col("q1") - margin, F.col("q3") + margin)
     return attach(table, boxes, by).groupBy(*by, *QUARTILES).agg(
         VALUES.size().alias("n"),
-        F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
-        F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
+        *([VALUES.mean().alias("mean")] if with_mean else []),
+        F.min(F.when(inside, F.col("value"))).cast("double").alias("whisker_low"),
+        F.max(F.when(inside, F.col("value"))).cast("double").alias("whisker_high"),
         sum_or_zero(F.when(~inside, F.col("count"))).alias("outliers"),
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.bands import Bands, classify_sign
-from tallyworks.functions.numbers import exact, round_percent, round_ratio, safe_divide
+from tallyworks.functions.numbers import exact_sum, round_percent, round_ratio, safe_divide
 from tallyworks.operators.joins import with_group_values
 from tallyworks.operators.reshape import labelled_rows, stack_columns
 from tallyworks.operators.stats.significance import Arms
@@ -46,7 +46,7 @@ def churn_by_category(
         F.count("*").alias("accounts")
     )
     sized = with_group_values(materialize(counts), names, size=F.sum("accounts"))
-    share = round_percent("accounts", "size", 1).cast("double")
+    share = round_percent("accounts", "size", 1)
     return sized.withColumn("share_pct", share).drop("size")
 
 
@@ -84,18 +84,15 @@ def tenure_cohorts(accounts: DataFrame, cohorts: Bands = TENURE_COHORTS) -> Data
     sums = placed.dropna(subset="cohort_order").groupBy("cohort_order").agg(
         F.count("*").alias("accounts"),
         F.count_if(has_left()).alias("churned"),
-        *[F.sum(exact(name)).alias(name) for name in charges],
+        *[exact_sum(name).alias(name) for name in charges],
     )
     return sums.select(
         cohorts.label_of_order("cohort_order").alias("cohort"),
         "cohort_order",
         "accounts",
         "churned",
-        round_percent("churned", "accounts", 2).cast("double").alias("churn_pct"),
-        *[
-            round_ratio(name, "accounts", 2).cast("double").alias(f"mean_{name}")
-            for name in charges
-        ],
+        round_percent("churned", "accounts", 2).alias("churn_pct"),
+        *[round_ratio(name, "accounts", 2).alias(f"mean_{name}") for name in charges],
     )
 
 

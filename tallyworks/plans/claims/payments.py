@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import finite, round_half_even, round_percent, sum_or_zero
 from tallyworks.operators.cleaning import complete_rows, fill_missing
+from tallyworks.operators.histograms import histogram_on_edges
 from tallyworks.operators.ordering import top_k
 from tallyworks.operators.profiling import defect_impact
 from tallyworks.operators.quantiles import describe
@@ -22,6 +23,8 @@ CLAIMS = CsvExport(
 DIMENSIONS = ("service_category", "payer")
 MEMBER = ("dimension", "member")
 UNKNOWN_SPECIALTY = "Not Found"
+# Bin edges in dollars that widen with the long tail of payments.
+AMOUNT_EDGES = (0, 50, 100, 250, 500, 1000, 2500, 5000, 10_000, 50_000)
 
 
 def has_valid_month() -> Column:
@@ -49,7 +52,7 @@ def sign_mix(claims: DataFrame) -> DataFrame:
     )
     total = F.expr("negative_claims + zero_claims + positive_claims")
     return counts.withColumns({
-        f"{sign}_pct": round_percent(f"{sign}_claims", total, 2).cast("double")
+        f"{sign}_pct": round_percent(f"{sign}_claims", total, 2)
         for sign in ("zero", "negative")
     })
 
@@ -81,6 +84,13 @@ def amount_summary(claims: DataFrame) -> DataFrame:
     )
 
 
+def amount_histogram(claims: DataFrame, edges: Sequence[float] = AMOUNT_EDGES) -> DataFrame:
+    """The number and density of each service category's payments between the given ``edges``."""
+    placed = claims.where(F.isnotnull("service_category"))
+    bins = histogram_on_edges(placed, "paid_amount", edges, ["service_category"])
+    return bins.withColumnRenamed("count", "claim_count")
+
+
 def approximate_percentiles(
     claims: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 10_000
 ) -> DataFrame:

@@ -34,6 +34,11 @@ def claims_amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.amount_summary(_valid(spark, data_dir))
 
 
+def claims_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per service category, in bins that widen towards large amounts."""
+    return payments.amount_histogram(_valid(spark, data_dir))
+
+
 def claims_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail payments per payer and category."""
     return payments.approximate_percentiles(_valid(spark, data_dir))

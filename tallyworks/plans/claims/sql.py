@@ -63,3 +63,17 @@ FROM (
         if({_VALID_MONTH} AND paid_amount = 0, 'zero_amount', NULL)]) AS defect
     FROM (SELECT *, count(*) OVER (PARTITION BY payer) AS payer_claims FROM claims)
 ) WHERE payer IS NOT NULL AND defect IS NOT NULL GROUP BY payer, defect"""
+
+CLAIMS_AMOUNT_HISTOGRAM = f"""
+WITH bins AS (
+    SELECT unnest(range(9))::INT AS bin, unnest(edges[:9]) AS bin_low, unnest(edges[2:]) AS bin_high
+    FROM (SELECT [0, 50, 100, 250, 500, 1000, 2500, 5000, 10000, 50000]::DOUBLE[] AS edges)
+)
+SELECT service_category, bin, bin_low, bin_high,
+       count(*) FILTER (paid >= bin_low AND (paid < bin_high OR bin = 8 AND paid = bin_high))
+           AS claim_count,
+       claim_count / (bin_high - bin_low) / nullif(count(*) FILTER (paid BETWEEN 0 AND 50000), 0)
+           AS density,
+       count(*) FILTER (paid < 0) AS below_count, count(*) FILTER (paid > 50000) AS above_count
+FROM ({VALID_CLAIMS}), bins WHERE service_category IS NOT NULL AND paid IS NOT NULL
+GROUP BY service_category, bin, bin_low, bin_high"""

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import parse_date
 from tallyworks.functions.labels import share_label
-from tallyworks.functions.numbers import parse_percent, safe_divide
+from tallyworks.functions.numbers import exact_sum, parse_percent, safe_divide
+from tallyworks.functions.text import leading_integer
 from tallyworks.operators.cleaning import fill_missing
+from tallyworks.operators.ordering import row_numbers
+from tallyworks.operators.quantiles import BOX_FIGURES, box_stats
 from tallyworks.operators.reshape import stack_columns
 from tallyworks.operators.stats.normality import arm_normality, qq_points
 from tallyworks.operators.stats.significance import (
@@ -26,6 +29,11 @@ ARMS = Arms("arm", "A", "B")
 ARM_KEY = ("experiment_id", "arm")
 DAY_KEY = (*ARM_KEY, "day_text")
 
+FUNNEL = (
+    "spend", "n_impressions", "reach", "n_website_clicks", "n_searches", "n_view_content",
+    "n_add_to_cart", "n_purchase",
+)
+
 # Each ratio's numerator and denominator.
 RATIOS = {
     "conversion_rate": ("n_purchase", "n_website_clicks"),
@@ -95,19 +103,44 @@ def quantile_plots(ratios: DataFrame) -> DataFrame:
 
 
 def pooled_rates(days: DataFrame) -> DataFrame:
-    """Each arm's engagement, rebuilt as whole visitors from daily percents and then pooled."""
+    """Each arm's engagement, rebuilt as whole visitors from daily percents and then pooled.
+
+    Where absurd percents add up to more than a long holds, only ``engaged`` and the label are null.
+    """
     reported = days.select(*DAY_KEY, "visitors", "engaged_rate").where("visitors > 0").distinct()
     rated = reported.withColumn("rate", parse_percent("engaged_rate")).dropna(subset="rate")
-    engaged = F.bround(F.col("visitors") * F.col("rate").cast("decimal(17,10)")).cast("long")
+    visitors, rate = F.col("visitors"), F.col("rate")
+    exactly = F.bround(visitors * rate.try_cast("decimal(17,10)")).cast("double")
+    engaged = exact_sum(F.coalesce(exactly, F.rint(visitors * rate)))
     arms = rated.groupBy(*ARM_KEY).agg(
         F.sum("visitors").alias("visitors"),
-        F.sum(engaged).alias("engaged"),
-        safe_divide(F.sum(engaged), F.sum("visitors")).alias("pooled_rate"),
+        engaged.try_cast("long").alias("engaged"),
+        safe_divide(engaged, F.sum("visitors")).alias("pooled_rate"),
         F.avg("rate").alias("mean_daily_rate"),
     )
     return arms.withColumn("rate_label", share_label("engaged", "visitors"))
 
 
+def funnel_boxes(days: DataFrame) -> DataFrame:
+    """The mean and box plot figures of daily spend and of each funnel step, per arm."""
+    group = [*ARM_KEY, "metric"]
+    distinct = days.select(*DAY_KEY, *FUNNEL).distinct()
+    figures = stack_columns(distinct, FUNNEL, ARM_KEY, ("metric", "figure"))
+    boxes = box_stats(figures, "figure", group, with_mean=True)
+    return boxes.select(*group, F.col("n").alias("day_count"), "mean", *BOX_FIGURES)
+
+
+def engagement_labels(days: DataFrame) -> DataFrame:
+    """How often each arm reported each engagement label, numbered so that 9% precedes 10%."""
+    distinct = days.select(*DAY_KEY, F.col("engaged_rate").alias("label")).distinct()
+    counts = distinct.where(F.isnotnull("label")).groupBy("arm", "label").count()
+    bounded = counts.withColumn("lower_bound", leading_integer("label", strict=True))
+    ordered = row_numbers(bounded, ["arm"], [F.asc_nulls_last("lower_bound"), "label"], "place")
+    return ordered.selectExpr(
+        "arm", "label", "lower_bound", "int(place) AS label_order", "count AS day_count"
+    )
+
+
 def blank_days(days: DataFrame) -> DataFrame:
     """Per arm: its distinct days, and how many of them have no impressions."""
     distinct = days.select(*DAY_KEY, "n_impressions").distinct()

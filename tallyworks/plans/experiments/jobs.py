@@ -72,7 +72,7 @@ def revenue_test_report(
     """
     placed = _with_experiment(ORDER_EXPORT.read(spark, orders, csv_options))
     traffic = _with_experiment(VISITOR_EXPORT.read(spark, visitors, csv_options))
-    marked = revenue.mark_contaminated(revenue.usable_orders(placed))
+    marked = materialize(revenue.mark_contaminated(revenue.usable_orders(placed)))
     write_report(revenue.contamination(marked), f"{output}/contamination")
     per_day = revenue.daily_visitors(traffic, parse_date("day_text", day_formats))
     daily = revenue.daily_metrics(revenue.uncontaminated(marked), per_day)

@@ -37,6 +37,16 @@ def campaign_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_profile(_days(spark, data_dir))
 
 
+def campaign_funnel_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plots of daily spend and of each funnel step, per arm."""
+    return campaigns.funnel_boxes(_days(spark, data_dir))
+
+
+def engagement_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each engagement label is reported per arm, in the order of its leading number."""
+    return campaigns.engagement_labels(_days(spark, data_dir))
+
+
 def campaign_daily_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily funnel ratios of each arm, with their running sums."""
     return campaigns.with_running_sums(_ratios(spark, data_dir))
@@ -113,6 +123,11 @@ def order_revenue_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_revenue_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of order revenue per arm, before and after the orders are cleaned."""
+    return revenue.revenue_histograms(_orders(spark, data_dir))
+
+
 def orders_per_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers of each arm placed one order, two orders, and so on."""
     orders = _orders(spark, data_dir).select("transaction_id", *ARM_KEY, "visitor_id")

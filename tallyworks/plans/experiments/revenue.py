@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import aliased
-from tallyworks.functions.numbers import exact, finite, safe_divide, sum_or_zero, varies
+from tallyworks.functions.numbers import exact_total, finite, safe_divide, sum_or_zero, varies
 from tallyworks.operators.cleaning import complete_rows
+from tallyworks.operators.histograms import histogram
 from tallyworks.operators.joins import attach
 from tallyworks.operators.quantiles import trim_by_percentile
 from tallyworks.operators.reshape import labelled_rows, stack_columns, union_tagged
@@ -42,7 +43,6 @@ def usable_orders(raw: DataFrame) -> DataFrame:
 
 def mark_contaminated(orders: DataFrame) -> DataFrame:
     """Add ``contaminated``: whether the visitor ordered in several arms of the experiment."""
-    orders = materialize(orders)
     visitors = orders.groupBy(*VISITOR_KEY).agg(varies("arm").alias("contaminated"))
     marked = attach(orders, visitors.where("contaminated"), VISITOR_KEY, "left")
     return marked.fillna(False, ["contaminated"])
@@ -53,6 +53,24 @@ def uncontaminated(marked: DataFrame) -> DataFrame:
     return marked.where(~F.col("contaminated")).drop("contaminated")
 
 
+def without_outliers(orders: DataFrame, quantile: float = OUTLIER_QUANTILE) -> DataFrame:
+    """The orders up to that quantile of their experiment's revenue, cleaned only once for it."""
+    cleaned = materialize(orders.drop("transaction_id"))
+    return trim_by_percentile(cleaned, "revenue", quantile, ["experiment_id"])
+
+
+def revenue_histograms(raw: DataFrame, bins: int = 30) -> DataFrame:
+    """Each arm's order revenue ``before`` and ``after`` contaminated visitors and outliers go."""
+    stages = {
+        "before": raw.where(F.isnotnull("arm")).distinct(),
+        "after": without_outliers(uncontaminated(mark_contaminated(usable_orders(raw)))),
+    }
+    group = [*ARM_KEY, "stage"]
+    orders = materialize(union_tagged(stages, "stage").select(*group, "revenue"))
+    counted = histogram(orders, "revenue", bins, group)
+    return counted.drop("density").withColumnRenamed("count", "order_count")
+
+
 def contamination(marked: DataFrame) -> DataFrame:
     """Buyers and orders per arm before and after contaminated visitors are removed."""
     buyers = marked.groupBy(*ARM_KEY, "visitor_id", "contaminated").agg(
@@ -90,18 +108,17 @@ def daily_metrics(
     revenue are left out. Visitors whose orders were removed still count as visitors, and a buyer
     counts once on each day they buy.
     """
-    kept = trim_by_percentile(orders, "revenue", outlier_quantile, ["experiment_id"])
+    kept = without_outliers(orders, outlier_quantile)
     sales = kept.groupBy(*ARM_KEY, F.col("order_date").alias("report_date")).agg(
         F.count_distinct("visitor_id").alias("buyers"),
         F.count("*").alias("order_count"),
-        F.sum(exact("revenue")).alias("revenue"),
+        exact_total("revenue").alias("revenue"),
     )
     days = visitors.join(sales, [*ARM_KEY, "report_date"], "left")
     # An arm has one row per date, so the calendar bounds its window.
     so_far = Window.partitionBy(*ARM_KEY).orderBy("report_date")
-    cumulative = _ratios(lambda name: F.coalesce(F.sum(name).over(so_far), F.lit(0)))
+    cumulative = _ratios(lambda name: exact_total(name, so_far))
     return days.withColumns({
-        "revenue": F.col("revenue").cast("double"),
         **_ratios(F.col),
         **{f"cum_{name}": ratio for name, ratio in cumulative.items()},
     })
@@ -109,7 +126,7 @@ def daily_metrics(
 
 def arm_totals(daily: DataFrame) -> DataFrame:
     """The three metrics of each arm over its whole run, as ratios of sums."""
-    return daily.groupBy(*ARM_KEY).agg(*aliased(_ratios(lambda name: sum_or_zero(exact(name)))))
+    return daily.groupBy(*ARM_KEY).agg(*aliased(_ratios(exact_total)))
 
 
 def normality_check(daily: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The experiment queries in DuckDB SQL, which has no Student or inverse normal distribution."""
 
 from tallyworks.plans.sql_fragments import (
+    boxes,
+    equal_bins,
     half_even,
     money,
     normal_two_sided,
@@ -189,3 +191,36 @@ ORDER_VALUE_RUNNING_MEAN = f"""{_USABLE}
 SELECT transaction_id, arm, row_number() OVER w AS order_no, revenue,
        avg(revenue) OVER w AS running_mean
 FROM usable WINDOW w AS (PARTITION BY arm ORDER BY order_date, transaction_id)"""
+
+CAMPAIGN_FUNNEL_BOX_STATS = boxes(
+    """UNPIVOT (SELECT DISTINCT * FROM experiment_days)
+       ON spend, n_impressions, reach, n_website_clicks, n_searches, n_view_content, n_add_to_cart,
+          n_purchase INTO NAME metric VALUE value""",
+    "experiment_id, arm, metric",
+    "count(*) AS day_count, avg(value) AS mean",
+)
+
+ENGAGEMENT_LABEL_COUNTS = """
+SELECT arm, label, try_cast(regexp_extract(label, '^[0-9]+') AS BIGINT) AS lower_bound,
+       row_number() OVER (PARTITION BY arm ORDER BY lower_bound NULLS LAST, label)::INT
+           AS label_order,
+       count(*) AS day_count
+FROM (SELECT DISTINCT *, engaged_rate AS label FROM experiment_days)
+WHERE label IS NOT NULL GROUP BY arm, label"""
+
+ORDER_REVENUE_HISTOGRAMS = equal_bins(
+    """WITH priced AS (
+           SELECT DISTINCT *, revenue AS value FROM experiment_orders
+           WHERE arm IS NOT NULL AND isfinite(revenue)
+       ), in_one_arm AS (
+           FROM priced WHERE COLUMNS(*) IS NOT NULL
+           QUALIFY count(DISTINCT arm) OVER (PARTITION BY experiment_id, visitor_id) = 1
+       )
+       SELECT *, 'before' AS stage FROM priced
+       UNION ALL
+       SELECT *, 'after' FROM in_one_arm
+       QUALIFY value <= quantile_cont(value, 0.99) OVER (PARTITION BY experiment_id)""",
+    "experiment_id, arm, stage",
+    30,
+    "count(*) FILTER (in_bin) AS order_count",
+)

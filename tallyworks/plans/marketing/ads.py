@@ -5,6 +5,7 @@ therefore does not depend on how many files or layouts there are.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tallyworks.functions.text import map_values, normalize_text, strip
 from tallyworks.operators.cleaning import across_cores, parsed_once
 from tallyworks.operators.joins import attach
 from tallyworks.plans.marketing.channels import AFFILIATE, normalized_channel
-from tallyworks.sources.delimited import read_lines_with_headers, split_fields
+from tallyworks.sources.delimited import read_headers, read_records, split_fields
 from tallyworks.storage import materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -51,9 +52,17 @@ NETWORK_ALIASES = {
 _LAYOUT_KEY = ("file_name", "header_text")
 
 
-def read_ad_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The conformed rows of all ad files in and below a folder."""
-    return conform_ads(read_lines_with_headers(spark, folder))
+def read_ad_folder(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+    """The rows of all ad files in and below a folder, conformed as by :func:`conform_ads`.
+
+    The headers are checked first, those of files without data too. ``multi_line`` is that of
+    :func:`~tallyworks.sources.delimited.read_records`.
+    """
+    files = read_headers(spark, folder).where(_is_ad_file())
+    layouts, found = _checked_layouts(files, ["path"], files=F.count("*"), width=F.max(F.size("titles")))
+    log.info("Loading %d ad files.", found["files"])
+    records = read_records(spark, folder, found["width"], multi_line=multi_line)
+    return _conformed(attach(records, layouts, ["path"]))
 
 
 def conform_ads(lines: DataFrame) -> DataFrame:
@@ -64,12 +73,27 @@ def conform_ads(lines: DataFrame) -> DataFrame:
     after it, and its other absent dimensions are ``unknown``. Unreadable numbers are 0. Raises if
     there is no ad file or if a network file has no spend column.
     """
+    ad_lines = lines.where(_is_ad_file())
+    files = ad_lines.groupBy(*_LAYOUT_KEY).agg(
+        F.count_distinct("folder").alias("files"),
+        F.count("*").alias("rows"),
+        F.min("folder").alias("folder"),
+    )
+    layouts, found = _checked_layouts(files, _LAYOUT_KEY, files=F.sum("files"), rows=F.sum("rows"))
+    log.info("Loading %d ad rows from %d files.", found["rows"], found["files"])
+    records = attach(across_cores(ad_lines), layouts, _LAYOUT_KEY)
+    return _conformed(records.withColumn("fields", split_fields("line_text")))
+
+
+def _is_ad_file() -> Column:
     name = F.col("file_name")
-    ad_lines = lines.where(name.endswith(".csv") & ~name.rlike("(?i)purchase"))
-    ids = [column for column in lines.columns if column == "line_id"]
-    fields = F.concat("stand_ins", split_fields("line_text")).alias("fields")
-    layouts = _checked_layouts(ad_lines)
-    split = attach(across_cores(ad_lines), layouts, _LAYOUT_KEY).select("*", fields)
+    return name.endswith(".csv") & ~name.rlike("(?i)purchase")
+
+
+def _conformed(records: DataFrame) -> DataFrame:
+    """Typed ``AD_COLUMNS`` from the ``fields`` of records beside the layout of their file."""
+    ids = [column for column in records.columns if column == "line_id"]
+    split = records.withColumn("fields", F.concat("stand_ins", "fields"))
     picked = [f"get(fields, positions[{n}]) AS {column}" for n, column in enumerate(AD_COLUMNS)]
     cells = parsed_once(split.selectExpr(*ids, "is_affiliate", *picked))
 
@@ -86,25 +110,21 @@ def conform_ads(lines: DataFrame) -> DataFrame:
     }).drop("is_affiliate")
 
 
-def _checked_layouts(ad_lines: DataFrame) -> DataFrame:
-    """The layout of each distinct file name and header, after checking and logging the files."""
-    files = ad_lines.groupBy(*_LAYOUT_KEY).agg(
-        F.count_distinct("folder").alias("files"),
-        F.count("*").alias("rows"),
-        F.min("folder").alias("folder"),
-    )
+def _checked_layouts(
+    headers: DataFrame, key: Sequence[str], **figures: Column
+) -> tuple[DataFrame, dict]:
+    """The layout of each header under its ``key``, and ``figures`` about them, if all are usable."""
     layouts, found = materialize_and_measure(
-        _with_layout(files),
-        files=F.sum("files"),
-        rows=F.sum("rows"),
+        _with_layout(headers),
+        headers=F.count("*"),
         unusable=F.min(F.when(F.col("lacks_spend"), F.concat_ws("/", "folder", "file_name"))),
+        **figures,
     )
-    if not found["files"]:
-        raise InputError("There is no ad file with data.")
+    if not found["headers"]:
+        raise InputError("There is no ad file.")
     if found["unusable"]:
         raise InputError(f"The ad file {found['unusable']} has no spend column.")
-    log.info("Loading %d ad rows from %d files.", found["rows"], found["files"])
-    return layouts.select(*_LAYOUT_KEY, "is_affiliate", "stand_ins", "positions")
+    return layouts.select(*key, "is_affiliate", "stand_ins", "positions"), found
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

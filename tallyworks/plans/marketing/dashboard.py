@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import period_start
 from tallyworks.functions.labels import short_currency
-from tallyworks.functions.numbers import exact, safe_divide, sum_or_zero
-from tallyworks.operators.cleaning import parsed_once
-from tallyworks.operators.joins import broadcast_if_small, join_filled, join_null_safe
+from tallyworks.functions.numbers import exact_sum, exact_total, safe_divide, sum_or_zero
+from tallyworks.operators.cleaning import first_non_null, parsed_once
+from tallyworks.operators.joins import broadcast_if_small, join_null_safe
 from tallyworks.operators.ordering import row_numbers
 from tallyworks.operators.reshape import (
     compare_keys,
@@ -23,6 +23,7 @@ from tallyworks.operators.reshape import (
     union_all,
 )
 from tallyworks.plans.marketing.channels import CHANNEL
+from tallyworks.plans.marketing.economics import LTV_KEY, cac_by_channel
 from tallyworks.sources.tables import literal_table
 from tallyworks.storage import materialize
 
@@ -47,6 +48,36 @@ class Selection:
         return reduce(and_, conditions, F.lit(True))
 
 
+def _within(column: str, year: int | None) -> Column:
+    if year is None:
+        return F.lit(True)
+    return F.col(column).cast("date").between(date(year, 1, 1), date(year, 12, 31))
+
+
+def purchase_groups(purchases: DataFrame, year: int | None) -> DataFrame:
+    """Purchases reduced to one stored row per user, channel and campaign.
+
+    It has the date and ``row_id`` of the first purchase ever, and the year's ``purchase_amount``
+    and ``purchase_count``. That is all that acquisition, value and revenue need.
+    """
+    needed = parsed_once(purchases.select(*LTV_KEY, "purchase_date", "row_id", "purchase_amount"))
+    in_year = _within("purchase_date", year)
+    return materialize(
+        needed.groupBy(*LTV_KEY).agg(
+            F.min("purchase_date").alias("purchase_date"),
+            first_non_null("row_id", ["purchase_date", "row_id"]).alias("row_id"),
+            exact_sum(F.when(in_year, F.col("purchase_amount"))).alias("purchase_amount"),
+            F.count_if(in_year).alias("purchase_count"),
+        )
+    )
+
+
+def daily_spend(ads: DataFrame) -> DataFrame:
+    """Ad rows reduced to one stored row per channel and day."""
+    day = F.to_date("campaign_start_date").alias("campaign_start_date")
+    return materialize(ads.groupBy(*CHANNEL, day).agg(exact_sum("spend_usd").alias("spend_usd")))
+
+
 class YearView:
     """One year as the dashboard sees it, or all time if ``year`` is None.
 
@@ -56,31 +87,41 @@ class YearView:
 
     def __init__(self, cac: DataFrame, ltv: DataFrame, year: int | None) -> None:
         self.year = year
-        self.cac = materialize(cac.where(self._within("first_purchase_date")))
-        self.ltv = ltv.where(self._within("first_purchase_date"))
+        self.cac = materialize(cac.where(_within("first_purchase_date", year)))
+        self.ltv = ltv.where(_within("first_purchase_date", year))
         channels = self.cac.select(*CHANNEL).union(self.ltv.select(*CHANNEL))
         self._on_offer = broadcast_if_small(stack_columns(channels, CHANNEL).distinct())
 
+    @classmethod
+    def of_groups(cls, groups: DataFrame, ads: DataFrame, year: int | None) -> "YearView":
+        """The view of :func:`purchase_groups`, for which no report has to be written first."""
+        ltv = groups.dropna(subset=LTV_KEY).withColumnRenamed("purchase_date", "first_purchase_date")
+        return cls(cac_by_channel(groups, ads), ltv, year)
+
     def purchases(self, purchases: DataFrame) -> DataFrame:
-        """The year's purchases whose source, platform and country are each on offer."""
-        return self._restrict(purchases, "purchase_date", ["user_id", "purchase_amount"])
+        """The year's purchases that are on offer, each with a ``purchase_count`` of 1."""
+        rows = self._restrict(purchases, "purchase_date", ["user_id", "purchase_amount"])
+        return rows.withColumn("purchase_count", F.lit(1))
+
+    def grouped_purchases(self, groups: DataFrame) -> DataFrame:
+        """The same purchases, as the rows of :func:`purchase_groups`."""
+        return self._offered(groups.where("purchase_count > 0"))
 
     def ads(self, ads: DataFrame) -> DataFrame:
-        """The year's ad rows whose source, platform and country are each on offer."""
+        """The year's ad rows that are on offer."""
         return self._restrict(ads, "campaign_start_date", ["spend_usd"])
 
     def _restrict(self, df: DataFrame, dated_by: str, measures: Sequence[str]) -> DataFrame:
-        rows = parsed_once(df.select(*CHANNEL, dated_by, *measures)).where(self._within(dated_by))
+        rows = parsed_once(df.select(*CHANNEL, dated_by, *measures))
+        return self._offered(rows.where(_within(dated_by, self.year)))
+
+    def _offered(self, rows: DataFrame) -> DataFrame:
+        """The rows whose source, platform and country are each on offer."""
         for name in CHANNEL:
             members = self._on_offer.where(F.col("dimension") == name)
             rows = join_null_safe(rows, members.select(F.col("member").alias(name)), [name], "semi")
         return rows
 
-    def _within(self, column: str) -> Column:
-        if self.year is None:
-            return F.lit(True)
-        return F.col(column).cast("date").between(date(self.year, 1, 1), date(self.year, 12, 31))
-
 
 def marketing_kpis(
     cac: DataFrame, ltv: DataFrame, purchases: DataFrame, selections: Mapping[str, Selection]
@@ -95,10 +136,10 @@ def marketing_kpis(
         literal_table(cac.sparkSession, [(name,) for name in selections], "selection string"),
         per_selection(
             cac,
-            F.sum(exact("total_spend_usd")).alias("spend"),
+            exact_sum("total_spend_usd").alias("spend"),
             F.sum("new_customers").alias("customers"),
         ),
-        per_selection(purchases, F.sum(exact("purchase_amount")).alias("revenue")),
+        per_selection(purchases, exact_sum("purchase_amount").alias("revenue")),
         per_selection(ltv, F.count_distinct("user_id").alias("users")),
     ])
     totals = sides.groupBy("selection").agg(
@@ -106,8 +147,6 @@ def marketing_kpis(
     )
     cost, value = safe_divide("spend", "customers"), safe_divide("revenue", "users")
     return totals.withColumns({
-        "spend": F.col("spend").cast("double"),
-        "revenue": F.col("revenue").cast("double"),
         "cac": cost,
         "ltv": value,
         "ltv_cac_ratio": safe_divide(value, cost),
@@ -119,31 +158,34 @@ def marketing_kpis(
 def unit_economics(cac: DataFrame, purchases: DataFrame) -> DataFrame:
     """Cost, value and profit per source, per platform and per country, ranked by revenue."""
     key = ["dimension", "member"]
-    costs = stack_columns(cac, CHANNEL, ["total_spend_usd", "new_customers"]).groupBy(*key).agg(
-        F.sum(exact("total_spend_usd")).alias("spend"), F.sum("new_customers").alias("customers")
+    costs = cac.selectExpr(*CHANNEL, "total_spend_usd AS spend", "new_customers AS customers")
+    sales = purchases.groupBy(*CHANNEL).agg(
+        exact_sum("purchase_amount").alias("revenue"),
+        F.sum("purchase_count").alias("purchase_count"),
     )
-    priced = purchases.withColumn("amount", exact("purchase_amount"))
-    sales = stack_columns(priced, CHANNEL, ["user_id", "amount"]).groupBy(*key).agg(
-        F.sum("amount").alias("revenue"),
-        F.count("*").alias("purchase_count"),
-        F.count_distinct("user_id").alias("users"),
-    )
-    members = join_filled(
-        costs, sales, key, ["spend", "customers", "revenue", "purchase_count", "users"]
+    figures = ["spend", "customers", "revenue", "purchase_count"]
+    channels = stack_columns(union_all([costs, sales]), CHANNEL, figures)
+    # A user is shuffled once, with sets that the values on offer bound.
+    used = {name: {"members": F.collect_set(name)} for name in CHANNEL}
+    users = purchases.dropna(subset="user_id").groupBy("user_id").agg(labelled_rows("dimension", used))
+    buyers = users.select("dimension", F.explode("members").alias("member"), F.lit(1).alias("users"))
+    members = union_all([channels, buyers]).groupBy(*key).agg(
+        *[exact_total(name).alias(name) for name in ("spend", "revenue")],
+        *[sum_or_zero(name).alias(name) for name in ("customers", "purchase_count", "users")],
     )
     avg_cac = F.coalesce(safe_divide("spend", "customers"), F.lit(0.0))
     avg_ltv = F.coalesce(safe_divide("revenue", "users"), F.lit(0.0))
     return row_numbers(members, ["dimension"], [F.desc("revenue"), "member"], "rank").select(
         *key,
-        F.col("spend").cast("double").alias("total_spend"),
+        F.col("spend").alias("total_spend"),
         "customers",
         avg_cac.alias("avg_cac"),
-        F.col("revenue").cast("double").alias("total_revenue"),
+        F.col("revenue").alias("total_revenue"),
         "purchase_count",
         "users",
         avg_ltv.alias("avg_ltv"),
         safe_divide(avg_ltv, avg_cac).alias("ltv_cac_ratio"),
-        (F.col("revenue") - F.col("spend")).cast("double").alias("profit"),
+        (F.col("revenue") - F.col("spend")).alias("profit"),
         F.col("rank").cast("int").alias("revenue_rank"),
     )
 
@@ -153,20 +195,18 @@ def cost_revenue_trend(
 ) -> DataFrame:
     """``Costs`` and ``Revenue`` of every period that has either, at each grain."""
     amounts = union_all([
-        ads.select(
-            F.to_date("campaign_start_date").alias("day"), exact("spend_usd").alias("Costs")
-        ),
-        purchases.select(
-            F.to_date("purchase_date").alias("day"), exact("purchase_amount").alias("Revenue")
-        ),
+        ads.selectExpr("date(campaign_start_date) AS day", "spend_usd AS Costs"),
+        purchases.selectExpr("date(purchase_date) AS day", "purchase_amount AS Revenue"),
     ])
     metrics = ["Costs", "Revenue"]
-    days = amounts.dropna(subset="day").groupBy("day").agg(*[F.sum(m).alias(m) for m in metrics])
+    days = amounts.dropna(subset="day").groupBy("day").agg(
+        *[exact_sum(metric).alias(metric) for metric in metrics]
+    )
     periods = {grain: {"period_start": period_start("day", grain)} for grain in grains}
     return (
         days.select(*metrics, labelled_rows("grain", periods))
         .groupBy("grain", "period_start")
-        .agg(*[sum_or_zero(metric).cast("double").alias(metric) for metric in metrics])
+        .agg(*[exact_total(metric).alias(metric) for metric in metrics])
         .unpivot(["grain", "period_start"], metrics, "metric", "amount")
     )
 
@@ -197,13 +237,13 @@ def monthly_buyers(purchases: DataFrame) -> DataFrame:
     needed = parsed_once(purchases.select(month, "ad_source", "user_id", "purchase_amount"))
     cells = needed.dropna().groupBy("month_start", "ad_source").agg(
         F.count("*").alias("purchases"),
-        F.sum(exact("purchase_amount")).alias("amount"),
+        exact_sum("purchase_amount").alias("amount"),
         F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"),
     )
     key = ["month_start", "ad_source"]
     levels = cells.cube(*key).agg(
         F.sum("purchases").alias("purchase_count"),
-        F.sum("amount").cast("double").alias("revenue"),
+        exact_sum("amount").alias("revenue"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
     )
     # A cube of no rows has no grand total, so a row of zeros is added to it.

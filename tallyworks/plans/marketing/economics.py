@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import date_text
-from tallyworks.functions.numbers import exact, round_ratio
+from tallyworks.functions.numbers import exact_sum, round_product, round_ratio
 from tallyworks.operators.cleaning import first_non_null, parsed_once
 from tallyworks.operators.joins import attach, join_filled
 from tallyworks.plans.marketing.channels import AFFILIATE, CHANNEL
@@ -40,14 +40,14 @@ def _new_customers(purchases: DataFrame, dimensions: Sequence[str]) -> DataFrame
 
 def _spend(ads: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     placed = parsed_once(ads.select(*dimensions, "spend_usd")).dropna(subset=list(dimensions))
-    return placed.groupBy(*dimensions).agg(F.sum(exact("spend_usd")).alias("spend"))
+    return placed.groupBy(*dimensions).agg(exact_sum("spend_usd").alias("spend"))
 
 
 def _cost_columns() -> list[Column]:
     return [
         F.col("new_customers"),
-        F.bround("spend", 2).cast("double").alias("total_spend_usd"),
-        round_ratio("spend", "new_customers", 2).cast("double").alias("cac_usd"),
+        F.bround("spend", 2).alias("total_spend_usd"),
+        round_ratio("spend", "new_customers", 2).alias("cac_usd"),
     ]
 
 
@@ -104,13 +104,10 @@ def user_ltv(purchases: DataFrame, repeat_uplift: float = REPEAT_UPLIFT) -> Data
     key = [name for name in LTV_KEY if name in purchases.columns]
     placed = parsed_once(purchases.select(*key, "purchase_amount", "purchase_date"))
     customers = placed.dropna(subset=key).groupBy(*key).agg(
-        F.bround(F.sum(exact("purchase_amount")), 2).cast("decimal(20,2)").alias("total_revenue"),
+        F.bround(exact_sum("purchase_amount"), 2).alias("total_revenue"),
         F.count("*").alias("purchase_count"),
         date_text(F.min("purchase_date")).alias("first_purchase_date"),
         date_text(F.max("purchase_date")).alias("last_purchase_date"),
     )
-    uplift = 1 + exact(F.lit(repeat_uplift)) * (F.col("purchase_count") - 1)
-    return customers.withColumns({
-        "total_revenue": F.col("total_revenue").cast("double"),
-        "ltv_usd": F.bround(F.col("total_revenue") * uplift, 2).cast("double"),
-    })
+    uplift = 1 + F.lit(repeat_uplift).cast("decimal(12,8)") * (F.col("purchase_count") - 1)
+    return customers.withColumn("ltv_usd", round_product("total_revenue", uplift))

@@ -1,11 +1,13 @@
 """Marketing jobs, from CSV exports to CSV reports."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.errors import InputError
+from tallyworks.functions.columns import ColumnOrName
 from tallyworks.plans.marketing import dashboard
 from tallyworks.plans.marketing.ads import read_ad_folder
 from tallyworks.plans.marketing.channels import CHANNEL
@@ -16,6 +18,8 @@ from tallyworks.sources.delimited import CsvExport, CsvOptions
 from tallyworks.sources.reports import JobResult, publish, write_report
 from tallyworks.storage import materialize
 
+log = logging.getLogger(__name__)
+
 # The two reports as the dashboard reads them back.
 CAC_REPORT = CsvExport(CAC_SCHEMA)
 LTV_REPORT = CsvExport(
@@ -29,12 +33,15 @@ def cac_report(
     ads: str,
     output: str,
     csv_options: CsvOptions | None = None,
+    split_ad_files: bool = False,
 ) -> JobResult:
-    """Write acquisition cost per channel to OUTPUT/cac, from a purchase CSV and an ad folder."""
+    """Write acquisition cost per channel to OUTPUT/cac, from a purchase CSV and an ad folder.
+
+    SPLIT_AD_FILES spreads large ad files over tasks, if none has a line break inside a field.
+    """
     bought = read_purchases(spark, purchases, csv_options)
-    report = cac_by_channel(bought, read_ad_folder(spark, ads))
-    undated = count_unreadable_dates(bought)
-    return publish(report, f"{output}/cac", CHANNEL, unreadable_dates=undated)
+    spent = read_ad_folder(spark, ads, multi_line=not split_ad_files)
+    return _publish(bought, lambda rows: cac_by_channel(rows, spent), f"{output}/cac", CHANNEL)
 
 
 def ltv_report(
@@ -43,8 +50,24 @@ def ltv_report(
     """Write lifetime value per user, channel and campaign to OUTPUT/ltv, from a purchase CSV."""
     bought = read_purchases(spark, purchases, csv_options)
     order = ["user_id", F.asc_nulls_last("first_purchase_date")]
-    undated = count_unreadable_dates(bought)
-    return publish(user_ltv(bought), f"{output}/ltv", order, unreadable_dates=undated)
+    return _publish(bought, user_ltv, f"{output}/ltv", order)
+
+
+def _publish(
+    bought: DataFrame,
+    report: Callable[[DataFrame], DataFrame],
+    path: str,
+    order_by: Sequence[ColumnOrName],
+) -> JobResult:
+    """Publish a report of the purchases, counting their unreadable dates in the same pass."""
+    seen = Observation()
+    watched = bought.observe(seen, F.count_if(F.isnull("purchase_date")).alias("undated"))
+    result = publish(report(watched), path, order_by)
+    # Spark discards a branch of the plan that turns out empty, and its observation with it.
+    was_observed = not result.table.where(F.isnotnull("first_purchase_date")).isEmpty()
+    undated = seen.get["undated"] if was_observed else count_unreadable_dates(bought)
+    log.info("%d purchases have no readable date.", undated)
+    return JobResult(result.table, {"unreadable_dates": undated, **result.figures})
 
 
 def dashboard_kpis(

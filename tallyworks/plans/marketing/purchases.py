@@ -7,7 +7,7 @@ from tallyworks.functions.dates import parse_timestamp
 from tallyworks.functions.numbers import parse_number
 from tallyworks.functions.text import normalize_text
 from tallyworks.plans.marketing.channels import normalized_channel
-from tallyworks.sources.delimited import CsvExport, CsvOptions
+from tallyworks.sources.delimited import CsvExport, CsvOptions, file_order
 from tallyworks.storage import measure
 
 PURCHASES = CsvExport(
@@ -19,10 +19,10 @@ PURCHASES = CsvExport(
 
 
 def read_purchases(spark: SparkSession, path: str, options: CsvOptions | None = None) -> DataFrame:
-    """The conformed rows of a CSV export. Without a ``row_id``, rows are numbered in file order."""
+    """The conformed rows of a CSV export. Without a ``row_id``, file order takes its place."""
     raw = PURCHASES.read(spark, path, options)
     if "row_id" not in raw.columns:
-        raw = raw.select(F.monotonically_increasing_id().alias("row_id"), "*")
+        raw = raw.select(file_order().alias("row_id"), "*")
     return conform_purchases(raw)
 
 

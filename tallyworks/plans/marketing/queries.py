@@ -13,7 +13,6 @@ from tallyworks.plans.marketing.purchases import (
     count_unreadable_dates,
 )
 from tallyworks.sources.tables import read_table
-from tallyworks.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,21 +25,17 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_purchases(read_table(spark, data_dir, "purchases", PURCHASES.schema))
 
 
-def _stored_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard reads purchases three times, so their text is parsed once beforehand."""
-    return materialize(_purchases(spark, data_dir).drop("affiliate_id", "affiliate_name"))
-
-
-def _year_view(purchases: DataFrame, ads: DataFrame) -> YearView:
-    cac, ltv = economics.cac_by_channel(purchases, ads), economics.user_ltv(purchases)
-    return YearView(cac, ltv, REPORTING_YEAR)
+def _reporting_year(purchases: DataFrame, ads: DataFrame) -> tuple[YearView, DataFrame]:
+    """The view of the reporting year, and the purchases that it shows, in groups."""
+    groups = dashboard.purchase_groups(purchases, REPORTING_YEAR)
+    view = YearView.of_groups(groups, ads, REPORTING_YEAR)
+    return view, view.grouped_purchases(groups)
 
 
 def purchases_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases as typed rows with normalised channels."""
+    """Purchases as typed rows with normalised channels. Logs how many have no readable date."""
     purchases = _purchases(spark, data_dir)
-    if log.isEnabledFor(logging.INFO):
-        log.info("%d purchases have no readable date.", count_unreadable_dates(purchases))
+    log.info("%d purchases have no readable date.", count_unreadable_dates(purchases))
     return purchases
 
 
@@ -76,23 +71,22 @@ def purchase_campaign_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting year's headline figures, overall and for the focus markets."""
-    purchases = _stored_purchases(spark, data_dir)
-    view = _year_view(purchases, ad_exports_conform(spark, data_dir))
+    view, bought = _reporting_year(_purchases(spark, data_dir), ad_exports_conform(spark, data_dir))
     selections = {"all": Selection(), "focus": FOCUS}
-    return dashboard.marketing_kpis(view.cac, view.ltv, view.purchases(purchases), selections)
+    return dashboard.marketing_kpis(view.cac, view.ltv, bought, selections)
 
 
 def unit_economics_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting year's cost, value and profit per source, platform and country."""
-    purchases = _stored_purchases(spark, data_dir)
-    view = _year_view(purchases, ad_exports_conform(spark, data_dir))
-    return dashboard.unit_economics(view.cac, view.purchases(purchases))
+    view, bought = _reporting_year(_purchases(spark, data_dir), ad_exports_conform(spark, data_dir))
+    return dashboard.unit_economics(view.cac, bought)
 
 
 def cost_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting year's cost beside its revenue per day, week, month and quarter."""
-    purchases, ads = _stored_purchases(spark, data_dir), ad_exports_conform(spark, data_dir)
-    view = _year_view(purchases, ads)
+    purchases = _purchases(spark, data_dir)
+    ads = dashboard.daily_spend(ad_exports_conform(spark, data_dir))
+    view, _ = _reporting_year(purchases, ads)
     return dashboard.cost_revenue_trend(view.ads(ads), view.purchases(purchases))
 
 

@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import floor_divide, percent, safe_divide, sum_or_zero, unscale
 from tallyworks.functions.text import map_values
 from tallyworks.operators.cleaning import complete_rows, missing_as_null
+from tallyworks.operators.histograms import histogram
 from tallyworks.operators.joins import with_group_values
 from tallyworks.operators.models.trees import fit_forest_regressor
-from tallyworks.operators.quantiles import QUARTILES, VALUES, describe, frequency_table
+from tallyworks.operators.quantiles import (
+    BOX_FIGURES,
+    QUARTILES,
+    VALUES,
+    box_stats,
+    describe,
+    frequency_table,
+)
 from tallyworks.operators.reshape import stack_columns
 from tallyworks.operators.timeseries.features import holdout_last_rows
 from tallyworks.sources.delimited import CsvExport
@@ -28,6 +36,7 @@ RENTAL_DAYS = CsvExport(
 DAY_KEY = ("scheme_id", "rental_date")
 CODES = ("season", "yr", "mnth", "holiday", "weekday_no", "workingday", "weathersit")
 FEATURES = (*CODES, "temp_norm", "atemp_norm", "hum", "windspeed")
+RIDER_TYPES = ("casual", "registered")
 
 SEASON_NAMES = {1: "Winter", 2: "Spring", 3: "Summer", 4: "Fall"}
 # The temperatures in °C that the export scales to 0 and 1.
@@ -92,6 +101,21 @@ def temperature_summary(raw: DataFrame) -> DataFrame:
     return describe(days, "celsius", ["scheme_id"], quantiles).drop("total")
 
 
+def rider_histograms(raw: DataFrame, bins: int = 10) -> DataFrame:
+    """Per scheme and ``rider_type``: the days and the rentals in each bin of daily rentals."""
+    days = distinct_days(raw, RIDER_TYPES)
+    riders = stack_columns(days, RIDER_TYPES, ["scheme_id"], ("rider_type", "rentals"))
+    counted = histogram(riders, "rentals", bins, ["scheme_id", "rider_type"], sums=["rentals"])
+    return counted.drop("density").withColumnRenamed("count", "day_count")
+
+
+def yearly_boxes(raw: DataFrame) -> DataFrame:
+    """Box plot figures of daily rentals per scheme and year code."""
+    group = ["scheme_id", "yr"]
+    boxes = box_stats(distinct_days(raw, ["yr", "cnt"]).where(F.isnotnull("yr")), "cnt", group)
+    return boxes.select(*group, F.col("n").alias("day_count"), *BOX_FIGURES)
+
+
 def demand_forecast(
     raw: DataFrame, holdout_days: int = 30, trees: int = 100, seed: int = 0
 ) -> DataFrame:

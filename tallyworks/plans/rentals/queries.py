@@ -46,6 +46,16 @@ def rental_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.temperature_summary(_raw(spark, data_dir))
 
 
+def rental_rider_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the daily rentals of casual and of registered riders in each scheme."""
+    return demand.rider_histograms(_raw(spark, data_dir))
+
+
+def rental_yearly_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plots of daily rentals, to compare the years of each scheme."""
+    return demand.yearly_boxes(_raw(spark, data_dir))
+
+
 def rental_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each calendar and weather code occurs, to check their ranges."""
     counts = value_counts(distinct_days(_raw(spark, data_dir), demand.CODES), demand.CODES)

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from tallyworks.plans.sql_fragments import finite, half_even, stacked
+from tallyworks.plans.sql_fragments import boxes, equal_bins, finite, half_even, stacked
 
 _MEASURES = ("temp_norm", "atemp_norm", "hum", "windspeed")
 _CODES = ("season", "yr", "mnth", "holiday", "weekday_no", "workingday", "weathersit")
@@ -82,3 +82,16 @@ UNION ALL
 SELECT 'between', NULL, count(*), avg(mean_temp), avg(mean_rentals),
        {finite("corr(mean_temp, mean_rentals)")}
 FROM schemes"""
+
+RENTAL_RIDER_HISTOGRAMS = equal_bins(
+    f"UNPIVOT ({DISTINCT_DAYS}) ON casual, registered INTO NAME rider_type VALUE value",
+    "scheme_id, rider_type",
+    10,
+    "count(*) FILTER (in_bin) AS day_count, sum(if(in_bin, value, 0))::BIGINT AS rentals",
+)
+
+RENTAL_YEARLY_BOX_STATS = boxes(
+    f"SELECT *, cnt AS value FROM ({DISTINCT_DAYS}) WHERE yr IS NOT NULL",
+    "scheme_id, yr",
+    "count(*) AS day_count",
+)

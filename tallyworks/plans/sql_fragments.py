@@ -23,7 +23,7 @@ def number(text: str) -> str:
 
 def money(value: str) -> str:
     """An amount as a decimal."""
-    return f"CAST({value} AS DECIMAL(24, 6))"
+    return f"CAST({value} AS DECIMAL(38, 6))"
 
 
 def half_even(numerator: str, denominator: str = "1", places: int = 2) -> str:
@@ -46,6 +46,34 @@ def stacked(template: str, names) -> str:
     return "\nUNION ALL\n".join(template.replace("@", str(name)) for name in names)
 
 
+def boxes(rows: str, group: str, counted: str) -> str:
+    """Box plot figures of ``value`` in each ``group`` of ``rows``, after the ``counted`` columns."""
+    return f"""
+SELECT {group}, {counted}, q1, median, q3, min(value) FILTER (inside)::DOUBLE AS whisker_low,
+       max(value) FILTER (inside)::DOUBLE AS whisker_high, count(*) FILTER (NOT inside) AS outliers
+FROM (
+    SELECT *, quantile_cont(value, 0.25) OVER box AS q1, quantile_cont(value, 0.5) OVER box AS median,
+           quantile_cont(value, 0.75) OVER box AS q3,
+           value BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 AS inside
+    FROM ({rows}) WHERE value IS NOT NULL WINDOW box AS (PARTITION BY {group})
+) GROUP BY ALL"""
+
+
+def equal_bins(rows: str, group: str, bins: int, counted: str) -> str:
+    """Equal bins of ``value`` in each ``group`` of ``rows``; ``counted`` aggregates ``in_bin``."""
+    return f"""
+SELECT {group}, bin::INT AS bin, lo + (hi - lo) / {bins} * bin AS bin_low,
+       lo + (hi - lo) / {bins} * (bin + 1) AS bin_high, {counted}
+FROM (
+    SELECT *, hi = lo OR bin = least(floor({bins} * (value - lo) / (hi - lo)), {bins - 1}) AS in_bin
+    FROM (
+        SELECT *, min(value) OVER whole AS lo, max(value) OVER whole AS hi
+        FROM ({rows}) WHERE value IS NOT NULL WINDOW whole AS (PARTITION BY {group})
+    ), range({bins}) AS numbers(bin)
+    WHERE bin = 0 OR hi > lo
+) GROUP BY ALL"""
+
+
 def normal_two_sided(z: str) -> str:
     """Twice the normal tail beyond ``abs(z)``, by Simpson's rule over the next ten deviations."""
     density = f"exp(-pow(abs({z}) + i / 200, 2) / 2)"

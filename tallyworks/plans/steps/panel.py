@@ -10,7 +10,9 @@ from tallyworks.functions.bands import Bands, classify_sign
 from tallyworks.functions.columns import aliased
 from tallyworks.functions.dates import WEEKDAYS
 from tallyworks.functions.numbers import percent, round_half_even, safe_divide
+from tallyworks.operators.histograms import histogram
 from tallyworks.operators.joins import attach, with_group_values
+from tallyworks.operators.quantiles import QUARTILES, describe_frequencies, frequency_table
 from tallyworks.operators.reshape import labelled_rows, with_shares
 from tallyworks.sources.delimited import CsvExport
 from tallyworks.storage import materialize
@@ -187,3 +189,24 @@ def first_week_activity(days: DataFrame) -> DataFrame:
     aged = dates.withColumn("age", F.datediff("steps_date", registered))
     active = F.col("walked") & F.col("age").between(0, 6)
     return aged.groupBy("user_id").agg(F.count_if(active).alias("active_days"))
+
+
+def missing_platform_profile(raw: DataFrame, bins: int = 20) -> DataFrame:
+    """What dropping the rows without a platform would lose: a histogram of their steps.
+
+    Their number, share and summary repeat on every bin. Without a value there is one empty bin.
+    """
+    is_missing = F.isnull("platform")
+    table = materialize(frequency_table(raw.where(is_missing), "steps"))
+    counted = histogram(table, "value", bins, weight="count")
+    gathered = counted.agg(F.collect_list(F.struct(*counted.columns)).alias("bins"))
+    shares = raw.agg(
+        F.count_if(is_missing).alias("missing_rows"),
+        percent(F.count_if(is_missing), F.count("*")).alias("missing_pct"),
+    )
+    summary = attach(attach(gathered, shares, on=[]), describe_frequencies(table), on=[])
+    return summary.select("*", F.inline_outer("bins")).fillna(0, ["bin", "count"]).selectExpr(
+        "bin", "bin_low", "bin_high", "count AS records", *shares.columns, "n AS value_count",
+        "mean AS mean_steps", "std AS std_steps", "min_value AS min_steps", *QUARTILES,
+        "max_value AS max_steps",
+    )

@@ -80,6 +80,11 @@ def step_platform_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.platform_profile(_raw(spark, data_dir))
 
 
+def step_missing_platform_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share, summary and histogram of the rows that are dropped for lack of a platform."""
+    return panel.missing_platform_profile(_raw(spark, data_dir))
+
+
 def step_goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of days on which common step goals are beaten, per platform."""
     return exceedance_of_limits(_with_platform(spark, data_dir), "steps", DAILY_GOALS, ["platform"])

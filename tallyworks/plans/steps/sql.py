@@ -1,6 +1,6 @@
 """The step queries in DuckDB SQL, which has no Student or inverse normal distribution."""
 
-from tallyworks.plans.sql_fragments import normal_two_sided, stacked
+from tallyworks.plans.sql_fragments import equal_bins, normal_two_sided, stacked
 
 _PANEL = """
 WITH complete AS (FROM step_days WHERE COLUMNS(*) IS NOT NULL),
@@ -178,3 +178,21 @@ SELECT n_ios, n_android, mean_ios, mean_android, u AS u_statistic, 1 - 2 * u / p
        (mean_ios - mean_android) / nullif(sqrt(e1 + e2), 0) AS t_statistic,
        pow(e1 + e2, 2) / nullif(e1 * e1 / (n_ios - 1) + e2 * e2 / (n_android - 1), 0) AS t_dof
 FROM sums"""
+
+_BINS_WITHOUT_PLATFORM = equal_bins(
+    "SELECT platform, steps AS value FROM step_days WHERE platform IS NULL",
+    "platform",
+    20,
+    "count(*) FILTER (in_bin) AS records",
+)
+
+STEP_MISSING_PLATFORM_PROFILE = f"""
+SELECT coalesce(bin, 0) AS bin, bin_low, bin_high, coalesce(records, 0) AS records, summary.*
+FROM (
+    SELECT count(*) AS missing_rows,
+           100 * count(*) / (SELECT nullif(count(*), 0) FROM step_days) AS missing_pct,
+           count(steps) AS value_count, avg(steps) AS mean_steps, stddev_samp(steps) AS std_steps,
+           min(steps) AS min_steps, quantile_cont(steps, 0.25) AS q1, median(steps) AS median,
+           quantile_cont(steps, 0.75) AS q3, max(steps) AS max_steps
+    FROM step_days WHERE platform IS NULL
+) AS summary LEFT JOIN ({_BINS_WITHOUT_PLATFORM}) ON true"""

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import period_start
-from tallyworks.functions.numbers import exact, round_percent, sum_or_zero
+from tallyworks.functions.numbers import exact_sum, exact_total, percent, round_percent, sum_or_zero
 from tallyworks.operators.joins import with_group_values
 from tallyworks.operators.ordering import row_numbers
 from tallyworks.operators.quantiles import Sample, frequency_table
-from tallyworks.operators.reshape import stack_columns, with_shares
+from tallyworks.operators.reshape import stack_columns
 from tallyworks.plans.subscriptions.invoices import ANNUAL, MONTHLY
 from tallyworks.storage import materialize
 
@@ -20,20 +20,20 @@ def _with_month(invoices: DataFrame) -> DataFrame:
 def monthly_plan_mix(invoices: DataFrame) -> DataFrame:
     """Invoices and revenue per month for monthly and annual plans, and each month's share."""
     planned = _with_month(invoices).where(F.col("plan_duration").isin(MONTHLY, ANNUAL))
-    paid = exact("amount_paid")
     plans = {
         "monthly": F.col("plan_duration") == MONTHLY,
         "annual": F.col("plan_duration") == ANNUAL,
         "total": F.lit(True),
     }
-    months = planned.withColumn("paid", paid).groupBy("month_start").agg(
+    months = planned.groupBy("month_start").agg(
         *[F.count_if(held).alias(f"{name}_invoices") for name, held in plans.items()],
         *[
-            sum_or_zero(F.when(held, F.col("paid"))).cast("double").alias(f"{name}_revenue")
+            exact_total(F.when(held, F.col("amount_paid"))).alias(f"{name}_revenue")
             for name, held in plans.items()
         ],
     )
-    return with_shares(months, {"revenue_share_pct": exact("total_revenue")})
+    totalled = with_group_values(materialize(months), [], _all=exact_sum("total_revenue"))
+    return totalled.withColumn("revenue_share_pct", percent("total_revenue", "_all")).drop("_all")
 
 
 def amount_catalog(invoices: DataFrame) -> DataFrame:
@@ -56,25 +56,24 @@ def amount_catalog(invoices: DataFrame) -> DataFrame:
 
 def discount_trend(invoices: DataFrame) -> DataFrame:
     """How often and how deeply each duration is discounted, per month and, under null, overall."""
-    sums = ("invoice_count", "discounted_count", "list_total", "discount_total")
+    counts, amounts = ("invoice_count", "discounted_count"), ("list_total", "discount_total")
     key = ["plan_duration", "month_start"]
     months = _with_month(invoices).groupBy(*key).agg(
         F.count("*").alias("invoice_count"),
         F.count_if(F.col("discount_applied") > 0).alias("discounted_count"),
-        F.sum(exact("subscription_price")).alias("list_total"),
-        F.sum(exact("discount_applied")).alias("discount_total"),
+        exact_sum("subscription_price").alias("list_total"),
+        exact_sum("discount_applied").alias("discount_total"),
+    )
+    levels = months.groupingSets([key, key[:1]], *key).agg(
+        *[F.sum(name).alias(name) for name in counts],
+        *[exact_sum(name).alias(name) for name in amounts],
     )
-    levels = months.groupingSets([key, key[:1]], *key).agg(*[F.sum(s).alias(s) for s in sums])
-    how_often = round_percent("discounted_count", "invoice_count", 2)
-    how_deeply = round_percent("discount_total", "list_total", 2)
     return levels.select(
         *key,
-        "invoice_count",
-        "discounted_count",
-        how_often.cast("double").alias("discounted_pct"),
-        F.col("list_total").cast("double"),
-        F.col("discount_total").cast("double"),
-        how_deeply.cast("double").alias("discount_pct_of_list"),
+        *counts,
+        round_percent("discounted_count", "invoice_count", 2).alias("discounted_pct"),
+        *amounts,
+        round_percent("discount_total", "list_total", 2).alias("discount_pct_of_list"),
     )
 
 

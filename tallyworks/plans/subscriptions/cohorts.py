@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import calendar_months, period_start
-from tallyworks.functions.numbers import exact, round_ratio, safe_divide
+from tallyworks.functions.numbers import exact_sum, round_product, round_ratio, safe_divide
 from tallyworks.operators.joins import with_group_values
 from tallyworks.storage import materialize
 
@@ -25,12 +25,12 @@ def cohort_table(
     ``ltv`` is the revenue per member in whole cents, and ``cumulative_ltv`` its sum up to the age.
     """
     user_months = payments.groupBy(user, period_start(paid_on, "month").alias("month")).agg(
-        F.sum(exact(amount)).alias("revenue")
+        exact_sum(amount).alias("revenue")
     )
     cells = (
         user_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy(user)))
         .groupBy("cohort_month", calendar_months("cohort_month", "month").alias("age"))
-        .agg(F.count("*").alias("active_users"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("active_users"), exact_sum("revenue").alias("revenue"))
     )
     by_age = Window.partitionBy("cohort_month").orderBy("age")
     sized = cells.withColumn("cohort_users", F.first("active_users").over(by_age))
@@ -41,9 +41,9 @@ def cohort_table(
         "active_users",
         "cohort_users",
         safe_divide("active_users", "cohort_users").alias("retention"),
-        F.col("revenue").cast("double"),
-        F.col("ltv").cast("double"),
-        F.sum("ltv").over(by_age).cast("double").alias("cumulative_ltv"),
+        "revenue",
+        "ltv",
+        exact_sum("ltv", by_age).alias("cumulative_ltv"),
     )
 
 
@@ -56,17 +56,15 @@ def age_curves(cohorts: DataFrame) -> DataFrame:
     mean_share = F.expr(f"round({total} / cast(count(*) AS decimal(6)), 18)")
     ages = cohorts.groupBy("age").agg(
         F.count("*").alias("cohorts"),
-        F.bround(mean_share, 2).alias("mean_retention"),
-        _rounded_mean(F.sum(exact("cumulative_ltv")), F.count("*")).alias("mean_cumulative_ltv"),
+        F.bround(mean_share, 2).cast("double").alias("mean_retention"),
+        _rounded_mean(exact_sum("cumulative_ltv"), F.count("*")).alias("mean_cumulative_ltv"),
     )
-    overall = with_group_values(
+    return with_group_values(
         materialize(ages),
         [],
-        overall_retention=safe_divide(F.sum("mean_retention"), F.count("*")),
-        overall_ltv=_rounded_mean(F.sum("mean_cumulative_ltv"), F.count("*")),
+        overall_retention=safe_divide(exact_sum("mean_retention"), F.count("*")),
+        overall_ltv=_rounded_mean(exact_sum("mean_cumulative_ltv"), F.count("*")),
     )
-    decimals = ("mean_retention", "mean_cumulative_ltv", "overall_ltv")
-    return overall.withColumns({name: F.col(name).cast("double") for name in decimals})
 
 
 def simple_ltv(invoices: DataFrame) -> DataFrame:
@@ -74,16 +72,16 @@ def simple_ltv(invoices: DataFrame) -> DataFrame:
     totals = invoices.agg(
         F.count("*").alias("invoice_count"),
         F.count_distinct("user_id").alias("users"),
-        F.sum(exact("amount_paid")).alias("paid"),
+        exact_sum("amount_paid").alias("paid"),
     )
     payment = _rounded_mean(F.col("paid"), F.col("invoice_count"))
     lifetime = _rounded_mean(F.col("invoice_count"), F.col("users"))
     return totals.select(
         "invoice_count",
         "users",
-        payment.cast("double").alias("mean_payment"),
-        lifetime.cast("double").alias("invoices_per_user"),
-        F.bround(payment * lifetime, 2).cast("double").alias("ltv"),
+        payment.alias("mean_payment"),
+        lifetime.alias("invoices_per_user"),
+        round_product(payment, lifetime).alias("ltv"),
     )
 
 

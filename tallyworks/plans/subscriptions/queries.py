@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.plans.subscriptions import billing, cohorts, invoices
 from tallyworks.plans.subscriptions.invoices import INVOICES, MONTHLY, accepted, clean_invoices
 from tallyworks.sources.tables import read_table
+from tallyworks.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +56,9 @@ def discount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribers who changed plan, and in which direction."""
-    switchers = billing.plan_switchers(_accepted(spark, data_dir))
-    if log.isEnabledFor(logging.INFO):
-        log.info("Plan switches by direction: %s", billing.switch_summary(switchers).take(3))
+    """Subscribers who changed plan, and in which direction. Logs the users per direction."""
+    switchers = materialize(billing.plan_switchers(_accepted(spark, data_dir)))
+    log.info("Plan switches by direction: %s", billing.switch_summary(switchers).take(3))
     return switchers
 
 

@@ -11,7 +11,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyworks.errors import InputError
 from tallyworks.functions.columns import ColumnOrName, as_column
 from tallyworks.operators.cleaning import conform_columns
-from tallyworks.operators.joins import attach
 from tallyworks.sources.files import require_path
 
 CsvOptions = Mapping[str, str]
@@ -62,34 +61,53 @@ def _header_titles(spark: SparkSession, path: str, separator: str) -> list[str]:
     return next(csv.reader([first_line.value], delimiter=separator))
 
 
-def read_lines_with_headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Every data line of the files below ``folder``, beside the header of its own file.
+def file_order() -> Column:
+    """A value that sorts the rows of a file scan by file name, and then as they stand in the file.
 
-    Spark's CSV reader applies one header to all files. This is for files that each have their
-    own, with one record per line. It gives ``folder``, ``file_name``, ``header_text`` and
-    ``line_text``. Large files are split over tasks, and no file is opened outside a task.
+    Spark itself reads the largest files first.
+    """
+    position = F.monotonically_increasing_id().alias("position")
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", position)
+
+
+def read_headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """The ``path``, ``folder``, ``file_name`` and ``header_text`` of each file below ``folder``.
+
+    Spark's CSV reader applies one header to all files. This and :func:`read_records` are for files
+    that each have their own. Only a file's first block is read, and no file outside a task.
     """
     require_path(spark, folder)
-    listing = {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
-    path = F.col("_metadata.file_path").alias("path")
     # Paths are percent-encoded, and the decoder would take a plus sign for a space.
     readable = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
-    headers = (
-        spark.read.options(**listing)
-        .text(folder)
-        .select(path, "value", "_metadata.file_block_start")
-        .withColumn("position", F.monotonically_increasing_id())
-        .where("file_block_start = 0 AND trim(value) != ''")
+    return (
+        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+        .where("_metadata.file_block_start = 0 AND trim(value) != ''")
+        .select("value", _path(), F.monotonically_increasing_id().alias("position"))
         .groupBy("path")
         .agg(F.min_by("value", "position").alias("header_text"))
         .withColumn("folder", F.regexp_replace(readable, "/[^/]*$", ""))
         .withColumn("file_name", F.substring_index(readable, "/", -1))
     )
-    # Without a separator or quotes, the CSV reader only skips the first line of each file.
-    lines = spark.read.options(**listing).csv(
-        folder, "line_text string", sep="\x01\x02", quote="", header=True
+
+
+def read_records(
+    spark: SparkSession, folder: str, width: int, pattern: str = "*.csv", multi_line: bool = True
+) -> DataFrame:
+    """The ``path`` and the first ``width`` ``fields`` of every record after a file's header.
+
+    Quoted fields may hold line breaks, for which a file has to be read by one task. Turn
+    ``multi_line`` off to split large files that are known to have none.
+    """
+    names = [f"_{position}" for position in range(width)]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    cells = spark.read.options(**READ_OPTIONS).csv(
+        folder, schema, multiLine=multi_line, recursiveFileLookup=True, pathGlobFilter=pattern
     )
-    return attach(lines.select(path, "line_text"), headers, ["path"]).drop("path")
+    return cells.select(_path(), F.array(*names).alias("fields"))
+
+
+def _path() -> Column:
+    return F.col("_metadata.file_path").alias("path")
 
 
 def split_fields(line: ColumnOrName) -> Column:

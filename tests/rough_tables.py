@@ -93,3 +93,32 @@ def write_rough_copy(source: str, target: Path) -> None:
             records += records[::10]
         random.Random(name).shuffle(records)
         pq.write_table(pa.Table.from_pylist(records, original.schema), target / f"{name}.parquet")
+
+
+# Per table, the columns that hold money and how a huge amount is written in them.
+MONEY_CELLS = {
+    "purchases": (["purchase_amount"], str),
+    "ad_exports": (["line_text"], "{},us,ios,2025-03-01".format),
+    "invoices": (["subscription_price", "discount_applied", "fees_charged", "amount_paid"], "${}".format),
+    "telecom_accounts": (["monthly_charges", "total_charges"], str),
+    "claims": (["paid_amount"], str),
+    "experiment_orders": (["revenue"], str),
+    "experiment_days": (["engaged_rate"], lambda amount: "1000000000%"),
+}
+HUGE_AMOUNTS = ("4111111111111111111", "1e22")
+
+
+def write_copy_with_huge_amounts(source: str, target: Path) -> None:
+    """Put a huge amount into the money columns of one row in a hundred, chosen by its content."""
+    for name, (columns, written) in MONEY_CELLS.items():
+        original = pq.read_table(f"{source}/{name}.parquet")
+        records = original.to_pylist()
+        for record in records:
+            chance = random.Random(repr(record))
+            if chance.random() < 0.01:
+                for column in columns:
+                    text = written(chance.choice(HUGE_AMOUNTS))
+                    record[column] = float(text) if original[column].type == pa.float64() else text
+                if name == "ad_exports":
+                    record.update(file_name="google_ads.csv", header_text="cost,geo,os,date_day")
+        pq.write_table(pa.Table.from_pylist(records, original.schema), target / f"{name}.parquet")

@@ -54,15 +54,26 @@ def test_money_and_percent_text(apply):
     assert apply(numbers.parse_money("x"), "string", money) == money
     percents = {"64%": 0.64, "\t5% ": 0.05, "50": 0.5, "<1%": None, "%": None}
     assert apply(numbers.parse_percent("x"), "string", percents) == percents
+    assert apply(numbers.parse_percent("x"), "double", [0.64, None]) == {0.64: 0.64, None: None}
 
 
 def test_ratios_round_half_to_even_on_the_exact_value(table):
     pairs = [("3355.95", 10), ("4880.22", 12), ("-0.125", 1), ("0.135", -1), ("2064.81", 18)]
     # Off a tie by less than any decimal division would keep.
     pairs.append(("25000000000000.00000001", 10**15))
+    pairs += [("1e18", 1), ("-5e21", 4)]
     df = table([(Decimal(top), bottom) for top, bottom in pairs], "top decimal(30,8), bottom long")
     found = [row[0] for row in df.select(numbers.round_ratio("top", "bottom", 2)).collect()]
-    assert list(map(Fraction, found)) == [round(Fraction(top) / bottom, 2) for top, bottom in pairs]
+    assert found == [float(round(Fraction(top) / bottom, 2)) for top, bottom in pairs]
+
+
+def test_sums_are_exact_and_take_any_finite_amount(table):
+    amounts = {
+        "cents": [0.1] * 10, "huge": [1e300, 2e300, 5.0], "none": [None], "refund": [1e22, 0.07, -1e22]
+    }
+    df = table([(k, v) for k, own in amounts.items() for v in own], "k string, v double")
+    found = dict(df.groupBy("k").agg(numbers.exact_sum("v")).collect())
+    assert found == {"cents": 1.0, "huge": 1e300 + 2e300, "none": None, "refund": 0.07}
 
 
 def test_division_by_zero_is_null(apply):
