@@ -16,7 +16,6 @@ from tallyworks.plans.weather.responses import (
 from tallyworks.plans.weather.star import FACT_KEY
 from tallyworks.sources.files import require_path
 from tallyworks.sources.reports import JobResult, publish
-from tallyworks.storage import materialize
 from tallyworks.streaming.landing import drain, read_landed
 
 
@@ -48,10 +47,11 @@ def hourly_load(
 
     def load(batch: DataFrame, number: int) -> None:
         days = facts.upsert(accepted_readings(across_cores(batch), (LIVE,)))
-        verdict = load_gate(
-            facts.read(days or None), [*FACT_KEY, "temperature_c"], PLAUSIBLE_TEMPERATURE
-        )
-        require_passed(verdict, f"Load {number} of {target}")
+        # A load that wrote nothing can only fail by leaving the table empty.
+        if days or facts.read().isEmpty():
+            required = [*FACT_KEY, "temperature_c"]
+            verdict = load_gate(facts.read(days), required, PLAUSIBLE_TEMPERATURE)
+            require_passed(verdict, f"Load {number} of {target}")
 
     drain(read_landed(spark, landing, RESPONSES, files_per_batch), progress, load)
     return JobResult(facts.read())
@@ -61,26 +61,22 @@ def merge_backfill(spark: SparkSession, landing: str, target: str) -> JobResult:
     """Let a late, corrected history replace the rows of the fact table TARGET, live ones too.
 
     The result is the merged table with each row's ``outcome`` (``inserted``, ``updated`` or
-    ``kept``) and the temperature that an update replaced.
+    ``kept``) and the live temperature that an update replaced. Both follow from what is stored,
+    so a rerun reports the same.
     """
     facts = star.fact_table(spark, target, preferred_feed=BACKFILL)
-    readings = accepted_readings(_landed(spark, landing), (BACKFILL,))
-    history = materialize(star.winning_readings(readings))
-    facts.recover()
-    before = facts.read().selectExpr(
-        *FACT_KEY, "'updated' AS outcome", "temperature_c AS previous_temperature_c"
-    )
-    # What the table held has to be noted before the upsert replaces it.
-    matched = history.select(*FACT_KEY).join(before, list(FACT_KEY), "left")
-    changes = materialize(matched.fillna("inserted", ["outcome"]))
-    days = facts.upsert(history)
-    merged = facts.read().join(changes, list(FACT_KEY), "left").fillna("kept", ["outcome"])
-    return JobResult(merged, {"days_written": len(days)})
-
-
-def update_cities(spark: SparkSession, landing: str, target: str) -> JobResult:
-    """Upsert what the landed live responses say about their cities into the dimension TARGET."""
-    cities = star.city_table(spark, target)
+    days = facts.upsert(accepted_readings(_landed(spark, landing), (BACKFILL,)))
+    return JobResult(star.with_merge_outcomes(facts.read()), {"days_written": len(days)})
+
+
+def update_cities(
+    spark: SparkSession, landing: str, target: str, shards: int = star.CITY_SHARDS
+) -> JobResult:
+    """Upsert what the landed live responses say about their cities into the dimension TARGET.
+
+    The table is stored in SHARDS parts, a number that its first load fixes.
+    """
+    cities = star.city_table(spark, target, shards)
     cities.upsert(city_descriptions(_landed(spark, landing)))
     return JobResult(cities.read())
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import across_cores, one_row_per_key
 from tallyworks.plans.weather.responses import LIVE, MEASURES, RESPONSES, accepted_readings
-from tallyworks.plans.weather.star import ARRIVAL, CITY_SHARD, FACT_KEY, FACTS
+from tallyworks.plans.weather.star import ARRIVAL, CITY_SHARDS, FACT_KEY, FACTS, city_shard
 from tallyworks.sources.files import StoredPath
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.reports import JobResult
@@ -32,17 +32,20 @@ def deduplicate(
     progress: str,
     files_per_batch: int | None = None,
 ) -> JobResult:
-    """Append the first timely reading of each city and hour to TARGET, dropping later repeats."""
+    """Append the first timely reading of each city and hour to TARGET, dropping later repeats.
+
+    Files that land over an hour out of order can lose readings, which ``dropped_as_late`` counts.
+    """
     delay = F.col("fetched_at") - F.col("observed_at")
     landed = read_landed(spark, landing, RESPONSES, files_per_batch)
     timely = accepted_readings(landed, (LIVE,)).where(
         delay.between(F.expr("INTERVAL 0 HOURS"), F.expr(f"INTERVAL {TIMELY_HOURS} HOURS"))
     )
     firsts = first_arrivals(timely, ["city_id"], "observed_at", ARRIVAL, WATERMARK_DELAY)
-    drain(
+    dropped = drain(
         firsts.select(*FACT_KEY, *MEASURES, "response_id"), progress, append_once(target), "update"
     )
-    return JobResult(read_appended(spark, target, FIRST_READINGS))
+    return JobResult(read_appended(spark, target, FIRST_READINGS), {"dropped_as_late": dropped})
 
 
 def daily_means(
@@ -57,7 +60,8 @@ def daily_means(
     A first stream appends deduplicated readings to TARGET/readings, and a second follows these.
     """
     readings = f"{target}/readings"
-    deduplicate(spark, landing, readings, f"{progress}/readings", files_per_batch)
+    firsts = deduplicate(spark, landing, readings, f"{progress}/readings", files_per_batch)
+    dropped = firsts.figures["dropped_as_late"]
 
     key = ["city_id", "observed_date"]
     fullest = partial(one_row_per_key, key=key, order_by=["readings"], last=True)
@@ -74,8 +78,8 @@ def daily_means(
             "min_value AS min_temp_c",
             "max_value AS max_temp_c",
         )
-        drain(changed, f"{progress}/days", lambda batch, _: days.upsert(batch), "update")
-    return JobResult(days.read())
+        dropped += drain(changed, f"{progress}/days", lambda rows, _: days.upsert(rows), "update")
+    return JobResult(days.read(), {"dropped_as_late": dropped})
 
 
 def current_conditions(
@@ -84,12 +88,16 @@ def current_conditions(
     target: str,
     progress: str,
     files_per_batch: int | None = None,
+    shards: int = CITY_SHARDS,
 ) -> JobResult:
-    """Keep the latest live reading of every city in TARGET, whatever order files land in."""
+    """Keep the latest live reading of every city in TARGET, whatever order files land in.
+
+    The table is stored in SHARDS parts, a number that its first load fixes.
+    """
     latest = partial(
         one_row_per_key, key=["city_id"], order_by=["observed_at", *ARRIVAL], last=True
     )
-    current = KeyedTable(spark, target, FACTS, CITY_SHARD, latest)
+    current = KeyedTable(spark, target, FACTS, city_shard(shards), latest)
 
     def load(batch: DataFrame, number: int) -> None:
         current.upsert(accepted_readings(across_cores(batch), (LIVE,)))

@@ -63,6 +63,12 @@ def weather_city_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.city_rollup(facts, star.current_cities(responses.city_descriptions(landed)))
 
 
+def weather_monthly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plots of each city's temperatures per month, from history and live readings together."""
+    readings = responses.accepted_readings(_responses(spark, data_dir))
+    return star.monthly_distribution(star.winning_readings(readings))
+
+
 def weather_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each day's load of each feed and city."""
     return star.daily_load_verdicts(_responses(spark, data_dir))

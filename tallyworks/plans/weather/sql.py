@@ -1,5 +1,7 @@
 """The weather queries in DuckDB SQL."""
 
+from tallyworks.plans.sql_fragments import boxes
+
 _MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
 _READING = "city_id, observed_at, temperature_c, humidity_pct, wind_ms"
 _NEWEST_FIRST = "fetched_at DESC, response_id DESC, reading_no DESC"
@@ -131,3 +133,10 @@ FROM ({FIRST_TIMELY_READINGS}) GROUP BY ALL"""
 
 CURRENT_CONDITIONS = f"""{_ACCEPTED}
 SELECT {_READING}, response_id {_first(_LIVE, f"observed_at DESC, {_NEWEST_FIRST}", "city_id")}"""
+
+WEATHER_MONTHLY_DISTRIBUTION = boxes(
+    f"""SELECT city_id, date_trunc('month', observed_at)::DATE AS month_start, temperature_c AS value
+        FROM ({WEATHER_FACTS})""",
+    "city_id, month_start",
+    "count(*) AS readings",
+)

@@ -8,9 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import ColumnOrName
 from tallyworks.functions.dates import period_start
 from tallyworks.functions.numbers import safe_divide
 from tallyworks.operators.cleaning import one_row_per_key
+from tallyworks.operators.quantiles import BOX_FIGURES, box_stats
 from tallyworks.operators.reshape import union_all
 from tallyworks.operators.validation import load_gate, source_freshness
 from tallyworks.plans.weather.responses import LIVE, accepted_readings
@@ -23,15 +25,40 @@ FACTS = """city_id bigint, observed_at timestamp_ntz, temperature_c double, humi
 CITIES = """city_id bigint, city_name string, country string, latitude double, longitude double,
     population bigint, first_seen timestamp_ntz, updated_at timestamp_ntz, response_id bigint"""
 
-# Tables with one row per city are stored in this many parts.
-CITY_SHARD = "pmod(city_id, 4)"
+# Beside the winning reading, a stored fact keeps the last live one, even if history replaced it.
+STORED_FACTS = f"""{FACTS}, last_live struct<fetched_at: timestamp_ntz, response_id: bigint,
+    reading_no: int, temperature_c: double>"""
+# Facts are stored by day. Stray years get one partition each, which bounds their number.
+FACT_DAY = "if(year(observed_at) BETWEEN 1940 AND 2099, date(observed_at), trunc(observed_at, 'year'))"
+# Tables with one row per city are stored in this many parts, unless they are begun with another.
+CITY_SHARDS = 32
 SANE_RANGES = {"humidity_pct": (0, 100), "wind_ms": (0, math.inf)}
 
 
 def winning_readings(readings: DataFrame, preferred_feed: str = LIVE) -> DataFrame:
     """One reading per city and time: the last to arrive, from the preferred feed if possible."""
-    order = [F.col("feed") == preferred_feed, *ARRIVAL]
-    return one_row_per_key(readings, FACT_KEY, order, last=True)
+    return one_row_per_key(readings, FACT_KEY, _precedence(preferred_feed), last=True)
+
+
+def _precedence(preferred_feed: str) -> list[ColumnOrName]:
+    return [F.col("feed") == preferred_feed, *ARRIVAL]
+
+
+def _merged_facts(facts: DataFrame, preferred_feed: str) -> DataFrame:
+    own_live = F.when(F.col("feed") == LIVE, F.struct(*ARRIVAL, "temperature_c"))
+    winner = F.max_by(F.struct(*facts.columns), F.struct(*_precedence(preferred_feed)))
+    fact = winner.withField("last_live", F.max(F.greatest("last_live", own_live)))
+    return facts.groupBy(*FACT_KEY).agg(fact.alias("fact")).select("fact.*")
+
+
+def with_merge_outcomes(facts: DataFrame) -> DataFrame:
+    """Stored facts with what history did to them, and the live temperature that it replaced."""
+    from_history = F.col("feed") != LIVE
+    outcome = F.when(~from_history, "kept").when(F.isnull("last_live"), "inserted")
+    return facts.withColumns({
+        "outcome": outcome.otherwise("updated"),
+        "previous_temperature_c": F.when(from_history, F.col("last_live.temperature_c")),
+    })
 
 
 def current_cities(descriptions: DataFrame) -> DataFrame:
@@ -45,13 +72,26 @@ def current_cities(descriptions: DataFrame) -> DataFrame:
 
 def fact_table(spark: SparkSession, path: str, preferred_feed: str = LIVE) -> KeyedTable:
     """The stored readings. They are partitioned by day, so an hourly load rewrites little."""
-    merge = partial(winning_readings, preferred_feed=preferred_feed)
-    return KeyedTable(spark, path, FACTS, "date(observed_at)", merge)
+    merge = partial(_merged_facts, preferred_feed=preferred_feed)
+    return KeyedTable(spark, path, STORED_FACTS, FACT_DAY, merge, derived=("last_live",))
+
+
+def city_shard(shards: int) -> str:
+    """SQL for the part of a table in which a city is stored."""
+    return f"pmod(xxhash64(city_id), {shards})"
+
+
+def city_table(spark: SparkSession, path: str, shards: int = CITY_SHARDS) -> KeyedTable:
+    """The stored city dimension. An update rewrites only the shards of its cities."""
+    return KeyedTable(spark, path, CITIES, city_shard(shards), current_cities)
 
 
-def city_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored city dimension."""
-    return KeyedTable(spark, path, CITIES, CITY_SHARD, current_cities)
+def monthly_distribution(facts: DataFrame) -> DataFrame:
+    """Box plot figures of each city's temperatures in every calendar month."""
+    group = ["city_id", "month_start"]
+    months = facts.withColumn("month_start", period_start("observed_at", "month"))
+    boxes = box_stats(months, "temperature_c", group)
+    return boxes.select(*group, F.col("n").alias("readings"), *BOX_FIGURES)
 
 
 def city_rollup(facts: DataFrame, cities: DataFrame) -> DataFrame:

@@ -31,6 +31,12 @@ class StoredPath:
         entries = system.listStatus(path) if system.exists(path) else []
         return [self / entry.getPath().getName() for entry in entries]
 
+    def matching(self, pattern: str) -> list["StoredPath"]:
+        """What the glob ``pattern`` finds in the folder, asked of the file system in one call."""
+        system, path = (self / pattern)._resolve()
+        entries = system.globStatus(path) or ()
+        return [StoredPath(self.spark, entry.getPath().toString()) for entry in entries]
+
     def require_only_output(self, extension: str) -> None:
         """Before a rewrite, refuse a path that holds anything but Spark's files of that type."""
         system, path = self._resolve()

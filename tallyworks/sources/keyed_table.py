@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.errors import InputError
 from tallyworks.sources.files import StoredPath
 from tallyworks.sources.tables import literal_table
 from tallyworks.storage import materialize_and_measure
@@ -17,9 +19,10 @@ PARTITION = "part"
 class KeyedTable:
     """A Parquet table with one row per key, for one writer at a time.
 
-    ``partition_by`` is SQL over key columns with a limited number of values, such as a day.
-    ``merge`` reduces rows to one per key. It must not depend on their order or on repeats, which
-    is what makes every upsert safe to run again.
+    ``partition_by`` is SQL over key columns with a limited number of values, such as a day. It is
+    noted with the table, which then refuses any other. ``merge`` reduces rows to one per key. It
+    must not depend on their order or on repeats, which is what makes every upsert safe to run
+    again. It also fills the ``derived`` columns, which updates need not have.
     """
 
     spark: SparkSession
@@ -27,12 +30,14 @@ class KeyedTable:
     schema: str
     partition_by: str
     merge: Callable[[DataFrame], DataFrame]
+    derived: tuple[str, ...] = ()
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, of all or of the given partitions; none before the first upsert."""
         root = StoredPath(self.spark, self.path)
-        wanted = [root] if partitions is None else [root / f"{PARTITION}={p}" for p in partitions]
-        return self._scan([folder for folder in wanted if folder.exists()])
+        if partitions is None:
+            return self._scan([root] if root.exists() else [])
+        return self._scan(root.matching(f"{PARTITION}={{{','.join(partitions)}}}"))
 
     def upsert(self, updates: DataFrame) -> list[str]:
         """Merge ``updates`` into the partitions they fall in, and return those partitions.
@@ -41,10 +46,12 @@ class KeyedTable:
         folder first and kept there until the table holds them. If a run stops in between, the
         next upsert finds them and merges them again, so no stored row is lost.
         """
+        self._require_same_layout()
         unfinished = self._unfinished()
         recovered = self._scan(unfinished)
+        given = updates.select(*recovered.drop(*self.derived).columns)
         incoming, found = materialize_and_measure(
-            self.merge(updates.select(*recovered.columns).unionByName(recovered)),
+            self.merge(recovered.unionByName(given, allowMissingColumns=True)),
             partitions=F.collect_set(F.expr(f"string({self.partition_by})")),
             unplaced=F.count_if(F.expr(f"({self.partition_by}) IS NULL")),
         )
@@ -63,10 +70,12 @@ class KeyedTable:
             (folder / "_APPLIED").touch()
         return touched
 
-    def recover(self) -> None:
-        """Finish any upsert that stopped midway, so that :meth:`read` is complete again."""
-        if self._unfinished():
-            self.upsert(self._scan([]))
+    def _require_same_layout(self) -> None:
+        layouts = StoredPath(self.spark, self.path) / "_layout"
+        own = layouts / quote(self.partition_by, safe="")
+        if any(layout != own for layout in layouts.children()):
+            raise InputError(f"{self.path} is not partitioned by {self.partition_by}.")
+        own.touch()
 
     def _pending(self) -> StoredPath:
         return StoredPath(self.spark, self.path) / "_pending"

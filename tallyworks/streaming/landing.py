@@ -1,19 +1,28 @@
 """Streams that take in whatever has landed since their last run, and then stop."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.errors import InputError
 from tallyworks.sources.files import StoredPath, require_path
 from tallyworks.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
+# By default Spark skips files a week older than the newest, as moved or restored files can be.
+ANY_FILE_AGE = "365000d"
+
 
 def read_landed(
     spark: SparkSession, landing: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a folder or glob as a stream, oldest first."""
+    """The Parquet files of a folder or glob as a stream, oldest first, however old they are."""
     require_path(spark, landing)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
@@ -24,22 +33,45 @@ def drain(
     progress: str,
     write_batch: Callable[[DataFrame, int], object],
     output_mode: str = "append",
-) -> None:
+) -> int:
     """Hand every new batch to ``write_batch``, and return when none is left.
 
     ``progress`` is the shared folder where Spark notes finished batches and keeps state. A batch
     that was cut short is handed over again under the same number, so writing it twice must
-    change nothing.
+    change nothing. The result is the number of rows that a watermark dropped in this run, counted
+    after a batch's rows of one key have been combined. Any such loss is also logged as a warning.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
-    writer.foreachBatch(write_batch).trigger(availableNow=True).start().awaitTermination()
+    query = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
+    dropped, finished = {}, False
+    while not finished:
+        # Spark keeps only the latest reports, so they are taken down while the stream runs.
+        finished = query.awaitTermination(timeout=5)
+        for report in query.recentProgress:
+            dropped[report.batchId] = sum(
+                operator.numRowsDroppedByWatermark for operator in report.stateOperators
+            )
+    if total := sum(dropped.values()):
+        log.warning("The stream of %s dropped %d rows that came too late.", progress, total)
+    return total
 
 
 def append_once(target: str) -> Callable[[DataFrame, int], None]:
-    """A sink for :func:`drain` that adds each batch to a table exactly once, in its own folder."""
+    """A sink for :func:`drain` that adds each batch to a table exactly once, in its own folder.
+
+    Batch numbers mean something only to one progress folder. The table therefore notes the id of
+    the stream that began it and refuses any other, as well as a stream that began elsewhere.
+    """
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        folder = StoredPath(batch.sparkSession, target) / f"batch-{number:010d}"
+        table = StoredPath(batch.sparkSession, target)
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        claim = table / f"_stream-{stream_id}"
+        if not claim.exists():
+            if number > 0 or table.children():
+                raise InputError(f"{target} was not begun with this progress folder.")
+            claim.touch()
+        folder = table / f"batch-{number:010d}"
         if (folder / "_SUCCESS").exists():
             # Readers keep the files they know, but stateful operators must still see the batch.
             batch.write.format("noop").mode("append").save()
@@ -50,7 +82,9 @@ def append_once(target: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_appended(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """All rows that :func:`append_once` has written to ``target``."""
-    if not StoredPath(spark, target).exists():
+    """The rows of all batches that :func:`append_once` has finished writing to ``target``."""
+    markers = StoredPath(spark, target).matching("batch-*/_SUCCESS")
+    if not markers:
         return literal_table(spark, [], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(target)
+    folders = [marker.location.removesuffix("/_SUCCESS") for marker in markers]
+    return spark.read.schema(schema).parquet(*folders)

@@ -1,5 +1,6 @@
 """Files in and out. All file contents are made up for the tests."""
 
+import dataclasses
 from datetime import date, datetime
 from functools import partial
 
@@ -9,7 +10,7 @@ import pytest
 
 from tallyworks.errors import InputError
 from tallyworks.operators.cleaning import one_row_per_key
-from tallyworks.sources.delimited import CsvExport, read_lines_with_headers, split_fields
+from tallyworks.sources.delimited import CsvExport, read_headers, read_records, split_fields
 from tallyworks.sources.feather import read_feather
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.reports import publish
@@ -38,17 +39,19 @@ def test_absent_and_empty_exports(spark, tmp_path):
         CsvExport("a int").read(spark, write_text(tmp_path / "empty.csv", ""))
 
 
-def test_each_line_gets_its_own_header_when_files_are_split(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_each_record_gets_its_own_header_also_when_files_are_split(spark, tmp_path, multi_line):
     write_text(tmp_path / "x" / "a b+c.csv", "a,b\n" + '1,"x, y"\n' * 500 + "a,b\n")
     write_text(tmp_path / "other.csv", "z\n 9 \n")
     write_text(tmp_path / "other.csv.bak", "z\n0\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = read_lines_with_headers(spark, str(tmp_path))
-        counts = rows(lines.groupBy("file_name", "header_text", "line_text").count())
+        headers = read_headers(spark, str(tmp_path))
+        records = read_records(spark, str(tmp_path), 2, multi_line=multi_line).join(headers, "path")
+        counts = rows(records.groupBy("file_name", "header_text", "fields").count())
     assert counts == [
-        ("a b+c.csv", "a,b", '1,"x, y"', 500),
-        ("a b+c.csv", "a,b", "a,b", 1),
-        ("other.csv", "z", " 9 ", 1),
+        ("a b+c.csv", "a,b", ["1", "x, y"], 500),
+        ("a b+c.csv", "a,b", ["a", "b"], 1),
+        ("other.csv", "z", [" 9 ", None], 1),
     ]
 
 
@@ -133,6 +136,11 @@ class TestKeyedTable:
         assert rows(stored.read(), "id", "v") == [(1, "new"), (2, "kept"), (11, "far")]
         assert stored.upsert(table([], self.schema)) == []
 
+    def test_another_layout_is_refused(self, stored, table):
+        stored.upsert(table([(1, 1, "x")], self.schema))
+        with pytest.raises(InputError, match="not partitioned by id div 20"):
+            dataclasses.replace(stored, partition_by="id div 20").upsert(stored.read())
+
     def test_null_keys_are_refused(self, stored, table):
         with pytest.raises(ValueError, match="null key"):
             stored.upsert(table([(None, 1, "x")], self.schema))

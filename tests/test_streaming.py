@@ -13,6 +13,8 @@ from pyspark.errors import StreamingQueryException
 from tallyworks.plans.orderbook import jobs as orderbook
 from tallyworks.plans.orderbook.sql import BOOK_FAULTS_PER_MINUTE
 from tallyworks.plans.weather import jobs, live, sql
+from tallyworks.plans.weather.star import city_table
+from tallyworks.streaming.landing import read_appended
 from tests.compare import assert_same_table, run_sql
 from tests.support import rows
 
@@ -24,8 +26,12 @@ def land(part: pa.Table, work: Path, number: int) -> None:
     os.utime(path, (1_700_000_000 + number,) * 2)
 
 
+def result_of(job, spark, work: Path, target: str = "target", progress: str = "progress"):
+    return job(spark, *(str(work / name) for name in ("landing", target, progress)), 1)
+
+
 def run(job, spark, work: Path):
-    return job(spark, *(str(work / name) for name in ("landing", "target", "progress")), 1).table
+    return result_of(job, spark, work).table
 
 
 def run_with_a_crash(job, spark, work: Path, source: pa.Table):
@@ -104,3 +110,59 @@ def test_a_load_that_leaves_the_table_empty_fails(spark, tmp_path):
     land(live_responses((1, 0, datetime(2025, 1, 1), 285.0)), tmp_path, 0)
     with pytest.raises(StreamingQueryException, match="did not pass"):
         run(jobs.hourly_load, spark, tmp_path)
+
+
+def test_a_file_a_month_older_than_the_newest_is_loaded_after_a_restart(spark, tmp_path):
+    land(live_responses((1, 0, datetime(2025, 1, 1), 1.0)), tmp_path, 30 * 86_400)
+    run(jobs.hourly_load, spark, tmp_path)
+    land(live_responses((2, 1, datetime(2025, 1, 1, 1), 2.0)), tmp_path, 0)
+    assert rows(run(jobs.hourly_load, spark, tmp_path), "response_id") == [(1,), (2,)]
+
+
+def test_a_load_without_readings_does_not_check_the_whole_table(spark, tmp_path, monkeypatch):
+    land(live_responses((1, 0, datetime(2025, 1, 1), 1.0)), tmp_path, 0)
+    run(jobs.hourly_load, spark, tmp_path)
+    land(live_responses((2, 1, datetime(2025, 1, 1, 1), 285.0)), tmp_path, 1)
+    monkeypatch.delattr(jobs, "load_gate")
+    assert rows(run(jobs.hourly_load, spark, tmp_path), "response_id") == [(1,)]
+
+
+def test_a_target_and_a_progress_folder_of_different_streams_are_refused(spark, tmp_path):
+    land(live_responses((1, 0, datetime(2025, 1, 1), 1.0)), tmp_path, 0)
+    run(live.deduplicate, spark, tmp_path)
+    land(live_responses((2, 1, datetime(2025, 1, 1, 1), 2.0)), tmp_path, 1)
+    for folders in ({"progress": "new progress"}, {"target": "new target"}):
+        with pytest.raises(StreamingQueryException, match="not begun with this progress"):
+            result_of(live.deduplicate, spark, tmp_path, **folders)
+    assert rows(run(live.deduplicate, spark, tmp_path), "response_id") == [(1,), (2,)]
+
+
+def test_an_unfinished_batch_is_not_read(spark, tmp_path):
+    for number in (0, 1):
+        spark.range(number, number + 1).write.parquet(str(tmp_path / f"batch-{number}"))
+    (tmp_path / "batch-1" / "_SUCCESS").unlink()
+    assert rows(read_appended(spark, str(tmp_path), "id long")) == [(0,)]
+
+
+def test_readings_behind_the_watermark_are_counted(spark, tmp_path, caplog):
+    for number, day in enumerate((9, 8, 1)):
+        land(live_responses((day, 24 * day, datetime(2025, 1, 1 + day), 1.0)), tmp_path, number)
+    result = result_of(live.deduplicate, spark, tmp_path)
+    assert rows(result.table, "response_id") == [(8,), (9,)]
+    assert result.figures == {"dropped_as_late": 1} and "dropped 1 rows" in caplog.text
+
+
+def test_merging_history_again_reports_the_same_outcomes(spark, tmp_path, rough_dir, responses):
+    land(responses, tmp_path, 0)
+    run(jobs.hourly_load, spark, tmp_path)
+    for _ in range(2):
+        merged = jobs.merge_backfill(spark, str(tmp_path / "landing"), str(tmp_path / "target"))
+        assert_matches(merged.table, sql.WEATHER_BACKFILL_MERGE, rough_dir)
+
+
+def test_one_city_rewrites_a_small_share_of_the_dimension(spark, table, tmp_path):
+    stored = city_table(spark, str(tmp_path))
+    cities = table([(key, *[None] * 7, 1) for key in range(1000)], stored.schema)
+    stored.upsert(cities)
+    assert stored.read(stored.upsert(cities.where("city_id = 7"))).count() < 50
+    assert stored.read().count() == 1000
