@@ -3,9 +3,12 @@
 The squared one-step error of a linear model depends on a series only through its autocovariances,
 and these are sums that add up over blocks. Spark computes them in one pass, however long the
 series. The parameters that minimise the error are then found from those sums alone, which is
-Whittle's approximation to maximum likelihood.
+Whittle's approximation to maximum likelihood. The last errors, from which the forecast starts, are
+weighted sums of the whole history, and a second pass adds those up over the blocks too.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import join_null_safe
+from tallyworks.operators.joins import attach, join_null_safe
 from tallyworks.operators.models.autoregression import (
     differencing,
     extend,
@@ -22,6 +25,11 @@ from tallyworks.operators.models.autoregression import (
 )
 from tallyworks.operators.reshape import deal_out
 from tallyworks.operators.timeseries.series import Series
+from tallyworks.storage import materialize
+
+# For a model to be stable, what it remembers must fade at least by this factor per period.
+SLOWEST_FADE = 0.99
+NEGLIGIBLE_WEIGHT = 2e-12
 
 
 @dataclass(frozen=True)
@@ -34,75 +42,106 @@ class ArimaOrder:
     seasonal_ma: int = 1
     period: int = 24
 
+    @property
+    def reach(self) -> int:
+        """A lag, and a power of two, beyond which any stable model's weights are rounding error."""
+        return 2 ** math.ceil(math.log2(self.period * math.log(NEGLIGIBLE_WEIGHT, SLOWEST_FADE)))
+
     def polynomials(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The autoregressive and moving-average lag polynomials, stable for any parameters."""
         cuts = np.cumsum([self.ar, self.seasonal_ar, self.ma])
         spacings = (1, self.period, 1, self.period)
-        factors = list(map(_stable_polynomial, np.split(parameters, cuts), spacings))
+        factors = [
+            factor * SLOWEST_FADE ** (np.arange(len(factor)) / self.period)
+            for factor in map(_stable_polynomial, np.split(parameters, cuts), spacings)
+        ]
         return np.convolve(*factors[:2]), np.convolve(*factors[2:])
 
 
 def seasonal_arima_forecast(
-    history: DataFrame,
-    series: Series,
-    horizon: int,
-    order: ArimaOrder = ArimaOrder(),
-    memory_cycles: int = 85,
+    history: DataFrame, series: Series, horizon: int, order: ArimaOrder = ArimaOrder()
 ) -> DataFrame:
-    """Fit each series on its whole history and forecast it.
+    """Fit each series on its whole history and forecast it. ``history`` is read three times."""
+    keys, period = list(series.keys), order.period
+    points = history.select(*keys, series.time, series.value, "steps_ahead")
+    n_values = order.ar + (order.seasonal_ar + 1) * period + 1
+    n_errors = order.ma + order.seasonal_ma * period + 1
+
+    def products(block: pd.DataFrame, changes: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The sums of each change times that 0, 1, ... points earlier."""
+        size = 2 ** (2 * len(changes)).bit_length()
+        sums = np.fft.irfft(np.fft.rfft(own, size) * np.fft.rfft(changes, size).conj())
+        return sums[: min(len(changes), order.reach)]
+
+    def last_errors(block: pd.DataFrame, changes: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """What the block's changes add to the series' last errors, in time order."""
+        polynomials = order.polynomials(block["_parameters"].iloc[0])
+        autoregressive, moving = (np.fft.rfft(each, order.reach) for each in polynomials)
+        weights = np.r_[np.fft.irfft(autoregressive / moving), 0]
+        lags = np.arange(1 - n_errors, 1)[:, None] - block["steps_ahead"].to_numpy()
+        return weights[np.clip(lags, -1, order.reach)] @ own
 
-    ``memory_cycles`` is the number of periods after which a past value is taken to have no more
-    bearing on the next one.
-    """
-    memory = memory_cycles * order.period
-    recent = history.where(F.col("steps_ahead") > -memory).groupBy(*series.keys).agg(
-        last_values(series, memory).alias("_recent")
-    )
-    products = _lagged_products(history, series, order.period, memory)
-    joined = join_null_safe(recent.hint("merge"), products, series.keys, "inner")
-    summaries = deal_out(joined, *series.keys)
+    @F.pandas_udf("array<double>")
+    def fit(sums: pd.Series) -> pd.Series:
+        return sums.map(lambda own: _fit(own, order))
 
     @F.pandas_udf("array<double>")
-    def forecast(products: pd.Series, recent: pd.Series) -> pd.Series:
-        def one_series(sums: np.ndarray, values: np.ndarray) -> np.ndarray:
-            autoregressive, moving = order.polynomials(_fit(sums, order))
-            integrated = np.convolve(autoregressive, differencing(order.period))
-            surprises = np.convolve(values, integrated, "valid")
-            errors = extend(np.zeros(len(moving)), moving, surprises)
+    def forecast(parameters: pd.Series, errors: pd.Series, recent: pd.Series) -> pd.Series:
+        def one_series(fitted: np.ndarray, made: np.ndarray, values: np.ndarray) -> np.ndarray:
+            autoregressive, moving = order.polynomials(fitted)
             # Errors already made still push the next few values; future errors are 0.
-            shocks = np.convolve(np.r_[errors, np.zeros(horizon)], moving)[len(errors) :]
-            return extend(values, integrated, shocks[:horizon])
+            shocks = np.convolve(np.r_[made, np.zeros(horizon)], moving)[len(made) :]
+            return extend(values, np.convolve(autoregressive, differencing(period)), shocks[:horizon])
 
-        return pd.Series(map(one_series, products, recent))
+        return pd.Series(map(one_series, parameters, errors, recent))
 
-    return forecast_rows(summaries, series, forecast("_products", "_recent"))
+    summed = _summed_over_blocks(points, series, period, order.reach, products)
+    models = materialize(summed.select(*keys, fit("_sums").alias("_parameters")))
+    errors = _summed_over_blocks(attach(points, models, keys), series, period, 0, last_errors)
+    recent = points.where(F.col("steps_ahead") > -n_values).groupBy(*keys).agg(
+        last_values(series, n_values).alias("_recent")
+    )
+    states = join_null_safe(join_null_safe(errors, recent, keys, "inner"), models, keys, "inner")
+    return forecast_rows(states, series, forecast("_parameters", "_sums", "_recent"))
 
 
-def _lagged_products(history: DataFrame, series: Series, period: int, lags: int) -> DataFrame:
-    """Per series, the array ``_products``: sums of each difference times that 0, 1, ... earlier."""
-    keys, value = list(series.keys), series.value
-    blocks = series.in_blocks(history.select(*keys, series.time, value), before=lags + period)
-    schema = history.select(*keys, F.lit(0).alias("_lag"), F.lit(0.0).alias("_product")).schema
+def _summed_over_blocks(
+    points: DataFrame,
+    series: Series,
+    period: int,
+    before: int,
+    terms: Callable[[pd.DataFrame, np.ndarray, np.ndarray], np.ndarray],
+) -> DataFrame:
+    """Per series, ``_sums``: the arrays that ``terms`` gives for its blocks, added up by position.
+
+    ``terms`` gets a block with the points ``before`` it, their twice-differenced values, and those
+    again with zeros outside the block.
+    """
+    keys = list(series.keys)
+    last_tick = F.col("_tick") - F.col("steps_ahead")
+    blocks = series.in_blocks(points, before + period + 1).where(
+        F.col("_block") * series.block_size <= last_tick
+    )
 
-    def products(block: pd.DataFrame) -> pd.DataFrame:
+    def of_block(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("_tick")
-        changes = block[value].diff().diff(period).fillna(0).to_numpy()
-        size = len(changes) + lags
-        own = np.fft.rfft(changes * block["_own"].to_numpy(), size)
-        sums = np.fft.irfft(own * np.fft.rfft(changes, size).conj(), size)[:lags]
+        changes = block[series.value].diff().diff(period).fillna(0).to_numpy()
+        found = terms(block, changes, changes * block["_own"].to_numpy())
         labels = {key: block[key].iloc[0] for key in keys}
-        return pd.DataFrame({**labels, "_lag": np.arange(lags), "_product": sums})
+        return pd.DataFrame({**labels, "_place": np.arange(len(found)), "_term": found})
 
-    per_block = blocks.groupBy(*keys, "_block").applyInPandas(products, schema)
-    per_lag = per_block.groupBy(*keys, "_lag").agg(F.sum("_product").alias("_product"))
-    in_order = F.sort_array(F.collect_list(F.struct("_lag", "_product")))["_product"]
-    return per_lag.groupBy(*keys).agg(in_order.alias("_products"))
+    schema = points.selectExpr(*keys, "0 AS _place", "0D AS _term").schema
+    grouped = deal_out(blocks, *keys, "_block").groupBy(*keys, "_block")
+    per_place = grouped.applyInPandas(of_block, schema).groupBy(*keys, "_place").sum("_term")
+    in_order = F.sort_array(F.collect_list(F.struct("_place", "_term")))["_term"]
+    totals = deal_out(per_place.toDF(*schema.names), *keys)
+    return totals.groupBy(*keys).agg(in_order.alias("_sums"))
 
 
 def _stable_polynomial(parameters: np.ndarray, spacing: int) -> np.ndarray:
-    """A lag polynomial built from partial autocorrelations, which ``tanh`` keeps below 1."""
+    """A lag polynomial built from partial autocorrelations, which ``tanh`` keeps within 1."""
     polynomial = np.ones(1)
-    for partial in 0.99 * np.tanh(parameters):
+    for partial in np.tanh(parameters):
         polynomial = np.r_[polynomial, 0] - partial * np.r_[0, polynomial[::-1]]
     spaced = np.zeros(len(parameters) * spacing + 1)
     spaced[::spacing] = polynomial
@@ -110,32 +149,36 @@ def _stable_polynomial(parameters: np.ndarray, spacing: int) -> np.ndarray:
 
 
 def _fit(products: np.ndarray, order: ArimaOrder, max_steps: int = 100) -> np.ndarray:
-    """Minimise the squared one-step error by Levenberg-Marquardt steps."""
+    """Minimise the squared one-step error, as a sum over frequencies, by Levenberg-Marquardt steps."""
     parameters = np.zeros(order.ar + order.seasonal_ar + order.ma + order.seasonal_ma)
     if not products[0] > 0:
         return parameters
-    lags, identity = len(products), np.eye(len(parameters))
-    spectrum = np.fft.rfft(np.r_[products, 0, products[:0:-1]] / products[0])
-
-    def error_filter(at: np.ndarray) -> np.ndarray:
-        autoregressive, moving = (np.fft.rfft(p, 4 * lags) for p in order.polynomials(at))
-        return np.fft.irfft(autoregressive / moving)[:lags]
-
-    def times_covariance(filters: np.ndarray) -> np.ndarray:
-        return np.fft.irfft(np.fft.rfft(filters, 2 * lags) * spectrum)[..., :lags]
-
-    current, damping = error_filter(parameters), 0.1
-    loss = current @ times_covariance(current)
+    identity = np.eye(len(parameters))
+    spectrum = 2 * np.fft.rfft(products / products[0], 2 * order.reach).real - 1
+    spectrum[[0, -1]] /= 2
+    used = [np.flatnonzero(each) for each in order.polynomials(parameters + 0.5)]
+    angles = [np.outer(lags, np.linspace(0, np.pi, len(spectrum))) for lags in used]
+    waves = [(np.cos(each), np.sin(each)) for each in angles]
+
+    def gain(at: np.ndarray) -> np.ndarray:
+        """How much of each frequency's power the model leaves in its errors."""
+        autoregressive, moving = (
+            (polynomial[lags] @ cosines) ** 2 + (polynomial[lags] @ sines) ** 2
+            for polynomial, lags, (cosines, sines) in zip(order.polynomials(at), used, waves)
+        )
+        return autoregressive / moving
+
+    current, damping = gain(parameters), 0.1
     for _ in range(max_steps):
-        slopes = np.array([error_filter(parameters + 1e-6 * unit) - current for unit in identity])
-        weighted = times_covariance(slopes / 1e-6)
-        curvature, gradient = weighted @ slopes.T / 1e-6, weighted @ current
-        proposal = parameters - np.linalg.solve(curvature + damping * identity, gradient)
-        candidate = error_filter(proposal)
-        gain = loss - candidate @ times_covariance(candidate)
-        if gain > 0:
-            parameters, current, loss = proposal, candidate, loss - gain
-        if abs(gain) < 1e-8 * loss:
+        loss = spectrum @ current
+        slopes = np.array([gain(parameters + 1e-6 * unit) - current for unit in identity]) / 1e-6
+        curvature = (slopes * (spectrum / current)) @ slopes.T / loss
+        proposal = parameters - np.linalg.solve(curvature + damping * identity, slopes @ spectrum / loss)
+        candidate = gain(proposal)
+        saved = 1 - spectrum @ candidate / loss
+        if saved > 0:
+            parameters, current = proposal, candidate
+        if abs(saved) < 1e-8:
             break
-        damping *= 0.3 if gain > 0 else 5
+        damping *= 0.3 if saved > 0 else 5
     return parameters

@@ -1,25 +1,32 @@
 """Random forests and boosted trees, trained by MLlib on all rows.
 
 MLlib samples rows by their position. Rows are therefore laid out by their unique ``key`` first, so
-that a seed gives the same model however they were stored, and after the loss of an executor too.
+that a seed gives the same model however they were stored, on a cluster of any size, and after the
+loss of an executor too.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Model, Predictor
+from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import varies
 from tallyworks.sources.tables import literal_table
-from tallyworks.storage import materialize_and_measure
+from tallyworks.storage import materialize_and_measure, measure
 
-# Training is many short jobs, so small tables get few tasks; no task gets more than the upper size.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 5_000, 500_000
+# The layout follows from the number of rows alone. Training is many short jobs, so a table gets one
+# task per so many rows only up to a few tasks; no task gets more than the upper size.
+MIN_ROWS_PER_TASK, FEW_TASKS, MAX_ROWS_PER_TASK = 5_000, 8, 500_000
+FOREST_DEPTH = 8
+# Boosting is validated on one in so many rows.
+VALIDATION_EVERY = 5
 
 
 @dataclass(frozen=True)
@@ -60,11 +67,11 @@ def fit_forest_classifier(
     *,
     trees: int,
     seed: int,
-    depth: int = 6,
+    depth: int = FOREST_DEPTH,
 ) -> TreeModel:
     """A random forest for a label coded from 0."""
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
-    return _fit(forest, df, key, label, features)
+    return _fit(forest.setLabelCol(label).fit, df, key, label, features)
 
 
 def fit_forest_regressor(
@@ -75,11 +82,13 @@ def fit_forest_regressor(
     *,
     trees: int,
     seed: int,
-    depth: int = 6,
+    depth: int = FOREST_DEPTH,
 ) -> TreeModel:
-    """A random forest for a numeric label."""
-    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=seed)
-    return _fit(forest, df, key, label, features)
+    """A random forest for a numeric label, whose splits choose among all features."""
+    forest = RandomForestRegressor(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed
+    )
+    return _fit(forest.setLabelCol(label).fit, df, key, label, features)
 
 
 def fit_boosted_regressor(
@@ -93,21 +102,43 @@ def fit_boosted_regressor(
     depth: int = 5,
     learning_rate: float = 0.05,
     sample_share: float = 0.8,
+    min_gain: float = 0.005,
 ) -> TreeModel:
-    """Gradient-boosted trees that each see ``sample_share`` of the rows and of the features."""
-    boosting = GBTRegressor(
-        maxIter=trees,
+    """Gradient-boosted trees that each see ``sample_share`` of the rows and of the features.
+
+    A trial run sets the number of trees, up to ``trees``. It ends when one more would lower the
+    squared error on rows left out for validation by less than the share ``min_gain``. That many
+    trees are then fitted to all rows.
+    """
+    boosting = partial(
+        GBTRegressor,
+        labelCol=label,
         maxDepth=depth,
         stepSize=learning_rate,
         subsamplingRate=sample_share,
         featureSubsetStrategy=str(sample_share),
         seed=seed,
     )
-    return _fit(boosting, df, key, label, features)
+
+    def train(rows: DataFrame) -> Model:
+        held = F.pmod(F.xxhash64("_row"), F.lit(VALIDATION_EVERY)) == 0
+        found = measure(rows, splits=varies(held), extent=F.max(label) - F.min(label))
+        if not found["splits"]:
+            return boosting(maxIter=1).fit(rows)
+        # MLlib takes its tolerance as a share only of errors above 0.01, so the label is stretched.
+        stretched = rows.withColumns({label: F.col(label) * 1e3 / found["extent"], "_held": held})
+        trial = boosting(maxIter=trees, validationIndicatorCol="_held", validationTol=min_gain)
+        return boosting(maxIter=trial.fit(stretched).getNumTrees).fit(rows)
+
+    return _fit(train, df, key, label, features)
 
 
 def _fit(
-    estimator: Predictor, df: DataFrame, key: Sequence[str], label: str, features: Sequence[str]
+    train: Callable[[DataFrame], Model],
+    df: DataFrame,
+    key: Sequence[str],
+    label: str,
+    features: Sequence[str],
 ) -> TreeModel:
     rows, found = materialize_and_measure(
         df.select(F.xxhash64(*key).alias("_row"), F.col(label).cast("double"), *features),
@@ -119,12 +150,11 @@ def _fit(
     if found["lowest"] == found["highest"]:
         return TreeModel(spark, tuple(features), None, found["lowest"])
     tasks = max(
-        min(found["count"] // MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism),
+        min(found["count"] // MIN_ROWS_PER_TASK, FEW_TASKS),
         math.ceil(found["count"] / MAX_ROWS_PER_TASK),
     )
     laid_out = rows.repartition(tasks, "_row").sortWithinPartitions("_row")
-    ensemble = estimator.setLabelCol(label).fit(_assembled(laid_out, features))
-    return TreeModel(spark, tuple(features), ensemble)
+    return TreeModel(spark, tuple(features), train(_assembled(laid_out, features)))
 
 
 def _assembled(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.joins import with_group_values
 from tallyworks.operators.timeseries.series import Series
 
 
@@ -42,7 +41,7 @@ class TrendSeasonModel:
     seasons: tuple[Season, ...] = HOURLY_SEASONS
     changepoints: int = 25
     changepoint_range: float = 0.95
-    stiffness: float = 1e-5
+    stiffness: float = 1e-3
     trend_fade: float = 168.0
     min_values: int = 336
     coverage: float = 0.95
@@ -87,8 +86,8 @@ def trend_season_forecast(
     solved per series.
     """
     keys, value = list(series.keys), series.value
-    points = history.select(*keys, series.time, value, "steps_ahead")
-    blocks = series.in_blocks(with_group_values(points, keys, _history=F.count("*")))
+    length = F.col("training_points").alias("_history")
+    blocks = series.in_blocks(history.select(*keys, series.time, value, "steps_ahead", length))
 
     def labels(group: pd.DataFrame) -> dict:
         return {name: group[name].iloc[0] for name in [*keys, "_history"]}

@@ -101,6 +101,14 @@ def with_successor(
     are found within blocks of positions, and then between the ends of the blocks, so one task
     sees at most ``block_size`` rows of a group or one row per block.
     """
+    inner, outer = successors_by_reach(df, by, position, block_size)
+    return inner.unionByName(outer)
+
+
+def successors_by_reach(
+    df: DataFrame, by: Sequence[str], position: str, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`with_successor` whose successor lies in their block, and the others."""
     carried = [name for name in df.columns if name not in by]
     blocked = df.withColumn("_block", floor_divide(position, block_size))
 
@@ -119,7 +127,7 @@ def with_successor(
         *[F.col(f"_last_{name}").alias(name) for name in carried],
         *[F.lead(f"_first_{name}").over(blocks).alias(f"next_{name}") for name in carried],
     )
-    return inner.unionByName(outer)
+    return inner, outer
 
 
 def top_k(

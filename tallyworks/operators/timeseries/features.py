@@ -17,14 +17,16 @@ def holdout_split(
     """Set the last ``horizon`` points of each series aside, if it has ``min_points``.
 
     Adds ``is_holdout`` and ``steps_ahead``, which is 0 at the last training point, negative before
-    it and positive in the holdout. With a horizon of 0, the models forecast the real future.
-    ``lookback`` keeps only that many training points, for series whose early years mislead.
+    it and positive in the holdout, and the series' number of ``training_points``. With a horizon
+    of 0, the models forecast the real future. ``lookback`` keeps only that many training points,
+    for series whose early years mislead.
     """
     tick = series.tick()
     measured = with_group_values(df, series.keys, _last=F.max(tick), _points=F.count("*"))
     ahead = (tick - F.col("_last") + horizon).cast("int")
+    training = F.least(F.col("_points") - horizon, F.lit(lookback)).alias("training_points")
     split = measured.where(F.col("_points") >= min_points).select(
-        *df.columns, ahead.alias("steps_ahead"), (ahead > 0).alias("is_holdout")
+        *df.columns, ahead.alias("steps_ahead"), (ahead > 0).alias("is_holdout"), training
     )
     return split if lookback is None else split.where(F.col("steps_ahead") > -lookback)
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import finite
-from tallyworks.operators.ordering import with_successor
+from tallyworks.operators.ordering import successors_by_reach, with_successor
+from tallyworks.operators.reshape import deal_out
 from tallyworks.operators.timeseries.series import Series
 
 
@@ -19,9 +20,8 @@ def _grid_points(df: DataFrame, series: Series, first_by: str) -> DataFrame:
     )
 
 
-def _consecutive_readings(df: DataFrame, series: Series, first_by: str) -> DataFrame:
-    readings = _grid_points(df, series, first_by).drop("rows").dropna(subset="reading")
-    return with_successor(readings, series.keys, "tick", series.block_size)
+def _readings(df: DataFrame, series: Series, first_by: str) -> DataFrame:
+    return _grid_points(df, series, first_by).drop("rows").dropna(subset="reading")
 
 
 def repair_series(df: DataFrame, series: Series, first_by: str) -> DataFrame:
@@ -32,10 +32,12 @@ def repair_series(df: DataFrame, series: Series, first_by: str) -> DataFrame:
     straight line between their neighbours, and marked as ``interpolated``.
     """
     last, size = "coalesce(next_tick - 1, tick)", series.block_size
-    # A gap is laid out a block at a time, so that no array grows with its length.
+    near, far = successors_by_reach(_readings(df, series, first_by), series.keys, "tick", size)
+    # Only a gap that leaves its block can be long. It is dealt out a block at a time.
+    pieces = far.withColumn("_from", F.expr(f"explode(sequence(tick, {last}, {size}))"))
     points = (
-        _consecutive_readings(df, series, first_by)
-        .withColumn("_from", F.expr(f"explode(sequence(tick, {last}, {size}))"))
+        near.withColumn("_from", F.col("tick"))
+        .unionByName(deal_out(pieces, *series.keys, "_from"))
         .withColumn("_at", F.expr(f"explode(sequence(_from, least(_from + {size - 1}, {last})))"))
     )
     on_line = "reading + (next_reading - reading) * (_at - tick) / (next_tick - tick)"
@@ -49,7 +51,8 @@ def repair_series(df: DataFrame, series: Series, first_by: str) -> DataFrame:
 
 def missing_runs(df: DataFrame, series: Series, first_by: str) -> DataFrame:
     """The runs of points that :func:`repair_series` fills: first, last and number ``missing``."""
-    gaps = _consecutive_readings(df, series, first_by).where("next_tick > tick + 1")
+    pairs = with_successor(_readings(df, series, first_by), series.keys, "tick", series.block_size)
+    gaps = pairs.where("next_tick > tick + 1")
     return gaps.select(
         *series.keys,
         series.time_at(F.col("tick") + 1).alias("gap_start"),

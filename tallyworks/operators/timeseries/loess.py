@@ -3,25 +3,31 @@
 The scheme is that of Cleveland, Cleveland, McRae and Terpenning (1990): smooth each phase over its
 cycles, remove what is slow from the result, smooth the rest into a trend, and repeat with less
 weight on outliers. Every smoother is local, so Spark cuts the series into overlapping blocks and
-each block is iterated by itself, in one shuffle. The scale that defines an outlier is local to a
-block too. Values next to a block's edge agree closely, though not to the last digit, with those
-that a single pass over the series would give.
+each block is iterated by itself. All blocks of a series make the same passes and judge outliers by
+one scale, that of the residuals of a first, plain fit. The result thus does not depend on the cuts.
 """
 
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.reshape import deal_out, union_all
+from tallyworks.operators.joins import attach
+from tallyworks.operators.reshape import deal_out, union_tagged
 from tallyworks.operators.timeseries.series import Series
 
+PARTS = ("trend", "seasonal", "residual", "weight")
 # Passes over season and trend between two updates of the robustness weights.
 INNER_PASSES = 2
-# The fit has settled once a pass moves the residuals by less than this share of their mean size.
-SETTLED = 0.02
+# A residual of so many times the median one has no weight left.
+OUTLIER_MEDIANS = 6
+# The median residual is found from counts in so many bins per doubling, and so within 1 percent.
+BINS_PER_DOUBLING = 64
+# Blocks overlap by so many seasonal windows. The plain fit reaches no further; in the robust one,
+# a point's pull has faded to about a ten-billionth by then.
+PLAIN_OVERLAP, ROBUST_OVERLAP = 2, 3
 
 
 def loess_decompose(
@@ -38,34 +44,59 @@ def loess_decompose(
     value at every grid point; one shorter than two periods has null parts.
     """
     points = df.select(*series.keys, series.time, F.col(series.value).alias("observed"))
+    group = [*series.keys, "period"]
 
-    def blocks(period: int) -> DataFrame:
-        margin = 2 * seasonal_cycles * period
-        return series.in_blocks(points, margin, margin).withColumn("period", F.lit(period))
+    def blocks(overlap: int) -> DataFrame:
+        margins = {period: overlap * seasonal_cycles * period for period in periods}
+        return union_tagged({p: series.in_blocks(points, m, m) for p, m in margins.items()}, "period")
 
-    parts = ("trend", "seasonal", "residual", "weight")
-    result = points.withColumn("period", F.lit(0)).withColumns(
-        {name: F.lit(None).cast("double") for name in parts}
-    )
-    columns = result.columns
+    def per_block(blocked: DataFrame, apply: Callable, result: DataFrame) -> DataFrame:
+        grouped = deal_out(blocked, *group, "_block").groupBy(*group, "_block")
+        return grouped.applyInPandas(apply, result.schema)
 
-    def decompose(block: pd.DataFrame) -> pd.DataFrame:
+    def fitted(block: pd.DataFrame, passes: int, scale: float) -> pd.DataFrame:
         block = block.sort_values("_tick")
         observed, period = block["observed"].to_numpy(float), int(block["period"].iloc[0])
-        fit = [np.nan] * len(parts)
+        fit = [np.nan] * len(PARTS)
         if block["_own"].any() and len(block) >= 2 * period:
-            fit = _decompose(observed, period, seasonal_cycles, robust_passes)
-        return block.assign(**dict(zip(parts, fit))).loc[block["_own"], columns]
+            fit = _decompose(observed, period, seasonal_cycles, passes, scale)
+        return block.assign(**dict(zip(PARTS, fit))).loc[block["_own"]]
+
+    def residual_counts(block: pd.DataFrame) -> pd.DataFrame:
+        own = fitted(block, 0, np.inf).dropna(subset="residual")
+        size = np.ceil(BINS_PER_DOUBLING * np.log2(own["residual"].abs() + 1e-150))
+        binned = own.assign(_bin=size, _peak=own["observed"].abs()).groupby([*group, "_bin"], dropna=False)
+        return binned["_peak"].agg(_count="size", _peak="max").reset_index()
+
+    shaped = points.withColumn("period", F.lit(0))
+    counts = shaped.selectExpr(*group, "0D AS _bin", "0L AS _count", "0D AS _peak")
+    scales = _outlier_scales(per_block(blocks(PLAIN_OVERLAP), residual_counts, counts), group)
+    result = shaped.withColumns({name: F.lit(None).cast("double") for name in PARTS})
+    columns = result.columns
+    return per_block(
+        attach(blocks(ROBUST_OVERLAP), scales, group, "left"),
+        lambda block: fitted(block, robust_passes, block["_scale"].iloc[0])[columns],
+        result,
+    )
+
 
-    group = [*series.keys, "period", "_block"]
-    grouped = deal_out(union_all(map(blocks, periods)), *group).groupBy(*group)
-    return grouped.applyInPandas(decompose, result.schema)
+def _outlier_scales(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's ``_scale``. The range of a double bounds its bins, and so the window."""
+    bins = counts.groupBy(*group, "_bin").agg(F.sum("_count").alias("n"), F.max("_peak").alias("peak"))
+    whole = Window.partitionBy(*group)
+    past_half = 2 * F.sum("n").over(whole.orderBy("_bin")) >= F.sum("n").over(whole)
+    median = F.pow(2, F.min(F.when(F.col("past_half"), F.col("_bin"))) / BINS_PER_DOUBLING)
+    # Rounding errors are no outliers, even where the fit is otherwise perfect.
+    scale = F.greatest(OUTLIER_MEDIANS * median, 1e-9 * F.max("peak"))
+    return bins.withColumn("past_half", past_half).groupBy(*group).agg(scale.alias("_scale"))
 
 
-def _decompose(observed: np.ndarray, period: int, cycles: int, robust_passes: int) -> tuple:
+def _decompose(
+    observed: np.ndarray, period: int, cycles: int, robust_passes: int, scale: float
+) -> tuple:
     trend_span = 1.5 * period / (1 - 1.5 / cycles)
     trend, weight = np.zeros_like(observed), np.ones_like(observed)
-    slow_part, residual = _smoother(weight, period + 1), observed
+    slow_part = _smoother(weight, period + 1)
     for _ in range(robust_passes + 1):
         over_cycles = _smoother(_by_cycle(weight, period), cycles)
         over_time = _smoother(weight, trend_span)
@@ -76,12 +107,9 @@ def _decompose(observed: np.ndarray, period: int, cycles: int, robust_passes: in
                 drift = np.convolve(drift, np.full(width, 1 / width), "valid")
             seasonal = cyclic[period : period + len(observed)] - slow_part(drift)
             trend = over_time(observed - seasonal)
-        previous, residual = residual, observed - trend - seasonal
-        scale = max(6 * np.median(np.abs(residual)), 1e-9 * np.abs(observed).max(), 1e-300)
+        residual = observed - trend - seasonal
         # A trace of weight remains, so that a stretch of outliers can still be fitted.
         weight = np.maximum((1 - np.minimum(np.abs(residual) / scale, 1) ** 2) ** 2, 1e-9)
-        if np.abs(residual - previous).sum() <= SETTLED * np.abs(residual).sum():
-            break
     return trend, seasonal, residual, weight.round(8)
 
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import broadcast_if_small, join_null_safe
@@ -19,8 +19,8 @@ from tallyworks.plans.power.load import HOUR_KEY, LOAD
 from tallyworks.storage import materialize
 
 HORIZON_HOURS = 720
-# MLlib's first tree has full weight, so few are needed; each further one costs five passes.
-BOOSTED_TREES = 20
+# The most trees that boosting may take; validation on training hours usually ends it far sooner.
+BOOSTED_TREES = 1000
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,9 @@ class Backtest:
     def series(self) -> DataFrame:
         """The split series, clipped to three deviations of each zone's training hours."""
         split = holdout_split(self.hours, LOAD, self.horizon, min_points=2 * self.horizon)
-        return clip_outliers(split, LOAD, fit_on=~F.col("is_holdout")).selectExpr(
-            *HOUR_KEY, "steps_ahead", "is_holdout", "is_anomaly", "clipped AS load_mw"
-        )
+        clipped = clip_outliers(split, LOAD, fit_on=~F.col("is_holdout"))
+        marks = ("steps_ahead", "training_points", "is_holdout", "is_anomaly")
+        return materialize(clipped.selectExpr(*HOUR_KEY, *marks, "clipped AS load_mw"))
 
     @property
     def history(self) -> DataFrame:
@@ -126,3 +126,16 @@ def rank_models(forecasts: DataFrame) -> DataFrame:
     """The errors and the rank of each model in each zone."""
     ranked = leaderboard(forecasts, ["zone_id"], "actual_mw", "predicted_mw", "baseline_mw")
     return ranked.withColumnRenamed("points", "holdout_hours")
+
+
+def with_residuals(forecasts: DataFrame) -> DataFrame:
+    """Each hour's actual less predicted load, beside the summary of its zone and model."""
+    residual = F.col("actual_mw") - F.col("predicted_mw")
+    # The horizon bounds this window.
+    holdout = Window.partitionBy("zone_id", "model")
+    summaries = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    return forecasts.select(
+        "zone_id", "model", "reading_time", "actual_mw", "predicted_mw",
+        residual.alias("residual_mw"),
+        *[figure(residual).over(holdout).alias(f"{name}_mw") for name, figure in summaries.items()],
+    )

@@ -14,7 +14,7 @@ from tallyworks.operators.cleaning import normalize_title
 from tallyworks.operators.timeseries.anomalies import anomaly_summary, clip_outliers
 from tallyworks.plans.power.backtest import BOOSTED_TREES, HORIZON_HOURS, Backtest, rank_models
 from tallyworks.plans.power.load import HOUR_KEY, LOAD, LOAD_HOURS, count_repairs, hourly_load
-from tallyworks.sources.delimited import CsvOptions
+from tallyworks.sources.delimited import CsvOptions, file_order
 from tallyworks.sources.reports import JobResult, publish, write_report
 from tallyworks.storage import measure
 
@@ -46,7 +46,7 @@ def forecast_leaderboard(
     """Rank three forecasters on each zone's last HORIZON hours, writing OUTPUT/leaderboard.
 
     Their forecasts go to OUTPUT/forecasts, and the weights of the boosted model's features to
-    OUTPUT/importances.
+    OUTPUT/importances. That model takes as many trees as help, up to BOOSTED_TREES.
     """
     if horizon < 1:
         raise InputError("The horizon must be at least one hour.")
@@ -63,5 +63,5 @@ def forecast_leaderboard(
 def _read(spark: SparkSession, path: str, load_title: str, options: CsvOptions | None) -> DataFrame:
     aliases = {**LOAD_HOURS.aliases, normalize_title(load_title): "load_mw"}
     raw = replace(LOAD_HOURS, aliases=aliases).read(spark, path, options)
-    ids = {"row_id": F.monotonically_increasing_id(), "zone_id": F.lit(1).cast("long")}
+    ids = {"row_id": file_order(), "zone_id": F.lit(1).cast("long")}
     return raw.withColumns({name: ids[name] for name in ids if name not in raw.columns})

@@ -13,7 +13,7 @@ from tallyworks.operators.stats.fitting import sigma_coverage
 from tallyworks.operators.timeseries import anomalies, decompose, grid, profiles
 from tallyworks.operators.timeseries.features import feature_names
 from tallyworks.operators.timeseries.loess import loess_decompose
-from tallyworks.plans.power.backtest import Backtest
+from tallyworks.plans.power.backtest import Backtest, with_residuals
 from tallyworks.plans.power.load import HOUR_KEY, LOAD, LOAD_HOURS, count_repairs, hourly_load
 from tallyworks.sources.reports import write_report
 from tallyworks.sources.tables import read_table
@@ -56,8 +56,7 @@ def _parts_in_mw(parts: DataFrame, *others: str) -> DataFrame:
 
 def load_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone on a full hourly grid, with repeats dropped and gaps interpolated."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("Repairing the load series: %s", count_repairs(_raw(spark, data_dir)))
+    log.info("Repairing the load series: %s", count_repairs(_raw(spark, data_dir)))
     return _repaired(spark, data_dir)
 
 
@@ -124,10 +123,9 @@ def load_sigma_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_anomaly_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour with its distance from the zone's mean, and clipped to three deviations."""
     flagged = _flagged(spark, data_dir)
-    if log.isEnabledFor(logging.INFO):
-        report = scratch_path(spark, "load-anomalies")
-        zones = write_report(anomalies.anomaly_summary(flagged, LOAD), report, LOAD.keys)
-        log.info("The anomalies of %d zones are summarised in %s.", zones, report)
+    report = scratch_path(spark, "load-anomalies")
+    zones = write_report(anomalies.anomaly_summary(flagged, LOAD), report, LOAD.keys)
+    log.info("The anomalies of %d zones are summarised in %s.", zones, report)
     return flagged.selectExpr(
         *HOUR_KEY, "load_mw", "z_score", "is_anomaly", "clipped AS clipped_mw"
     )
@@ -197,3 +195,8 @@ def load_seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFram
 def load_trend_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout of every zone as a trend with seasons forecasts it, with a 95 percent band."""
     return _backtest(spark, data_dir).trend_season().drop("hours_ahead")
+
+
+def load_forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly errors of the three competing forecasts, with their bias, spread and range."""
+    return with_residuals(_backtest(spark, data_dir).forecasts())

@@ -7,10 +7,12 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from tallyworks.operators.models import arima
 from tallyworks.operators.models.arima import ArimaOrder, seasonal_arima_forecast
-from tallyworks.operators.models.autoregression import seasonal_ar_forecast
+from tallyworks.operators.models.autoregression import differencing, extend, seasonal_ar_forecast
 from tallyworks.operators.models.trend_season import trend_season_forecast
 from tallyworks.operators.timeseries import anomalies, features, grid
 from tallyworks.operators.timeseries.decompose import seasonal_decompose
@@ -150,6 +152,42 @@ def test_loess_decomposition_ignores_spikes_and_block_edges(hourly):
     assert len(found["short"]) == 47 and found["short"]["trend"].isna().all()
 
 
+def test_loess_parts_do_not_depend_on_blocks_when_the_noise_changes(hourly):
+    noise = np.random.default_rng(3).standard_t(3, size=4000) * np.geomspace(0.05, 20, 4000)
+    df = hourly(a=100 + 20 * daily_wave(4000) + noise)
+    in_blocks, in_one_piece = (
+        loess_decompose(df, replace(SERIES, block_size=size), [24]).toPandas().sort_values("at")
+        for size in (450, 10**6)
+    )
+    parts = ["trend", "seasonal", "residual", "weight"]
+    np.testing.assert_allclose(in_blocks[parts], in_one_piece[parts], atol=1e-3)
+
+
+def test_a_long_gap_is_filled_by_several_tasks(table):
+    readings = [(0, "a", hour(0), 0.0), (1, "a", hour(20_000), 1.0)]
+    df = table(readings, "id int, name string, at timestamp_ntz, v double")
+    sizes = rows(grid.repair_series(df, SERIES, "id").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(size for (size,) in sizes) == 20_001 and max(sizes) < (8_000,)
+
+
+def test_arima_filters_the_whole_history_whatever_the_blocks(hourly):
+    # Differencing a fixed season leaves a moving average with a long memory.
+    values = 50 + 10 * daily_wave(9000) + np.random.default_rng(5).normal(size=9000)
+    changes = np.r_[np.zeros(25), np.convolve(values, differencing(24), "valid")]
+    products = np.correlate(changes, changes, "full")[len(changes) - 1 :]
+    autoregressive, moving = ArimaOrder().polynomials(arima._fit(products, ArimaOrder()))
+    surprises = np.convolve(changes, autoregressive)[: len(changes)]
+    errors = extend(np.zeros(len(moving)), moving, surprises)
+    shocks = np.convolve(np.r_[errors, np.zeros(48)], moving)[len(errors) :][:48]
+    expected = extend(values, np.convolve(autoregressive, differencing(24)), shocks)
+    assert moving[24] < -0.9
+
+    history = features.holdout_split(hourly(a=values), SERIES, horizon=0)
+    for size in (1000, 10**6):
+        found = seasonal_arima_forecast(history, replace(SERIES, block_size=size), 48)
+        assert [row[-1] for row in rows(found)] == approx(expected, rel=1e-7)
+
+
 def test_autoregression_matches_a_plain_fit(forecast):
     values = 50 + 10 * daily_wave(1600) + np.random.default_rng(4).normal(size=1600)
     found = forecast(seasonal_ar_forecast, 100, a=values, flat=[7.0] * 99, short=range(9))
