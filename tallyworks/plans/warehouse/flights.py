@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import epoch_seconds
+from tallyworks.functions.dates import epoch_seconds, parse_timestamp
 from tallyworks.functions.numbers import percent
 from tallyworks.functions.text import normalize_text
 from tallyworks.operators.cleaning import any_null, one_row_per_key, parsed_once
+from tallyworks.operators.joins import attach
 from tallyworks.operators.validation import (
     AcceptedValues,
     NotNull,
@@ -15,18 +16,21 @@ from tallyworks.operators.validation import (
     first_broken_rule,
 )
 
-RAW_FLIGHTS = """flight_id bigint, origin string, destination string, status string,
-    scheduled_departure timestamp_ntz, actual_departure timestamp_ntz"""
+RAW_FLIGHTS = """row_id bigint, flight_id bigint, origin_id bigint, destination_id bigint,
+    status string, scheduled_departure string, actual_departure string"""
+AIRPORTS = "airport_id bigint, airport_name string"
 
-# In the order in which a flight can reach them.
+ENDS = ("origin", "destination")
 STATUSES = ("scheduled", "departed", "arrived", "cancelled")
 ON_TIME_MINUTES = 15
 
 STAGING_TESTS = (
+    Unique("stg_airports", "airport_id"),
     Unique("stg_flights", "flight_id"),
     NotNull("stg_flights", "flight_id"),
     NotNull("stg_flights", "scheduled_departure"),
     AcceptedValues("stg_flights", "status", STATUSES),
+    *[Relationship("stg_flights", f"{end}_id", "stg_airports", "airport_id") for end in ENDS],
 )
 INTERMEDIATE_TESTS = (
     NotNull("int_departures", "route"),
@@ -35,40 +39,46 @@ INTERMEDIATE_TESTS = (
 MART_TESTS = (
     Unique("mart_routes", "route"),
     NotNull("mart_airport_days", "flight_date"),
-    Relationship("mart_routes", "origin", "mart_airport_days", "airport"),
+    Relationship("mart_routes", "origin_id", "mart_airport_days", "airport_id"),
 )
 
 
-def screen_flights(raw: DataFrame) -> DataFrame:
-    """Normalised records, with a ``reject_reason`` on those that cannot be staged."""
+def screen_flights(raw: DataFrame, airports: DataFrame) -> DataFrame:
+    """Typed records with airport names, and a ``reject_reason`` on those that cannot be staged."""
     flights = parsed_once(raw.withColumns({
-        "origin": normalize_text("origin", "upper"),
-        "destination": normalize_text("destination", "upper"),
         "status": normalize_text("status", "lower"),
+        "scheduled_departure": parse_timestamp("scheduled_departure", padded=True),
+        "actual_departure": parse_timestamp("actual_departure", padded=True),
     }))
+    for end in ENDS:
+        named = airports.selectExpr(
+            f"airport_id AS {end}_id", f"airport_name AS {end}", f"true AS known_{end}"
+        )
+        flights = attach(flights, named, [f"{end}_id"], "left")
+    known = [f"known_{end}" for end in ENDS]
     reason = first_broken_rule({
         "incomplete": any_null([name for name in raw.columns if name != "actual_departure"]),
         "unknown_status": ~F.col("status").isin(*STATUSES),
+        "unknown_airport": any_null(known),
     })
-    return flights.withColumn("reject_reason", reason)
+    return flights.withColumn("reject_reason", reason).drop(*known)
 
 
-def staging(screened: DataFrame) -> dict[str, DataFrame]:
-    """Each flight's most advanced record, and the rejected records for review."""
+def staging(screened: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
+    """The airports, each flight's last sound record, and the rejected records for review."""
     sound = screened.where(F.isnull("reject_reason")).drop("reject_reason")
-    progress = F.array_position(F.lit(list(STATUSES)), F.col("status"))
-    details = ["actual_departure", "scheduled_departure", "origin", "destination"]
     return {
-        "stg_flights": one_row_per_key(sound, ["flight_id"], [progress, *details], last=True),
+        "stg_airports": airports,
+        "stg_flights": one_row_per_key(sound, ["flight_id"], ["row_id"], last=True),
         "stg_rejected_flights": screened.where(F.isnotnull("reject_reason")),
     }
 
 
 def intermediate(flights: DataFrame) -> dict[str, DataFrame]:
-    """Staged flights with their route, day and, if they left, their delay."""
+    """Staged flights with their route, day and, if they left at a known time, their delay."""
     waited = epoch_seconds("actual_departure") - epoch_seconds("scheduled_departure")
     departures = flights.withColumns({
-        "route": F.concat_ws("-", "origin", "destination"),
+        "route": F.concat_ws("-", "origin_id", "destination_id"),
         "flight_date": F.col("scheduled_departure").cast("date"),
         "delay_minutes": F.when(F.col("status").isin("departed", "arrived"), waited / 60),
     })
@@ -77,8 +87,10 @@ def intermediate(flights: DataFrame) -> dict[str, DataFrame]:
 
 def marts(departures: DataFrame) -> dict[str, DataFrame]:
     """Punctuality per route, and per airport and day."""
-    routes = departures.groupBy("route", "origin", "destination")
-    airport_days = departures.groupBy(F.col("origin").alias("airport"), "flight_date")
+    routes = departures.groupBy("route", "origin_id", "destination_id", *ENDS)
+    airport_days = departures.groupBy(
+        F.col("origin_id").alias("airport_id"), F.col("origin").alias("airport"), "flight_date"
+    )
     return {
         "mart_routes": routes.agg(*_punctuality()),
         "mart_airport_days": airport_days.agg(*_punctuality()),

@@ -49,15 +49,15 @@ def stage_experiments(
     return result
 
 
-def flight_marts(spark: SparkSession, records: str, output: str) -> JobResult:
-    """Build and test the flight tables under OUTPUT, layer by layer, from raw Parquet records."""
-    raw = spark.read.schema(flights.RAW_FLIGHTS).parquet(records)
-    return JobResult(build_flight_layers(raw, output)["mart_routes"])
-
+def flight_marts(spark: SparkSession, records: str, airports: str, output: str) -> JobResult:
+    """Build and test the flight tables under OUTPUT from Parquet RECORDS and a list of AIRPORTS.
 
-def build_flight_layers(raw: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write and test each layer in turn. No layer is built on one that failed its tests."""
-    tables = write_layer(flights.staging(flights.screen_flights(raw)), f"{output}/staging")
+    Each layer is written and tested in turn, and none is built on one that failed its tests.
+    """
+    raw = spark.read.schema(flights.RAW_FLIGHTS).parquet(records)
+    places = spark.read.schema(flights.AIRPORTS).parquet(airports)
+    staged = flights.staging(flights.screen_flights(raw, places), places)
+    tables = write_layer(staged, f"{output}/staging")
     require_passed(run_data_tests(tables, flights.STAGING_TESTS), "The staging layer")
 
     tables |= write_layer(flights.intermediate(tables["stg_flights"]), f"{output}/intermediate")
@@ -65,4 +65,4 @@ def build_flight_layers(raw: DataFrame, output: str) -> dict[str, DataFrame]:
 
     tables |= write_layer(flights.marts(tables["int_departures"]), f"{output}/marts")
     require_passed(run_data_tests(tables, flights.MART_TESTS), "The marts")
-    return tables
+    return JobResult(tables["mart_routes"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.warehouse.jobs import stage_experiments
+from tallyworks.plans.warehouse.jobs import flight_marts, stage_experiments
 from tallyworks.sources.tables import table_path
 from tallyworks.storage import scratch_path
 
@@ -12,3 +12,9 @@ def staging_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = table_path(data_dir, "experiment_orders")
     days = table_path(data_dir, "experiment_days")
     return stage_experiments(spark, orders, days, scratch_path(spark, "staging")).table
+
+
+def flight_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The punctuality of each route, from the last of the tested flight layers."""
+    records, airports = (table_path(data_dir, name) for name in ("flight_records", "airports"))
+    return flight_marts(spark, records, airports, scratch_path(spark, "flights")).table

@@ -1,6 +1,7 @@
 """The warehouse queries in DuckDB SQL."""
 
 from tallyworks.plans.experiments.sql import REPORT_DATE
+from tallyworks.plans.sql_fragments import trimmed
 
 _ORDERS, _DAYS = "experiment_orders", "experiment_days"
 
@@ -30,3 +31,29 @@ WITH staged_{_ORDERS} AS (
 ), staged_{_DAYS} AS (SELECT *, {REPORT_DATE} AS report_date FROM {_DAYS}),
 known AS (SELECT experiment_id FROM {_DAYS} WHERE experiment_id IS NOT NULL)
 SELECT *, failures = 0 AS passed FROM ({_VERDICTS})"""
+
+
+def _time(text: str) -> str:
+    shaped = rf"regexp_full_match({trimmed(text)}, '\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')"
+    return f"CASE WHEN {shaped} THEN try_cast({trimmed(text)} AS TIMESTAMP) END"
+
+
+ROUTE_PUNCTUALITY = f"""
+WITH typed AS (
+    SELECT row_id, flight_id, origin_id, destination_id, lower({trimmed("status")}) AS status,
+           {_time("scheduled_departure")} AS scheduled, {_time("actual_departure")} AS actual
+    FROM flight_records
+), flights AS (
+    SELECT typed.*, a.airport_name AS origin, b.airport_name AS destination,
+           if(status IN ('departed', 'arrived'), epoch(actual - scheduled) / 60, NULL) AS delay
+    FROM typed JOIN airports a ON a.airport_id = origin_id
+               JOIN airports b ON b.airport_id = destination_id
+    WHERE flight_id IS NOT NULL AND scheduled IS NOT NULL
+      AND status IN ('scheduled', 'departed', 'arrived', 'cancelled')
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY flight_id)
+)
+SELECT origin_id || '-' || destination_id AS route, origin_id, destination_id, origin, destination,
+       count(*) AS flights, count(*) FILTER (status = 'cancelled') AS cancelled,
+       count(delay) AS departed, 100 * avg((delay <= 15)::INT) AS on_time_pct,
+       avg(delay) AS mean_delay_minutes, max(delay) AS max_delay_minutes
+FROM flights GROUP BY ALL"""

@@ -24,7 +24,7 @@ from tallyworks.plans.steps import jobs as steps
 from tallyworks.plans.subscriptions import jobs as subscriptions
 from tallyworks.plans.subscriptions.invoices import MONEY
 from tallyworks.plans.warehouse import jobs as warehouse
-from tallyworks.plans.warehouse.flights import RAW_FLIGHTS
+from tallyworks.plans.warehouse.flights import AIRPORTS, RAW_FLIGHTS
 from tallyworks.plans.weather import jobs as weather
 from tests.compare import assert_same_table, run_sql
 from tests.support import rows, write_text
@@ -62,9 +62,37 @@ def test_unusable_ad_folders(spark, export, tmp_path):
     export("cost\n1\n", "ads/purchases.csv")
     with pytest.raises(InputError, match="no ad file"):
         read_ad_folder(spark, str(tmp_path / "ads"))
-    export("clicks\n1\n", "ads/radio.csv")
-    with pytest.raises(InputError, match="radio.csv has no spend"):
-        read_ad_folder(spark, str(tmp_path / "ads"))
+    for with_or_without_data in ("clicks\n1\n", "clicks\n"):
+        export(with_or_without_data, "ads/radio.csv")
+        with pytest.raises(InputError, match="radio.csv has no spend"):
+            read_ad_folder(spark, str(tmp_path / "ads"))
+
+
+def test_a_line_break_in_a_quoted_field_loses_no_spend(spark, export, tmp_path):
+    export('geo,campaign,cost\nUS,"two\nlines",5\nDE,plain,7,surplus\n', "ads/google.csv")
+    found = read_ad_folder(spark, str(tmp_path / "ads"))
+    assert rows(found, "country", "campaign", "spend_usd") == [
+        ("DE", "plain", 7), ("US", "two\nlines", 5)
+    ]
+
+
+def test_file_order_follows_names_and_not_sizes(spark, export, tmp_path, output):
+    export("Datetime,Load MW\n2025-01-01 00:00:00,10\n", "load/part-0.csv")
+    export("Datetime,Load MW\n" + "2025-01-01 00:00:00,99\n" * 50, "load/part-1.csv")
+    assert rows(power.clean_load(spark, str(tmp_path / "load"), output).table, "load_mw") == [(10,)]
+
+    header = "user_id,purchase_date,platform,ad_source,purchase_amount,country\n"
+    export(f"{header}ann,2025-01-01,ios,google,1,US\n", "bought/part-0.csv")
+    export(header + "ann,2025-01-01,ios,google,1,DE\n" * 50, "bought/part-1.csv")
+    export("cost\n", "ads/google.csv")
+    report = marketing.cac_report(spark, str(tmp_path / "bought"), str(tmp_path / "ads"), output)
+    assert rows(report.table, "country", "new_customers") == [("US", 1)]
+
+
+def test_unreadable_dates_are_counted_even_if_no_row_is_reported(spark, export, output):
+    purchases = export("user_id,purchase_date,platform,ad_source,purchase_amount,country\n,soon,,,,\n")
+    figures = marketing.ltv_report(spark, purchases, output).figures
+    assert figures == {"unreadable_dates": 1, "rows_written": 0}
 
 
 def test_marketing_reports_feed_the_dashboard(spark, export, tmp_path, output):
@@ -274,22 +302,27 @@ def test_forecast_leaderboard_of_a_single_series(spark, export, output):
 
 
 def test_flight_marts(spark, table, tmp_path, output):
-    noon = datetime(2025, 5, 1, 12)
+    noon = "2025-05-01 12:00:00"
     records = [
-        (1, "aaa", "BBB", "Scheduled", noon, None),
-        (1, " AAA", "BBB", "Arrived", noon, noon + timedelta(minutes=15)),
-        (2, "AAA", "BBB", "departed", noon, noon + timedelta(minutes=45)),
-        (3, "AAA", "BBB", "cancelled", noon, None),
-        (4, "AAA", "BBB", "lost", noon, None),
-        (None, "AAA", "BBB", "arrived", noon, noon),
+        (1, 7, 8, "Cancelled", noon, None),
+        (1, 7, 8, " Arrived", noon, "2025-05-01 12:15:00"),
+        (2, 7, 8, "departed", noon, "2025-05-01 12:45:00"),
+        (3, 7, 8, "cancelled", noon, noon),
+        (4, 7, 8, "lost", noon, None),
+        (5, 7, 9, "arrived", noon, noon),
+        (None, 7, 8, "arrived", noon, noon),
     ]
-    table(records, RAW_FLIGHTS).write.parquet(str(tmp_path / "raw"))
-    routes = warehouse.flight_marts(spark, str(tmp_path / "raw"), output).table
-    assert rows(routes) == [("AAA-BBB", "AAA", "BBB", 3, 1, 2, 50, 30, 45)]
+    raw, airports = str(tmp_path / "raw"), str(tmp_path / "airports")
+    table([(row_id, *record) for row_id, record in enumerate(records)], RAW_FLIGHTS).write.parquet(raw)
+    table([(7, "North"), (8, None)], AIRPORTS).write.parquet(airports)
+    routes = warehouse.flight_marts(spark, raw, airports, output).table
+    assert rows(routes) == [("7-8", 7, 8, "North", None, 3, 1, 2, 50, 30, 45)]
     actual = rows(spark.read.parquet(f"{output}/marts/mart_airport_days"), "flight_date")
     assert actual == [(date(2025, 5, 1),)]
     rejected = spark.read.parquet(f"{output}/staging/stg_rejected_flights")
-    assert rows(rejected, "reject_reason") == [("incomplete",), ("unknown_status",)]
+    assert rows(rejected, "reject_reason") == [
+        ("incomplete",), ("unknown_airport",), ("unknown_status",)
+    ]
 
 
 def test_strict_jobs_write_their_verdicts_and_then_fail(spark, rough_dir, output):

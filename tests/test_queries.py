@@ -7,8 +7,10 @@ from importlib import import_module
 import pyarrow.parquet as pq
 import pytest
 
+from tallyworks.plans.warehouse.queries import flight_marts_build
+from tallyworks.plans.warehouse.sql import ROUTE_PUNCTUALITY
 from tests.compare import assert_same_table, run_sql
-from tests.rough_tables import TABLES
+from tests.rough_tables import TABLES, write_copy_with_huge_amounts
 from tests.support import plan_of
 
 DOMAINS = (
@@ -27,6 +29,14 @@ STREAM_SQL = {
 ROWS_FROM_NOTHING = (
     "account_numeric_summary", "book_column_profile", "book_fault_summary", "churned_addon_usage",
     "rental_correlation_matrix", "simple_ltv", "stratified_churn_rates",
+    "step_missing_platform_profile",
+)
+
+SUMS_OF_MONEY = (
+    "cac_by_channel", "user_ltv", "marketing_kpis", "unit_economics_breakdown", "cost_revenue_trend",
+    "monthly_plan_mix", "discount_trend", "cohort_ltv", "cohort_age_curves", "simple_ltv",
+    "missed_fee_revenue", "tenure_cohorts", "claims_sign_mix", "experiment_daily_metrics",
+    "experiment_arm_totals", "reported_rates_pooled",
 )
 
 # Steps that would not hold at scale: all pairs, Python row by row, and a window over everything.
@@ -81,6 +91,25 @@ def test_fixed_rows_are_there_without_input(spark, small_dir, tmp_path, query, s
     assert_same_table(query(spark, str(tmp_path)), expected)
 
 
+@pytest.fixture(scope="module")
+def huge_dir(small_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("huge")
+    write_copy_with_huge_amounts(small_dir, folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"), [case for case in queries_with_sql() if case.id in SUMS_OF_MONEY]
+)
+def test_huge_amounts_are_added_like_any_other(spark, huge_dir, query, statement):
+    assert_same_table(query(spark, huge_dir), run_sql(statement, huge_dir))
+
+
+def test_route_mart_matches_its_sql(spark, small_dir):
+    routes = flight_marts_build(spark, small_dir)
+    assert_same_table(routes, run_sql(ROUTE_PUNCTUALITY, small_dir))
+
+
 def test_columns_and_filters_reach_the_scan(spark, small_dir):
     claims = import_module("tallyworks.plans.claims.queries")
     plan = plan_of(claims.claims_sign_mix(spark, small_dir), "formatted")
