@@ -5,17 +5,17 @@ packed into shards of bounded size. A query travels only to the shards of the le
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import (
-    as_lists, offsets_of, owners_of, runs_of, slices, starts_run, with_computed,
-)
+from tallyworks.llm.batches import owners_of, runs_of, with_computed
 from tallyworks.llm.expressions import uniform_draw
 from tallyworks.llm.kmeans_tree import KMeansTree
 from tallyworks.operators.joins import attach
@@ -47,16 +47,21 @@ class IndexSettings:
     seed: int = 0
 
 
+class Leaf(NamedTuple):
+    """The number of rows in a leaf, and the consecutive shards that hold them."""
+
+    size: int
+    first_shard: int
+    shards: int
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``tree``, and all indexed ``rows`` with their ``id``, ``vector``, ``leaf`` and ``shard``.
-
-    Laid end to end by leaf, the rows of node ``i`` are ``leaf_offsets[i]:leaf_offsets[i + 1]``.
-    """
+    """The ``tree``, its filled ``leaves``, and all ``rows`` with id, vector, leaf and shard."""
 
     tree: KMeansTree
+    leaves: Mapping[int, Leaf]
     rows: DataFrame
-    leaf_offsets: np.ndarray
     settings: IndexSettings
 
 
@@ -85,15 +90,15 @@ def build_index(
         return [tree.leaves_of(_matrix(part, dimensions))]
 
     placed = materialize(with_computed(usable, F.col("vector"), "leaf int", descend))
-    sizes = dict(placed.groupBy("leaf").count().collect())
-    offsets = offsets_of(np.array([sizes.get(node, 0) for node in range(len(tree.children))]))
-    layout = [(leaf, int(offsets[leaf]), size) for leaf, size in sizes.items()]
-    layout = literal_table(vectors.sparkSession, layout, "leaf int, first long, size long")
-    position = F.col("first") + F.pmod(F.xxhash64("id"), "size")
-    rows = placed.join(F.broadcast(layout), "leaf").select(
-        "id", "vector", "leaf", F.floor(position / settings.shard_rows).alias("shard")
+    leaves = _packed(dict(placed.groupBy("leaf").count().collect()), settings.shard_rows)
+    layout = literal_table(
+        vectors.sparkSession,
+        [(number, leaf.first_shard, leaf.shards) for number, leaf in leaves.items()],
+        "leaf int, first_shard long, shards long",
     )
-    return VectorIndex(tree, rows, offsets, settings)
+    shard = F.col("first_shard") + F.pmod(F.xxhash64("id"), "shards")
+    rows = placed.join(F.broadcast(layout), "leaf").withColumn("shard", shard)
+    return VectorIndex(tree, leaves, rows.select("id", "vector", "leaf", "shard"), settings)
 
 
 def search(
@@ -123,8 +128,19 @@ def search(
     )
 
 
+def _packed(sizes: Mapping[int, int], shard_rows: int) -> dict[int, Leaf]:
+    """Fill shards with neighbouring leaves. A leaf larger than a shard gets several of its own."""
+    leaves, shard, next_free, filled = {}, 0, 0, 0
+    for number, size in sorted(sizes.items()):
+        if filled + size > shard_rows:
+            shard, filled = next_free, 0
+        leaves[number] = Leaf(size, shard, math.ceil(size / shard_rows))
+        next_free, filled = shard + leaves[number].shards, filled + size
+    return leaves
+
+
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    rows = vectors.select(key, F.col(vector).cast("array<double>")).toDF("id", "vector")
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     has_direction = F.exists("vector", lambda value: value != 0)
     usable = rows.where(F.col("id").isNotNull() & is_finite & has_direction)
@@ -177,42 +193,38 @@ def _nearest(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> Dat
 
 def _probes(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
     """Each query once per shard that it visits, with the ``leaves`` to look at there."""
-    tree, sizes = index.tree, np.diff(index.leaf_offsets).tolist()
-    first_shard = index.leaf_offsets[:-1] // index.settings.shard_rows
-    last_shard = (index.leaf_offsets[1:] - 1) // index.settings.shard_rows
+    tree, leaves = index.tree, index.leaves
 
-    def visited(query: np.ndarray) -> list[int]:
-        leaves, candidates = [], 0
-        for visit, leaf in enumerate(tree.best_bins(query)):
+    def stops(query: np.ndarray) -> Iterator[dict]:
+        visited, candidates = [], 0
+        for visit, number in enumerate(tree.best_bins(query)):
             if visit >= visits and candidates > k:
                 break
-            if sizes[leaf]:
-                leaves.append(leaf)
-                candidates += sizes[leaf]
-        return sorted(leaves)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for asked in (batch[part] for batch in batches for part in slices(batch["vector"], rows=64)):
-            tours = [*map(visited, _matrix(asked["vector"], tree.centres.shape[1]))]
-            leaves = np.concatenate(tours).astype(np.int32)
-            spans = offsets_of(last_shard[leaves] - first_shard[leaves] + 1)
-            stop = owners_of(spans)
-            shards = first_shard[leaves[stop]] + np.arange(len(stop)) - spans[stop]
-            owners = np.repeat(np.arange(len(tours)), [*map(len, tours)])[stop]
-            opens = np.flatnonzero(starts_run(owners, shards))
-            probes = asked.take(owners[opens]).append_column("shard", pa.array(shards[opens]))
-            yield probes.append_column("leaves", as_lists(np.append(opens, len(stop)), leaves[stop]))
-
-    return queries.mapInArrow(route, f"{queries.schema.toDDL()}, shard long, leaves array<int>")
+            if number in leaves:
+                visited.append(number)
+                candidates += leaves[number].size
+        for first, together in groupby(sorted(visited), lambda number: leaves[number].first_shard):
+            numbers = list(together)
+            yield {"first": first, "last": first + leaves[numbers[0]].shards - 1, "leaves": numbers}
+
+    def tours(part: pa.Array) -> list[list]:
+        return [[[*stops(query)] for query in _matrix(part, tree.centres.shape[1])]]
+
+    schema = "stops array<struct<first: long, last: long, leaves: array<int>>>"
+    routed = with_computed(queries, F.col("vector"), schema, tours, slice_rows=256)
+    return routed.select("id", "vector", F.inline("stops")).select(
+        "id", "vector", "leaves", F.explode(F.sequence("first", "last")).alias("shard")
+    )
 
 
 def _scan_shard(probes: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     """Each probe's best ``k`` rows among the leaves that it names."""
     dimensions = len(probes["vector"][0])
     shard = _without_hopeless_copies(shard.sort_by([("leaf", "ascending"), ("id", "ascending")]), k)
-    queries, vectors = (_matrix(side["vector"].combine_chunks(), dimensions) for side in (probes, shard))
-    query_ids, ids, leaves = probes["id"].to_numpy(), shard["id"].to_numpy(), shard["leaf"].to_numpy()
-    tours = probes["leaves"].combine_chunks()
+    queries = _matrix(probes["vector"].combine_chunks(), dimensions)
+    vectors = _matrix(shard["vector"].combine_chunks(), dimensions)
+    query_ids, ids = probes["id"].to_numpy(), shard["id"].to_numpy()
+    tours, leaves = probes["leaves"].combine_chunks(), shard["leaf"].to_numpy()
     rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max(initial=0)
 
     shortlists = []
@@ -253,7 +265,7 @@ def _visited_products(
 
 
 def _without_hopeless_copies(shard: pa.Table, k: int) -> pa.Table:
-    """Equal vectors tie, so beside a query's own row only the first ``k`` of them can be returned."""
+    """Equal vectors tie, so beside a query's own row only their first ``k`` can be returned."""
     if not len(shard):
         return shard
     vectors = _matrix(shard["vector"].combine_chunks(), len(shard["vector"][0]))

@@ -35,10 +35,10 @@ class SampleBound:
         return found
 
     def shortlist(self, labelled: DataFrame, counts: Mapping[Hashable, int]) -> DataFrame:
-        """About each label's part of the rows, with the ``ticket`` that drew them."""
-        shares = {label: self.rows / len(counts) / count for label, count in counts.items()}
-        drawn = labelled.withColumn("ticket", uniform_draw(self.seed, "id"))
-        return drawn.where(F.col("ticket") < _by_label(shares))
+        """About each label's part of the rows, with the ``ticket`` from 0 to 1 that drew them."""
+        rarity = {label: count * len(counts) / self.rows for label, count in counts.items()}
+        ticket = uniform_draw(self.seed, "id") * _by_label(rarity)
+        return labelled.withColumn("ticket", ticket).where("ticket < 1")
 
     def collect_texts(self, shortlist: DataFrame, labels: int) -> dict[Hashable, pa.Array]:
         """Per label, the distinct whole texts with the lowest tickets that fit into its part."""
@@ -46,20 +46,23 @@ class SampleBound:
         size = F.octet_length("text")
         fitting = shortlist.where(size.between(1, text_bytes))
         drawn = materialize(fitting.groupBy("label", "text").agg(F.min("ticket").alias("ticket")))
-        sizes = drawn.select("label", "ticket", size.cast("long").alias("size")).toArrow()
+        narrow = drawn.select("label", "ticket", size.cast("long").alias("size"))
+        sizes = narrow.orderBy("ticket").limit(2 * self.rows).toArrow().to_pandas()
+        # Only a key that very many texts share can make the shortlist this long.
+        ceiling = sizes["ticket"].max() if len(sizes) == 2 * self.rows else 1
         cutoffs = {}
-        for label, own in sizes.to_pandas().sort_values("ticket").groupby("label"):
+        for label, own in sizes.groupby("label"):
             taken = min(rows, int((own["size"].cumsum() <= text_bytes).sum()))
-            cutoffs[label] = float(own["ticket"].iloc[taken]) if taken < len(own) else 1.0
+            cutoffs[label] = float(own["ticket"].iloc[taken] if taken < len(own) else ceiling)
         sample = drawn.where(F.col("ticket") < _by_label(cutoffs)).toArrow()
         order = pc.sort_indices(sample, [("ticket", "ascending"), ("text", "ascending")])
-        ordered_labels = sample["label"].take(order)
+        in_order = sample["label"].take(order)
         return {
-            label: sample["text"].take(order.filter(pc.equal(ordered_labels, label))).combine_chunks()
-            for label in cutoffs
+            label: sample["text"].take(order.filter(pc.equal(in_order, label))).combine_chunks()
+            for label in sorted(in_order.unique().to_pylist())
         }
 
 
 def _by_label(values: Mapping[Hashable, float]) -> Column:
     cases = [F.when(F.col("label") == label, value) for label, value in values.items()]
-    return F.coalesce(*cases, F.lit(0.0))
+    return F.coalesce(*cases, F.lit(None).cast("double"))
