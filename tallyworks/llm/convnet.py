@@ -75,22 +75,28 @@ class ConvNet:
     def pool(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Per text of embedding rows and per filter: the strongest window, and its response."""
         count, span, _ = self.filters.shape
-        flat, each_filter, steps = self.filters.reshape(count, -1), np.arange(count), np.arange(span)
+        flat = self.filters.reshape(count, -1)
         strongest = np.zeros((len(texts), count, span), np.int32)
         peaks = np.full((len(texts), count), -np.inf, np.float32)
-        padding = np.full(span, BLANK, np.int32)
         for text, rows in enumerate(texts):
-            padded, size = np.concatenate([rows, padding]), len(rows) + 1
-            for first in range(0, size, WINDOWS_AT_ONCE):
-                windows = padded[np.arange(first, min(first + WINDOWS_AT_ONCE, size))[:, None] + steps]
+            for windows in _windows(rows, span):
                 responses = flat @ self.embeddings.take(windows, axis=0).reshape(len(windows), -1).T
                 best = responses.argmax(axis=1)
-                is_higher = responses[each_filter, best] > peaks[text]
-                peaks[text, is_higher] = responses[each_filter, best][is_higher]
+                highest = responses[np.arange(count), best]
+                is_higher = highest > peaks[text]
+                peaks[text, is_higher] = highest[is_higher]
                 strongest[text, is_higher] = windows[best[is_higher]]
         return strongest, np.maximum(peaks + self.filter_bias, 0)
 
 
+def _windows(rows: np.ndarray, span: int) -> Iterator[np.ndarray]:
+    """The window that starts at each word, and a blank one, in parts of bounded size."""
+    padded, size = np.concatenate([rows, np.full(span, BLANK, np.int32)]), len(rows) + 1
+    for first in range(0, size, WINDOWS_AT_ONCE):
+        starts = np.arange(first, min(first + WINDOWS_AT_ONCE, size))
+        yield padded[starts[:, None] + np.arange(span)]
+
+
 def train_convnet(positive: pa.Array, negative: pa.Array, settings: ConvNetSettings) -> ConvNet:
     """Fit all layers to the logistic loss by AdaGrad. The same texts give the same network."""
     chance = np.random.default_rng(settings.seed)
@@ -112,7 +118,10 @@ def train_convnet(positive: pa.Array, negative: pa.Array, settings: ConvNetSetti
     embedding_squares = np.full_like(net.embeddings, 1e-1)
     in_width = net.filters != 0
     for batch in _batches(len(texts), settings, chance):
-        thinned = [texts[i] * (chance.random(len(texts[i])) >= settings.word_dropout) for i in batch]
+        thinned = [
+            np.where(chance.random(len(texts[text])) < settings.word_dropout, BLANK, texts[text])
+            for text in batch
+        ]
         rows, to_embeddings, *to_dense = _gradients(net, thinned, labels[batch])
         to_dense[0] *= in_width
         for values, square, gradient in zip(dense, squares, to_dense):
@@ -125,7 +134,9 @@ def train_convnet(positive: pa.Array, negative: pa.Array, settings: ConvNetSetti
     return net
 
 
-def _untrained(buckets: np.ndarray, settings: ConvNetSettings, chance: np.random.Generator) -> ConvNet:
+def _untrained(
+    buckets: np.ndarray, settings: ConvNetSettings, chance: np.random.Generator
+) -> ConvNet:
     widths = np.repeat(settings.widths, settings.filters_per_width)
     in_width = (np.arange(widths.max()) < widths[:, None])[:, :, None]
     embeddings = chance.normal(0, 0.02, (len(buckets) + 1, settings.dimensions))

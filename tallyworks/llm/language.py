@@ -86,13 +86,12 @@ def fit_languages(
     Copies of a text are learned from once, and texts without a letter not at all. A code like
     ``pt-BR`` belongs to the family of ``pt``.
     """
-    labelled = docs.select(
-        F.col(key).alias("id"), F.col(language).alias("label"), F.make_valid_utf8(text).alias("text")
-    )
+    labelled = docs.select(key, language, F.make_valid_utf8(text)).toDF("id", "label", "text")
     counts = sample.count_labels(labelled)
+    drawn = sample.collect_texts(sample.shortlist(labelled, counts), len(counts))
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
     examples = defaultdict(dict)
-    for code, texts in sample.collect_texts(sample.shortlist(labelled, counts), len(counts)).items():
+    for code, texts in drawn.items():
         if rows := _sparse_rows(texts) + _sparse_rows(_excerpts(texts, sample.seed)):
             examples[family_of.get(code.lower().partition("-")[0], code)][code] = rows
     pooled = {family: sum(own.values(), []) for family, own in examples.items()}

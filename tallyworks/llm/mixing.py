@@ -1,4 +1,4 @@
-"""Mixing a corpus to target shares of source, language and topic, by iterative proportional fitting.
+"""Mixing a corpus to targets for source, language and topic, by iterative proportional fitting.
 
 Spark sums the tokens of each combination of values. Those sums are raked until every marginal is
 on target, which gives each combination a probability, and documents are drawn with it.
@@ -39,7 +39,9 @@ class Marginal:
     weights: Mapping[Hashable, float] | None = None
     exponent: float = 1.0
 
-    def targets(self, values: Sequence[Hashable], available: np.ndarray, budget: float) -> np.ndarray:
+    def targets(
+        self, values: Sequence[Hashable], available: np.ndarray, budget: float
+    ) -> np.ndarray:
         """The tokens wanted of each value. What one lacks for its share goes to the others."""
         if self.weights is None:
             weights = np.power(available, self.exponent, where=available > 0, out=0 * available)
@@ -58,7 +60,9 @@ class Marginal:
 
 # Large sources, languages and topics give way to small ones, sources most of all.
 BALANCED_MIX = (
-    Marginal("topic", exponent=0.9), Marginal("lang", exponent=0.7), Marginal("source", exponent=0.5)
+    Marginal("topic", exponent=0.9),
+    Marginal("lang", exponent=0.7),
+    Marginal("source", exponent=0.5),
 )
 TOKEN_SHARE = 0.6
 
@@ -100,7 +104,8 @@ def mix_to_targets(
     """
     plan = sampling_plan(docs, marginals, token_share, tokens)
     planned = attach(docs.drop("probability"), plan, [marginal.column for marginal in marginals])
-    return planned.withColumn("sampled", uniform_draw(seed, F.lit("mix"), key) < F.col("probability"))
+    draw = uniform_draw(seed, F.lit("mix"), key)
+    return planned.withColumn("sampled", draw < F.col("probability"))
 
 
 def _rake(
@@ -115,7 +120,8 @@ def _rake(
     budget = token_share * tokens.sum()
     for marginal, (values, codes) in zip(marginals, axes):
         if marginal.weights is not None:
-            tokens = tokens * np.array([marginal.weights.get(value, 0) > 0 for value in values])[codes]
+            is_admitted = np.array([marginal.weights.get(value, 0) > 0 for value in values])
+            tokens = tokens * is_admitted[codes]
     if not budget * tokens.sum() > 0:
         return np.zeros(len(cells))
     wanted = [

@@ -64,7 +64,8 @@ def near_duplicate_classes(
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
     members = materialize(_bucket_members(distinct))
-    candidates = materialize(attach(texts, members.select("id").distinct(), ["id"], "semi").distinct())
+    in_shared_bucket = attach(texts, members.select("id").distinct(), ["id"], "semi")
+    candidates = materialize(in_shared_bucket.distinct())
 
     def verified(seats: DataFrame) -> DataFrame:
         return _verified_links(candidates, seats, tf_idf, similarity.threshold)
@@ -112,15 +113,17 @@ def _signed(texts: DataFrame, tf_idf: TfIdf, similarity: Similarity) -> DataFram
         samples = similarity.bands * similarity.band_samples
         signatures = weighted_minhashes(shingles, tf_idf.weights(shingles), samples)
         keys = band_keys(signatures, similarity.bands).ravel()
-        return [as_lists(np.arange(len(part) + 1) * similarity.bands, keys), np.diff(shingles.offsets) > 0]
+        per_text = as_lists(np.arange(len(part) + 1) * similarity.bands, keys)
+        return [per_text, np.diff(shingles.offsets) > 0]
 
     signed = with_computed(texts, F.col("text"), "buckets array<long>, has_words boolean", buckets)
+    is_compared = F.col("has_words") & F.isnotnull("id")
     least_cost = F.lit(similarity.block_bytes // similarity.block_rows)
     return signed.select(
         "id",
         "buckets",
         F.greatest(F.octet_length("text"), least_cost).alias("cost"),
-        F.when(F.expr("has_words AND id IS NOT NULL"), F.unhex(F.sha2("text", 256))).alias("digest"),
+        F.when(is_compared, F.unhex(F.sha2("text", 256))).alias("digest"),
     )
 
 
@@ -158,7 +161,8 @@ def _remaining_seats(
     """Tiles in which any two bucket mates meet, unless they share a class or have met at home."""
     homes = seats.where("is_home").select("id", F.col("tile").alias("home"))
     known = attach(homes, classes.toDF("id", "parent"), ["id"], "left")
-    labelled = attach(members, known.select("id", "home", F.coalesce("parent", "id").alias("label")), ["id"])
+    labels = known.select("id", "home", F.coalesce("parent", "id").alias("label"))
+    labelled = attach(members, labels, ["id"])
     parts = labelled.groupBy("bucket", "label").agg(
         F.sum("cost").alias("cost"),
         F.min("home").alias("first_home"),
@@ -177,7 +181,9 @@ def _remaining_seats(
         F.min("bucket").alias("bucket")
     )
 
-    main, other, in_main = F.col("main_blocks"), F.col("other_blocks"), F.col("label") == F.col("main")
+    # The blocks of the other classes are numbered first. Each meets every other block.
+    main, other = F.col("main_blocks"), F.col("other_blocks")
+    in_main = F.col("label") == F.col("main")
     own = F.when(in_main, other + _block(main)).otherwise(_block(other))
     partners = F.sequence(F.lit(0), F.when(in_main, other).otherwise(other + main) - 1)
     meetings = attach(labelled, plans, ["bucket"]).select(

@@ -211,7 +211,7 @@ def _confirmed(
 ) -> Column:
     """One element per proposal: its scored span, or null if the validator refuses it.
 
-    Spark gives the matches and the gaps between them, but no offsets; their lengths add up to those.
+    Spark gives no offsets, but the lengths of the matches and of the gaps add up to them.
     """
 
     def placed(matches: Column, gaps: Column) -> Column:
@@ -250,7 +250,8 @@ def _score(recognizer: Recognizer, nearby: Column) -> Column:
     for words, change in changes:
         if words:
             any_word = "|".join(map(re.escape, words.split()))
-            score += nearby.rlike(rf"(?iu)(?<!\p{{L}})(?:{any_word})(?!\p{{L}})").cast("int") * change
+            is_near = nearby.rlike(rf"(?iu)(?<!\p{{L}})(?:{any_word})(?!\p{{L}})")
+            score += is_near.cast("int") * change
     return F.least(F.round(score, 6), F.lit(1.0))
 
 

@@ -133,7 +133,9 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 def _windows(words: Column) -> Column:
     """Every run of ``REPEAT_WINDOW`` words as one string."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)))
+    return F.transform(
+        firsts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW))
+    )
 
 
 def _words_in_repeats(windows: Column) -> Column:

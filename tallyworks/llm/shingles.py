@@ -74,10 +74,12 @@ def fit_tf_idf(texts: DataFrame, width: int, rare_share: float) -> TfIdf:
     """
     size = measure(texts.toDF("text"), rows=F.count("*"), text=F.sum(F.octet_length("text") + 1))
     documents = max(size["rows"], 1)
-    floor = max(rare_share * documents, MIN_RARE_DOCUMENTS, (size["text"] or 0) / MAX_COMMON_SHINGLES)
+    lowest_floor = max(MIN_RARE_DOCUMENTS, (size["text"] or 0) / MAX_COMMON_SHINGLES)
+    floor = max(rare_share * documents, lowest_floor)
 
     def hashes_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (Shingles.of(batch[0][part], width).hashes.view(np.int64) for part in slices(batch[0]))
+        for part in slices(batch[0]):
+            yield Shingles.of(batch[0][part], width).hashes.view(np.int64)
 
     def surpluses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -99,7 +99,8 @@ def _shared(fingerprints: DataFrame, key_type: str) -> DataFrame:
             answers.append(pa.table(answer).filter(np.diff(offsets) > 0))
         return pa.concat_tables(answers)
 
-    return fingerprints.groupBy("shard").applyInArrow(look_up, f"slab long, shared array<{key_type}>")
+    schema = f"slab long, shared array<{key_type}>"
+    return fingerprints.groupBy("shard").applyInArrow(look_up, schema)
 
 
 @dataclass(frozen=True)
@@ -144,7 +145,9 @@ class _AnchorSearch:
         positions = words.positions()
         opens = starts_run(removed) | (positions == 0)
         first, last = removed & opens, removed & np.roll(opens, -1)
-        repeats = pa.StructArray.from_arrays([positions[first], positions[last] + 1], ["start", "end"])
+        repeats = pa.StructArray.from_arrays(
+            [positions[first], positions[last] + 1], ["start", "end"]
+        )
         return pa.table({
             "id": slab["id"],
             "copies": slab["copies"],
@@ -163,7 +166,7 @@ class _AnchorSearch:
         routes: np.ndarray,
         is_probe: np.ndarray,
     ) -> pa.Table:
-        """One row per shard with the keys routed there: twice if the slab repeats one, else once."""
+        """One row per shard with the keys routed there, each twice if the slab repeats it."""
         in_copied_row = np.repeat(slab["copies"].to_numpy() > 1, words.counts)[starts]
         lists = (routes % np.uint64(self.shards)).astype(np.int64) * 2 + is_probe
         order = np.lexsort((keys, lists))

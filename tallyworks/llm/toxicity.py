@@ -48,7 +48,8 @@ def fit_toxicity(
     marks = _marks(labels, key, label)
     counts = sample.count_labels(marks)
     texts = docs.select(F.col(key).alias("id"), F.make_valid_utf8(text).alias("text"))
-    examples = sample.collect_texts(attach(texts, sample.shortlist(marks, counts), ["id"]), len(counts))
+    shortlist = attach(texts, sample.shortlist(marks, counts), ["id"])
+    examples = sample.collect_texts(shortlist, len(counts))
     toxic_share = counts.get(1, 0) / max(sum(counts.values()), 1)
     if len(examples) < 2:
         return ToxicityModel(toxic_share)
@@ -93,7 +94,8 @@ def calibrate_thresholds(
         .agg(F.sum("toxic").alias("caught"), F.sum("rows").alias("flagged"))
     )
     # Step 0 flags every row, and a language has one row per step.
-    toxic, total = (F.max(name).over(Window.partitionBy("language")) for name in ("caught", "flagged"))
+    steps = Window.partitionBy("language")
+    toxic, total = F.max("caught").over(steps), F.max("flagged").over(steps)
     threshold = F.col("step") / THRESHOLD_STEPS
     rated = flagged.withColumns({
         "f1": 2 * F.col("caught") / (toxic + F.col("flagged")),

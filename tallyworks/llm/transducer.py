@@ -124,7 +124,7 @@ class PieceTransducer:
         return reversed(arcs)
 
     def _normalised(self, stretch: str, state: int) -> str:
-        """Run the normaliser. Other characters than spaces loop on one state, so a run is one step."""
+        """Run the normaliser. All but spaces loop on one state, so a run of them is one step."""
         written = []
         for number, run in enumerate(stretch.split(" ")):
             if number:
@@ -179,7 +179,11 @@ def _normaliser_arcs(model: PieceModel) -> dict[tuple[int, bool], tuple[str, int
     Any other character is copied after that output.
     """
     prefix = SPACE_MARK if model.add_dummy_prefix else ""
-    arcs = {(START, False): (prefix, TEXT), (TEXT, False): ("", TEXT), (GAP, False): (SPACE_MARK, TEXT)}
+    arcs = {
+        (START, False): (prefix, TEXT),
+        (TEXT, False): ("", TEXT),
+        (GAP, False): (SPACE_MARK, TEXT),
+    }
     if model.remove_extra_whitespaces:
         return arcs | {(START, True): ("", START), (TEXT, True): ("", GAP), (GAP, True): ("", GAP)}
     return arcs | {(START, True): (prefix + SPACE_MARK, TEXT), (TEXT, True): (SPACE_MARK, TEXT)}

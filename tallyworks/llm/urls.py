@@ -59,7 +59,8 @@ def judge_urls(
         .repartitionById(ranges, "range")
         .sortWithinPartitions("domain", F.col("verdict").asc_nulls_last())
     )
-    judged = merged.mapInArrow(_sweep, merged.select("id", "host", "path", "rule", "verdict").schema)
+    schema = merged.select("id", "host", "path", "rule", "verdict").schema
+    judged = merged.mapInArrow(_sweep, schema)
     return judged.fillna({"verdict": default}).withColumnRenamed("id", key)
 
 

@@ -26,27 +26,33 @@ def weighted_minhashes(shingles: Shingles, weights: np.ndarray, samples: int) ->
     plain_starts = np.flatnonzero(starts_run(owners[is_plain]))
     competes = ~is_plain
     competes[np.flatnonzero(is_plain)[plain_starts]] = True
-    hashes, log_weights, owners = shingles.hashes[competes], np.log(weights[competes]), owners[competes]
-    plain_seats, starts = np.flatnonzero(is_plain[competes]), np.flatnonzero(starts_run(owners))
+    hashes, owners = shingles.hashes[competes], owners[competes]
+    log_weights, plain_seats = np.log(weights[competes]), np.flatnonzero(is_plain[competes])
+    starts = np.flatnonzero(starts_run(owners))
     sizes = np.diff(starts, append=len(owners))
 
     signatures = np.zeros((len(shingles.offsets) - 1, samples), np.uint64)
-    multipliers = mix(np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(GOLDEN_GAMMA)) | np.uint64(1)
-    for sample, multiplier in enumerate(multipliers):
+    seeds = mix(np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(GOLDEN_GAMMA))
+    for sample, multiplier in enumerate(seeds | np.uint64(1)):
         tickets = hashes * multiplier
         tickets[plain_seats] = np.minimum.reduceat(plain_hashes * multiplier, plain_starts)
-        first = -np.log1p((tickets >> np.uint64(12)).view(np.int64) * -(2.0**-52) - 2.0**-53)
-        second, third = -np.log((mix(tickets).view(np.uint32) + 0.5) * 2.0**-32).reshape(-1, 2).T
-        log_c = np.log(first + second)
-        r = third + log_c - np.log(first)
-        beta = third / r
-        levels = np.floor(log_weights / r + beta)
+        r, log_c, beta = _draws(tickets)
+        levels = np.floor(log_weights / r + beta).astype(np.int64)
         log_a = log_c - r * (levels - beta + 1)
         winners = np.flatnonzero(log_a == np.repeat(np.minimum.reduceat(log_a, starts), sizes))
-        signatures[owners[winners], sample] = tickets[winners] + levels[winners].astype(np.int64).view(np.uint64)
+        signatures[owners[winners], sample] = tickets[winners] + levels[winners].view(np.uint64)
     return signatures
 
 
+def _draws(tickets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """r, ln c and beta. The first draw's share of c is uniform, and independent of c."""
+    first = -np.log1p(((tickets >> np.uint64(12)).view(np.int64) + 0.5) * -(2.0**-52))
+    second, third = -np.log((mix(tickets).view(np.uint32) + 0.5) * 2.0**-32).reshape(-1, 2).T
+    log_c = np.log(first + second)
+    r = third + log_c - np.log(first)
+    return r, log_c, third / r
+
+
 def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     """Per text, one 64-bit key for each of ``bands`` equal parts of its signature."""
     return mix(signatures).reshape(len(signatures), bands, -1).sum(axis=2).view(np.int64)

@@ -63,7 +63,8 @@ def test_odd_rows_clashing_columns_and_empty_tables(table, model):
 def test_none_one_and_too_many_languages(table):
     docs = table([(1, "hello", "en")], LABELLED)
     for known, expected in ((docs.limit(0), ("und", 0.0)), (docs, ("en", 1.0))):
-        assert rows(identify_languages(docs, fit_languages(known)), "lang_pred", "score") == [expected]
+        found = identify_languages(docs, fit_languages(known))
+        assert rows(found, "lang_pred", "score") == [expected]
     with pytest.raises(InputError, match="more than 4"):
         fit_languages(table(corpus(range(5)), LABELLED), SampleBound(10, 1000, labels=4))
 

@@ -34,15 +34,21 @@ def test_all_three_marginals_are_met_by_the_drawn_documents(table, any_size):
     budget = 0.4 * sum(record[-1] for record in records)
     for column, shares in wanted.items():
         targets = {value: share * budget for value, share in shares.items()}
-        assert tokens_by(mixed, column, "n_tokens * probability") == pytest.approx(targets, rel=1e-4)
-        assert tokens_by(mixed, column, "n_tokens * int(sampled)") == pytest.approx(targets, rel=0.06)
+        assert tokens_by(mixed, column, "n_tokens * probability") == pytest.approx(
+            targets, rel=1e-4
+        )
+        assert tokens_by(mixed, column, "n_tokens * int(sampled)") == pytest.approx(
+            targets, rel=0.06
+        )
     assert rows(mix_to_targets(docs.repartition(7), marginals, 0.4)) == rows(mixed)
 
 
 def test_a_short_source_is_taken_whole_and_an_unlisted_one_not_at_all(table):
     sizes = {"big": 700, "medium": 200, "tiny": 10, "unlisted": 90}
     docs = table([(0, source, "en", "a", size) for source, size in sizes.items()], SCHEMA)
-    marginals = [Marginal("lang"), Marginal("source", {"big": 1, "medium": 1, "tiny": 1, "absent": 5})]
+    marginals = [
+        Marginal("lang"), Marginal("source", {"big": 1, "medium": 1, "tiny": 1, "absent": 5})
+    ]
     plan = sampling_plan(docs, marginals, token_share=0.29, tokens="n_tokens")
     assert dict(rows(plan, "source", "probability")) == pytest.approx(
         {"big": 0.2, "medium": 0.7, "tiny": 1, "unlisted": 0}, abs=1e-4
@@ -58,7 +64,9 @@ def test_contradicting_marginals_favour_the_last(table, caplog):
 
 
 def test_odd_rows_clashing_columns_and_empty_tables(table):
-    records = [(None, None, None, None, None), (1, "web", "en", "a", -5), *[(2, "web", "en", "a", 9)] * 2]
+    records = [
+        (None, None, None, None, None), (1, "web", "en", "a", -5), *[(2, "web", "en", "a", 9)] * 2
+    ]
     docs = table(records, SCHEMA).withColumns({"probability": F.lit("old"), "sampled": F.lit(3)})
     assert rows(mix_to_targets(docs, BALANCED_MIX, 1), "doc_id", "probability", "sampled") == [
         (None, 0, False), (1, 1, True), (2, 1, True), (2, 1, True)
@@ -78,7 +86,9 @@ def test_query_tempers_every_marginal(spark, small_dir):
     mixed = queries.source_mix(spark, small_dir)
     for marginal in BALANCED_MIX:
         present = tokens_by(mixed, marginal.column, "n_words")
-        scale = TOKEN_SHARE * sum(present.values()) / sum(n**marginal.exponent for n in present.values())
+        scale = TOKEN_SHARE * sum(present.values()) / sum(
+            n**marginal.exponent for n in present.values()
+        )
         assert tokens_by(mixed, marginal.column, "n_words * probability") == pytest.approx(
             {value: scale * n**marginal.exponent for value, n in present.items()}, rel=1e-3
         )

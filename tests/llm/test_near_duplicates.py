@@ -55,7 +55,9 @@ def edited(words: list[str], edits: int, chance: random.Random) -> list[str]:
 
 
 def test_weights_and_similarities_match_plain_python(table):
-    texts = [f"{invented_text(seed, 60, vocabulary=3)} All rights reserved by us" for seed in range(40)]
+    texts = [
+        f"{invented_text(seed, 60, vocabulary=3)} All rights reserved by us" for seed in range(40)
+    ]
     tf_idf = fit_tf_idf(table([*zip(texts)], "text string").repartition(3), 5, rare_share=0.01)
     weights = weights_by_hand(texts)
     expected = [[similarity_by_hand(a, b) for b in weights] for a in weights]
@@ -80,7 +82,9 @@ def test_no_link_is_lost_in_buckets_larger_than_a_block(table, any_size):
     chain = [invented_words(1, 100)]
     for _ in range(25):
         chain.append(edited(chain[-1], 1, chance))
-    texts = [" ".join(words) for words in loose + chain] + [invented_text(s, 50) for s in range(5, 200)]
+    texts = [" ".join(words) for words in loose + chain] + [
+        invented_text(s, 50) for s in range(5, 200)
+    ]
     chance.shuffle(texts)
     found = near_duplicate_classes(table([*enumerate(texts)], DOCS), Similarity(block_rows=6))
     assert rows(found) == classes_by_hand(texts)

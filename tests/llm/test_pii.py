@@ -83,7 +83,8 @@ def test_context_moves_the_score(table):
     docs = table([(1, "1.2.3.4"), (2, "Server 1.2.3.4"), (3, "1.2.3.4 release")], DOCS)
     scores = find_personal_data(docs).select("doc_id", F.col("spans.score"))
     assert rows(scores) == [(1, [0.7]), (2, [1.0]), (3, [0.5])]
-    assert rows(find_personal_data(docs, min_score=0.6).where("size(spans) = 0"), "doc_id") == [(3,)]
+    stricter = find_personal_data(docs, min_score=0.6)
+    assert rows(stricter.where("size(spans) = 0"), "doc_id") == [(3,)]
 
 
 def test_long_runs_and_many_spans(table):

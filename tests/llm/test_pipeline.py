@@ -17,17 +17,23 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table, small_dir, t
     english = corpus.where("lang = 'en' AND n_chars > 2000").orderBy("doc_id").first().text
     story = " ".join(english.split()[::-1])
     private = f"{' '.join(english.split()[::2])} write to pat@example.org {invented_text(0, 3)}"
-    planted = table([(8001, story), (8002, story), (8003, f"{story} the end"), (8004, private)], DOCS)
+    planted = table(
+        [(8001, story), (8002, story), (8003, f"{story} the end"), (8004, private)], DOCS
+    )
     docs = corpus.unionByName(planted.union(table(ODD_ROWS, DOCS)), allowMissingColumns=True)
 
-    clashing = dict.fromkeys(("score", "class_id", "spans", "topic", "sampled", "token_ids"), F.lit("x"))
+    clashing = dict.fromkeys(
+        ("score", "class_id", "spans", "topic", "sampled", "token_ids"), F.lit("x")
+    )
     kept = {}
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs.withColumns(clashing), small_dir).write.parquet(str(tmp_path / name))
         kept[name] = docs = spark.read.parquet(str(tmp_path / name))
     *filtering, encoded = kept.values()
     assert all(tuple(each.columns) == DOCUMENT_COLUMNS for each in filtering)
-    identified, unique, redacted, mixed = ({row.doc_id: row for row in each.collect()} for each in filtering)
+    identified, unique, redacted, mixed = (
+        {row.doc_id: row for row in each.collect()} for each in filtering
+    )
 
     assert not {9001, 9002, 9003, 9004} & identified.keys() and identified[8001].lang == "en"
     assert len(identified.keys() & range(200)) >= 198

@@ -22,7 +22,9 @@ def cleaned_by_hand(docs: list[tuple], window: int) -> list[tuple]:
     seen = Counter(each for own in windows for each in own)
     results = []
     for (key, _), words, own in zip(docs, texts, windows):
-        gone = {at + step for at, each in enumerate(own) if seen[each] > 1 for step in range(window)}
+        gone = {
+            at + step for at, each in enumerate(own) if seen[each] > 1 for step in range(window)
+        }
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
         results.append((key, len(words), len(gone), kept))
     return nulls_first(results)

@@ -50,10 +50,14 @@ def test_insults_count_anywhere_in_a_long_text(model):
 
 def test_wide_filters_learn_a_phrase_of_harmless_words():
     def texts(phrase: str, seeds: range) -> pa.Array:
-        return pa.array([f"{invented_text(s, 6, 40)} {phrase} {invented_text(-s, 6, 41)}" for s in seeds])
+        return pa.array(
+            [f"{invented_text(s, 6, 40)} {phrase} {invented_text(-s, 6, 41)}" for s in seeds]
+        )
 
     settings = convnet.ConvNetSettings(min_steps=1000)
-    net = convnet.train_convnet(texts("get lost", range(200)), texts("lost get", range(200)), settings)
+    net = convnet.train_convnet(
+        texts("get lost", range(200)), texts("lost get", range(200)), settings
+    )
     assert net.probabilities(texts("get lost", range(200, 250))).min() > 0.7
     assert net.probabilities(texts("lost get", range(200, 250))).max() < 0.3
 
@@ -69,7 +73,8 @@ def test_odd_rows_clashing_columns_and_empty_tables(table, model):
 def test_without_both_classes_every_text_gets_the_toxic_share(table):
     docs = table([(1, "some text")], DOCS)
     for labels, share in (([], 0.0), ([(1, 1), (2, 0)], 0.5)):
-        assert rows(score_toxicity(docs, fit_toxicity(docs, table(labels, LABELS))), "score") == [(share,)]
+        model = fit_toxicity(docs, table(labels, LABELS))
+        assert rows(score_toxicity(docs, model), "score") == [(share,)]
 
 
 def test_each_language_gets_the_threshold_that_separates_it(table):

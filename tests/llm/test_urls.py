@@ -16,7 +16,9 @@ def test_nested_rules_across_ranges_match_brute_force(spark, table):
     chance = random.Random(3)
 
     def place() -> tuple[str, str]:
-        host = ".".join(chance.choices(["a", "ab", "a-b", "é", "\U0001f600"], k=chance.randint(1, 4)))
+        host = ".".join(
+            chance.choices(["a", "ab", "a-b", "é", "\U0001f600"], k=chance.randint(1, 4))
+        )
         return host, "/" + "".join(chance.choices("x/y", k=chance.randint(0, 3)))
 
     rules = [(*place(), chance.choice(["allow", "block"])) for _ in range(300)]
@@ -64,7 +66,9 @@ def test_empty_tables(table):
 
 
 def test_a_hot_url_is_spread_over_tasks(spark, table):
-    pages = spark.range(4000).select(F.col("id").alias("page_id"), F.lit("x://a.net/es/").alias("url"))
+    pages = spark.range(4000).select(
+        F.col("id").alias("page_id"), F.lit("x://a.net/es/").alias("url")
+    )
     judged = judge_urls(pages, table(queries.URL_RULES, RULE_SCHEMA))
     tasks = judged.groupBy(F.spark_partition_id(), "verdict").count().collect()
     assert {task.verdict for task in tasks} == {"block"}
