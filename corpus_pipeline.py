@@ -26,7 +26,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop documents without a letter or a likely language, and correct ``lang`` of the others."""
     identified = identify_languages(docs, fit_languages(docs))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return identified.where(accepted).withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
+    corrected = identified.where(accepted).withColumn("lang", F.col("lang_pred"))
+    return corrected.select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
