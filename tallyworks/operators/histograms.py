@@ -102,7 +102,9 @@ def histogram_on_edges(
     counted = df.where(finite(value).isNotNull()).groupBy(*by).agg(
         F.array(*map(F.count_if, under)).alias("_under"), F.count("*").alias("_values")
     )
-    bins = {at: {"bin_low": F.lit(low), "bin_high": F.lit(high)} for at, (low, high) in enumerate(spans)}
+    bins = {
+        at: {"bin_low": F.lit(low), "bin_high": F.lit(high)} for at, (low, high) in enumerate(spans)
+    }
     so_far, own = F.col("_under"), F.col("bin")
     count, below, not_above = so_far[own + 1] - so_far[own], so_far[0], so_far[len(spans)]
     return counted.select("*", labelled_rows("bin", bins)).select(

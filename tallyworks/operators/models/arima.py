@@ -91,7 +91,8 @@ def seasonal_arima_forecast(
             autoregressive, moving = order.polynomials(fitted)
             # Errors already made still push the next few values; future errors are 0.
             shocks = np.convolve(np.r_[made, np.zeros(horizon)], moving)[len(made) :]
-            return extend(values, np.convolve(autoregressive, differencing(period)), shocks[:horizon])
+            integrated = np.convolve(autoregressive, differencing(period))
+            return extend(values, integrated, shocks[:horizon])
 
         return pd.Series(map(one_series, parameters, errors, recent))
 
@@ -149,7 +150,7 @@ def _stable_polynomial(parameters: np.ndarray, spacing: int) -> np.ndarray:
 
 
 def _fit(products: np.ndarray, order: ArimaOrder, max_steps: int = 100) -> np.ndarray:
-    """Minimise the squared one-step error, as a sum over frequencies, by Levenberg-Marquardt steps."""
+    """Minimise the squared one-step error, a sum over frequencies, by Levenberg-Marquardt."""
     parameters = np.zeros(order.ar + order.seasonal_ar + order.ma + order.seasonal_ma)
     if not products[0] > 0:
         return parameters
@@ -173,7 +174,8 @@ def _fit(products: np.ndarray, order: ArimaOrder, max_steps: int = 100) -> np.nd
         loss = spectrum @ current
         slopes = np.array([gain(parameters + 1e-6 * unit) - current for unit in identity]) / 1e-6
         curvature = (slopes * (spectrum / current)) @ slopes.T / loss
-        proposal = parameters - np.linalg.solve(curvature + damping * identity, slopes @ spectrum / loss)
+        gradient = slopes @ spectrum / loss
+        proposal = parameters - np.linalg.solve(curvature + damping * identity, gradient)
         candidate = gain(proposal)
         saved = 1 - spectrum @ candidate / loss
         if saved > 0:

@@ -48,7 +48,8 @@ def loess_decompose(
 
     def blocks(overlap: int) -> DataFrame:
         margins = {period: overlap * seasonal_cycles * period for period in periods}
-        return union_tagged({p: series.in_blocks(points, m, m) for p, m in margins.items()}, "period")
+        cut = {period: series.in_blocks(points, reach, reach) for period, reach in margins.items()}
+        return union_tagged(cut, "period")
 
     def per_block(blocked: DataFrame, apply: Callable, result: DataFrame) -> DataFrame:
         grouped = deal_out(blocked, *group, "_block").groupBy(*group, "_block")
@@ -65,8 +66,9 @@ def loess_decompose(
     def residual_counts(block: pd.DataFrame) -> pd.DataFrame:
         own = fitted(block, 0, np.inf).dropna(subset="residual")
         size = np.ceil(BINS_PER_DOUBLING * np.log2(own["residual"].abs() + 1e-150))
-        binned = own.assign(_bin=size, _peak=own["observed"].abs()).groupby([*group, "_bin"], dropna=False)
-        return binned["_peak"].agg(_count="size", _peak="max").reset_index()
+        binned = own.assign(_bin=size, _peak=own["observed"].abs())
+        peaks = binned.groupby([*group, "_bin"], dropna=False)["_peak"]
+        return peaks.agg(_count="size", _peak="max").reset_index()
 
     shaped = points.withColumn("period", F.lit(0))
     counts = shaped.selectExpr(*group, "0D AS _bin", "0L AS _count", "0D AS _peak")
@@ -82,7 +84,9 @@ def loess_decompose(
 
 def _outlier_scales(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each group's ``_scale``. The range of a double bounds its bins, and so the window."""
-    bins = counts.groupBy(*group, "_bin").agg(F.sum("_count").alias("n"), F.max("_peak").alias("peak"))
+    bins = counts.groupBy(*group, "_bin").agg(
+        F.sum("_count").alias("n"), F.max("_peak").alias("peak")
+    )
     whole = Window.partitionBy(*group)
     past_half = 2 * F.sum("n").over(whole.orderBy("_bin")) >= F.sum("n").over(whole)
     median = F.pow(2, F.min(F.when(F.col("past_half"), F.col("_bin"))) / BINS_PER_DOUBLING)

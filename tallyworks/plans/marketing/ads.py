@@ -59,7 +59,9 @@ def read_ad_folder(spark: SparkSession, folder: str, multi_line: bool = True) ->
     :func:`~tallyworks.sources.delimited.read_records`.
     """
     files = read_headers(spark, folder).where(_is_ad_file())
-    layouts, found = _checked_layouts(files, ["path"], files=F.count("*"), width=F.max(F.size("titles")))
+    layouts, found = _checked_layouts(
+        files, ["path"], files=F.count("*"), width=F.max(F.size("titles"))
+    )
     log.info("Loading %d ad files.", found["files"])
     records = read_records(spark, folder, found["width"], multi_line=multi_line)
     return _conformed(attach(records, layouts, ["path"]))
@@ -113,7 +115,7 @@ def _conformed(records: DataFrame) -> DataFrame:
 def _checked_layouts(
     headers: DataFrame, key: Sequence[str], **figures: Column
 ) -> tuple[DataFrame, dict]:
-    """The layout of each header under its ``key``, and ``figures`` about them, if all are usable."""
+    """The layout of each header by its ``key``, and ``figures`` on them, if all are usable."""
     layouts, found = materialize_and_measure(
         _with_layout(headers),
         headers=F.count("*"),

@@ -95,7 +95,8 @@ class YearView:
     @classmethod
     def of_groups(cls, groups: DataFrame, ads: DataFrame, year: int | None) -> "YearView":
         """The view of :func:`purchase_groups`, for which no report has to be written first."""
-        ltv = groups.dropna(subset=LTV_KEY).withColumnRenamed("purchase_date", "first_purchase_date")
+        placed = groups.dropna(subset=LTV_KEY)
+        ltv = placed.withColumnRenamed("purchase_date", "first_purchase_date")
         return cls(cac_by_channel(groups, ads), ltv, year)
 
     def purchases(self, purchases: DataFrame) -> DataFrame:
@@ -167,8 +168,10 @@ def unit_economics(cac: DataFrame, purchases: DataFrame) -> DataFrame:
     channels = stack_columns(union_all([costs, sales]), CHANNEL, figures)
     # A user is shuffled once, with sets that the values on offer bound.
     used = {name: {"members": F.collect_set(name)} for name in CHANNEL}
-    users = purchases.dropna(subset="user_id").groupBy("user_id").agg(labelled_rows("dimension", used))
-    buyers = users.select("dimension", F.explode("members").alias("member"), F.lit(1).alias("users"))
+    users = purchases.dropna(subset="user_id").groupBy("user_id").agg(
+        labelled_rows("dimension", used)
+    )
+    buyers = users.selectExpr("dimension", "explode(members) AS member", "1 AS users")
     members = union_all([channels, buyers]).groupBy(*key).agg(
         *[exact_total(name).alias(name) for name in ("spend", "revenue")],
         *[sum_or_zero(name).alias(name) for name in ("customers", "purchase_count", "users")],

@@ -47,12 +47,12 @@ def stacked(template: str, names) -> str:
 
 
 def boxes(rows: str, group: str, counted: str) -> str:
-    """Box plot figures of ``value`` in each ``group`` of ``rows``, after the ``counted`` columns."""
+    """Box plot figures of ``value`` per ``group`` of ``rows``, after the ``counted`` columns."""
     return f"""
 SELECT {group}, {counted}, q1, median, q3, min(value) FILTER (inside)::DOUBLE AS whisker_low,
        max(value) FILTER (inside)::DOUBLE AS whisker_high, count(*) FILTER (NOT inside) AS outliers
 FROM (
-    SELECT *, quantile_cont(value, 0.25) OVER box AS q1, quantile_cont(value, 0.5) OVER box AS median,
+    SELECT *, quantile_cont(value, 0.25) OVER box AS q1, median(value) OVER box AS median,
            quantile_cont(value, 0.75) OVER box AS q3,
            value BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 AS inside
     FROM ({rows}) WHERE value IS NOT NULL WINDOW box AS (PARTITION BY {group})

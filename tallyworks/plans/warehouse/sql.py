@@ -34,7 +34,8 @@ SELECT *, failures = 0 AS passed FROM ({_VERDICTS})"""
 
 
 def _time(text: str) -> str:
-    shaped = rf"regexp_full_match({trimmed(text)}, '\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')"
+    shape = r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?"
+    shaped = f"regexp_full_match({trimmed(text)}, '{shape}')"
     return f"CASE WHEN {shaped} THEN try_cast({trimmed(text)} AS TIMESTAMP) END"
 
 

@@ -135,7 +135,8 @@ CURRENT_CONDITIONS = f"""{_ACCEPTED}
 SELECT {_READING}, response_id {_first(_LIVE, f"observed_at DESC, {_NEWEST_FIRST}", "city_id")}"""
 
 WEATHER_MONTHLY_DISTRIBUTION = boxes(
-    f"""SELECT city_id, date_trunc('month', observed_at)::DATE AS month_start, temperature_c AS value
+    f"""SELECT city_id, date_trunc('month', observed_at)::DATE AS month_start,
+               temperature_c AS value
         FROM ({WEATHER_FACTS})""",
     "city_id, month_start",
     "count(*) AS readings",

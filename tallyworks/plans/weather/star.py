@@ -29,7 +29,9 @@ CITIES = """city_id bigint, city_name string, country string, latitude double, l
 STORED_FACTS = f"""{FACTS}, last_live struct<fetched_at: timestamp_ntz, response_id: bigint,
     reading_no: int, temperature_c: double>"""
 # Facts are stored by day. Stray years get one partition each, which bounds their number.
-FACT_DAY = "if(year(observed_at) BETWEEN 1940 AND 2099, date(observed_at), trunc(observed_at, 'year'))"
+FACT_DAY = (
+    "if(year(observed_at) BETWEEN 1940 AND 2099, date(observed_at), trunc(observed_at, 'year'))"
+)
 # Tables with one row per city are stored in this many parts, unless they are begun with another.
 CITY_SHARDS = 32
 SANE_RANGES = {"humidity_pct": (0, 100), "wind_ms": (0, math.inf)}

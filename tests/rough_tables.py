@@ -99,7 +99,9 @@ def write_rough_copy(source: str, target: Path) -> None:
 MONEY_CELLS = {
     "purchases": (["purchase_amount"], str),
     "ad_exports": (["line_text"], "{},us,ios,2025-03-01".format),
-    "invoices": (["subscription_price", "discount_applied", "fees_charged", "amount_paid"], "${}".format),
+    "invoices": (
+        ["subscription_price", "discount_applied", "fees_charged", "amount_paid"], "${}".format
+    ),
     "telecom_accounts": (["monthly_charges", "total_charges"], str),
     "claims": (["paid_amount"], str),
     "experiment_orders": (["revenue"], str),

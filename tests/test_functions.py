@@ -69,7 +69,8 @@ def test_ratios_round_half_to_even_on_the_exact_value(table):
 
 def test_sums_are_exact_and_take_any_finite_amount(table):
     amounts = {
-        "cents": [0.1] * 10, "huge": [1e300, 2e300, 5.0], "none": [None], "refund": [1e22, 0.07, -1e22]
+        "cents": [0.1] * 10, "huge": [1e300, 2e300, 5.0], "none": [None],
+        "refund": [1e22, 0.07, -1e22]
     }
     df = table([(k, v) for k, own in amounts.items() for v in own], "k string, v double")
     found = dict(df.groupBy("k").agg(numbers.exact_sum("v")).collect())

@@ -90,7 +90,9 @@ def test_file_order_follows_names_and_not_sizes(spark, export, tmp_path, output)
 
 
 def test_unreadable_dates_are_counted_even_if_no_row_is_reported(spark, export, output):
-    purchases = export("user_id,purchase_date,platform,ad_source,purchase_amount,country\n,soon,,,,\n")
+    purchases = export(
+        "user_id,purchase_date,platform,ad_source,purchase_amount,country\n,soon,,,,\n"
+    )
     figures = marketing.ltv_report(spark, purchases, output).figures
     assert figures == {"unreadable_dates": 1, "rows_written": 0}
 
@@ -313,7 +315,9 @@ def test_flight_marts(spark, table, tmp_path, output):
         (None, 7, 8, "arrived", noon, noon),
     ]
     raw, airports = str(tmp_path / "raw"), str(tmp_path / "airports")
-    table([(row_id, *record) for row_id, record in enumerate(records)], RAW_FLIGHTS).write.parquet(raw)
+    table([(row_id, *record) for row_id, record in enumerate(records)], RAW_FLIGHTS).write.parquet(
+        raw
+    )
     table([(7, "North"), (8, None)], AIRPORTS).write.parquet(airports)
     routes = warehouse.flight_marts(spark, raw, airports, output).table
     assert rows(routes) == [("7-8", 7, 8, "North", None, 3, 1, 2, 50, 30, 45)]

@@ -33,10 +33,10 @@ ROWS_FROM_NOTHING = (
 )
 
 SUMS_OF_MONEY = (
-    "cac_by_channel", "user_ltv", "marketing_kpis", "unit_economics_breakdown", "cost_revenue_trend",
-    "monthly_plan_mix", "discount_trend", "cohort_ltv", "cohort_age_curves", "simple_ltv",
-    "missed_fee_revenue", "tenure_cohorts", "claims_sign_mix", "experiment_daily_metrics",
-    "experiment_arm_totals", "reported_rates_pooled",
+    "cac_by_channel", "user_ltv", "marketing_kpis", "unit_economics_breakdown",
+    "cost_revenue_trend", "monthly_plan_mix", "discount_trend", "cohort_ltv", "cohort_age_curves",
+    "simple_ltv", "missed_fee_revenue", "tenure_cohorts", "claims_sign_mix",
+    "experiment_daily_metrics", "experiment_arm_totals", "reported_rates_pooled",
 )
 
 # Steps that would not hold at scale: all pairs, Python row by row, and a window over everything.

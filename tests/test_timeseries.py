@@ -166,7 +166,9 @@ def test_loess_parts_do_not_depend_on_blocks_when_the_noise_changes(hourly):
 def test_a_long_gap_is_filled_by_several_tasks(table):
     readings = [(0, "a", hour(0), 0.0), (1, "a", hour(20_000), 1.0)]
     df = table(readings, "id int, name string, at timestamp_ntz, v double")
-    sizes = rows(grid.repair_series(df, SERIES, "id").groupBy(F.spark_partition_id()).count(), "count")
+    sizes = rows(
+        grid.repair_series(df, SERIES, "id").groupBy(F.spark_partition_id()).count(), "count"
+    )
     assert sum(size for (size,) in sizes) == 20_001 and max(sizes) < (8_000,)
 
 

@@ -9,7 +9,9 @@ FEATURES = ["a", "b", "c"]
 
 def examples(spark, count: int, label: str):
     """Rows made up for the tests, with uniform features and ``noise``."""
-    draws = [f"pmod(xxhash64(id, '{name}'), 1000) / 1000 AS {name}" for name in [*FEATURES, "noise"]]
+    draws = [
+        f"pmod(xxhash64(id, '{name}'), 1000) / 1000 AS {name}" for name in [*FEATURES, "noise"]
+    ]
     return spark.range(count).selectExpr("id", *draws).selectExpr("*", f"{label} AS y")
 
 
@@ -17,7 +19,9 @@ def test_a_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
     rows, found = examples(spark, 25_000, "int(a + b / 2 + noise > 1.2)"), []
     for cores in (2, 8):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        model = fit_forest_classifier(rows.repartition(cores), ["id"], "y", FEATURES, trees=3, seed=1)
+        model = fit_forest_classifier(
+            rows.repartition(cores), ["id"], "y", FEATURES, trees=3, seed=1
+        )
         found.append(model.ranked_features())
         assert min(tree.depth for tree in model.ensemble.trees) >= 8
     assert found[0] == found[1] and [name for name, _ in found[0]] == FEATURES
@@ -26,7 +30,8 @@ def test_a_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
 def test_boosting_goes_on_only_while_it_helps(spark):
     def trees_taken(label: str) -> int:
         rows = examples(spark, 3000, label)
-        return fit_boosted_regressor(rows, ["id"], "y", FEATURES, trees=5, seed=1, depth=2).ensemble.getNumTrees
+        model = fit_boosted_regressor(rows, ["id"], "y", FEATURES, trees=5, seed=1, depth=2)
+        return model.ensemble.getNumTrees
 
     assert trees_taken("noise") == 1
     assert trees_taken("(a + b + c) / 1000") == 5

@@ -37,7 +37,9 @@ def columns(table):
     def build(schema: str, **given):
         length = max(len(values) for values in given.values() if isinstance(values, list))
         cells = [given.get(name) for name in StructType.fromDDL(schema).names]
-        return table([*zip(*[own if isinstance(own, list) else [own] * length for own in cells])], schema)
+        return table(
+            [*zip(*[own if isinstance(own, list) else [own] * length for own in cells])], schema
+        )
 
     return build
 
@@ -89,7 +91,9 @@ def test_a_purchase_takes_the_earliest_start_of_its_campaign_or_its_own_date(col
 
 
 def test_switchers_and_their_report(spark, columns, stored, caplog):
-    durations = ["Monthly", "Annual", "Annual", "Monthly", "Monthly", "Annual", "Monthly", "Monthly"]
+    durations = [
+        "Monthly", "Annual", "Annual", "Monthly", "Monthly", "Annual", "Monthly", "Monthly"
+    ]
     invoices = columns(
         INVOICES.schema, invoice_id=[*"12345678"], user_id=[*"aabbccdd"], plan_id=durations,
         plan_duration=durations, **dict.fromkeys(MONEY, "$1,00"),
@@ -105,7 +109,8 @@ def test_switchers_and_their_report(spark, columns, stored, caplog):
 def test_waived_fees_are_valued_at_the_median_of_those_charged(columns):
     invoices = columns(
         "plan_duration string, fees_charged double",
-        plan_duration=["Monthly"] * 6 + ["Annual"], fees_charged=[0.0, 0.0, 1.0, 2.0, 4.0, 90.0, 0.0],
+        plan_duration=["Monthly"] * 6 + ["Annual"],
+        fees_charged=[0.0, 0.0, 1.0, 2.0, 4.0, 90.0, 0.0],
     )
     assert rows(billing.missed_fee_revenue(invoices)) == [
         ("Annual", 1, None, None, 6), ("Monthly", 2, 3, 6, 6)
@@ -131,7 +136,9 @@ def test_change_bands_include_their_lower_signed_end(columns):
 
 
 def test_lead_funnel_per_score_and_segment(table):
-    deals = [(-1, False, False), (1, True, False), (2, True, True), (2, False, False), (None, True, True)]
+    deals = [
+        (-1, False, False), (1, True, False), (2, True, True), (2, False, False), (None, True, True)
+    ]
     assert rows(score_funnel(table(deals, DEALS.schema))) == [
         ("high", None, 3, 2, 1, 75, 100, 100, approx(1 / 3)),
         ("high", 1, 1, 1, 0, 25, 50, 0, 0),
@@ -143,12 +150,15 @@ def test_lead_funnel_per_score_and_segment(table):
 
 def test_campaign_columns_labels_and_boxes(spark, columns, stored):
     days = columns(
-        campaigns.DAYS, experiment_id=1, arm="A", day_text=[*"123456"], spend=[0, 2, 3, 4, 41, None],
+        campaigns.DAYS, experiment_id=1, arm="A", day_text=[*"123456"],
+        spend=[0, 2, 3, 4, 41, None],
         engaged_rate=["10%", "9%", "<1%", " 5%", "9%", None],
     )
     profile = experiments.campaign_column_profile(spark, stored("experiment_days", days))
     spend = profile.where("column_name = 'spend'")
-    assert rows(spend, "missing_count", "zero_count", "min_value", "max_value") == [(1, 1, "0", "41")]
+    assert rows(spend, "missing_count", "zero_count", "min_value", "max_value") == [
+        (1, 1, "0", "41")
+    ]
     twice = days.union(days)
     assert rows(campaigns.funnel_boxes(twice)) == [(1, "A", "spend", 5, 10, 2, 3, 4, 0, 4, 1)]
     assert rows(campaigns.engagement_labels(twice), "label_order", "label", "day_count") == [
@@ -169,7 +179,8 @@ def test_revenue_histograms_lose_the_shared_visitor_and_the_top_order(columns):
 
 def test_riders_and_years(columns):
     days = columns(
-        demand.RENTAL_DAYS.schema, scheme_id=1, rental_date=[JANUARY, FEBRUARY, MARCH], yr=[1, 1, None],
+        demand.RENTAL_DAYS.schema, scheme_id=1, rental_date=[JANUARY, FEBRUARY, MARCH],
+        yr=[1, 1, None],
         casual=[0, 1, 9], registered=[5, 5, None], cnt=[0, 8, 9],
     )
     assert rows(demand.rider_histograms(days, bins=3).drop("scheme_id", "bin")) == [
@@ -191,7 +202,9 @@ def test_given_edges_and_longs_beyond_a_double(columns):
 
 
 def test_rows_without_a_platform(columns):
-    days = columns("platform string, steps long", platform=[None] * 3 + [""], steps=[0, 10, None, 7])
+    days = columns(
+        "platform string, steps long", platform=[None] * 3 + [""], steps=[0, 10, None, 7]
+    )
     summary = (3, 75, 2, 5, approx(50**0.5), 0, 2.5, 5, 7.5, 10)
     assert rows(panel.missing_platform_profile(days, bins=2)) == [
         (0, 0, 5, 1, *summary), (1, 5, 10, 1, *summary)
@@ -212,7 +225,8 @@ def test_monthly_temperatures(columns):
 def test_residuals_are_positive_where_the_forecast_was_too_low(columns):
     forecasts = columns(
         "zone_id long, model string, reading_time int, actual_mw double, predicted_mw double",
-        model=[*"aaab"], reading_time=[1, 2, 3, 1], actual_mw=10.0, predicted_mw=[7.0, 11.0, None, 9.0],
+        model=[*"aaab"], reading_time=[1, 2, 3, 1], actual_mw=10.0,
+        predicted_mw=[7.0, 11.0, None, 9.0],
     )
     spread = (1, approx(8**0.5), -1, 3)
     assert [row[5:] for row in rows(with_residuals(forecasts))] == [
