@@ -5,6 +5,7 @@ one interval of the sort order, and the intervals of any two domains are nested
 rules are sorted together, and one sweep keeps the intervals that are open on a stack.
 """
 
+import math
 import string
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
@@ -14,11 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import record
 from tallyworks.llm.expressions import text_or_empty
+from tallyworks.storage import measure
 
 RULE_SCHEMA = "host string, path string, verdict string"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 SAMPLES_PER_RANGE = 50
+RULES_PER_HOST = 200_000
 
 
 def judge_urls(
@@ -27,6 +31,7 @@ def judge_urls(
     default: str = "allow",
     key: str = "page_id",
     url: str = "url",
+    rules_per_host: int = RULES_PER_HOST,
 ) -> DataFrame:
     """Per row of ``pages``: its ``key``, ``host``, ``path``, deciding ``rule`` and ``verdict``.
 
@@ -41,7 +46,9 @@ def judge_urls(
     rows and null keys stay, either table may be empty, and other columns are not read.
 
     Neither table is broadcast. Both are shuffled once, into ranges that cut through a hot host,
-    and a task holds only the rules of the domains around the URL it has reached.
+    and a task holds only the rules of the domains around the URL it has reached. If one host has
+    over ``rules_per_host`` rules, the rules are split over several such joins, each of which
+    improves on the decisions of the last.
     """
     address = text_or_empty(url)
     urls = pages.select(
@@ -53,23 +60,28 @@ def judge_urls(
 
     ranges = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_of = _range_finder(urls, ranges)
-    points = urls.withColumn("range", range_of("domain", "salt")).drop("salt")
-    merged = (
-        points.unionByName(_rules_per_range(rules, range_of), allowMissingColumns=True)
-        .repartitionById(ranges, "range")
-        .sortWithinPartitions("domain", F.col("verdict").asc_nulls_last())
-    )
-    schema = merged.select("id", "host", "path", "rule", "verdict").schema
-    judged = merged.mapInArrow(_sweep, schema)
-    return judged.fillna({"verdict": default}).withColumnRenamed("id", key)
+    judged = urls.withColumn("range", range_of("domain", "salt")).drop("salt")
+    intervals = _intervals(rules)
+    most = measure(intervals.groupBy("domain").count(), rules=F.max("count"))["rules"]
+    joins = math.ceil((most or 1) / rules_per_host)
+    for join in range(joins):
+        own = _per_range(intervals.where(F.pmod(F.xxhash64("path"), joins) == join), range_of)
+        merged = (
+            judged.unionByName(own, allowMissingColumns=True)
+            .repartitionById(ranges, "range")
+            .sortWithinPartitions("domain", "host")
+        )
+        judged = merged.mapInArrow(_sweep, merged.schema)
+    verdict = F.coalesce("decision.verdict", F.lit(default)).alias("verdict")
+    return judged.select(F.col("id").alias(key), "host", "path", "decision.rule", verdict)
 
 
 def _lower(host: Column) -> Column:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _reversed(host: Column, end: str = ".") -> Column:
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit(end))
+def _reversed(host: Column) -> Column:
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
 def _range_finder(urls: DataFrame, ranges: int) -> Callable[..., Column]:
@@ -92,54 +104,58 @@ def _range_finder(urls: DataFrame, ranges: int) -> Callable[..., Column]:
     return range_of
 
 
-def _rules_per_range(rules: DataFrame, range_of: Callable[..., Column]) -> DataFrame:
-    """A copy of each rule for every range that its interval reaches."""
+def _intervals(rules: DataFrame) -> DataFrame:
+    """Each usable rule's domain and path, and its ``decision``, of which the greatest counts."""
     host, path = _lower(F.col("host")), text_or_empty("path")
-    # The slash follows the dot in the sort order, so it closes the interval.
-    first, last = (range_of(_reversed(host, end), F.lit(-(2**63))) for end in "./")
-    return rules.where((host != "") & F.col("verdict").isNotNull()).select(
-        _reversed(host).alias("domain"),
-        path.alias("path"),
-        F.concat(host, path).alias("rule"),
-        "verdict",
-        F.explode(F.sequence(first, last)).alias("range"),
+    rule = F.concat(host, path)
+    decision = record(
+        length=F.length(rule), host_length=F.length(host), rule=rule, verdict=F.col("verdict")
+    )
+    return rules.where((host != "") & F.isnotnull("verdict")).select(
+        _reversed(host).alias("domain"), path.alias("path"), decision.alias("decision")
     )
 
 
+def _per_range(intervals: DataFrame, range_of: Callable[..., Column]) -> DataFrame:
+    """A copy of each rule for every range that its interval reaches."""
+    # The slash follows the dot in the sort order, so it closes the interval.
+    ends = F.col("domain"), F.regexp_replace("domain", r"\.\z", "/")
+    first, last = (range_of(end, F.lit(-(2**63))) for end in ends)
+    return intervals.withColumn("range", F.explode(F.sequence(first, last)))
+
+
 @dataclass
 class _OpenDomain:
-    """An interval that the sweep is inside, with its rules and their verdicts by path."""
+    """An interval that the sweep is inside, with the decisions of its rules by path."""
 
     domain: str
-    by_path: dict[str, tuple[str, str]] = field(default_factory=dict)
+    by_path: dict[str, tuple] = field(default_factory=dict)
     path_lengths: set[int] = field(default_factory=set)
 
-    def add(self, path: str, rule: str, verdict: str) -> None:
-        self.by_path[path] = (rule, verdict)
+    def add(self, path: str, decision: tuple) -> None:
+        self.by_path[path] = max(decision, self.by_path.get(path, ()))
         self.path_lengths.add(len(path))
 
-    def fitting(self, path: str) -> Iterator[tuple[str, str]]:
-        return filter(None, (self.by_path.get(path[:length]) for length in self.path_lengths))
+    def decide(self, path: str) -> tuple:
+        return max(self.by_path.get(path[:length], ()) for length in self.path_lengths)
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge the URLs of a range that is sorted by domain, with rules ahead of URLs."""
+    """Judge the URLs of a range sorted by domain. Rules have no host, and so come first."""
     stack: list[_OpenDomain] = []
     for batch in batches:
         decisions = []
-        columns = (batch[name].to_pylist() for name in ("domain", "path", "rule", "verdict"))
-        for domain, path, rule, verdict in zip(*columns):
+        columns = (batch[name].to_pylist() for name in ("domain", "host", "path", "decision"))
+        for domain, host, path, fields in zip(*columns):
+            decision = tuple(fields.values()) if fields else ()
             while stack and not domain.startswith(stack[-1].domain):
                 stack.pop()
-            if rule is None:
-                fits = (fit for opened in reversed(stack) for fit in opened.fitting(path))
-                decisions.append(max(fits, key=lambda fit: len(fit[0]), default=(None, None)))
+            if host is not None:
+                decisions.append(max([decision, *(each.decide(path) for each in stack)]) or None)
                 continue
             if not stack or stack[-1].domain != domain:
                 stack.append(_OpenDomain(domain))
-            stack[-1].add(path, rule, verdict)
-        judged = batch.filter(batch["rule"].is_null()).select(["id", "host", "path"])
-        for place, name in enumerate(("rule", "verdict")):
-            values = pa.array([decision[place] for decision in decisions], batch[name].type)
-            judged = judged.append_column(name, values)
-        yield judged
+            stack[-1].add(path, decision)
+        place = batch.schema.get_field_index("decision")
+        urls = batch.filter(batch["host"].is_valid())
+        yield urls.set_column(place, "decision", pa.array(decisions, batch[place].type))

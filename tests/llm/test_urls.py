@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import queries, sql
@@ -12,7 +13,8 @@ from tests.support import plan_of, rows, settings
 PAGES = "page_id long, url string"
 
 
-def test_nested_rules_across_ranges_match_brute_force(spark, table):
+@pytest.mark.parametrize("rules_per_host", [1000, 10])
+def test_nested_rules_across_ranges_match_brute_force(spark, table, rules_per_host):
     chance = random.Random(3)
 
     def place() -> tuple[str, str]:
@@ -36,7 +38,10 @@ def test_nested_rules_across_ranges_match_brute_force(spark, table):
         "spark.sql.shuffle.partitions": "17", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"
     }
     with settings(spark, many_ranges):
-        assert rows(judge_urls(pages, table(rules, RULE_SCHEMA), default="review")) == expected
+        stored = table(rules, RULE_SCHEMA)
+        judged = judge_urls(pages, stored, "review", rules_per_host=rules_per_host)
+        assert (plan_of(judged).count("MapInArrow") > 1) == (rules_per_host == 10)
+        assert rows(judged) == expected
 
 
 def test_odd_urls_and_rules(table):
