@@ -12,7 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Contract links from a ``child`` to a smaller ``parent`` into one star per component.
 
     In the result every linked id but the smallest of its component is the child of that smallest.
-    Each round points an id past its smallest parent to that one's, and hands its other links over
+    Each pass points an id past its smallest parent to that one's, and hands its other links over
     to the parents (Liu and Tarjan 2019). Chains halve, and no task gathers an id's children.
     ``links`` is read twice, so materialize it first.
     """

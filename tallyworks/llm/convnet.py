@@ -151,7 +151,7 @@ def _word_evidence(positives: Sequence[np.ndarray], frequency: np.ndarray) -> np
     """Starting values for one embedding dimension: the chance that a word makes a text positive.
 
     Max pooling passes a gradient to one window per filter, so from a random start the few telling
-    words of a long text are seldom found. A few rounds of EM on a noisy-or model point them out.
+    words of a long text are seldom found. A few steps of EM on a noisy-or model point them out.
     """
     distinct = [np.unique(text[text != BLANK]) - 1 for text in positives]
     words = np.concatenate(distinct)

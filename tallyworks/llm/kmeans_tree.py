@@ -6,7 +6,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 
-LLOYD_ROUNDS = 10
+LLOYD_STEPS = 10
 # An inner node is queued as if its best leaf lay so many deviations towards the query.
 OPTIMISM = 2.0
 
@@ -79,14 +79,14 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _kmeans(points: np.ndarray, count: int, chance: np.random.Generator) -> np.ndarray:
-    """At most ``count`` centres, by Lloyd's rounds from k-means++ seeds."""
+    """At most ``count`` centres, by Lloyd's algorithm from k-means++ seeds."""
     seeds, distances = [], np.ones(len(points))
     while len(seeds) < count and 0 < distances.sum() < np.inf:
         seeds.append(points[chance.choice(len(points), p=distances / distances.sum())])
         to_new = ((points - seeds[-1]) ** 2).sum(axis=1)
         distances = np.minimum(distances, to_new) if len(seeds) > 1 else to_new
     centres = np.array(seeds)
-    for _ in range(LLOYD_ROUNDS):
+    for _ in range(LLOYD_STEPS):
         nearest = _nearest(points, centres)
         centres = np.array([points[nearest == at].mean(axis=0) for at in np.unique(nearest)])
     return centres

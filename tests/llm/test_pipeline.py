@@ -20,7 +20,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table, small_dir, t
     planted = table(
         [(8001, story), (8002, story), (8003, f"{story} the end"), (8004, private)], DOCS
     )
-    docs = corpus.unionByName(planted.union(table(ODD_ROWS, DOCS)), allowMissingColumns=True)
+    odd = table([*ODD_ROWS, (8005, " ".join(english.split()[::3] * 2000))], DOCS)
+    docs = corpus.unionByName(planted.union(odd), allowMissingColumns=True)
 
     clashing = dict.fromkeys(
         ("score", "class_id", "spans", "topic", "sampled", "token_ids"), F.lit("x")
@@ -37,7 +38,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table, small_dir, t
 
     assert not {9001, 9002, 9003, 9004} & identified.keys() and identified[8001].lang == "en"
     assert len(identified.keys() & range(200)) >= 198
-    assert unique.keys() & {8001, 8002, 8003, 8004} == {8001, 8004}
+    assert unique.keys() & {8001, 8002, 8003, 8004, 8005} == {8001, 8004, 8005}
     assert redacted.keys() == unique.keys() and "write to [EMAIL]" in redacted[8004].text
     assert all(row.n_chars == len(row.text) for row in redacted.values())
     assert mixed.items() < redacted.items() and 0.4 < len(mixed) / len(redacted) < 0.8
