@@ -1,7 +1,7 @@
 """Tree models on MLlib, and forecasters that fit every series of a table at once.
 
-A forecaster takes the ``history`` of the series: their training rows, with ``steps_ahead``
-counting up to 0 as :func:`~tallyworks.operators.timeseries.features.holdout_split` gives it. It
+A forecaster takes the ``history`` of the series: their training rows, with ``training_points`` and
+``steps_ahead`` as :func:`~tallyworks.operators.timeseries.features.holdout_split` gives them. It
 returns ``predicted`` for each series and ``steps_ahead`` from 1 to the horizon. Spark reduces the
-history to sums of a fixed size per series, and only these are solved in Python.
+history to sums of a bounded size per series, and only these are solved in Python.
 """

@@ -240,6 +240,15 @@ def test_arima_beats_the_training_mean_over_the_first_day(spark, rough_dir):
     assert relative_error(found[found["hours_ahead"] <= 24]) < 0.7
 
 
+def test_residuals_cover_every_model_and_holdout_hour(spark, small_dir):
+    found = power.load_forecast_residuals(spark, small_dir).toPandas()
+    groups = found.groupby(["zone_id", "model"])["residual_mw"]
+    assert set(groups.size()) == {720} and len(groups) == 3 * found["zone_id"].nunique()
+    np.testing.assert_allclose(found["residual_mw"], found["actual_mw"] - found["predicted_mw"])
+    for figure in ("mean", "std", "min", "max"):
+        np.testing.assert_allclose(found[f"{figure}_mw"], groups.transform(figure))
+
+
 def test_last_week_matters_most_to_the_boosted_trees(spark, small_dir):
     ranked = rows(power.load_feature_importance(spark, small_dir), "importance_rank", "feature")
     assert len(ranked) == 11 and ranked[0] == (1, "lag_168")
