@@ -12,7 +12,11 @@ from tallyworks.storage import materialize_and_measure
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], columns: Sequence[str]
+    df: DataFrame,
+    by: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    columns: Sequence[str],
+    around: float | None = None,
 ) -> DataFrame:
     """Add ``<column>_through``, the sum up to each row, and ``<column>_total``, that of its group.
 
@@ -22,6 +26,9 @@ def running_totals(
     evenly filled ranges of the sort order, each range is summed by itself, and a group that
     spans several ranges has the subtotals of the others added. The cut is sampled, so it is
     checkpointed before anything relies on it.
+
+    If only the rows matter at which the first column, a count, passes the share ``around`` of its
+    total, then ranges whose subtotals show them to lie elsewhere are left out before the shuffle.
     """
     ranged, cut = materialize_and_measure(
         df.repartitionByRange(*by, *order_by).withColumn("_range", F.spark_partition_id()),
@@ -38,9 +45,14 @@ def running_totals(
     if cut["last_range"]:
         # Only the first and last group of a range can reach beyond it: two rows per partition.
         carried = F.broadcast(_sums_of_other_ranges(ranged, by, columns))
+        ranged = join_null_safe(ranged, carried, [*by, "_range"], "left")
+        if around is not None:
+            before = F.coalesce(f"{columns[0]}_through", F.lit(0))
+            wanted = around * (F.col(f"{columns[0]}_total") + F.col("_own"))
+            is_near = wanted.between(before - 2, before + F.col("_own") + 2)
+            ranged = ranged.where(F.isnull("_own") | is_near)
         # Hashing would put several ranges into some tasks and none into others.
-        one_range_each = ranged.repartitionById(cut["last_range"] + 1, "_range")
-        ranged = join_null_safe(one_range_each, carried, [*by, "_range"], "left")
+        ranged = ranged.drop("_own").repartitionById(cut["last_range"] + 1, "_range")
         sums = {name: own + F.coalesce(name, F.lit(0)) for name, own in sums.items()}
     return ranged.withColumns(sums).drop("_range")
 
@@ -58,6 +70,7 @@ def _sums_of_other_ranges(
         *by,
         "_range",
         F.count("*").over(every).alias("_parts"),
+        F.col(columns[0]).alias("_own"),
         *[F.sum(name).over(earlier).alias(f"{name}_through") for name in columns],
         *[
             (F.sum(name).over(every) - F.coalesce(name, F.lit(0))).alias(f"{name}_total")

@@ -85,13 +85,15 @@ def frequency_table(
     value: str,
     by: Sequence[str] = (),
     samples: Mapping[Sample, Column] | None = None,
+    around: float | None = None,
     **extras: Column,
 ) -> DataFrame:
     """One row per group and distinct finite ``value``, with counts accumulated in value order.
 
     The columns are ``value``, ``count``, ``count_through`` and ``count_total``. To count several
     samples side by side, give ``samples`` the condition that puts a row into each. ``extras`` are
-    further aggregates of the rows that share a value.
+    further aggregates of the rows that share a value. With ``around``, the table may lack rows
+    and serves for that one quantile only.
     """
     samples = samples or {VALUES: F.lit(True)}
     counts = {sample.count: F.count_if(member) for sample, member in samples.items()}
@@ -102,7 +104,7 @@ def frequency_table(
         .agg(*aliased(counts), *aliased(extras))
         .withColumns(masses)
     )
-    return running_totals(counted, by, ["value"], [*counts, *masses])
+    return running_totals(counted, by, ["value"], [*counts, *masses], around)
 
 
 def describe(
@@ -199,7 +201,8 @@ def trim_by_percentile(
     df: DataFrame, value: str, p: float, by: Sequence[str] = (), inclusive: bool = True
 ) -> DataFrame:
     """Keep the rows below their group's quantile ``p``, and those on it if ``inclusive``."""
-    limits = frequency_table(df, value, by).groupBy(*by).agg(VALUES.quantile(p).alias("_limit"))
+    table = frequency_table(df, value, by, around=p)
+    limits = table.groupBy(*by).agg(VALUES.quantile(p).alias("_limit"))
     number, limit = finite(value), F.col("_limit")
     kept = number <= limit if inclusive else number < limit
     return attach(df, limits, by).where(kept).drop("_limit")

@@ -136,3 +136,12 @@ def test_density_has_every_point_even_far_from_the_data(table):
         -(((grid[:, None] - sample) / width) ** 2) / 2
     ).mean(1) / width / math.tau**0.5
     assert np.array(curve) == approx(np.column_stack([grid, expected]), rel=1e-9, abs=1e-25)
+
+
+@pytest.mark.parametrize("p", [0, 0.25, 0.5, 0.99, 1])
+def test_one_quantile_needs_only_the_ranges_around_it(spark, p):
+    values = spark.range(1000).selectExpr("id * id AS v")
+    with settings(spark, AS_IF_LARGE):
+        table = quantiles.frequency_table(values, "v", around=p)
+        size, found = table.agg(F.count("*"), quantiles.VALUES.quantile(p)).first()
+    assert size < 650 and found == approx(np.quantile(np.arange(1000) ** 2, p))
