@@ -1,6 +1,6 @@
 """Small helpers for naming columns."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name`` behind as many underscores as keep it apart from the ``taken`` ones in any case."""
+    lowered = {each.lower() for each in taken}
+    while name.lower() in lowered:
+        name = f"_{name}"
+    return name
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """Each expression under its key as a name, for ``select`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

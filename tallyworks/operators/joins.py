@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tallyworks.functions.columns import aliased, quoted
+from tallyworks.functions.columns import aliased, quoted, unused_name
 from tallyworks.storage import materialize_and_measure
 
 # The session setting for the largest lookup, in bytes, that is sent to every executor.
@@ -32,8 +32,9 @@ def attach(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inne
     # a column that is then dropped rules that out.
     common = df.select(*on).union(stored.select(*on)).schema
     route = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
-    left, right = (side.withColumn("_route", route) for side in (df, stored))
-    return join_null_safe(left, right.hint("merge"), ["_route", *on], how).drop("_route")
+    name = unused_name("_route", [*df.columns, *stored.columns])
+    left, right = (side.withColumn(name, route) for side in (df, stored))
+    return join_null_safe(left, right.hint("merge"), [name, *on], how).drop(name)
 
 
 def with_group_values(df: DataFrame, by: Sequence[str], **values: Column) -> DataFrame:
@@ -72,7 +73,7 @@ def join_null_safe(df: DataFrame, other: DataFrame, on: Sequence[str], how: str)
     Null-safe keys also give both sides a shuffle of their own, even if one has just been grouped
     by these keys. Only such joins are split for skew.
     """
-    renamed = {key: f"_other_{key}" for key in on}
+    renamed = {key: unused_name(f"_other_{key}", [*df.columns, *other.columns]) for key in on}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
     return df.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
