@@ -20,6 +20,7 @@ from tallyworks.llm.expressions import uniform_draw
 from tallyworks.llm.kmeans_tree import KMeansTree
 from tallyworks.operators.joins import attach
 from tallyworks.operators.ordering import top_k
+from tallyworks.operators.reshape import deal_out
 from tallyworks.sources.tables import literal_table
 from tallyworks.storage import materialize, materialize_and_measure
 
@@ -211,7 +212,7 @@ def _probes(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> Data
         return [[[*stops(query)] for query in _matrix(part, tree.centres.shape[1])]]
 
     schema = "stops array<struct<first: long, last: long, leaves: array<int>>>"
-    routed = with_computed(queries, F.col("vector"), schema, tours, slice_rows=256)
+    routed = with_computed(deal_out(queries, "id"), F.col("vector"), schema, tours, slice_rows=256)
     return routed.select("id", "vector", F.inline("stops")).select(
         "id", "vector", "leaves", F.explode(F.sequence("first", "last")).alias("shard")
     )
