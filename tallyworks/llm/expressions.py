@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import ColumnOrName
+from tallyworks.functions.columns import ColumnOrName, unused_name
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -56,6 +56,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 def with_fields(df: DataFrame, struct: Column, names: Iterable[str]) -> DataFrame:
     """Add the named fields of ``struct`` as columns, replacing columns of the same names."""
-    holder = "_" * (1 + max(map(len, df.columns)))
+    holder = unused_name("_fields", df.columns)
     fields = {name: F.col(holder)[name] for name in names}
     return df.withColumn(holder, struct).withColumns(fields).drop(holder)

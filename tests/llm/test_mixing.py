@@ -63,11 +63,12 @@ def test_contradicting_marginals_favour_the_last(table, caplog):
     assert "cannot all be met" in caplog.text
 
 
-def test_odd_rows_clashing_columns_and_empty_tables(table):
+def test_odd_rows_clashing_columns_and_empty_tables(table, any_size):
     records = [
         (None, None, None, None, None), (1, "web", "en", "a", -5), *[(2, "web", "en", "a", 9)] * 2
     ]
-    docs = table(records, SCHEMA).withColumns({"probability": F.lit("old"), "sampled": F.lit(3)})
+    clashing = ("probability", "Sampled", "_route", "_other_lang")
+    docs = table(records, SCHEMA).withColumns(dict.fromkeys(clashing, F.lit("old")))
     assert rows(mix_to_targets(docs, BALANCED_MIX, 1), "doc_id", "probability", "sampled") == [
         (None, 0, False), (1, 1, True), (2, 1, True), (2, 1, True)
     ]

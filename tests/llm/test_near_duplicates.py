@@ -113,6 +113,13 @@ def test_odd_rows_clashing_columns_and_empty_tables(table):
     assert near_duplicate_classes(table([], DOCS)).collect() == []
 
 
+def test_long_texts_are_compared_to_their_end(table):
+    start, end = invented_text(1, 40_000), invented_text(2, 40_000)
+    texts = [f"{start} {end}", f"{start} {invented_text(3, 40_000)}", f"new {start[999:]} {end}"]
+    found = near_duplicate_classes(table([*enumerate(texts)], DOCS))
+    assert rows(found) == [(0, 0), (1, 1), (2, 0)]
+
+
 def test_a_long_shuffled_chain_becomes_one_star(table):
     ids = random.Random(0).sample(range(60), 60)
     links = [(max(pair), min(pair)) for pair in zip(ids, ids[1:])] + [(101, 100)]

@@ -20,8 +20,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table, small_dir, t
     planted = table(
         [(8001, story), (8002, story), (8003, f"{story} the end"), (8004, private)], DOCS
     )
-    odd = table([*ODD_ROWS, (8005, " ".join(english.split()[::3] * 2000))], DOCS)
-    docs = corpus.unionByName(planted.union(odd), allowMissingColumns=True)
+    docs = corpus.unionByName(planted.union(table(ODD_ROWS, DOCS)), allowMissingColumns=True)
 
     clashing = dict.fromkeys(
         ("score", "class_id", "spans", "topic", "sampled", "token_ids"), F.lit("x")
@@ -38,7 +37,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table, small_dir, t
 
     assert not {9001, 9002, 9003, 9004} & identified.keys() and identified[8001].lang == "en"
     assert len(identified.keys() & range(200)) >= 198
-    assert unique.keys() & {8001, 8002, 8003, 8004, 8005} == {8001, 8004, 8005}
+    assert unique.keys() & {8001, 8002, 8003, 8004} == {8001, 8004}
     assert redacted.keys() == unique.keys() and "write to [EMAIL]" in redacted[8004].text
     assert all(row.n_chars == len(row.text) for row in redacted.values())
     assert mixed.items() < redacted.items() and 0.4 < len(mixed) / len(redacted) < 0.8
@@ -46,6 +45,16 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table, small_dir, t
     assert rows(decoded, "doc_id", "text") == rows(kept["mixing"], "doc_id", "text")
 
 
+def test_no_stage_cuts_a_long_text(spark, table, small_dir):
+    texts = [invented_text(key, 60_000, vocabulary=500) for key in range(6)]
+    records = [(key, text, "en", "books", len(text)) for key, text in enumerate(texts)]
+    docs = table(records, documents(spark, small_dir).schema.toDDL())
+    *filtering, encoded = (stage(spark, docs, small_dir) for _, stage in corpus_pipeline.STAGES)
+    for kept in filtering:
+        assert set() < set(rows(kept)) <= set(records)
+    assert rows(encoded, "round_trip") == [(True,)] * len(texts)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     pq.write_table(pa.table({"doc_id": pa.array([], pa.int64())}), tmp_path / "documents.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
