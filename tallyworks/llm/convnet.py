@@ -1,4 +1,8 @@
-"""A convolutional text classifier in NumPy (Kim 2014), on hashed word embeddings."""
+"""A convolutional text classifier in NumPy (Kim 2014), on hashed word embeddings.
+
+A word's embedding is the sum of one vector for the word and one for each of its stems, so what is
+learned about one inflected form carries over to the others (after Bojanowski et al. 2017).
+"""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -7,20 +11,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyworks.llm.batches import slices
-from tallyworks.llm.texts import Characters, Words
+from tallyworks.llm.batches import find, slices
+from tallyworks.llm.texts import Characters, Words, mix
 
 # A long text is convolved this many windows at a time.
 WINDOWS_AT_ONCE = 16_384
-# The embedding of padding and of words that training did not see; it stays zero.
+# Stands for padding, a missing stem and whatever training did not see. Its embedding stays zero.
 BLANK = 0
+# A word starts with evidence only if it is so many standard errors too common in positive texts.
+MIN_LEANING = 2.0
+EVIDENCE_STEPS = 30
 
 
 @dataclass(frozen=True)
 class ConvNetSettings:
-    """The shape of the network and the length of its training."""
+    """The shape of the network and the length of its training.
+
+    The stems of a word are its first letters, for each of ``stem_lengths`` that it reaches.
+    """
 
-    hash_bits: int = 24
+    hash_bits: int = 31
+    stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7)
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
@@ -37,10 +48,23 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def hashed_words(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash bucket of every lower-cased run of letters, and where each text's runs start."""
+def hashed_words(texts: pa.Array, settings: ConvNetSettings) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text as word numbers, and per number the hash buckets of the word and of its stems.
+
+    Words are lower-cased runs of letters. Their numbers start after ``BLANK``.
+    """
     words = Words.of(Characters.of(pc.utf8_lower(texts)).letters_only())
-    return (words.hashes >> np.uint64(64 - bits)).astype(np.int32), words.offsets
+    letters = Characters.of(words.vocabulary)
+    starts, lengths = letters.offsets[:-1], np.diff(letters.offsets)
+    hashes = np.zeros((len(starts) + 1, len(settings.stem_lengths) + 1), np.uint64)
+    hashes[words.codes + 1, 0] = words.hashes
+    stem = np.zeros(len(starts), np.uint64)
+    for length in range(1, max(settings.stem_lengths, default=0) + 1):
+        stem = mix(stem + letters.points.take(starts + length - 1, mode="clip"))
+        if length in settings.stem_lengths:
+            hashes[1:, settings.stem_lengths.index(length) + 1] = stem * (lengths >= length)
+    buckets = (hashes >> np.uint64(64 - settings.hash_bits)).astype(np.int32)
+    return np.split(words.codes + 1, words.offsets[1:-1]), buckets
 
 
 @dataclass
@@ -51,7 +75,7 @@ class ConvNet:
     shape (filter, word in window, dimension), with zeros beyond each filter's width.
     """
 
-    hash_bits: int
+    settings: ConvNetSettings
     buckets: np.ndarray
     embeddings: np.ndarray
     filters: np.ndarray
@@ -61,8 +85,8 @@ class ConvNet:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to belong to the positive class."""
-        buckets, offsets = hashed_words(texts, self.hash_bits)
-        _, pooled = self.pool(np.split(self.rows_of(buckets), offsets[1:-1]))
+        numbered, buckets = hashed_words(texts, self.settings)
+        _, pooled = self.pool(numbered, self.embed(self.rows_of(buckets)))
         return sigmoid((pooled.astype(np.float64) * self.weights).sum(axis=1) + self.bias)
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
@@ -70,17 +94,23 @@ class ConvNet:
         distinct, which = np.unique(buckets, return_inverse=True)
         place = np.searchsorted(self.buckets, distinct)
         is_known = np.append(self.buckets, -1)[place] == distinct
-        return np.where(is_known, place + 1, BLANK).astype(np.int32)[which]
+        return np.where(is_known, place + 1, BLANK).astype(np.int32)[which.reshape(buckets.shape)]
+
+    def embed(self, rows: np.ndarray) -> np.ndarray:
+        """The vector of each word, given the rows of the word and of its stems."""
+        return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 
-    def pool(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text of embedding rows and per filter: the strongest window, and its response."""
+    def pool(
+        self, texts: Sequence[np.ndarray], vectors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per text of places in ``vectors`` and per filter: the strongest window, and its peak."""
         count, span, _ = self.filters.shape
         flat = self.filters.reshape(count, -1)
         strongest = np.zeros((len(texts), count, span), np.int32)
         peaks = np.full((len(texts), count), -np.inf, np.float32)
-        for text, rows in enumerate(texts):
-            for windows in _windows(rows, span):
-                responses = flat @ self.embeddings.take(windows, axis=0).reshape(len(windows), -1).T
+        for text, words in enumerate(texts):
+            for windows in _windows(words, span):
+                responses = flat @ vectors.take(windows, axis=0).reshape(len(windows), -1).T
                 best = responses.argmax(axis=1)
                 highest = responses[np.arange(count), best]
                 is_higher = highest > peaks[text]
@@ -89,9 +119,9 @@ class ConvNet:
         return strongest, np.maximum(peaks + self.filter_bias, 0)
 
 
-def _windows(rows: np.ndarray, span: int) -> Iterator[np.ndarray]:
+def _windows(words: np.ndarray, span: int) -> Iterator[np.ndarray]:
     """The window that starts at each word, and a blank one, in parts of bounded size."""
-    padded, size = np.concatenate([rows, np.full(span, BLANK, np.int32)]), len(rows) + 1
+    padded, size = np.concatenate([words, np.full(span, BLANK, np.int32)]), len(words) + 1
     for first in range(0, size, WINDOWS_AT_ONCE):
         starts = np.arange(first, min(first + WINDOWS_AT_ONCE, size))
         yield padded[starts[:, None] + np.arange(span)]
@@ -100,29 +130,21 @@ def _windows(rows: np.ndarray, span: int) -> Iterator[np.ndarray]:
 def train_convnet(positive: pa.Array, negative: pa.Array, settings: ConvNetSettings) -> ConvNet:
     """Fit all layers to the logistic loss by AdaGrad. The same texts give the same network."""
     chance = np.random.default_rng(settings.seed)
-    texts = []
-    for side in (positive, negative):
-        for part in slices(side):
-            buckets, offsets = hashed_words(side[part], settings.hash_bits)
-            texts += np.split(buckets, offsets[1:-1])
+    texts, buckets = _numbered([positive, negative], settings)
     labels = np.arange(len(texts)) < len(positive)
-    buckets, frequency = np.unique(np.concatenate([*map(np.unique, texts)]), return_counts=True)
-    net = _untrained(buckets[frequency > 1], settings, chance)
-    lookup = np.zeros(1 << settings.hash_bits, np.int32)
-    lookup[net.buckets] = np.arange(1, len(net.buckets) + 1)
-    texts = [lookup[text] for text in texts]
-    net.embeddings[1:, 0] = _word_evidence(texts[: len(positive)], frequency[frequency > 1])
+    learned, frequency = _in_several_texts(texts, buckets)
+    net = _untrained(learned, settings, chance)
+    word_rows = np.column_stack([net.rows_of(column) for column in buckets.T])
+    net.embeddings[1:, 0] = _evidence(texts[: len(positive)], word_rows, frequency, labels.mean())
+    telling = net.embeddings[word_rows, 0].sum(axis=1)
 
     dense = (net.filters, net.filter_bias, net.weights, net.bias)
     squares = [np.full_like(values, 1e-3) for values in dense]
     embedding_squares = np.full_like(net.embeddings, 1e-1)
     in_width = net.filters != 0
     for batch in _batches(len(texts), settings, chance):
-        thinned = [
-            np.where(chance.random(len(texts[text])) < settings.word_dropout, BLANK, texts[text])
-            for text in batch
-        ]
-        rows, to_embeddings, *to_dense = _gradients(net, thinned, labels[batch])
+        thinned = [_thinned(texts[text], telling, settings.word_dropout, chance) for text in batch]
+        rows, to_embeddings, *to_dense = _gradients(net, word_rows, thinned, labels[batch])
         to_dense[0] *= in_width
         for values, square, gradient in zip(dense, squares, to_dense):
             square += gradient**2
@@ -134,6 +156,42 @@ def train_convnet(positive: pa.Array, negative: pa.Array, settings: ConvNetSetti
     return net
 
 
+def _numbered(
+    sides: Sequence[pa.Array], settings: ConvNetSettings
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """What ``hashed_words`` gives, for more texts than fit into one slice."""
+    texts, known = [], np.zeros((1, len(settings.stem_lengths) + 1), np.int32)
+    for side in sides:
+        for part in slices(side):
+            numbered, buckets = hashed_words(side[part], settings)
+            numbers = find(known[:, 0], buckets[:, 0]).copy()
+            is_new = numbers < 0
+            numbers[is_new] = len(known) + np.arange(is_new.sum())
+            known = np.concatenate([known, buckets[is_new]])
+            texts += [numbers[text] for text in numbered]
+    return texts, known
+
+
+def _in_several_texts(
+    texts: Sequence[np.ndarray], buckets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hash buckets that more than one text uses, and how many texts use each."""
+    found = []
+    for column in buckets.T:
+        used = np.concatenate([_distinct(column[text]) for text in texts])
+        distinct, frequency = np.unique(used, return_counts=True)
+        found.append((distinct[frequency > 1], frequency[frequency > 1]))
+    shared, frequency = map(np.concatenate, zip(*found))
+    distinct, which = np.unique(shared, return_inverse=True)
+    return distinct, np.bincount(which, frequency)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted values other than ``BLANK``, each once."""
+    ordered = np.sort(values, axis=None)
+    return ordered[np.diff(ordered, prepend=BLANK) > 0]
+
+
 def _untrained(
     buckets: np.ndarray, settings: ConvNetSettings, chance: np.random.Generator
 ) -> ConvNet:
@@ -144,26 +202,47 @@ def _untrained(
     filters = chance.normal(0, 0.3, (len(widths), widths.max(), settings.dimensions))
     filters[:, :, 0] = 1 / np.sqrt(widths)[:, None]
     layers = embeddings, filters * in_width, np.zeros(len(widths)), np.full(len(widths), 0.3), [-2]
-    return ConvNet(settings.hash_bits, buckets, *(np.asarray(each, np.float32) for each in layers))
+    return ConvNet(settings, buckets, *(np.asarray(each, np.float32) for each in layers))
 
 
-def _word_evidence(positives: Sequence[np.ndarray], frequency: np.ndarray) -> np.ndarray:
-    """Starting values for one embedding dimension: the chance that a word makes a text positive.
+def _evidence(
+    positives: Sequence[np.ndarray], word_rows: np.ndarray, frequency: np.ndarray, share: float
+) -> np.ndarray:
+    """Starting values for one dimension: the chance that a word or stem makes a text positive.
 
     Max pooling passes a gradient to one window per filter, so from a random start the few telling
     words of a long text are seldom found. A few steps of EM on a noisy-or model point them out.
+    It starts from those that lean to the positive texts, which make up ``share`` of all.
     """
-    distinct = [np.unique(text[text != BLANK]) - 1 for text in positives]
-    words = np.concatenate(distinct)
+    distinct = [_distinct(word_rows[text]) - 1 for text in positives]
+    in_positives = np.zeros(len(frequency))
+    for own in distinct:
+        in_positives[own] += 1
+    leaning = (in_positives - share * frequency) / np.sqrt(frequency * share * (1 - share))
+    distinct = [own[leaning[own] > MIN_LEANING] for own in distinct]
+    rows = np.concatenate(distinct)
     texts = np.repeat(np.arange(len(distinct)), [*map(len, distinct)])
     evidence = np.full(len(frequency), 1e-3)
-    for _ in range(30):
-        unexplained = np.bincount(texts, np.log1p(-evidence[words]), len(distinct))
-        credit = evidence[words] / (1 - 0.99 * np.exp(unexplained))[texts]
-        evidence = np.bincount(words, credit, len(frequency)) / (frequency + 2)
+    for _ in range(EVIDENCE_STEPS):
+        unexplained = np.bincount(texts, np.log1p(-evidence[rows]), len(distinct))
+        credit = evidence[rows] / (1 - 0.99 * np.exp(unexplained))[texts]
+        evidence = np.bincount(rows, credit, len(frequency)) / (frequency + 2)
     return evidence
 
 
+def _thinned(
+    words: np.ndarray, telling: np.ndarray, share: float, chance: np.random.Generator
+) -> np.ndarray:
+    """Blank a random ``share`` of the words, but leave one that is ``telling``.
+
+    A positive text that lost all such words would teach the network to blame its harmless ones.
+    """
+    draws = chance.random(len(words))
+    strength = telling[words] * draws
+    is_spared = (strength > 0) & (strength == strength.max(initial=0))
+    return np.where((draws >= share) | is_spared, words, BLANK)
+
+
 def _batches(
     size: int, settings: ConvNetSettings, chance: np.random.Generator
 ) -> Iterator[np.ndarray]:
@@ -172,13 +251,18 @@ def _batches(
         yield from np.array_split(chance.permutation(size), per_epoch)
 
 
-def _gradients(net: ConvNet, texts: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
+def _gradients(
+    net: ConvNet, word_rows: np.ndarray, texts: Sequence[np.ndarray], labels: np.ndarray
+) -> list[np.ndarray]:
     """The embedding rows in play, and the mean loss's gradient for them and each later layer."""
-    windows, pooled = net.pool(texts)
+    words, places = np.unique(np.concatenate([[BLANK], *texts]), return_inverse=True)
+    vectors = net.embed(word_rows[words])
+    windows, pooled = net.pool(np.split(places[1:], np.cumsum([*map(len, texts)])[:-1]), vectors)
     error = (sigmoid(pooled @ net.weights + net.bias) - labels) / len(texts)
     to_peaks = error[:, None] * net.weights * (pooled > 0)
-    rows, which = np.unique(windows, return_inverse=True)
-    to_embeddings = np.zeros((len(rows), net.embeddings.shape[1]), np.float32)
-    np.add.at(to_embeddings, which.reshape(windows.shape), to_peaks[:, :, None, None] * net.filters)
-    to_filters = np.einsum("tf,tfwd->fwd", to_peaks, net.embeddings[windows])
+    to_words = to_peaks[:, :, None, None] * net.filters
+    rows, which = np.unique(word_rows[words[windows]], return_inverse=True)
+    to_embeddings = np.zeros((len(rows), vectors.shape[1]), np.float32)
+    np.add.at(to_embeddings, which.reshape(*windows.shape, -1), to_words[:, :, :, None])
+    to_filters = np.einsum("tf,tfwd->fwd", to_peaks, vectors[windows])
     return [rows, to_embeddings, to_filters, to_peaks.sum(axis=0), error @ pooled, error.sum()]

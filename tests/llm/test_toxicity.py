@@ -62,6 +62,21 @@ def test_wide_filters_learn_a_phrase_of_harmless_words():
     assert net.probabilities(texts("lost get", range(200, 250))).max() < 0.3
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem():
+    def texts(stem: str, seeds: range) -> pa.Array:
+        return pa.array([f"{invented_text(s, 30, 300)} {stem}{invented_text(s, 1)}" for s in seeds])
+
+    sides = texts("grumble", range(60)), texts("garden", range(60, 200))
+    net = convnet.train_convnet(*sides, convnet.ConvNetSettings())
+    assert net.probabilities(texts("Grumble", range(200, 250))).min() > 0.7
+    assert net.probabilities(texts("garden", range(200, 250))).max() < 0.3
+
+
+def test_training_texts_without_a_letter_give_one_score_to_all():
+    net = convnet.train_convnet(pa.array(["12 !"]), pa.array(["34"]), convnet.ConvNetSettings())
+    assert net.probabilities(pa.array(["any words", None])) == pytest.approx(0.5, abs=0.05)
+
+
 def test_odd_rows_clashing_columns_and_empty_tables(table, model):
     scored = score_toxicity(table(ODD_ROWS, DOCS).withColumn("score", F.lit("old")), model)
     scores = rows(scored, "doc_id", "score")
