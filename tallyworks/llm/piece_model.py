@@ -17,7 +17,7 @@ UNIGRAM, BPE = 1, 2
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The spelling, score and type of each piece by id, and how the model treats white space."""
+    """The spelling, score and type of each piece by id, and how the model normalises text."""
 
     pieces: tuple[str, ...]
     scores: tuple[float, ...]
@@ -25,26 +25,30 @@ class PieceModel:
     is_bpe: bool
     add_dummy_prefix: bool
     remove_extra_whitespaces: bool
+    character_map: bytes
 
 
 def read_piece_model(path: str | None = None) -> PieceModel:
     """The unigram or BPE model in a local file, by default the one in ``TOKENIZER_DIR``.
 
-    Models without byte fallback are refused, as are those with a character map, with user-defined
-    or unused pieces, or with white space that is unescaped or ends a piece.
+    Models with user-defined or unused pieces are refused, as are those with white space that is
+    unescaped or ends a piece.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     fields = list(_fields(Path(path).read_bytes()))
     entries = [dict(_fields(value)) for number, value in fields if number == 1]
-    trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
+    trainer, normalizer = (
+        dict(_fields(b"".join(value for number, value in fields if number == section)))
+        for section in (2, 3)
+    )
     model_type, space_is_suffix = trainer.get(3, UNIGRAM), trainer.get(24, False)
     character_map, escapes_spaces = normalizer.get(2, b""), normalizer.get(5, True)
     types = tuple(entry.get(3, NORMAL) for entry in entries)
     if model_type not in (UNIGRAM, BPE) or not {NORMAL, UNKNOWN, CONTROL, BYTE} >= set(types):
         raise InputError(f"{path} has a model type or piece types that are not supported.")
-    if types.count(BYTE) != 256:
-        raise InputError(f"{path} has no byte fallback.")
-    if character_map or space_is_suffix or not escapes_spaces:
+    if types.count(BYTE) not in (0, 256) or UNKNOWN not in types:
+        raise InputError(f"{path} lacks the unknown piece or some of the byte pieces.")
+    if space_is_suffix or not escapes_spaces:
         raise InputError(f"{path} normalises text in a way that is not supported.")
     return PieceModel(
         pieces=tuple(entry[1].decode() for entry in entries),
@@ -53,6 +57,7 @@ def read_piece_model(path: str | None = None) -> PieceModel:
         is_bpe=model_type == BPE,
         add_dummy_prefix=bool(normalizer.get(3, True)),
         remove_extra_whitespaces=bool(normalizer.get(4, True)),
+        character_map=character_map,
     )
 
 

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import as_lists, offsets_of, with_computed
+from tallyworks.llm.batches import as_lists, offsets_of, owners_of, starts_run, with_computed
 from tallyworks.llm.piece_model import BYTE, CONTROL, NORMAL, PieceModel
 from tallyworks.llm.texts import Characters
 from tallyworks.llm.transducer import SPACE_MARK, PieceTransducer
@@ -27,12 +27,14 @@ def encode_texts(
 
     The ids are those that SentencePiece itself gives, without start and end marks; of equally
     likely unigram segmentations the same one is always taken. With ``verify``, ``round_trip``
-    tells whether the ids decode to the text again. They do not if the model drops extra spaces,
-    or if the text holds the mark that stands for a space.
-
-    A null text has no tokens, like an empty one. Each row is encoded by itself, so repeated rows
-    stay and an empty table gives an empty one. Other columns pass through, unless they have the
-    name of a new column, which replaces them. Nothing is shuffled.
+    tells whether the ids decode to the text again. They do not if the model's normaliser changes
+    the text, if a character is unknown to a model without byte fallback, or if the text holds the
+    mark that stands for a space.
+
+    A null text has no tokens, like an empty one or one of which the character map leaves nothing.
+    Each row is encoded by itself, so repeated rows stay and an empty table gives an empty one.
+    Other columns pass through, unless they have the name of a new column, which replaces them.
+    Nothing is shuffled.
     """
     encoder, decoder = _Encoder(PieceTransducer(model)), _Decoder(model)
 
@@ -65,6 +67,11 @@ class _Encoder:
         self.paths: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        machine = self.machine
+        ids = self._search(machine.character_map.rewrite(texts) if machine.character_map else texts)
+        return ids if machine.byte_ids else _collapse_runs(ids, machine.unknown_id)
+
+    def _search(self, texts: pa.Array) -> pa.ListArray:
         characters = Characters.of(texts)
         is_edge = np.ones(len(characters.points) + 1, bool)
         is_edge[1:-1] = self.machine.may_cut(characters.points)
@@ -93,6 +100,13 @@ class _Encoder:
         return path
 
 
+def _collapse_runs(lists: pa.ListArray, repeated_id: int) -> pa.ListArray:
+    """Within each list, let one ``repeated_id`` stand for a whole run of them."""
+    ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    stays = starts_run(owners_of(offsets), ids) | (ids != repeated_id)
+    return as_lists(offsets_of(stays)[offsets], ids[stays])
+
+
 class _Decoder:
     """The inverse machine, which has one state and an arc from each id to its bytes."""
 

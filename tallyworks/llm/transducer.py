@@ -2,9 +2,9 @@
 
 The machine is a composition of three parts:
 
-* the normaliser, which rewrites white space;
+* the normaliser, which rewrites white space in the output of the model's character map, if any;
 * the lexicon, a trie of the pieces that returns to its root, with a fallback arc that spells an
-  unknown character in bytes;
+  unknown character in bytes, or as the unknown piece if the model has no byte pieces;
 * for BPE models, an acceptor of the pairs of pieces that merging leaves side by side.
 
 Weights are in the tropical semiring: they add along a path, and the lightest path wins. A unigram
@@ -18,7 +18,8 @@ from math import inf
 
 import numpy as np
 
-from tallyworks.llm.piece_model import BYTE, NORMAL, PieceModel
+from tallyworks.llm.character_map import CharacterMap
+from tallyworks.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 from tallyworks.llm.texts import SPACE, code_points
 
 SPACE_MARK = "▁"
@@ -48,8 +49,10 @@ class PieceTransducer:
         self.ids = {piece: number for number, (piece, _, kind) in entries if kind == NORMAL}
         self.costs = {piece: -model.scores[number] for piece, number in self.ids.items()}
         self.byte_ids = {int(piece[3:5], 16): n for n, (piece, _, kind) in entries if kind == BYTE}
+        self.unknown_id = model.types.index(UNKNOWN)
         self.is_bpe = model.is_bpe
         self.fallback_weight = 0.0 if model.is_bpe else max(self.costs.values()) + FALLBACK_PENALTY
+        self.character_map = CharacterMap(model.character_map) if model.character_map else None
         self.normaliser = _normaliser_arcs(model)
         self.trie: dict = {}
         for piece, cost in self.costs.items():
@@ -79,8 +82,10 @@ class PieceTransducer:
         while piece:
             if piece in self.ids:
                 ids.append(self.ids[piece])
-            else:
+            elif self.byte_ids:
                 ids += [self.byte_ids[byte] for byte in piece.encode()]
+            else:
+                ids.append(self.unknown_id)
             _, piece, rest = rest
         return ids
 

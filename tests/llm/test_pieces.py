@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tallyworks.errors import InputError
 from tallyworks.llm import queries
@@ -21,6 +21,8 @@ from tests.support import rows
 # How the model file spells its settings, with enough of their neighbours to find them.
 UNIGRAM_TYPE, BPE_TYPE, WORD_TYPE = (b"\x18%c\x20\x80\xfa" % number for number in (1, 2, 3))
 KEEPS_SPACES, DROPS_SPACES = b"\x18\x01\x20\x00", b"\x18\x01\x20\x01"
+BYTE_PIECE = re.compile(rb"\n\x0f\n\x06<0x[0-9A-F]{2}>\x15\0{4}\x18\x06")
+NO_BYTE_FALLBACK = b"\x12\x03\x98\x02\x00"
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +72,34 @@ def test_a_normaliser_that_drops_extra_spaces(table, model_file, tmp_path, hard_
     )
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_a_normaliser_with_a_character_map(table, model_file, tmp_path, hard_docs, rules):
+    path = Path(variant(model_file, tmp_path, KEEPS_SPACES, DROPS_SPACES))
+    normaliser = SentencePieceNormalizer(
+        rule_name=rules, add_dummy_prefix=True, escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    path.write_bytes(path.read_bytes() + normaliser.serialized_model_proto())
+    library, model = SentencePieceProcessor(model_file=str(path)), read_piece_model(str(path))
+    chance, mapped = random.Random(1), "aeA <ﬁ½Ｗ㍿ｶﾞß´̸̣́가　\t\x01"
+    texts = ["".join(chance.choices(mapped, k=length % 20)) for length in range(900)]
+    docs = [*hard_docs, *enumerate(texts, 2000)]
+    assert model.character_map
+    assert rows(encode_texts(table(docs, DOCS), model), "doc_id", "token_ids") == nulls_first(
+        (key, library.encode(text or "")) for key, text in docs
+    )
+
+
+def test_a_model_without_byte_fallback(table, model_file, tmp_path, hard_docs):
+    path = tmp_path / "variant.model"
+    path.write_bytes(BYTE_PIECE.sub(b"", model_file.read_bytes()) + NO_BYTE_FALLBACK)
+    library, model = SentencePieceProcessor(model_file=str(path)), read_piece_model(str(path))
+    assert library.encode("a\U0001f9ea\n\U0001f9eab").count(library.unk_id()) == 1
+    assert rows(encode_texts(table(hard_docs, DOCS), model), "doc_id", "token_ids") == nulls_first(
+        (key, library.encode(text or "")) for key, text in hard_docs
+    )
+
+
 def test_unigram_paths_are_the_lightest(table, model_file, tmp_path, hard_docs):
     model = read_piece_model(variant(model_file, tmp_path, BPE_TYPE, UNIGRAM_TYPE))
     scores = dict(zip(model.pieces, model.scores))
