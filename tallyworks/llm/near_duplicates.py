@@ -7,6 +7,9 @@
    text. This settles small buckets, and joins a huge group of near copies in linear time.
 3. In a bucket that still holds several classes, the texts outside its main class are tiled with
    all the others. So no link between bucket mates is lost, however large the bucket.
+4. Before a crowded bucket is tiled like that, each text's similarity to the other classes is
+   bounded by the weight that none of them shares. Pages of one template, which are alike but under
+   the threshold, are thereby ruled out in linear time.
 """
 
 from dataclasses import dataclass
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import as_lists, with_computed
 from tallyworks.llm.components import connected_components, first_connected
-from tallyworks.llm.shingles import Shingles, TfIdf, fit_tf_idf
+from tallyworks.llm.shingles import Shingles, TfIdf, fit_tf_idf, private_shares
 from tallyworks.llm.weighted_minhash import band_keys, weighted_jaccard, weighted_minhashes
 from tallyworks.operators.joins import attach, broadcast_if_small
 from tallyworks.storage import materialize, materialize_and_measure
@@ -72,7 +75,8 @@ def near_duplicate_classes(
 
     seats = materialize(_first_seats(members, similarity.block_bytes))
     classes = connected_components(verified(seats))
-    more_links = verified(_remaining_seats(members, seats, classes, similarity.block_bytes))
+    labelled = _labelled(members, seats, classes)
+    more_links = verified(_remaining_seats(labelled, candidates, tf_idf, similarity))
     if not more_links.isEmpty():
         classes = connected_components(classes.unionByName(more_links))
 
@@ -155,35 +159,73 @@ def _first_seats(members: DataFrame, block_bytes: int) -> DataFrame:
     return seated.agg(F.bool_or(F.col("seat") == 0).alias("is_home"))
 
 
-def _remaining_seats(
-    members: DataFrame, seats: DataFrame, classes: DataFrame, block_bytes: int
-) -> DataFrame:
-    """Tiles in which any two bucket mates meet, unless they share a class or have met at home."""
+def _labelled(members: DataFrame, seats: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets, each with its ``home`` tile and its class so far as ``label``."""
     homes = seats.where("is_home").select("id", F.col("tile").alias("home"))
     known = attach(homes, classes.toDF("id", "parent"), ["id"], "left")
     labels = known.select("id", "home", F.coalesce("parent", "id").alias("label"))
-    labelled = attach(members, labels, ["id"])
+    return attach(members, labels, ["id"])
+
+
+def _remaining_seats(
+    labelled: DataFrame, candidates: DataFrame, tf_idf: TfIdf, similarity: Similarity
+) -> DataFrame:
+    """Tiles in which any two bucket mates meet, unless that can add no link between classes.
+
+    Texts with the private shares p and q have a similarity of at most 1 / (1/(1-p) + 1/(1-q) - 1).
+    At the threshold t, a text with p over 1 - t thus has no partner, and the aloof ones, with p
+    over (1 - t) / (1 + t), have none among each other.
+    """
+    labelled = labelled.withColumn("is_aloof", F.lit(False))
+    is_crowded = F.col("other_blocks") > 1
+    plans, found = materialize_and_measure(
+        _plans(labelled, similarity.block_bytes), crowded=F.count_if(is_crowded)
+    )
+    seats = _meetings(labelled, plans.where(~is_crowded))
+    if not found["crowded"]:
+        return seats
+
+    crowded = plans.where(is_crowded).select("bucket")
+    crowd = materialize(attach(labelled, crowded, ["bucket"], "semi"))
+    texts = attach(candidates, crowd.select("id", "label").distinct(), ["id"])
+    bar, private = similarity.threshold - 2 * TOLERANCE, F.col("private")
+    shares = private_shares(texts, tf_idf).where(private <= 1 - bar)
+    hopeful = attach(crowd, shares, ["id"]).withColumn("is_aloof", private > (1 - bar) / (1 + bar))
+    return seats.unionByName(_meetings(hopeful, _plans(hopeful, similarity.block_bytes)))
+
+
+def _plans(labelled: DataFrame, block_bytes: int) -> DataFrame:
+    """Per bucket with texts that have yet to meet: its main part, and the blocks in and outside it.
+
+    The main part is the largest whose texts need not meet each other. That is the class ``main``
+    or, where this is null, all aloof texts.
+    """
     parts = labelled.groupBy("bucket", "label").agg(
         F.sum("cost").alias("cost"),
+        F.sum(F.col("cost") * F.col("is_aloof").cast("int")).alias("aloof_cost"),
         F.min("home").alias("first_home"),
         F.max("home").alias("last_home"),
         F.bit_xor(F.xxhash64("id")).alias("roster"),
     )
+    main_cost = F.greatest(F.max("cost"), F.sum("aloof_cost"))
+    largest_class = F.max_by("label", F.struct("cost", "label"))
     unsettled = parts.groupBy("bucket").agg(
-        F.max_by("label", F.struct("cost", "label")).alias("main"),
-        F.ceil(F.max("cost") / block_bytes).alias("main_blocks"),
-        F.ceil((F.sum("cost") - F.max("cost")) / block_bytes).alias("other_blocks"),
+        F.when(F.max("cost") == main_cost, largest_class).alias("main"),
+        F.ceil(main_cost / block_bytes).alias("main_blocks"),
+        F.ceil((F.sum("cost") - main_cost) / block_bytes).alias("other_blocks"),
         (F.min("first_home") == F.max("last_home")).alias("have_met"),
         F.bit_xor("roster").alias("roster"),
     ).where("other_blocks > 0 AND NOT have_met")
     # Several bands often gather the same texts, and one of those buckets is enough.
-    plans = unsettled.groupBy("roster", "main", "main_blocks", "other_blocks").agg(
+    return unsettled.groupBy("roster", "main", "main_blocks", "other_blocks").agg(
         F.min("bucket").alias("bucket")
     )
 
-    # The blocks of the other classes are numbered first. Each meets every other block.
+
+def _meetings(labelled: DataFrame, plans: DataFrame) -> DataFrame:
+    """The blocks outside a bucket's main part are numbered first. Each meets every other block."""
     main, other = F.col("main_blocks"), F.col("other_blocks")
-    in_main = F.col("label") == F.col("main")
+    in_main = F.coalesce(F.col("label") == F.col("main"), "is_aloof")
     own = F.when(in_main, other + _block(main)).otherwise(_block(other))
     partners = F.sequence(F.lit(0), F.when(in_main, other).otherwise(other + main) - 1)
     meetings = attach(labelled, plans, ["bucket"]).select(

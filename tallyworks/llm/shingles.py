@@ -9,8 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import find, offsets_of, owners_of, runs_of, slices, starts_run
+from tallyworks.llm.batches import (
+    as_lists, find, offsets_of, owners_of, runs_of, slices, starts_run, with_computed,
+)
 from tallyworks.llm.texts import Words
+from tallyworks.operators.joins import attach
 from tallyworks.storage import measure
 
 # A shingle in no more documents than this is rare in a corpus of any size.
@@ -109,3 +112,36 @@ def fit_tf_idf(texts: DataFrame, width: int, rare_share: float) -> TfIdf:
     common = exact.agg(F.sum("documents").alias("n")).where(F.col("n") > floor).toArrow()
     idf = (1 + np.log(documents / common["n"].to_numpy())) / (1 + np.log(documents / floor))
     return TfIdf(width, common["shingle"].to_numpy().view(np.uint64), idf)
+
+
+def private_shares(texts: DataFrame, tf_idf: TfIdf) -> DataFrame:
+    """Per ``id``, the ``private`` share of its ``text``: the weight that no other ``label`` has.
+
+    Common shingles are taken as shared without being looked up, so only rare ones are shuffled and
+    the share is never overstated. An id with several texts gets the least of their shares.
+    """
+
+    def rare_shingles(part: pa.Array) -> list[pa.Array]:
+        shingles = Shingles.of(part, tf_idf.width)
+        weights, owners = tf_idf.weights(shingles), owners_of(shingles.offsets)
+        shares = weights / np.bincount(owners, weights)[owners]
+        is_rare = find(tf_idf.common, shingles.hashes) < 0
+        entries = pa.StructArray.from_arrays(
+            [shingles.hashes[is_rare].view(np.int64), shares[is_rare]], ["shingle", "share"]
+        )
+        return [as_lists(offsets_of(is_rare)[shingles.offsets], entries)]
+
+    schema = "rare array<struct<shingle: long, share: double>>"
+    versions = texts.withColumn("version", F.xxhash64("text"))
+    entries = with_computed(versions, F.col("text"), schema, rare_shingles).select(
+        "id", "version", "label", F.inline_outer("rare")
+    )
+    shared = entries.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("is_shared"))
+    private = F.when(F.col("is_shared").isNull(), F.col("share"))
+    return (
+        attach(entries, shared.where("is_shared"), ["shingle"], "left")
+        .groupBy("id", "version")
+        .agg(F.sum(F.coalesce(private, F.lit(0.0))).alias("private"))
+        .groupBy("id")
+        .agg(F.min("private").alias("private"))
+    )

@@ -16,7 +16,7 @@ from tallyworks.llm import near_duplicates, queries
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.expressions import WORD
 from tallyworks.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from tallyworks.llm.shingles import Shingles, fit_tf_idf
+from tallyworks.llm.shingles import Shingles, fit_tf_idf, private_shares
 from tallyworks.llm.weighted_minhash import weighted_jaccard, weighted_minhashes
 from tests.llm.corpus import DOCS, ODD_ROWS, invented_text, invented_words, nulls_first
 from tests.support import rows
@@ -90,21 +90,46 @@ def test_no_link_is_lost_in_buckets_larger_than_a_block(table, any_size):
     assert rows(found) == classes_by_hand(texts)
 
 
-def test_huge_groups_of_copies_cost_linear_work(table, monkeypatch):
-    base = invented_text(0, 120)
-    texts = [f"{base} copy{key}" for key in range(1500)] + [invented_text(1, 30)] * 1500
-    tiles, verify = [], near_duplicates._verified_links
+@pytest.fixture
+def tiles(monkeypatch) -> list[int]:
+    """Fills with the number of texts in each tile that is verified."""
+    sizes, verify = [], near_duplicates._verified_links
 
     def noting_tiles(candidates, seats, *settings):
-        tiles.extend(row["count"] for row in seats.groupBy("tile").count().collect())
+        sizes.extend(row["count"] for row in seats.groupBy("tile").count().collect())
         return verify(candidates, seats, *settings)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", noting_tiles)
+    return sizes
+
+
+def test_huge_groups_of_copies_cost_linear_work(table, tiles):
+    base = invented_text(0, 120)
+    texts = [f"{base} copy{key}" for key in range(1500)] + [invented_text(1, 30)] * 1500
     found = near_duplicate_classes(table([*enumerate(texts)], DOCS), Similarity(block_rows=50))
     assert rows(found.groupBy("class_id").count()) == [(0, 1500), (1500, 1500)]
     assert sum(tiles) <= 3000 and max(tiles) < 150
 
 
+def test_pages_of_one_template_cost_linear_work_and_keep_their_links(table, tiles):
+    template = invented_text(0, 120)
+    texts = [f"{template} {invented_text(key, 4 + key % 6, 10**12)}" for key in range(1, 401)]
+    texts += [f"{text} again" for text in texts[:12]]
+    found = near_duplicate_classes(table([*enumerate(texts)], DOCS), Similarity(block_rows=10))
+    expected = classes_by_hand(texts)
+    assert rows(found) == expected and len({label for _, label in expected}) == 400
+    assert sum(tiles) < 12 * len(texts)
+
+
+def test_private_shares_count_what_no_other_class_has(table):
+    records = [
+        (1, 1, "a b c d"), (2, 1, "a b e f"), (3, 3, "d g"), (3, 3, "h i"), (4, 4, "f"), (5, 5, ""),
+    ]
+    texts = table(records, "id long, label long, text string")
+    shares = private_shares(texts, fit_tf_idf(texts.select("text"), 1, rare_share=0.01))
+    assert rows(shares) == [(1, 0.75), (2, 0.75), (3, 0.5), (4, 0.0), (5, 0.0)]
+
+
 def test_odd_rows_clashing_columns_and_empty_tables(table):
     docs = [*ODD_ROWS, (9007, "The  very same\nROW"), (9008, ""), (9009, "a row without a key")]
     clashing = table(docs, DOCS).withColumns({"id": F.lit("own"), "class_id": F.lit(0)})
