@@ -1,7 +1,10 @@
 """Classes of near-duplicate documents, by weighted MinHash over TF-IDF shingles.
 
-1. Every text gets a signature by consistent weighted sampling, cut into bands. Texts that agree
-   on a band share a bucket. Exact copies go on as one.
+Two texts are linked if they reach the threshold under either weighting of ``TfIdf``.
+
+1. Every shingle's documents are counted, which rules out texts with too much that no other has.
+   The rest get a signature per weighting by consistent weighted sampling, cut into bands. Texts
+   that agree on a band share a bucket. Exact copies go on as one.
 2. The texts in shared buckets are dealt into tiles of bounded size, bucket mates together as far as
    they fit. A task verifies a tile by exact weighted Jaccard similarity and returns one link per
    text. This settles small buckets, and joins a huge group of near copies in linear time.
@@ -16,18 +19,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import as_lists, with_computed
+from tallyworks.llm.batches import as_lists, owners_of
 from tallyworks.llm.components import connected_components, first_connected
-from tallyworks.llm.shingles import Shingles, TfIdf, fit_tf_idf, private_shares
+from tallyworks.llm.frequencies import with_frequencies
+from tallyworks.llm.shingles import Shingles, TfIdf, map_shingles, private_shares
 from tallyworks.llm.weighted_minhash import band_keys, weighted_jaccard, weighted_minhashes
 from tallyworks.operators.joins import attach, broadcast_if_small
-from tallyworks.storage import materialize, materialize_and_measure
+from tallyworks.storage import materialize, materialize_and_measure, measure
 
 # Rounding must not lose a pair that lies exactly on the threshold.
 TOLERANCE = 1e-9
+# Repeats of a row are restored in runs of this many, so that no array grows with them.
+REPEAT_RUN = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -35,8 +42,9 @@ class Similarity:
     """What makes two texts near duplicates, and how they are searched for.
 
     With the default bands, a pair exactly on the default threshold shares no bucket once in 2,800
-    times, and a pair at 0.9 once in 57 million. ``rare_share`` is explained at ``fit_tf_idf``. A
+    times, and a pair at 0.9 once in 57 million. ``rare_share`` sets the floor of ``TfIdf``. A
     block has about ``block_bytes`` of text and ``block_rows`` texts at most; a tile is two blocks.
+    Shingles are counted in slabs of about ``slab_bytes`` of text.
     """
 
     threshold: float = 0.8
@@ -46,6 +54,7 @@ class Similarity:
     band_samples: int = 5
     block_bytes: int = 2 << 20
     block_rows: int = 512
+    slab_bytes: int = 8 << 20
 
 
 def near_duplicate_classes(
@@ -59,7 +68,7 @@ def near_duplicate_classes(
     gives an empty one, and other columns are not read.
     """
     texts = docs.select(F.col(key).alias("id"), F.make_valid_utf8(text).alias("text"))
-    tf_idf = fit_tf_idf(texts.select("text"), similarity.shingle_words, similarity.rare_share)
+    texts, tf_idf = _counted(texts, similarity)
     signed = materialize(_signed(texts, tf_idf, similarity))
     distinct = materialize(
         signed.where("digest IS NOT NULL")
@@ -67,8 +76,8 @@ def near_duplicate_classes(
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
     members = materialize(_bucket_members(distinct))
-    in_shared_bucket = attach(texts, members.select("id").distinct(), ["id"], "semi")
-    candidates = materialize(in_shared_bucket.distinct())
+    candidates = attach(texts.drop("rows"), members.select("id").distinct(), ["id"], "semi")
+    candidates = candidates.where("text IS NOT NULL")
 
     def verified(seats: DataFrame) -> DataFrame:
         return _verified_links(candidates, seats, tf_idf, similarity.threshold)
@@ -81,9 +90,9 @@ def near_duplicate_classes(
         classes = connected_components(classes.unionByName(more_links))
 
     copied = distinct.where("copies > 1").select("digest", F.col("id").alias("first_copy"))
-    rows = attach(signed.select("id", "digest"), copied, ["digest"], "left")
-    rows = rows.select("id", F.coalesce("first_copy", "id").alias("child"))
-    return attach(rows, classes, ["child"], "left").select(
+    rows = attach(signed.select("id", "rows", "digest"), copied, ["digest"], "left")
+    rows = rows.select("id", "rows", F.coalesce("first_copy", "id").alias("child"))
+    return _repeated(attach(rows, classes, ["child"], "left")).select(
         F.col("id").alias(key), F.coalesce("parent", "child").alias("class_id")
     )
 
@@ -109,25 +118,60 @@ def drop_near_duplicates(
     return kept.unionByName(repeated.dropDuplicates([key, text]))
 
 
+def _counted(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, TfIdf]:
+    """The distinct rows with the frequencies of their shingles, and the weights these stand for.
+
+    No similarity exceeds the share of a text's weight that other rows have too. A text in which
+    that is under the threshold in both weightings has no partner, and is set to null.
+    """
+    size = measure(texts, rows=F.count("*"), text=F.sum(F.octet_length("text") + 1))
+    text_bytes = size["text"] or 0
+    tf_idf = TfIdf.of(similarity.shingle_words, size["rows"], similarity.rare_share, text_bytes)
+
+    def may_have_partner(shingles: Shingles, frequencies: np.ndarray) -> np.ndarray:
+        owners, count = owners_of(shingles.offsets), len(shingles.offsets) - 1
+        shared = [
+            np.bincount(owners, shingles.shares(idf) * (frequencies > 1), count)
+            for idf in tf_idf.idfs(frequencies)
+        ]
+        return np.maximum(*shared) >= similarity.threshold - 2 * TOLERANCE
+
+    slabs = text_bytes // similarity.slab_bytes + 1
+    return materialize(with_frequencies(texts, tf_idf.width, slabs, may_have_partner)), tf_idf
+
+
+def _repeated(df: DataFrame) -> DataFrame:
+    """Each row as often as its column ``rows`` says."""
+    runs = df.withColumn("rows", F.explode(F.sequence("rows", F.lit(1), F.lit(-REPEAT_RUN))))
+    length = F.least("rows", F.lit(REPEAT_RUN))
+    return runs.withColumn("rows", F.explode(F.sequence(F.lit(1), length))).drop("rows")
+
+
 def _signed(texts: DataFrame, tf_idf: TfIdf, similarity: Similarity) -> DataFrame:
     """Per row: its buckets, its cost in a block and, if it is to be compared, its digest."""
 
-    def buckets(part: pa.Array) -> list:
-        shingles = Shingles.of(part, tf_idf.width)
-        samples = similarity.bands * similarity.band_samples
-        signatures = weighted_minhashes(shingles, tf_idf.weights(shingles), samples)
-        keys = band_keys(signatures, similarity.bands).ravel()
-        per_text = as_lists(np.arange(len(part) + 1) * similarity.bands, keys)
+    def buckets(shingles: Shingles, frequencies: np.ndarray) -> list:
+        bands, samples = similarity.bands, similarity.bands * similarity.band_samples
+        keys = np.hstack([
+            band_keys(weighted_minhashes(shingles, shingles.weights(idf), samples), bands)
+            for idf in tf_idf.idfs(frequencies)
+        ])
+        per_text = as_lists(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
         return [per_text, np.diff(shingles.offsets) > 0]
 
-    signed = with_computed(texts, F.col("text"), "buckets array<long>, has_words boolean", buckets)
-    is_compared = F.col("has_words") & F.isnotnull("id")
     least_cost = F.lit(similarity.block_bytes // similarity.block_rows)
-    return signed.select(
+    described = texts.withColumns({
+        "cost": F.greatest(F.octet_length("text"), least_cost),
+        "digest": F.unhex(F.sha2("text", 256)),
+    })
+    schema = "buckets array<long>, has_words boolean"
+    is_compared = F.col("has_words") & F.isnotnull("id")
+    return map_shingles(described, tf_idf.width, schema, buckets).select(
         "id",
-        "buckets",
-        F.greatest(F.octet_length("text"), least_cost).alias("cost"),
-        F.when(is_compared, F.unhex(F.sha2("text", 256))).alias("digest"),
+        "rows",
+        F.array_distinct("buckets").alias("buckets"),
+        "cost",
+        F.when(is_compared, F.col("digest")).alias("digest"),
     )
 
 
@@ -243,7 +287,9 @@ def _verified_links(
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         shingles = Shingles.of(tile["text"].combine_chunks(), tf_idf.width)
-        first = first_connected(weighted_jaccard(shingles, tf_idf) >= threshold - TOLERANCE)
+        idfs = tf_idf.idfs(pc.list_flatten(tile["frequencies"]).to_numpy())
+        best = np.maximum(*(weighted_jaccard(shingles, idf) for idf in idfs))
+        first = first_connected(best >= threshold - TOLERANCE)
         return pa.table({"child": tile["id"], "parent": tile["id"].take(first)})
 
     id_type = candidates.schema["id"].dataType.simpleString()

@@ -1,20 +1,18 @@
 """Word shingles and their TF-IDF weights."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyworks.llm.batches import (
-    as_lists, find, offsets_of, owners_of, runs_of, slices, starts_run, with_computed,
-)
+from tallyworks.llm.batches import as_lists, offsets_of, owners_of, runs_of, slices, starts_run
 from tallyworks.llm.texts import Words
 from tallyworks.operators.joins import attach
-from tallyworks.storage import measure
 
 # A shingle in no more documents than this is rare in a corpus of any size.
 MIN_RARE_DOCUMENTS = 10
@@ -44,104 +42,93 @@ class Shingles:
         sizes = np.bincount(owners[firsts], minlength=len(texts))
         return cls(hashes[firsts], np.diff(firsts, append=len(hashes)), offsets_of(sizes))
 
+    def weights(self, idf: np.ndarray) -> np.ndarray:
+        """Per shingle, ``1 + ln(count)`` times its inverse document frequency."""
+        return (1 + np.log(self.counts)) * idf
+
+    def shares(self, idf: np.ndarray) -> np.ndarray:
+        """Per shingle, its part of the weight of its text."""
+        weights, owners = self.weights(idf), owners_of(self.offsets)
+        return weights / np.bincount(owners, weights)[owners]
+
 
 @dataclass(frozen=True)
 class TfIdf:
-    """The weight of a shingle in a text: ``1 + ln(count)``, times its inverse document frequency.
+    """Two readings of the inverse document frequency, ``1 + ln(documents / frequency)``.
 
-    That is ``1 + ln(documents / those with the shingle)``, scaled so that it is 1 for all rare
-    shingles and less for the ``common`` ones.
+    The exact one discounts boilerplate, however small a share of the documents has it. But it lets
+    the edits in a large group of near copies outweigh the text they share. In the floored one, a
+    shingle in at most ``floor`` documents therefore counts as being in just that many.
     """
 
     width: int
-    common: np.ndarray
-    common_idf: np.ndarray
+    documents: int
+    floor: float
 
-    def idf(self, shingles: Shingles) -> np.ndarray:
-        return np.append(self.common_idf, 1.0)[find(self.common, shingles.hashes)]
+    @classmethod
+    def of(cls, width: int, documents: int, rare_share: float, text_bytes: int = 0) -> "TfIdf":
+        lowest_floor = max(MIN_RARE_DOCUMENTS, text_bytes / MAX_COMMON_SHINGLES)
+        return cls(width, documents, max(rare_share * documents, lowest_floor))
 
-    def weights(self, shingles: Shingles) -> np.ndarray:
-        return (1 + np.log(shingles.counts)) * self.idf(shingles)
+    def idfs(self, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The exact and the floored one of each shingle.
 
+        Scale changes no similarity, and a weight of 1 is the cheapest to sample. Both are thus
+        scaled to 1 for the shingles that just one pair of texts shares.
+        """
 
-def fit_tf_idf(texts: DataFrame, width: int, rare_share: float) -> TfIdf:
-    """Document frequencies over all rows of the one-column table ``texts``.
+        def idf(frequency: np.ndarray | float) -> np.ndarray:
+            return 1 + np.log(self.documents / frequency)
 
-    A shingle in at most ``rare_share`` of the documents counts as being in just that many. Without
-    this floor, the edits in a large group of near copies would outweigh the text they share.
+        exact = idf(frequencies)
+        return exact / idf(2), np.where(frequencies > self.floor, exact / idf(self.floor), 1.0)
 
-    The floor also spares a shuffle of all shingles. A first pass lets every batch keep quiet about
-    half the floor's share, which still leaves each common shingle half the floor in total. A
-    second pass counts those candidates exactly. They are at most twice the shingles over the
-    floor, and the floor is kept high enough to make that ``MAX_COMMON_SHINGLES``.
-    """
-    size = measure(texts.toDF("text"), rows=F.count("*"), text=F.sum(F.octet_length("text") + 1))
-    documents = max(size["rows"], 1)
-    lowest_floor = max(MIN_RARE_DOCUMENTS, (size["text"] or 0) / MAX_COMMON_SHINGLES)
-    floor = max(rare_share * documents, lowest_floor)
-
-    def hashes_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part in slices(batch[0]):
-            yield Shingles.of(batch[0][part], width).hashes.view(np.int64)
-
-    def surpluses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            allowance = floor / 2 * len(batch) / documents
-            hashes = np.concatenate([*hashes_in(batch)])
-            hashes.sort()
-            ahead = hashes[int(allowance) :]
-            frequent = np.unique(ahead[ahead == hashes[: len(ahead)]])
-            counts = hashes.searchsorted(frequent, "right") - hashes.searchsorted(frequent)
-            yield pa.record_batch({"shingle": frequent, "surplus": counts - allowance})
-
-    summed = texts.mapInArrow(surpluses, "shingle long, surplus double").groupBy("shingle")
-    likely = summed.agg(F.sum("surplus").alias("surplus")).where(F.col("surplus") >= floor / 2)
-    candidates = np.sort(likely.select("shingle").toArrow()["shingle"].to_numpy())
-
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(len(candidates) + 1, np.int64)
-        for batch in batches:
-            for hashes in hashes_in(batch):
-                np.add.at(found, find(candidates, hashes), 1)
-        seen = np.flatnonzero(found[:-1])
-        yield pa.record_batch({"shingle": candidates[seen], "documents": found[seen]})
-
-    if not len(candidates):
-        return TfIdf(width, np.zeros(0, np.uint64), np.zeros(0))
-    exact = texts.mapInArrow(counts, "shingle long, documents long").groupBy("shingle")
-    common = exact.agg(F.sum("documents").alias("n")).where(F.col("n") > floor).toArrow()
-    idf = (1 + np.log(documents / common["n"].to_numpy())) / (1 + np.log(documents / floor))
-    return TfIdf(width, common["shingle"].to_numpy().view(np.uint64), idf)
+
+def map_shingles(
+    texts: DataFrame, width: int, schema: str, compute: Callable[[Shingles, np.ndarray], list]
+) -> DataFrame:
+    """Replace ``text`` and ``frequencies`` by the columns of ``schema``, from ``compute``."""
+    kept = texts.drop("text", "frequencies").schema
+    result = StructType([*kept, *StructType.fromDDL(schema)])
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            frequencies = pc.list_flatten(part["frequencies"]).to_numpy()
+            added = compute(Shingles.of(part["text"], width), frequencies)
+            yield pa.record_batch([*part.select(kept.names).columns, *added], names=result.names)
+
+    return texts.mapInArrow(computed, result)
 
 
 def private_shares(texts: DataFrame, tf_idf: TfIdf) -> DataFrame:
     """Per ``id``, the ``private`` share of its ``text``: the weight that no other ``label`` has.
 
-    Common shingles are taken as shared without being looked up, so only rare ones are shuffled and
-    the share is never overstated. An id with several texts gets the least of their shares.
+    Shingles with ``frequencies`` over the floor are taken as shared without being looked up, so
+    only rare ones are shuffled and the share is never overstated. An id gets the least share of
+    any of its texts under either weighting.
     """
 
-    def rare_shingles(part: pa.Array) -> list[pa.Array]:
-        shingles = Shingles.of(part, tf_idf.width)
-        weights, owners = tf_idf.weights(shingles), owners_of(shingles.offsets)
-        shares = weights / np.bincount(owners, weights)[owners]
-        is_rare = find(tf_idf.common, shingles.hashes) < 0
+    def rare_shingles(shingles: Shingles, frequencies: np.ndarray) -> list[pa.Array]:
+        is_rare = frequencies <= tf_idf.floor
+        shares = [shingles.shares(idf)[is_rare] for idf in tf_idf.idfs(frequencies)]
         entries = pa.StructArray.from_arrays(
-            [shingles.hashes[is_rare].view(np.int64), shares[is_rare]], ["shingle", "share"]
+            [shingles.hashes[is_rare].view(np.int64), *shares], ["shingle", "exact", "floored"]
         )
         return [as_lists(offsets_of(is_rare)[shingles.offsets], entries)]
 
-    schema = "rare array<struct<shingle: long, share: double>>"
+    def private(share: str) -> Column:
+        return F.sum(F.coalesce(F.when(F.col("is_shared").isNull(), F.col(share)), F.lit(0.0)))
+
+    schema = "rare array<struct<shingle: long, exact: double, floored: double>>"
     versions = texts.withColumn("version", F.xxhash64("text"))
-    entries = with_computed(versions, F.col("text"), schema, rare_shingles).select(
+    entries = map_shingles(versions, tf_idf.width, schema, rare_shingles).select(
         "id", "version", "label", F.inline_outer("rare")
     )
     shared = entries.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("is_shared"))
-    private = F.when(F.col("is_shared").isNull(), F.col("share"))
     return (
         attach(entries, shared.where("is_shared"), ["shingle"], "left")
         .groupBy("id", "version")
-        .agg(F.sum(F.coalesce(private, F.lit(0.0))).alias("private"))
+        .agg(F.least(private("exact"), private("floored")).alias("private"))
         .groupBy("id")
         .agg(F.min("private").alias("private"))
     )

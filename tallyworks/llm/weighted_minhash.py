@@ -3,7 +3,7 @@
 import numpy as np
 
 from tallyworks.llm.batches import offsets_of, owners_of, runs_of, starts_run
-from tallyworks.llm.shingles import Shingles, TfIdf
+from tallyworks.llm.shingles import Shingles
 from tallyworks.llm.texts import GOLDEN_GAMMA, mix
 
 # The most cells of a text-by-shingle matrix that are held at once.
@@ -58,18 +58,18 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     return mix(signatures).reshape(len(signatures), bands, -1).sum(axis=2).view(np.int64)
 
 
-def weighted_jaccard(shingles: Shingles, tf_idf: TfIdf) -> np.ndarray:
+def weighted_jaccard(shingles: Shingles, idf: np.ndarray) -> np.ndarray:
     """Between the texts of a bounded tile: the sum of the smaller weights over that of the larger.
 
     A weight is split into what the first, second and later occurrences add. Two texts share the
     occurrences up to the smaller count, so the sums of smaller weights are a matrix product.
     """
     texts, owners = len(shingles.offsets) - 1, owners_of(shingles.offsets)
-    totals = np.bincount(owners, tf_idf.weights(shingles), texts)
+    totals = np.bincount(owners, shingles.weights(idf), texts)
     bounds = offsets_of(shingles.counts)
     entry = owners_of(bounds)
     earlier = np.arange(len(entry)) - bounds[entry]
-    gains = tf_idf.idf(shingles)[entry] * np.where(earlier, np.log1p(1 / np.maximum(earlier, 1)), 1)
+    gains = idf[entry] * np.where(earlier, np.log1p(1 / np.maximum(earlier, 1)), 1)
 
     occurrences = shingles.hashes[entry] + earlier.view(np.uint64)
     order = np.argsort(occurrences)

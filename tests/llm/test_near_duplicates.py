@@ -15,20 +15,21 @@ from pyspark.sql import functions as F
 from tallyworks.llm import near_duplicates, queries
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.expressions import WORD
+from tallyworks.llm.frequencies import with_frequencies
 from tallyworks.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from tallyworks.llm.shingles import Shingles, fit_tf_idf, private_shares
+from tallyworks.llm.shingles import Shingles, TfIdf, private_shares
 from tallyworks.llm.weighted_minhash import weighted_jaccard, weighted_minhashes
 from tests.llm.corpus import DOCS, ODD_ROWS, invented_text, invented_words, nulls_first
 from tests.support import rows
 
 
-def weights_by_hand(texts: list[str]) -> list[dict]:
+def weights_by_hand(texts: list[str], floored: bool) -> list[dict]:
     counts = []
     for text in texts:
         words = re.findall(WORD, text.lower())
         counts.append(Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))))
     frequency = Counter(shingle for own in counts for shingle in own)
-    floor = max(10, 0.01 * len(texts))
+    floor = max(10, 0.01 * len(texts)) if floored else 1
     idf = {shingle: 1 + math.log(len(texts) / max(n, floor)) for shingle, n in frequency.items()}
     return [{each: (1 + math.log(n)) * idf[each] for each, n in own.items()} for own in counts]
 
@@ -39,9 +40,11 @@ def similarity_by_hand(a: dict, b: dict) -> float:
 
 
 def classes_by_hand(texts: list[str]) -> list[tuple[int, int]]:
-    weights, classes = weights_by_hand(texts), list(range(len(texts)))
+    weightings = [weights_by_hand(texts, floored) for floored in (False, True)]
+    classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if classes[a] != classes[b] and similarity_by_hand(weights[a], weights[b]) >= 0.8 - 1e-9:
+        similarities = (similarity_by_hand(weights[a], weights[b]) for weights in weightings)
+        if classes[a] != classes[b] and max(similarities) >= 0.8 - 1e-9:
             low, high = sorted((classes[a], classes[b]))
             classes = [low if label == high else label for label in classes]
     return [*enumerate(classes)]
@@ -54,15 +57,47 @@ def edited(words: list[str], edits: int, chance: random.Random) -> list[str]:
     return copy
 
 
+def counted(texts, width: int, slabs: int):
+    return with_frequencies(texts, width, slabs, lambda own, _: np.diff(own.offsets) >= 0)
+
+
 def test_weights_and_similarities_match_plain_python(table):
     texts = [
         f"{invented_text(seed, 60, vocabulary=3)} All rights reserved by us" for seed in range(40)
     ]
-    tf_idf = fit_tf_idf(table([*zip(texts)], "text string").repartition(3), 5, rare_share=0.01)
-    weights = weights_by_hand(texts)
-    expected = [[similarity_by_hand(a, b) for b in weights] for a in weights]
-    assert len(tf_idf.common) > 1
-    np.testing.assert_allclose(weighted_jaccard(Shingles.of(pa.array(texts), 5), tf_idf), expected)
+    found = counted(table([*enumerate(texts)], "id long, text string").repartition(3), 5, 3)
+    frequencies = np.concatenate([row["frequencies"] for row in sorted(found.collect())])
+    shingles, idfs = Shingles.of(pa.array(texts), 5), TfIdf.of(5, 40, 0.01).idfs(frequencies)
+    for idf, floored in zip(idfs, (False, True), strict=True):
+        weights = weights_by_hand(texts, floored)
+        expected = [[similarity_by_hand(a, b) for b in weights] for a in weights]
+        assert len(np.unique(shingles.hashes[idf < 1])) > 1
+        np.testing.assert_allclose(weighted_jaccard(shingles, idf), expected)
+
+
+@pytest.mark.parametrize("slabs", [1, 50])
+def test_frequencies_count_every_row_once(table, slabs):
+    records = [(1, "a a b"), (1, "a a b"), (None, "a c"), (2, "A c d"), (3, None), (4, " ")]
+    found = counted(table(records, "id long, text string"), 1, slabs).collect()
+    assert {row["id"]: (row["rows"], sorted(row["frequencies"])) for row in found} == {
+        1: (2, [2, 4]), None: (1, [2, 4]), 2: (1, [1, 2, 4]), 3: (1, []), 4: (1, []),
+    }
+
+
+def test_boilerplate_in_under_a_percent_of_the_documents_is_discounted(table):
+    article, footers = invented_text(0, 400), [invented_text(seed, 60) for seed in (1, 2)]
+    texts = [f"{article} {footer}" for footer in footers]
+    texts += [f"{invented_text(seed, 40)} {footers[seed % 2]}" for seed in range(3, 49)]
+    texts += [invented_text(seed, 6) for seed in range(49, 3000)]
+    found = near_duplicate_classes(table([*enumerate(texts)], DOCS))
+    assert rows(found.where("doc_id != class_id")) == [(1, 0)]
+
+
+def test_every_repeat_of_a_row_is_returned(table, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "REPEAT_RUN", 3)
+    records = [(1, "a b")] * 7 + [(2, "a b")] * 3 + [(3, None)] * 2
+    found = near_duplicate_classes(table(records, DOCS))
+    assert rows(found) == [(1, 1)] * 7 + [(2, 1)] * 3 + [(3, 3)] * 2
 
 
 def test_samples_agree_as_often_as_the_weighted_similarity_says():
@@ -126,7 +161,8 @@ def test_private_shares_count_what_no_other_class_has(table):
         (1, 1, "a b c d"), (2, 1, "a b e f"), (3, 3, "d g"), (3, 3, "h i"), (4, 4, "f"), (5, 5, ""),
     ]
     texts = table(records, "id long, label long, text string")
-    shares = private_shares(texts, fit_tf_idf(texts.select("text"), 1, rare_share=0.01))
+    texts = counted(texts.drop("label"), 1, 2).join(texts, ["id", "text"])
+    shares = private_shares(texts, TfIdf.of(1, len(records), rare_share=0.01))
     assert rows(shares) == [(1, 0.75), (2, 0.75), (3, 0.5), (4, 0.0), (5, 0.0)]
 
 
