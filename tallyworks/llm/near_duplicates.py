@@ -125,8 +125,7 @@ def _counted(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, TfIdf
     that is under the threshold in both weightings has no partner, and is set to null.
     """
     size = measure(texts, rows=F.count("*"), text=F.sum(F.octet_length("text") + 1))
-    text_bytes = size["text"] or 0
-    tf_idf = TfIdf.of(similarity.shingle_words, size["rows"], similarity.rare_share, text_bytes)
+    tf_idf = TfIdf.of(similarity.shingle_words, size["rows"], similarity.rare_share)
 
     def may_have_partner(shingles: Shingles, frequencies: np.ndarray) -> np.ndarray:
         owners, count = owners_of(shingles.offsets), len(shingles.offsets) - 1
@@ -136,7 +135,7 @@ def _counted(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, TfIdf
         ]
         return np.maximum(*shared) >= similarity.threshold - 2 * TOLERANCE
 
-    slabs = text_bytes // similarity.slab_bytes + 1
+    slabs = (size["text"] or 0) // similarity.slab_bytes + 1
     return materialize(with_frequencies(texts, tf_idf.width, slabs, may_have_partner)), tf_idf
 
 

@@ -16,8 +16,6 @@ from tallyworks.operators.joins import attach
 
 # A shingle in no more documents than this is rare in a corpus of any size.
 MIN_RARE_DOCUMENTS = 10
-# The most shingles that are counted exactly and sent to every task.
-MAX_COMMON_SHINGLES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -66,9 +64,8 @@ class TfIdf:
     floor: float
 
     @classmethod
-    def of(cls, width: int, documents: int, rare_share: float, text_bytes: int = 0) -> "TfIdf":
-        lowest_floor = max(MIN_RARE_DOCUMENTS, text_bytes / MAX_COMMON_SHINGLES)
-        return cls(width, documents, max(rare_share * documents, lowest_floor))
+    def of(cls, width: int, documents: int, rare_share: float) -> "TfIdf":
+        return cls(width, documents, max(rare_share * documents, MIN_RARE_DOCUMENTS))
 
     def idfs(self, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The exact and the floored one of each shingle.

@@ -93,6 +93,13 @@ def test_boilerplate_in_under_a_percent_of_the_documents_is_discounted(table):
     assert rows(found.where("doc_id != class_id")) == [(1, 0)]
 
 
+def test_links_do_not_depend_on_the_bytes_of_unrelated_documents(spark, table):
+    template = invented_text(0, 120)
+    pages = table([(key, f"{template} {invented_text(key, 14)}") for key in range(1, 13)], DOCS)
+    bulky = spark.range(100, 150).select("id", F.repeat(F.col("id").cast("string"), 350_000))
+    assert rows(near_duplicate_classes(pages.union(bulky)).where("doc_id != class_id")) == []
+
+
 def test_every_repeat_of_a_row_is_returned(table, monkeypatch):
     monkeypatch.setattr(near_duplicates, "REPEAT_RUN", 3)
     records = [(1, "a b")] * 7 + [(2, "a b")] * 3 + [(3, None)] * 2
