@@ -5,7 +5,7 @@ the second step see only two related languages each, and so learn just what tell
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,7 @@ FAMILIES = {
     "austronesian": "id jv ms su tl",
 }
 
+LETTER = r"\p{L}"
 LONGEST_GRAM = 4
 FEATURE_BITS = 14
 # Knuth's multiplier for hashing 32-bit values.
@@ -84,11 +85,15 @@ def fit_languages(
     """Train on a ``sample`` of the whole texts that have a ``language``, evenly over languages.
 
     Copies of a text are learned from once, and texts without a letter not at all. A code like
-    ``pt-BR`` belongs to the family of ``pt``.
+    ``pt-BR`` belongs to the family of ``pt``. There may be any number of languages. One whose part
+    of the sample is too small to hold a text with a letter is learned from its shortest such text.
     """
     labelled = docs.select(key, language, F.make_valid_utf8(text)).toDF("id", "label", "text")
     counts = sample.count_labels(labelled)
     drawn = sample.collect_texts(sample.shortlist(labelled, counts), len(counts))
+    drawn = {code: texts for code, texts in drawn.items() if _has_letter(texts)}
+    if missing := counts.keys() - drawn.keys():
+        drawn |= _shortest_texts(labelled, missing)
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
     examples = defaultdict(dict)
     for code, texts in drawn.items():
@@ -140,6 +145,16 @@ def gram_vectors(texts: pa.Array) -> np.ndarray:
     return np.sqrt(shares, out=shares)
 
 
+def _has_letter(texts: pa.Array) -> bool:
+    return pc.any(pc.match_substring_regex(texts, LETTER)).as_py()
+
+
+def _shortest_texts(labelled: DataFrame, labels: Collection[str]) -> dict[str, pa.Array]:
+    usable = labelled.where(F.col("label").isin(*labels) & F.col("text").rlike(LETTER))
+    shortest = usable.groupBy("label").agg(F.min(F.struct(F.octet_length("text"), "text"))["text"])
+    return {label: pa.array([text]) for label, text in sorted(shortest.collect())}
+
+
 def _sparse_rows(texts: pa.Array) -> list[SparseRow]:
     return [
         (places.astype(np.int32), vector[places])

@@ -15,7 +15,7 @@ from tallyworks.storage import materialize
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most rows, bytes of text and distinct labels that a sample may have.
+    """The most rows and bytes of text of a sample and, only if one is given, of distinct labels.
 
     Each label gets an equal part of the rows and bytes. The tables that are sampled have the
     columns ``id`` and ``label``, and rows are drawn by a hash of ``seed`` and ``id``.
@@ -23,12 +23,14 @@ class SampleBound:
 
     rows: int
     text_bytes: int
-    labels: int = 128
+    labels: int | None = None
     seed: int = 0
 
     def count_labels(self, labelled: DataFrame) -> dict[Hashable, int]:
         """The number of rows of each label other than null."""
         counts = labelled.where("label IS NOT NULL").groupBy("label").count()
+        if self.labels is None:
+            return dict(counts.collect())
         found = dict(counts.limit(self.labels + 1).collect())
         if len(found) > self.labels:
             raise InputError(f"There are more than {self.labels} distinct labels.")

@@ -2,12 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
+from math import comb
 
 import numpy as np
 
+from tallyworks.llm.batches import offsets_of
+
 # A feature vector of length 1, as the places and the values of its non-zero entries.
 SparseRow = tuple[np.ndarray, np.ndarray]
+# Machines with more weights than this in all are kept in their dual form, which decides alike.
+MAX_WEIGHTS = 1 << 24
 
 
 def fit_svm(
@@ -16,8 +21,11 @@ def fit_svm(
     features: int,
     cost: float = 1.0,
     epochs: int = 6,
-) -> np.ndarray:
-    """The weights that minimise the hinge loss, by dual coordinate descent (Hsieh et al. 2008)."""
+) -> tuple[np.ndarray, list[float]]:
+    """The weights that minimise the hinge loss, by dual coordinate descent (Hsieh et al. 2008).
+
+    They come with the duals: how much of each positive, then each negative example is in them.
+    """
     examples = [(1, *row) for row in positive] + [(-1, *row) for row in negative]
     weights, duals = np.zeros(features, np.float32), [0.0] * len(examples)
     chance = np.random.default_rng(0)
@@ -29,7 +37,7 @@ def fit_svm(
             if dual != duals[example]:
                 weights[places] += sign * (dual - duals[example]) * values
                 duals[example] = dual
-    return weights
+    return weights, duals
 
 
 @dataclass(frozen=True)
@@ -42,7 +50,10 @@ class OneVersusOne:
     @classmethod
     def fit(cls, examples: Mapping[str, Sequence[SparseRow]], features: int) -> "OneVersusOne":
         classes = tuple(sorted(examples))
-        weights = [fit_svm(examples[a], examples[b], features) for a, b in combinations(classes, 2)]
+        if comb(len(classes), 2) * features > MAX_WEIGHTS:
+            return DualOneVersusOne.fit(examples, features)
+        pairs = combinations(classes, 2)
+        weights = [fit_svm(examples[a], examples[b], features)[0] for a, b in pairs]
         return cls(classes, np.array(weights, np.float32).reshape(-1, features))
 
     def decide(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,9 +62,46 @@ class OneVersusOne:
         That is the class that wins all its duels, if there is one. The first class wins a tie,
         and a lone class has an infinite margin.
         """
+        narrowest = self._narrowest_margins(vectors)
+        return np.array(self.classes, object)[narrowest.argmax(axis=1)], narrowest.max(axis=1)
+
+    def _narrowest_margins(self, vectors: np.ndarray) -> np.ndarray:
         first, second = np.triu_indices(len(self.classes), 1)
         duels = np.full((len(vectors), len(self.classes), len(self.classes)), np.inf)
         duels[:, first, second] = np.einsum("vf,pf->vp", vectors, self.weights)
         duels[:, second, first] = -duels[:, first, second]
-        narrowest = duels.min(axis=2)
-        return np.array(self.classes, object)[narrowest.argmax(axis=1)], narrowest.max(axis=1)
+        return duels.min(axis=2)
+
+
+@dataclass(frozen=True)
+class DualOneVersusOne(OneVersusOne):
+    """The same machines as sums of their ``examples``, which spares a dense row for every pair.
+
+    ``offsets`` lie between the examples of the classes. A row of ``weights`` holds an example's
+    dual in the machine against each class.
+    """
+
+    examples: Sequence[SparseRow]
+    offsets: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: Mapping[str, Sequence[SparseRow]], features: int) -> "DualOneVersusOne":
+        classes = tuple(sorted(examples))
+        rows = [examples[name] for name in classes]
+        duals = [np.zeros((len(own), len(classes)), np.float32) for own in rows]
+        for a, b in combinations(range(len(classes)), 2):
+            _, found = fit_svm(rows[a], rows[b], features)
+            duals[a][:, b], duals[b][:, a] = found[: len(rows[a])], found[len(rows[a]) :]
+        in_order = [row for own in rows for row in own]
+        return cls(classes, np.vstack(duals), in_order, offsets_of([*map(len, rows)]))
+
+    def _narrowest_margins(self, vectors: np.ndarray) -> np.ndarray:
+        columns = np.ascontiguousarray(vectors.T)
+        products = np.array([values @ columns[places] for places, values in self.examples])
+        narrowest = np.empty((len(vectors), len(self.classes)))
+        for own, (start, stop) in enumerate(pairwise(self.offsets)):
+            against = np.add.reduceat(self.weights[:, [own]] * products, self.offsets[:-1])
+            duels = self.weights[start:stop].T @ products[start:stop] - against
+            duels[own] = np.inf
+            narrowest[:, own] = duels.min(axis=0)
+        return narrowest

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.errors import InputError
-from tallyworks.llm import queries, tables
+from tallyworks.llm import queries, svm, tables
 from tallyworks.llm.language import fit_languages, identify_languages
 from tallyworks.llm.sampling import SampleBound
 from tests.llm.corpus import DOCS, ODD_ROWS
@@ -69,6 +69,37 @@ def test_none_one_and_too_many_languages(table):
         fit_languages(table(corpus(range(5)), LABELLED), SampleBound(10, 1000, labels=4))
 
 
+def test_any_number_of_languages_is_learned_in_a_small_model(table):
+    # Each made-up language has three letters of its own.
+    alphabets = [[chr(0x4E00 + 3 * key + at) for at in range(3)] for key in range(140)]
+    chance = random.Random(0)
+    records = [
+        (key, "".join(chance.choices(alphabets[key % 140], k=60)), f"x{key % 140}")
+        for key in range(280)
+    ]
+    many = fit_languages(table(records[:140], LABELLED))
+    found = identify_languages(table(records[140:], LABELLED), many)
+    assert found.where("lang_pred = lang AND score >= 0.5").count() == 140
+    assert many.families.weights.nbytes < 1 << 20
+
+
+def test_a_language_without_room_in_the_sample_is_still_learned(table):
+    docs = table(corpus(range(20)) + [(900, "1", "da")], LABELLED)
+    tight = fit_languages(docs, SampleBound(rows=3, text_bytes=50))
+    assert {code for own in tight.languages.values() for code in own.classes} == {*SYLLABLES}
+
+
+def test_the_dual_form_decides_like_the_weights(table, model, monkeypatch):
+    monkeypatch.setattr(svm, "MAX_WEIGHTS", 0)
+    dual = fit_languages(table(corpus(range(200)), LABELLED))
+    docs = table(corpus(range(200, 250)) + [(900, None, "da")], LABELLED)
+    expected, found = (identify_languages(docs, each).collect() for each in (model, dual))
+    assert isinstance(dual.families, svm.DualOneVersusOne)
+    assert [row["lang_pred"] for row in found] == [row["lang_pred"] for row in expected]
+    scores = [row["score"] for row in expected]
+    assert [row["score"] for row in found] == pytest.approx(scores, abs=1e-5)
+
+
 def test_query_is_right_on_held_out_documents(spark, small_dir):
     found = queries.language_predictions(spark, small_dir).where("held_out")
     judged = found.join(tables.documents(spark, small_dir), "doc_id")
