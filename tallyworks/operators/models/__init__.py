@@ -1,4 +1,4 @@
-"""Tree models on MLlib, and forecasters that fit every series of a table at once.
+"""Tree models, and forecasters that fit every series of a table at once.
 
 A forecaster takes the ``history`` of the series: their training rows, with ``training_points`` and
 ``steps_ahead`` as :func:`~tallyworks.operators.timeseries.features.holdout_split` gives them. It

@@ -1,6 +1,6 @@
-"""Random forests and boosted trees, trained by MLlib on all rows.
+"""MLlib's random forests, and boosted trees, trained on all rows.
 
-MLlib samples rows by their position. Rows are therefore laid out by their unique ``key`` first, so
+Both sample rows by their position. Rows are therefore laid out by their unique ``key`` first, so
 that a seed gives the same model however they were stored, on a cluster of any size, and after the
 loss of an executor too.
 """
@@ -13,13 +13,14 @@ from functools import partial
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import varies
+from tallyworks.operators.models.boosting import BoostedTrees, boost
 from tallyworks.sources.tables import literal_table
-from tallyworks.storage import materialize_and_measure, measure
+from tallyworks.storage import materialize_and_measure
 
 # The layout follows from the number of rows alone. Training is many short jobs, so a table gets one
 # task per so many rows only up to a few tasks; no task gets more than the upper size.
@@ -35,7 +36,7 @@ class TreeModel:
 
     spark: SparkSession
     features: tuple[str, ...]
-    ensemble: Model | None
+    ensemble: Model | BoostedTrees | None
     constant: float | None = None
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -111,30 +112,28 @@ def fit_boosted_regressor(
     trees are then fitted to all rows.
     """
     boosting = partial(
-        GBTRegressor,
-        labelCol=label,
-        maxDepth=depth,
-        stepSize=learning_rate,
-        subsamplingRate=sample_share,
-        featureSubsetStrategy=str(sample_share),
-        seed=seed,
+        boost, depth=depth, learning_rate=learning_rate, sample_share=sample_share, seed=seed
     )
 
-    def train(rows: DataFrame) -> Model:
+    def train(laid_out: DataFrame) -> BoostedTrees:
         held = F.pmod(F.xxhash64("_row"), F.lit(VALIDATION_EVERY)) == 0
-        found = measure(rows, splits=varies(held), extent=F.max(label) - F.min(label))
+        rows, found = materialize_and_measure(
+            laid_out.select("_row", label, *features),
+            splits=varies(held),
+            extent=F.max(label) - F.min(label),
+        )
         if not found["splits"]:
-            return boosting(maxIter=1).fit(rows)
-        # MLlib takes its tolerance as a share only of errors above 0.01, so the label is stretched.
-        stretched = rows.withColumns({label: F.col(label) * 1e3 / found["extent"], "_held": held})
-        trial = boosting(maxIter=trees, validationIndicatorCol="_held", validationTol=min_gain)
-        return boosting(maxIter=trial.fit(stretched).getNumTrees).fit(rows)
+            return boosting(rows, F.col(label), features, trees=1)
+        # A gain counts as a share only of errors above 0.01, so the label is stretched.
+        stretched = F.col(label) * 1e3 / found["extent"]
+        trial = boosting(rows, stretched, features, trees=trees, held=held, min_gain=min_gain)
+        return boosting(rows, F.col(label), features, trees=trial.getNumTrees)
 
     return _fit(train, df, key, label, features)
 
 
 def _fit(
-    train: Callable[[DataFrame], Model],
+    train: Callable[[DataFrame], Model | BoostedTrees],
     df: DataFrame,
     key: Sequence[str],
     label: str,
