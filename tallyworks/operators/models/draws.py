@@ -23,7 +23,7 @@ def sample_by_position(rows: DataFrame, share: float, seed: int) -> DataFrame:
 
 
 def row_choices(spark: SparkSession, tasks: int, size: int, share: float, seed: int) -> RDD:
-    """Per task, one byte for each of ``size`` rows, whose bit n says whether tree n sees the row."""
+    """Per task, one byte for each of ``size`` rows, whose bit n says if tree n sees the row."""
     bits = [(F.rand(seed + n + 1) < share).cast("int") * 2**n for n in range(TREES_PER_DRAW)]
 
     def pack(batches):

@@ -75,3 +75,12 @@ def test_boosting_caches_few_bytes_per_row_and_frees_them(spark, monkeypatch):
     fit_boosted_regressor(df, ["id"], "label", list(FEATURES), trees=2, **SETTINGS)
     assert 0 < max(sizes) < 50 * 20_000
     assert cached_bytes() == 0
+
+
+def test_predictions_do_not_depend_on_the_size_of_blocks(spark, monkeypatch):
+    df, found = examples(spark, 3000, 2), []
+    for size in (boosting.BLOCK_ROWS, 7):
+        monkeypatch.setattr(boosting, "BLOCK_ROWS", size)
+        model = fit_boosted_regressor(df, ["id"], "label", list(FEATURES), trees=2, **SETTINGS)
+        found.append(rows(model.predict(df), "id", "predicted"))
+    assert len(found[0]) == 3000 and found[0] == found[1]
