@@ -84,3 +84,10 @@ def test_predictions_do_not_depend_on_the_size_of_blocks(spark, monkeypatch):
         model = fit_boosted_regressor(df, ["id"], "label", list(FEATURES), trees=2, **SETTINGS)
         found.append(rows(model.predict(df), "id", "predicted"))
     assert len(found[0]) == 3000 and found[0] == found[1]
+
+
+@pytest.mark.parametrize("value", ["NULL", "'NaN'", "'Infinity'"])
+def test_boosting_refuses_a_feature_that_is_no_finite_number(spark, value):
+    df = examples(spark, 50, 1).withColumn("a", F.expr(f"if(id = 9, double({value}), a)"))
+    with pytest.raises(Exception, match="must be finite numbers"):
+        boosting.boost(df, df.label, ["a"], trees=1, **SETTINGS)
