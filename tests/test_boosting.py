@@ -91,3 +91,9 @@ def test_boosting_refuses_a_feature_that_is_no_finite_number(spark, value):
     df = examples(spark, 50, 1).withColumn("a", F.expr(f"if(id = 9, double({value}), a)"))
     with pytest.raises(Exception, match="must be finite numbers"):
         boosting.boost(df, df.label, ["a"], trees=1, **SETTINGS)
+
+
+def test_importances_are_zero_where_no_tree_can_split(spark):
+    df = examples(spark, 50, 1)
+    model = boosting.boost(df, df.label, ["constant"], trees=2, **SETTINGS)
+    assert model.featureImportances.toArray().tolist() == [0.0]
