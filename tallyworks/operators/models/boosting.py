@@ -4,14 +4,18 @@ MLlib keeps several JVM objects for each row and walks them for every level of e
 row is one byte per feature and 18 more. Each level is one Spark job that sums the residuals per
 node, feature and bin, and only these sums leave the tasks. Bins, random choices and split rules
 are those of ``GBTRegressor``, so both fit the same model to rows that are laid out alike.
+
+The rows of one input partition form a part. Choices are drawn and sums are taken part by part, so
+a task can work on several parts, and the model does not depend on which.
 """
 
 import gc
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
-from operator import itemgetter
+from itertools import groupby
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pandas as pd
@@ -23,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyworks.operators.models import draws
+from tallyworks.storage import materialize
 
 BINS = 32
 # The edges of the bins are quantiles of about so many rows. All rows are then binned and fitted.
@@ -31,10 +36,14 @@ EDGE_ROWS = 10_000
 BIN_ROOM = BINS + 4
 # Arrays of so many rows stay in the processor's cache.
 BLOCK_ROWS = 32_768
-# The sums of at most so many tasks are added up in one place.
+# Starting a task costs as much as summing a part, so a task takes up to so many.
+PARTS_PER_TASK = 6
+# The sums of at most so many parts are added up in one place.
 FAN_IN = 64
 # A gain is measured against the validation error, but against no less than this.
 LEAST_ERROR = 0.01
+_CHUNK = "start long, held_before long, size long, held long, data binary"
+_SAMPLE = "row array<double>"
 _KEPT = StorageLevel.MEMORY_AND_DISK_DESER
 _EPSILON = np.finfo(float).eps
 
@@ -66,7 +75,7 @@ class Tree:
             parent, node = node, node + node
             for at in range(first, 2 * first):
                 node += ((parent == at) & (bins[self.feature[at]] > self.cut[at])).view(np.uint8)
-        return node.astype(np.intp)
+        return node
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The value of each row's leaf."""
@@ -106,6 +115,7 @@ class BoostedTrees:
 class _Targets:
     """What one tree fits in a block, and the count and sum of the squared validation errors."""
 
+    part: int
     bins: np.ndarray
     target: np.ndarray
     errors: np.ndarray
@@ -113,8 +123,9 @@ class _Targets:
 
 @dataclass(frozen=True)
 class _Block:
-    """Consecutive rows of one task. Bit n of ``choices`` says if the nth next tree sees one."""
+    """Consecutive rows of one part. Bit n of ``choices`` says if the nth next tree sees one."""
 
+    part: int
     bins: np.ndarray
     label: np.ndarray
     held: np.ndarray
@@ -127,9 +138,11 @@ class _Block:
 
     def targets(self, trees: Sequence[Tree], factor: float) -> _Targets:
         residual = self.label - self.after(trees).predicted
-        seen, missed = np.flatnonzero((self.choices & (1 << len(trees))) > 0), residual[self.held]
+        seen = np.flatnonzero((self.choices & (1 << len(trees))) > 0)
+        missed = residual.compress(self.held)
         errors = np.array([len(missed), np.square(missed).sum()])
-        return _Targets(self.bins.take(seen, axis=1), factor * residual.take(seen), errors)
+        bins = self.bins.take(seen, axis=1)
+        return _Targets(self.part, bins, factor * residual.take(seen), errors)
 
 
 def boost(
@@ -145,128 +158,231 @@ def boost(
     held: Column | None = None,
     min_gain: float = 0.0,
 ) -> BoostedTrees:
-    """Fit ``trees`` trees to materialized rows, of which each partition must fit into a task.
+    """Fit ``trees`` trees to rows of which each partition is small beside a task's memory.
 
     Rows where ``held`` is true are not fitted. Boosting then ends before the first tree that lowers
     their squared error by less than the share ``min_gain``.
     """
-    if trees < 1 or depth < 0 or not (0 < learning_rate <= 1 and 0 < sample_share <= 1):
-        raise ValueError("Boosting needs a tree, a depth from 0, and a rate and share in (0, 1].")
-    spark, is_held = rows.sparkSession, F.lit(False) if held is None else held
-    fitted = rows.where(~is_held).select(*[F.col(name).cast("double") for name in features])
-    sizes = [size for _, size in fitted.groupBy(F.spark_partition_id()).count().collect()]
-    edges = _bin_edges(fitted, sum(sizes), seed)
-    blocks = _packed(rows, label, features, is_held, edges)
-    tasks, grown, least_error = blocks.getNumPartitions(), [], math.inf
-    earlier = targets = blocks
-    try:
-        for number in range(trees + (held is not None)):
-            if number % draws.TREES_PER_DRAW == 0:
-                choices = draws.row_choices(spark, tasks, max(sizes), sample_share, seed + number)
-                renew = partial(_renewed, trees=grown[-draws.TREES_PER_DRAW :])
-                earlier, blocks = blocks, blocks.glom().zip(choices).flatMap(renew).persist(_KEPT)
-                if number:
-                    blocks.checkpoint()
-            recent = grown[number - number % draws.TREES_PER_DRAW :]
-            # The first tree fits the label, and each later one the slope of the squared error.
-            factor, weight = (2.0, learning_rate) if number else (1.0, 1.0)
-            targets = blocks.map(partial(_Block.targets, trees=recent, factor=factor))
-            at_root, (count, squares) = _sums(targets.persist(_KEPT), Tree.unsplit(depth), 0)
-            earlier.unpersist()
-            if number and count:
-                error = squares / count
-                if least_error - error < min_gain * max(error, LEAST_ERROR):
-                    return BoostedTrees(edges, grown[:-1])
-                least_error = error
-            if number < trees:
-                offered = draws.feature_choices(
-                    spark, 2**depth, len(features), sample_share, seed + number
-                )
-                tree = _grow(targets, at_root, depth, iter(offered))
-                grown.append(replace(tree, value=tree.value * weight))
-            targets.unpersist()
-        return BoostedTrees(edges, grown)
-    finally:
-        for stored in (earlier, blocks, targets):
-            stored.unpersist()
-
-
-def _bin_edges(fitted: DataFrame, count: int, seed: int) -> list[np.ndarray]:
-    """For each column, the midpoints between values that cut it into bins of about equal size."""
-    share, bins = min(EDGE_ROWS / count, 1.0), min(BINS, count)
-    expected = share * count
-
-    def edges(column: np.ndarray) -> np.ndarray:
-        values, counts = np.unique(column[column != 0], return_counts=True)
-        # Whatever the sample lacks of its expected size counts as zeros.
-        if (zeros := expected - counts.sum()) > 100 * _EPSILON * counts.sum():
-            at = np.searchsorted(values, 0)
-            values, counts = np.insert(values, at, 0), np.insert(counts.astype(float), at, zeros)
-        between = (values[:-1] + values[1:]) / 2
-        if len(values) <= bins:
-            return between
-        chosen, goal, below = [], expected / bins, np.cumsum(counts)
-        for edge, here, further in zip(between, below, below[1:]):
-            if abs(here - goal) < abs(further - goal):
-                chosen.append(edge)
-                goal += expected / bins
-        return np.array(chosen)
-
-    sample = draws.sample_by_position(fitted, share, seed).toArrow()
-    return [edges(column.to_numpy()) for column in sample.columns]
+    booster = Booster(rows, label, features, held, depth, learning_rate, sample_share, seed)
+    return booster.fit(trees, None if held is None else min_gain)
+
+
+class Booster:
+    """Reads the rows once and stores them as arrays. All fits share these and the random draws."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        label: Column,
+        features: Sequence[str],
+        held: Column | None,
+        depth: int,
+        learning_rate: float,
+        sample_share: float,
+        seed: int,
+    ) -> None:
+        if depth < 0 or not (0 < learning_rate <= 1 and 0 < sample_share <= 1):
+            raise ValueError("Boosting needs a depth from 0, and a rate and share in (0, 1].")
+        self._depth, self._learning_rate, self._seed = depth, learning_rate, seed
+        self._chunks = _chunks(rows, F.lit(False) if held is None else held, label, features)
+        sizes = self._chunks.groupBy("part").agg(F.sum("size"), F.sum("held")).collect()
+        self.row_count = sum(size for _, size, _ in sizes)
+        self.held_count = sum(count for _, _, count in sizes)
+        self._longest = longest = max(size for _, size, _ in sizes)
+        self._parts = parts = self._chunks.rdd.getNumPartitions()
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        self._tasks = tasks = min(parts, cores * math.ceil(parts / (cores * PARTS_PER_TASK)))
+
+        @cache
+        def choices(number: int) -> RDD:
+            drawn = draws.row_choices(spark, parts, longest, sample_share, seed + number)
+            return _dealt(drawn, tasks).glom()
+
+        @cache
+        def offered(number: int) -> list[list[int]]:
+            nodes = 2**depth
+            return draws.feature_choices(spark, nodes, len(features), sample_share, seed + number)
+
+        self._choices, self._offered = choices, offered
+
+    def fit(
+        self,
+        trees: int,
+        min_gain: float | None = None,
+        relabel: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    ) -> BoostedTrees:
+        """Fit all rows, or with a ``min_gain``, validate on the held ones as :func:`boost` does.
+
+        The trees predict what ``relabel`` makes of the labels.
+        """
+        if trees < 1:
+            raise ValueError("Boosting needs a tree.")
+        validated, depth = min_gain is not None, self._depth
+        edges = self._bin_edges(validated)
+        blocks = _packed(self._chunks, self._tasks, edges, validated, relabel)
+        grown, least_error = [], math.inf
+        earlier = targets = blocks
+        try:
+            for number in range(trees + validated):
+                if number % draws.TREES_PER_DRAW == 0:
+                    renew = partial(_renewed, trees=grown[-draws.TREES_PER_DRAW :])
+                    paired = blocks.glom().zip(self._choices(number))
+                    earlier, blocks = blocks, paired.flatMap(renew).persist(_KEPT)
+                    if number:
+                        blocks.checkpoint()
+                recent = grown[number - number % draws.TREES_PER_DRAW :]
+                # The first tree fits the label, and each later one the slope of the squared error.
+                factor, weight = (2.0, self._learning_rate) if number else (1.0, 1.0)
+                targets = blocks.map(partial(_Block.targets, trees=recent, factor=factor))
+                sums_at = partial(_sums, targets.persist(_KEPT), self._parts)
+                at_root, (count, squares) = sums_at(Tree.unsplit(depth), 0)
+                earlier.unpersist()
+                if number and count:
+                    error = squares / count
+                    if least_error - error < min_gain * max(error, LEAST_ERROR):
+                        return BoostedTrees(edges, grown[:-1])
+                    least_error = error
+                if number < trees:
+                    tree = _grow(sums_at, at_root, depth, iter(self._offered(number)))
+                    grown.append(replace(tree, value=tree.value * weight))
+                targets.unpersist()
+            return BoostedTrees(edges, grown)
+        finally:
+            for stored in (earlier, blocks, targets):
+                stored.unpersist()
+
+    def _bin_edges(self, validated: bool) -> list[np.ndarray]:
+        """The edges of each feature's bins, from a sample of the rows that are fitted."""
+        count = self.row_count - validated * self.held_count
+        share, spark = min(EDGE_ROWS / count, 1.0), self._chunks.sparkSession
+        drawn = draws.sampled_positions(spark, self._parts, self._longest, share, self._seed)
+
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk, held, _, columns in _opened(batches):
+                fitted = np.flatnonzero(~(held & validated))
+                at = drawn[chunk["part"]] - (chunk["start"] - validated * chunk["held_before"])
+                picked = columns[:, fitted[at[(at >= 0) & (at < len(fitted))]]]
+                if picked.size:
+                    yield pa.record_batch({"row": picked.T.tolist()})
+
+        sample = np.array([row for (row,) in self._chunks.mapInArrow(pick, _SAMPLE).collect()])
+        return [_edges(column, share * count, min(BINS, count)) for column in sample.T]
+
+
+def _chunks(rows: DataFrame, held: Column, label: Column, features: Sequence[str]) -> DataFrame:
+    """Runs of ``size`` rows from position ``start`` of a ``part``, each stored as one array."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = held_before = 0
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            values = _checked(np.array(columns, float))
+            counts = {"size": len(batch), "held": int(values[0].sum())}
+            chunk = {"start": start, "held_before": held_before, **counts, "data": values.tobytes()}
+            yield pa.RecordBatch.from_pylist([chunk])
+            start, held_before = start + counts["size"], held_before + counts["held"]
+
+    wanted = [held, label, *[F.col(name).cast("double") for name in features]]
+    numbers = rows.select(*[value.alias(f"_{n}") for n, value in enumerate(wanted)])
+    return materialize(numbers.mapInArrow(pack, _CHUNK).withColumn("part", F.spark_partition_id()))
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each of the :func:`_chunks`, with its held marks, its labels and one line per feature."""
+    for batch in batches:
+        for chunk, data in zip(batch.drop_columns("data").to_pylist(), batch["data"]):
+            values = np.frombuffer(data.as_buffer()).reshape(-1, chunk["size"])
+            yield chunk, values[0] > 0, values[1], values[2:]
+
+
+def _checked(values: np.ndarray) -> np.ndarray:
+    if not np.isfinite(values).all():
+        raise ValueError("Labels and features must be finite numbers.")
+    return values
+
+
+def _edges(sample: np.ndarray, expected: float, bins: int) -> np.ndarray:
+    """The midpoints between values that cut a sample into bins of about equal size."""
+    values, counts = np.unique(sample[sample != 0], return_counts=True)
+    # Whatever the sample lacks of its expected size counts as zeros.
+    if (zeros := expected - counts.sum()) > 100 * _EPSILON * counts.sum():
+        at = np.searchsorted(values, 0)
+        values, counts = np.insert(values, at, 0), np.insert(counts.astype(float), at, zeros)
+    between = (values[:-1] + values[1:]) / 2
+    if len(values) <= bins:
+        return between
+    chosen, goal, below = [], expected / bins, np.cumsum(counts)
+    for edge, here, further in zip(between, below, below[1:]):
+        if abs(here - goal) < abs(further - goal):
+            chosen.append(edge)
+            goal += expected / bins
+    return np.array(chosen)
 
 
 def _binned(columns: Iterable[np.ndarray], edges: Sequence[np.ndarray]) -> np.ndarray:
-    return np.array([np.searchsorted(*pair) for pair in zip(edges, columns)], np.uint8)
+    """The number of edges below each value. With so few, counting is faster than searching."""
+    above = (column > limits[:, None] for limits, column in zip(edges, columns))
+    return np.array([marks.view(np.uint8).sum(axis=0, dtype=np.uint8) for marks in above])
 
 
 def _packed(
-    rows: DataFrame,
-    label: Column,
-    features: Sequence[str],
-    held: Column,
+    chunks: DataFrame,
+    tasks: int,
     edges: Sequence[np.ndarray],
+    validated: bool,
+    relabel: Callable[[np.ndarray], np.ndarray],
 ) -> RDD:
-    """The rows as blocks, in the same partitions and order."""
-    record = np.dtype([("held", bool), ("label", float), ("bins", np.uint8, (len(features),))])
+    """The rows as blocks, in their order within each part."""
+    record = np.dtype([("held", bool), ("label", float), ("bins", np.uint8, (len(edges),))])
     size = BLOCK_ROWS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            if not all(np.isfinite(column).all() for column in columns):
-                raise ValueError("Labels and features must be finite numbers.")
-            records = np.empty(len(batch), record)
-            records["held"], records["label"] = columns[:2]
-            records["bins"] = _binned(columns[2:], edges).T
-            yield pa.record_batch({"records": [records.tobytes()]})
+        for chunk, held, label, columns in _opened(batches):
+            records = np.empty(len(label), record)
+            records["held"], records["label"] = held & validated, _checked(relabel(label))
+            records["bins"] = _binned(columns, edges).T
+            piece = {"part": chunk["part"], "start": chunk["start"], "data": records.tobytes()}
+            yield pa.RecordBatch.from_pylist([piece])
 
-    def blocks(parts: Iterator[Row]) -> Iterator[_Block]:
-        records = np.frombuffer(b"".join(part.records for part in parts), record)
-        for start in range(0, len(records), size):
-            some = records[start : start + size]
-            yield _Block(some["bins"].T.copy(), some["label"].copy(), some["held"].copy())
+    def blocks(parts: Iterator[tuple[int, bytes]]) -> Iterator[_Block]:
+        for part, data in parts:
+            records = np.frombuffer(data, record)
+            for start in range(0, len(records), size):
+                some = records[start : start + size]
+                yield _Block(part, some["bins"].T.copy(), some["label"].copy(), some["held"].copy())
 
-    values = [held, label, *[F.col(name).cast("double") for name in features]]
-    numbers = rows.select(*[value.alias(f"_{n}") for n, value in enumerate(values)])
-    return numbers.mapInArrow(pack, "records binary").rdd.mapPartitions(blocks)
+    return _dealt(chunks.mapInArrow(pack, draws.PIECE), tasks).mapPartitions(blocks)
 
 
-def _renewed(task: tuple[list[_Block], np.ndarray], trees: Sequence[Tree]) -> Iterator[_Block]:
+def _dealt(pieces: DataFrame, tasks: int) -> RDD:
+    """Each part with the joined data of its pieces. The parts go to the tasks in turn."""
+
+    def joined(rows: Iterator[Row]) -> Iterator[tuple[int, bytes]]:
+        ordered = sorted(rows, key=attrgetter("part", "start"))
+        for part, own in groupby(ordered, attrgetter("part")):
+            yield part, b"".join(piece.data for piece in own)
+
+    task = (F.col("part") % tasks).cast("int")
+    return pieces.repartitionById(tasks, task).rdd.mapPartitions(joined)
+
+
+def _renewed(task: tuple[list[_Block], list[tuple]], trees: Sequence[Tree]) -> Iterator[_Block]:
     """A task's blocks after the ``trees``, with new choices dealt to the rows that are not held."""
     blocks, drawn = task
+    left = {part: np.frombuffer(data, np.uint8) for part, data in drawn}
     for block in blocks:
-        choices = np.zeros(len(block.held), np.uint8)
-        choices[~block.held], drawn = np.split(drawn, [np.count_nonzero(~block.held)])
+        choices, fitted = np.zeros(len(block.held), np.uint8), np.flatnonzero(~block.held)
+        choices[fitted], left[block.part] = np.split(left[block.part], [len(fitted)])
         yield replace(block.after(trees), choices=choices)
 
 
-def _grow(targets: RDD, at_root: np.ndarray, depth: int, offered: Iterator[list[int]]) -> Tree:
+def _grow(sums_at: Callable, at_root: np.ndarray, depth: int, offered: Iterator[list[int]]) -> Tree:
     """Split level by level, each node by the best of the features that it is ``offered``."""
     tree, totals, waiting = Tree.unsplit(depth), {}, [1]
     while waiting:
         level, children = waiting[0].bit_length() - 1, []
-        sums = _sums(targets, tree, level)[0] if level else at_root
+        sums = sums_at(tree, level)[0] if level else at_root
         for node, features in zip(waiting, offered):
             left = sums[:, node - 2**level].take(features, axis=1).cumsum(axis=2)
             right = left[:, :, -1:] - left
@@ -298,41 +414,45 @@ def _variance(moments: np.ndarray) -> np.ndarray:
     return (squares - total * total / count) / count
 
 
-def _sums(targets: RDD, tree: Tree, level: int) -> list[np.ndarray]:
+def _sums(targets: RDD, parts: int, tree: Tree, level: int) -> list[np.ndarray]:
     """The targets' count, sum and sum of squares by node, feature and bin; then the errors.
 
     They are always added in the same order, as rounding decides between equally good splits.
     """
     width, fan_in = 2**level, FAN_IN
+    narrow = np.min_scalar_type(width * BIN_ROOM)
 
-    def of_task(task: int, blocks: Iterator[_Targets]) -> Iterator[tuple[int, list[np.ndarray]]]:
-        _freeze_imports()
+    def of_part(blocks: Iterator[_Targets]) -> list[np.ndarray]:
         counts = powers = None
         errors = np.zeros(2)
         for block in blocks:
             if counts is None:
-                counts = np.zeros((len(block.bins), width * BIN_ROOM))
+                counts = np.zeros((len(block.bins), width * BIN_ROOM), np.intp)
                 powers = counts.astype(complex)
-            first_cell = (tree.nodes(block.bins, level) - width) * BIN_ROOM
+            first_cell = (tree.nodes(block.bins, level).astype(narrow) - width) * BIN_ROOM
             # As the two parts of a complex number, a target and its square are added in one step.
-            both = np.column_stack([block.target, np.square(block.target)]).view(complex).ravel()
+            both, cell = np.empty(len(first_cell), complex), np.empty(len(first_cell), np.intp)
+            both.real, both.imag = block.target, np.square(block.target)
             for line, count, power in zip(block.bins, counts, powers):
-                cell = first_cell + line
+                cell[:] = first_cell + line
                 count += np.bincount(cell, minlength=len(count))
                 np.add.at(power, cell, both)
             errors += block.errors
-        if counts is not None:
-            sums = np.array([counts, powers.real, powers.imag]).reshape(3, -1, width, BIN_ROOM)
-            yield task, [sums.swapaxes(1, 2), errors]
-
-    def in_order(parts: Iterable[tuple[int, list[np.ndarray]]]) -> list[np.ndarray]:
-        return list(map(sum, zip(*[sums for _, sums in sorted(parts, key=itemgetter(0))])))
-
-    parts = targets.mapPartitionsWithIndex(of_task)
-    while (tasks := parts.getNumPartitions()) > fan_in:
-        groups = parts.groupBy(lambda part: part[0] // fan_in, math.ceil(tasks / fan_in))
-        parts = groups.mapValues(in_order)
-    return in_order(parts.collect())
+        sums = np.array([counts, powers.real, powers.imag]).reshape(3, -1, width, BIN_ROOM)
+        return [sums.swapaxes(1, 2), errors]
+
+    def of_task(blocks: Iterator[_Targets]) -> Iterator[tuple[int, list[np.ndarray]]]:
+        _freeze_imports()
+        return ((part, of_part(own)) for part, own in groupby(blocks, attrgetter("part")))
+
+    def in_order(found: Iterable[tuple[int, list[np.ndarray]]]) -> list[np.ndarray]:
+        return list(map(sum, zip(*[sums for _, sums in sorted(found, key=itemgetter(0))])))
+
+    summed = targets.mapPartitions(of_task)
+    while parts > fan_in:
+        parts = math.ceil(parts / fan_in)
+        summed = summed.groupBy(lambda pair: pair[0] // fan_in, parts).mapValues(in_order)
+    return in_order(summed.collect())
 
 
 @cache

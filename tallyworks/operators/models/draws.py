@@ -4,35 +4,46 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The choices of so many trees fill one byte per row.
 TREES_PER_DRAW = 8
+# Bytes for consecutive rows of a part, from the position ``start`` on.
+PIECE = "part long, start long, data binary"
 
 
-def sample_by_position(rows: DataFrame, share: float, seed: int) -> DataFrame:
-    """About that ``share`` of the rows. PySpark's own samplers would pick others than MLlib."""
+def sampled_positions(
+    spark: SparkSession, parts: int, size: int, share: float, seed: int
+) -> list[np.ndarray]:
+    """Per part, about that ``share`` of the positions below ``size``.
+
+    PySpark's own samplers would pick others than MLlib.
+    """
     if share >= 1:
-        return rows
-    spark = rows.sparkSession
+        return [np.arange(size)] * parts
+    rows = spark.range(0, parts * size, numPartitions=parts).toDF("id")
     scrambled = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
     chosen = rows._jdf.javaRDD().sample(False, share, scrambled)
-    return DataFrame(spark._jsparkSession.createDataFrame(chosen, rows._jdf.schema()), spark)
+    sample = DataFrame(spark._jsparkSession.createDataFrame(chosen, rows._jdf.schema()), spark)
+    of_part, position = np.divmod(sample.toArrow()["id"].to_numpy(), size)
+    return [position[of_part == part] for part in range(parts)]
 
 
-def row_choices(spark: SparkSession, tasks: int, size: int, share: float, seed: int) -> RDD:
-    """Per task, one byte for each of ``size`` rows, whose bit n says if tree n sees the row."""
+def row_choices(spark: SparkSession, parts: int, size: int, share: float, seed: int) -> DataFrame:
+    """Pieces with a byte for each of ``size`` rows per part, whose bit n says if tree n sees it."""
     bits = [(F.rand(seed + n + 1) < share).cast("int") * 2**n for n in range(TREES_PER_DRAW)]
 
     def pack(batches):
+        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            yield pa.record_batch({"bits": [batch[0].to_numpy().astype(np.uint8).tobytes()]})
+            data = batch[0].to_numpy().astype(np.uint8).tobytes()
+            yield pa.record_batch({"part": [part], "start": [start], "data": [data]})
+            start += len(batch)
 
-    drawn = spark.range(0, tasks * size, numPartitions=tasks).select(sum(bits).alias("bits"))
-    packed = drawn.mapInArrow(pack, "bits binary").rdd.glom()
-    return packed.map(lambda parts: np.frombuffer(b"".join(part.bits for part in parts), np.uint8))
+    drawn = spark.range(0, parts * size, numPartitions=parts).select(sum(bits).alias("bits"))
+    return drawn.mapInArrow(pack, PIECE)
 
 
 def feature_choices(

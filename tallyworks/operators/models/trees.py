@@ -8,19 +8,17 @@ loss of an executor too.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import varies
-from tallyworks.operators.models.boosting import BoostedTrees, boost
+from tallyworks.operators.models.boosting import BoostedTrees, Booster
 from tallyworks.sources.tables import literal_table
-from tallyworks.storage import materialize_and_measure
+from tallyworks.storage import materialize_and_measure, measure
 
 # The layout follows from the number of rows alone. Training is many short jobs, so a table gets one
 # task per so many rows only up to a few tasks; no task gets more than the upper size.
@@ -109,52 +107,50 @@ def fit_boosted_regressor(
 
     A trial run sets the number of trees, up to ``trees``. It ends when one more would lower the
     squared error on rows left out for validation by less than the share ``min_gain``. That many
-    trees are then fitted to all rows.
+    trees are then fitted to all rows. ``df`` is read twice, so materialize it first if it is
+    costly.
     """
-    boosting = partial(
-        boost, depth=depth, learning_rate=learning_rate, sample_share=sample_share, seed=seed
-    )
-
-    def train(laid_out: DataFrame) -> BoostedTrees:
-        held = F.pmod(F.xxhash64("_row"), F.lit(VALIDATION_EVERY)) == 0
-        rows, found = materialize_and_measure(
-            laid_out.select("_row", label, *features),
-            splits=varies(held),
-            extent=F.max(label) - F.min(label),
-        )
-        if not found["splits"]:
-            return boosting(rows, F.col(label), features, trees=1)
+    spark, rows = df.sparkSession, _examples(df, key, label, features)
+    found = measure(rows, **_label_figures(label))
+    if found["lowest"] == found["highest"]:
+        return TreeModel(spark, tuple(features), None, found["lowest"])
+    held = F.pmod(F.xxhash64("_row"), F.lit(VALIDATION_EVERY)) == 0
+    rows, extent = _laid_out(rows, found["count"]), found["highest"] - found["lowest"]
+    booster = Booster(rows, F.col(label), features, held, depth, learning_rate, sample_share, seed)
+    useful = 1
+    if 0 < booster.held_count < booster.row_count:
         # A gain counts as a share only of errors above 0.01, so the label is stretched.
-        stretched = F.col(label) * 1e3 / found["extent"]
-        trial = boosting(rows, stretched, features, trees=trees, held=held, min_gain=min_gain)
-        return boosting(rows, F.col(label), features, trees=trial.getNumTrees)
-
-    return _fit(train, df, key, label, features)
+        useful = booster.fit(trees, min_gain, lambda labels: labels * 1e3 / extent).getNumTrees
+    return TreeModel(spark, tuple(features), booster.fit(useful))
 
 
 def _fit(
-    train: Callable[[DataFrame], Model | BoostedTrees],
+    train: Callable[[DataFrame], Model],
     df: DataFrame,
     key: Sequence[str],
     label: str,
     features: Sequence[str],
 ) -> TreeModel:
-    rows, found = materialize_and_measure(
-        df.select(F.xxhash64(*key).alias("_row"), F.col(label).cast("double"), *features),
-        count=F.count("*"),
-        lowest=F.min(label),
-        highest=F.max(label),
-    )
-    spark = df.sparkSession
+    spark, examples = df.sparkSession, _examples(df, key, label, features)
+    rows, found = materialize_and_measure(examples, **_label_figures(label))
     if found["lowest"] == found["highest"]:
         return TreeModel(spark, tuple(features), None, found["lowest"])
-    tasks = max(
-        min(found["count"] // MIN_ROWS_PER_TASK, FEW_TASKS),
-        math.ceil(found["count"] / MAX_ROWS_PER_TASK),
-    )
-    laid_out = rows.repartition(tasks, "_row").sortWithinPartitions("_row")
+    laid_out = _laid_out(rows, found["count"])
     return TreeModel(spark, tuple(features), train(_assembled(laid_out, features)))
 
 
+def _examples(df: DataFrame, key: Sequence[str], label: str, features: Sequence[str]) -> DataFrame:
+    return df.select(F.xxhash64(*key).alias("_row"), F.col(label).cast("double"), *features)
+
+
+def _label_figures(label: str) -> dict[str, Column]:
+    return {"count": F.count("*"), "lowest": F.min(label), "highest": F.max(label)}
+
+
+def _laid_out(examples: DataFrame, count: int) -> DataFrame:
+    tasks = max(min(count // MIN_ROWS_PER_TASK, FEW_TASKS), math.ceil(count / MAX_ROWS_PER_TASK))
+    return examples.repartition(tasks, "_row").sortWithinPartitions("_row")
+
+
 def _assembled(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)

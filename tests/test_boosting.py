@@ -1,7 +1,7 @@
 """Boosting on packed rows fits the model that MLlib fits, and keeps far less in memory."""
 
 import pytest
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -97,3 +97,20 @@ def test_importances_are_zero_where_no_tree_can_split(spark):
     df = examples(spark, 50, 1)
     model = boosting.boost(df, df.label, ["constant"], trees=2, **SETTINGS)
     assert model.featureImportances.toArray().tolist() == [0.0]
+
+
+def test_parts_share_tasks_without_changing_the_model(spark, monkeypatch):
+    df, sums, tasks, models = examples(spark, 12_000, 8), boosting._sums, [], []
+
+    def count_tasks(targets: RDD, *others):
+        tasks.append(targets.getNumPartitions())
+        return sums(targets, *others)
+
+    monkeypatch.setattr(boosting, "_sums", count_tasks)
+    for cores, expected in ((8, 8), (1, 2)):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        tasks.clear()
+        model = boosting.boost(df, df.label, list(FEATURES), trees=2, held=df.held, **SETTINGS)
+        models.append([[*tree.feature, *tree.cut, *tree.value, *tree.gain] for tree in model.trees])
+        assert set(tasks) == {expected}
+    assert len(models[0]) == 2 and models[0] == models[1]
