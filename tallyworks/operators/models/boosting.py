@@ -7,6 +7,9 @@ are those of ``GBTRegressor``, so both fit the same model to rows that are laid
 
 The rows of one input partition form a part. Choices are drawn and sums are taken part by part, so
 a task can work on several parts, and the model does not depend on which.
+
+RDDs hold the fields of a block as a plain dict. The library is pickled by value, so an instance
+would carry the code of its class, which takes longer to write and read than the rows.
 """
 
 import gc
@@ -234,7 +237,7 @@ class Booster:
                 recent = grown[number - number % draws.TREES_PER_DRAW :]
                 # The first tree fits the label, and each later one the slope of the squared error.
                 factor, weight = (2.0, self._learning_rate) if number else (1.0, 1.0)
-                targets = blocks.map(partial(_Block.targets, trees=recent, factor=factor))
+                targets = blocks.map(partial(_targets, trees=recent, factor=factor))
                 sums_at = partial(_sums, targets.persist(_KEPT), self._parts)
                 at_root, (count, squares) = sums_at(Tree.unsplit(depth), 0)
                 earlier.unpersist()
@@ -345,12 +348,12 @@ def _packed(
             piece = {"part": chunk["part"], "start": chunk["start"], "data": records.tobytes()}
             yield pa.RecordBatch.from_pylist([piece])
 
-    def blocks(parts: Iterator[tuple[int, bytes]]) -> Iterator[_Block]:
+    def blocks(parts: Iterator[tuple[int, bytes]]) -> Iterator[dict]:
         for part, data in parts:
             records = np.frombuffer(data, record)
             for start in range(0, len(records), size):
                 some = records[start : start + size]
-                yield _Block(part, some["bins"].T.copy(), some["label"].copy(), some["held"].copy())
+                yield {"part": part, **{name: some[name].T.copy() for name in record.names}}
 
     return _dealt(chunks.mapInArrow(pack, draws.PIECE), tasks).mapPartitions(blocks)
 
@@ -367,14 +370,18 @@ def _dealt(pieces: DataFrame, tasks: int) -> RDD:
     return pieces.repartitionById(tasks, task).rdd.mapPartitions(joined)
 
 
-def _renewed(task: tuple[list[_Block], list[tuple]], trees: Sequence[Tree]) -> Iterator[_Block]:
+def _renewed(task: tuple[list[dict], list[tuple]], trees: Sequence[Tree]) -> Iterator[dict]:
     """A task's blocks after the ``trees``, with new choices dealt to the rows that are not held."""
     blocks, drawn = task
     left = {part: np.frombuffer(data, np.uint8) for part, data in drawn}
-    for block in blocks:
+    for block in (_Block(**fields) for fields in blocks):
         choices, fitted = np.zeros(len(block.held), np.uint8), np.flatnonzero(~block.held)
         choices[fitted], left[block.part] = np.split(left[block.part], [len(fitted)])
-        yield replace(block.after(trees), choices=choices)
+        yield vars(replace(block.after(trees), choices=choices))
+
+
+def _targets(block: dict, trees: Sequence[Tree], factor: float) -> dict:
+    return vars(_Block(**block).targets(trees, factor))
 
 
 def _grow(sums_at: Callable, at_root: np.ndarray, depth: int, offered: Iterator[list[int]]) -> Tree:
@@ -441,8 +448,9 @@ def _sums(targets: RDD, parts: int, tree: Tree, level: int) -> list[np.ndarray]:
         sums = np.array([counts, powers.real, powers.imag]).reshape(3, -1, width, BIN_ROOM)
         return [sums.swapaxes(1, 2), errors]
 
-    def of_task(blocks: Iterator[_Targets]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    def of_task(stored: Iterator[dict]) -> Iterator[tuple[int, list[np.ndarray]]]:
         _freeze_imports()
+        blocks = (_Targets(**fields) for fields in stored)
         return ((part, of_part(own)) for part, own in groupby(blocks, attrgetter("part")))
 
     def in_order(found: Iterable[tuple[int, list[np.ndarray]]]) -> list[np.ndarray]:

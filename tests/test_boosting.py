@@ -1,7 +1,7 @@
 """Boosting on packed rows fits the model that MLlib fits, and keeps far less in memory."""
 
 import pytest
-from pyspark import RDD, SparkContext
+from pyspark import RDD, SparkContext, cloudpickle
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -114,3 +114,16 @@ def test_parts_share_tasks_without_changing_the_model(spark, monkeypatch):
         models.append([[*tree.feature, *tree.cut, *tree.value, *tree.gain] for tree in model.trees])
         assert set(tasks) == {expected}
     assert len(models[0]) == 2 and models[0] == models[1]
+
+
+def test_cached_blocks_carry_no_code(spark, monkeypatch):
+    persist, sizes = RDD.persist, []
+
+    def measure_and_persist(rdd: RDD, level) -> RDD:
+        sizes.extend(len(cloudpickle.dumps(block)) for block in rdd.collect())
+        return persist(rdd, level)
+
+    monkeypatch.setattr(RDD, "persist", measure_and_persist)
+    df = examples(spark, 10, 1)
+    boosting.boost(df, df.label, list(FEATURES), trees=2, **SETTINGS)
+    assert len(sizes) == 3 and max(sizes) < 1000
