marketing_dashboard_kpis: read the value report once

Symptom: The dashboard scanned the per-user value report three times: for the values on offer, to see whether the year has a row, and to count users.
Evidence: On 2.4 million purchases, the profiler shows two full scans of 1,037,148 report rows and a probe of every report file; 13,211,795 rows read in 19 scans and 42 stages.
Fix: YearView takes the selections and gets all three answers from one aggregate, of which only a row per filter value and selection is stored. marketing_kpis now takes the view's user counts in place of the report rows.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1157 -> 1047 s, shuffle 2.59 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 10.15 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6909 -> 4860 s, shuffle 15.76 -> 14.22 GB, spill 0.00 -> 0.00 GB, read 69.39 -> 62.67 GB, longest task 53 -> 35 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1026 -> 1091 s, shuffle 2.61 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 11.48 -> 10.27 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import period_start
 from tallyworks.functions.labels import short_currency
 from tallyworks.functions.numbers import exact_sum, exact_total, safe_divide, sum_or_zero
+from tallyworks.functions.text import map_values
 from tallyworks.operators.cleaning import first_non_null, parsed_once
 from tallyworks.operators.joins import broadcast_if_small, join_null_safe
 from tallyworks.operators.ordering import row_numbers
@@ -21,11 +22,12 @@ from tallyworks.operators.reshape import (
     matching_labels,
     stack_columns,
     union_all,
+    union_tagged,
 )
 from tallyworks.plans.marketing.channels import CHANNEL
 from tallyworks.plans.marketing.economics import LTV_KEY, cac_by_channel
 from tallyworks.sources.tables import literal_table
-from tallyworks.storage import materialize
+from tallyworks.storage import materialize, materialize_and_measure
 
 TREND_GRAINS = ("day", "week", "month", "quarter")
 
@@ -48,6 +50,9 @@ class Selection:
         return reduce(and_, conditions, F.lit(True))
 
 
+Selections = Mapping[str, Selection]
+
+
 def _within(column: str, year: int | None) -> Column:
     if year is None:
         return F.lit(True)
@@ -78,26 +83,63 @@ def daily_spend(ads: DataFrame) -> DataFrame:
     return materialize(ads.groupBy(*CHANNEL, day).agg(exact_sum("spend_usd").alias("spend_usd")))
 
 
+def _summarize(cac: DataFrame, ltv: DataFrame, selections: Selections) -> DataFrame:
+    """One row per ``dimension`` and ``member`` that occurs in the reports, from a single pass.
+
+    Besides the channel columns, the dimensions are ``report``, whose members name the two tables,
+    and ``selection``, whose members each have the ``count`` of their distinct users.
+    """
+    reports = {"cac": cac.select(*CHANNEL), "ltv": ltv.select(*CHANNEL, "user_id")}
+    names = {f"users_{position}": name for position, name in enumerate(selections)}
+    rows = union_tagged(reports, "report").withColumns({
+        title: F.when(selections[name].matches(), F.col("user_id")) for title, name in names.items()
+    })
+    values = stack_columns(rows, ["report", *CHANNEL, *names]).distinct()
+    # Once distinct, user ids give way to the name of their selection, under which they are counted.
+    selection = map_values("dimension", names)
+    return values.groupBy(
+        F.when(selection.isNull(), F.col("dimension")).otherwise("selection").alias("dimension"),
+        F.coalesce(selection, "member").alias("member"),
+    ).count()
+
+
 class YearView:
     """One year as the dashboard sees it, or all time if ``year`` is None.
 
     ``cac`` and ``ltv`` are the report rows whose first purchase lies in the year. The sources,
-    platforms and countries that occur in them are the ones on offer.
+    platforms and countries that occur in them are the ones on offer. The pass that finds them also
+    gives the names of the ``reports_with_rows``, and the distinct ``users`` in the ``ltv`` rows of
+    each of the ``selections``.
     """
 
-    def __init__(self, cac: DataFrame, ltv: DataFrame, year: int | None) -> None:
+    def __init__(
+        self, cac: DataFrame, ltv: DataFrame, year: int | None, selections: Selections | None = None
+    ) -> None:
         self.year = year
         self.cac = materialize(cac.where(_within("first_purchase_date", year)))
         self.ltv = ltv.where(_within("first_purchase_date", year))
-        channels = self.cac.select(*CHANNEL).union(self.ltv.select(*CHANNEL))
-        self._on_offer = broadcast_if_small(stack_columns(channels, CHANNEL).distinct())
+        summary, found = materialize_and_measure(
+            _summarize(self.cac, self.ltv, selections or {}),
+            reports=F.collect_set(F.when(F.col("dimension") == "report", F.col("member"))),
+        )
+        self.reports_with_rows = found["reports"]
+        self.users = summary.where(F.col("dimension") == "selection").selectExpr(
+            "member AS selection", "count AS users"
+        )
+        self._on_offer = broadcast_if_small(summary.select("dimension", "member"))
 
     @classmethod
-    def of_groups(cls, groups: DataFrame, ads: DataFrame, year: int | None) -> "YearView":
+    def of_groups(
+        cls,
+        groups: DataFrame,
+        ads: DataFrame,
+        year: int | None,
+        selections: Selections | None = None,
+    ) -> "YearView":
         """The view of :func:`purchase_groups`, for which no report has to be written first."""
         placed = groups.dropna(subset=LTV_KEY)
         ltv = placed.withColumnRenamed("purchase_date", "first_purchase_date")
-        return cls(cac_by_channel(groups, ads), ltv, year)
+        return cls(cac_by_channel(groups, ads), ltv, year, selections)
 
     def purchases(self, purchases: DataFrame) -> DataFrame:
         """The year's purchases that are on offer, each with a ``purchase_count`` of 1."""
@@ -125,9 +167,12 @@ class YearView:
 
 
 def marketing_kpis(
-    cac: DataFrame, ltv: DataFrame, purchases: DataFrame, selections: Mapping[str, Selection]
+    cac: DataFrame, users: DataFrame, purchases: DataFrame, selections: Selections
 ) -> DataFrame:
-    """One row of headline figures per named ``selection``, all from one pass over each table."""
+    """One row of headline figures per named ``selection``, all from one pass over each table.
+
+    ``users`` is that of a :class:`YearView` with the same selections.
+    """
     matching = matching_labels({name: chosen.matches() for name, chosen in selections.items()})
 
     def per_selection(df: DataFrame, *aggregates: Column) -> DataFrame:
@@ -141,7 +186,7 @@ def marketing_kpis(
             F.sum("new_customers").alias("customers"),
         ),
         per_selection(purchases, exact_sum("purchase_amount").alias("revenue")),
-        per_selection(ltv, F.count_distinct("user_id").alias("users")),
+        users,
     ])
     totals = sides.groupBy("selection").agg(
         *[sum_or_zero(name).alias(name) for name in ("spend", "revenue", "customers", "users")]

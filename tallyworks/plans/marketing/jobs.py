@@ -11,7 +11,7 @@ from tallyworks.functions.columns import ColumnOrName
 from tallyworks.plans.marketing import dashboard
 from tallyworks.plans.marketing.ads import read_ad_folder
 from tallyworks.plans.marketing.channels import CHANNEL
-from tallyworks.plans.marketing.dashboard import Selection, YearView
+from tallyworks.plans.marketing.dashboard import Selection, Selections, YearView
 from tallyworks.plans.marketing.economics import CAC_SCHEMA, cac_by_channel, user_ltv
 from tallyworks.plans.marketing.purchases import count_unreadable_dates, read_purchases
 from tallyworks.sources.delimited import CsvExport, CsvOptions
@@ -86,9 +86,9 @@ def dashboard_kpis(
     REPORTS is the output folder of the cost and value jobs. Without a YEAR, all rows count.
     """
     bought = read_purchases(spark, purchases, csv_options)
-    view = _stored_year(spark, reports, year)
     selections = {"all": Selection(), "focus": Selection(countries, platforms, sources)}
-    kpis = dashboard.marketing_kpis(view.cac, view.ltv, view.purchases(bought), selections)
+    view = _stored_year(spark, reports, year, selections)
+    kpis = dashboard.marketing_kpis(view.cac, view.users, view.purchases(bought), selections)
     return publish(kpis, f"{output}/kpis", ["selection"])
 
 
@@ -119,14 +119,17 @@ def dashboard_charts(
     return publish(breakdown, f"{output}/breakdown", ["dimension", "revenue_rank"])
 
 
-def _stored_year(spark: SparkSession, reports: str, year: int | None) -> YearView:
+def _stored_year(
+    spark: SparkSession, reports: str, year: int | None, selections: Selections | None = None
+) -> YearView:
     whole_fields = {"multiLine": "true"}
     view = YearView(
         CAC_REPORT.read(spark, f"{reports}/cac", whole_fields),
         LTV_REPORT.read(spark, f"{reports}/ltv", whole_fields),
         year,
+        selections,
     )
-    for name, rows in (("cac", view.cac), ("ltv", view.ltv)):
-        if rows.isEmpty():
+    for name in ("cac", "ltv"):
+        if name not in view.reports_with_rows:
             raise InputError(f"The report {reports}/{name} has no row for {year or 'any year'}.")
     return view

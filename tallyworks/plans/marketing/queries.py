@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.marketing import dashboard, economics
 from tallyworks.plans.marketing.ads import AD_LINES, conform_ads
-from tallyworks.plans.marketing.dashboard import Selection, YearView
+from tallyworks.plans.marketing.dashboard import Selection, Selections, YearView
 from tallyworks.plans.marketing.purchases import (
     PURCHASES,
     conform_purchases,
@@ -25,10 +25,12 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_purchases(read_table(spark, data_dir, "purchases", PURCHASES.schema))
 
 
-def _reporting_year(purchases: DataFrame, ads: DataFrame) -> tuple[YearView, DataFrame]:
+def _reporting_year(
+    purchases: DataFrame, ads: DataFrame, selections: Selections | None = None
+) -> tuple[YearView, DataFrame]:
     """The view of the reporting year, and the purchases that it shows, in groups."""
     groups = dashboard.purchase_groups(purchases, REPORTING_YEAR)
-    view = YearView.of_groups(groups, ads, REPORTING_YEAR)
+    view = YearView.of_groups(groups, ads, REPORTING_YEAR, selections)
     return view, view.grouped_purchases(groups)
 
 
@@ -71,9 +73,11 @@ def purchase_campaign_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting year's headline figures, overall and for the focus markets."""
-    view, bought = _reporting_year(_purchases(spark, data_dir), ad_exports_conform(spark, data_dir))
     selections = {"all": Selection(), "focus": FOCUS}
-    return dashboard.marketing_kpis(view.cac, view.ltv, bought, selections)
+    view, bought = _reporting_year(
+        _purchases(spark, data_dir), ad_exports_conform(spark, data_dir), selections
+    )
+    return dashboard.marketing_kpis(view.cac, view.users, bought, selections)
 
 
 def unit_economics_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
