@@ -67,8 +67,11 @@ def purchase_groups(purchases: DataFrame, year: int | None) -> DataFrame:
     """
     needed = parsed_once(purchases.select(*LTV_KEY, "purchase_date", "row_id", "purchase_amount"))
     in_year = _within("purchase_date", year)
+    # This aggregate sorts its rows by the key before the shuffle. With the campaign in front, its
+    # long texts repeat from row to row, and the shuffle's compression removes them.
+    key = ["campaign_id", *[name for name in LTV_KEY if name != "campaign_id"]]
     return materialize(
-        needed.groupBy(*LTV_KEY).agg(
+        needed.groupBy(*key).agg(
             F.min("purchase_date").alias("purchase_date"),
             first_non_null("row_id", ["purchase_date", "row_id"]).alias("row_id"),
             exact_sum(F.when(in_year, F.col("purchase_amount"))).alias("purchase_amount"),

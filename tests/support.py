@@ -47,6 +47,20 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def shuffled_bytes(df: DataFrame) -> int:
+    """Run ``df``, and return the bytes that its shuffles wrote."""
+
+    def written(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name.endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleBytesWritten").value() if name == "Exchange" else 0
+        return own + sum(written(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def write_text(path: Path, text: str) -> str:
     """Write an indented block of lines to a file, and return its path."""
     path.parent.mkdir(parents=True, exist_ok=True)

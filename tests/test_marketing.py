@@ -1,14 +1,15 @@
 """What the marketing jobs read and move, and their odd cases, on rows made up for the tests."""
 
 from collections import defaultdict
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.errors import InputError
-from tallyworks.plans.marketing import jobs
-from tests.support import rows, write_text
+from tallyworks.plans.marketing import dashboard, jobs
+from tests.support import rows, shuffled_bytes, write_text
 
 HEADERS = {
     "purchases": "user_id,purchase_date,ad_source,platform,country,purchase_amount",
@@ -16,6 +17,10 @@ HEADERS = {
     "first_purchase_date,last_purchase_date",
     "ltv": "user_id,ad_source,platform,country,first_purchase_date",
 }
+PURCHASE = """row_id long, user_id string, purchase_date timestamp_ntz, purchase_amount double,
+    campaign_id string, campaign string, ad_source string, platform string, country string"""
+CHANNEL = ("google", "ios", "US")
+LAST_YEAR, MARCH, MAY = datetime(2024, 12, 31), datetime(2025, 3, 1), datetime(2025, 5, 1)
 
 
 @pytest.fixture
@@ -90,3 +95,49 @@ def test_each_report_needs_a_row_of_the_year_however_bare(spark, export, tmp_pat
         users(2024, 2025)
     with pytest.raises(InputError, match="ltv has no row for 2025"):
         users(2025, 2024)
+
+
+@pytest.fixture
+def unstored_groups(monkeypatch):
+    """Gives the purchase groups of 2025 with the plan that makes them."""
+    monkeypatch.setattr(dashboard, "materialize", lambda df: df)
+    return lambda purchases: dashboard.purchase_groups(purchases, 2025)
+
+
+def test_long_campaign_names_add_little_to_the_shuffle(spark, table, unstored_groups):
+    one = table([(1, "ann", MARCH, 1.0, "c1", "spring", *CHANNEL)], PURCHASE)
+    campaign = (F.col("id") % 200).cast("string")
+    purchases = spark.range(20_000, numPartitions=2).crossJoin(one).withColumns({
+        "user_id": F.col("id").cast("string"), "campaign_id": campaign
+    })
+    long_name = F.concat(*[F.sha2(F.concat(campaign, F.lit(part)), 512) for part in "abc"])
+    short, long = (
+        shuffled_bytes(unstored_groups(purchases.withColumn("campaign", name)))
+        for name in (campaign, long_name)
+    )
+    assert long - short < 0.2 * 20_000 * 384
+
+
+def test_purchase_groups_with_nulls_and_repeats(table, any_size):
+    purchases = table(
+        [
+            *[(5, "ann", MARCH, 1.0, "c1", "spring", *CHANNEL)] * 2,
+            (6, "ann", LAST_YEAR, 2.0, "c1", "spring", *CHANNEL),
+            (1, "ann", None, 4.0, "c1", "spring", *CHANNEL),
+            (8, "ann", MAY, 8.0, "c1", "renamed", *CHANNEL),
+            (7, "ann", MAY, 16.0, "c1", "renamed", *CHANNEL),
+            (None, "ann", MARCH, 32.0, None, "spring", *CHANNEL),
+            (9, "ann", MAY, 64.0, None, "spring", *CHANNEL),
+            (3, None, None, 128.0, None, None, None, None, None),
+        ],
+        PURCHASE,
+    )
+    shown = ("user_id", "campaign_id", "campaign", "purchase_date", "row_id")
+    groups = dashboard.purchase_groups(purchases, 2025)
+    assert rows(groups, *shown, "purchase_amount", "purchase_count") == [
+        (None, None, None, None, 3, None, 0),
+        ("ann", None, "spring", MARCH, 9, 96, 2),
+        ("ann", "c1", "renamed", MAY, 7, 24, 2),
+        ("ann", "c1", "spring", LAST_YEAR, 6, 2, 2),
+    ]
+    assert dashboard.purchase_groups(table([], PURCHASE), 2025).isEmpty()
