@@ -119,4 +119,10 @@ def first_non_null(column: ColumnOrName, order_by: Sequence[str]) -> Column:
     """Aggregate: the first value that is not null, with nulls in ``order_by`` sorting last."""
     value = as_column(column)
     order = F.struct(*[part for name in order_by for part in (F.isnull(name), F.col(name))])
-    return F.min_by(value, F.when(value.isNotNull(), order))
+    if not isinstance(column, str) or column not in order_by:
+        return F.min_by(value, F.when(value.isNotNull(), order))
+    # The order holds the value already. Rows without a null in it give the same minimum for each
+    # of its columns, which Spark shuffles once however many of them are picked.
+    has_gap = any_null(order_by)
+    complete = F.min(F.when(~has_gap, order))
+    return F.least(complete, F.min(F.when(has_gap & value.isNotNull(), order)))[column]

@@ -70,10 +70,10 @@ def purchase_groups(purchases: DataFrame, year: int | None) -> DataFrame:
     # This aggregate sorts its rows by the key before the shuffle. With the campaign in front, its
     # long texts repeat from row to row, and the shuffle's compression removes them.
     key = ["campaign_id", *[name for name in LTV_KEY if name != "campaign_id"]]
+    order = ["purchase_date", "row_id"]
     return materialize(
         needed.groupBy(*key).agg(
-            F.min("purchase_date").alias("purchase_date"),
-            first_non_null("row_id", ["purchase_date", "row_id"]).alias("row_id"),
+            *[first_non_null(name, order).alias(name) for name in order],
             exact_sum(F.when(in_year, F.col("purchase_amount"))).alias("purchase_amount"),
             F.count_if(in_year).alias("purchase_count"),
         )

@@ -14,7 +14,7 @@ from tallyworks import storage
 from tallyworks.errors import DataQualityError, InputError
 from tallyworks.operators import cleaning, encoding, joins, profiling, reshape, validation
 from tallyworks.operators.ordering import row_numbers
-from tests.support import AS_IF_LARGE, plan_of, rows, settings
+from tests.support import AS_IF_LARGE, plan_of, rows, settings, shuffled_bytes
 
 
 def test_columns_are_found_by_any_spelling(table):
@@ -40,6 +40,29 @@ def test_first_row_keeps_nulls_and_first_value_skips_them(table):
     assert rows(df.agg(cleaning.first_non_null("v", ["at"]))) == [("second",)]
 
 
+def test_first_values_of_the_order_itself_skip_nulls(table, any_size):
+    groups = {
+        "copies": [(2, 1), (1, 8), (1, 7), (1, 7)],
+        "gap first": [(1, None), (2, 9), (None, 3)],
+        "gaps only": [(None, 3), (4, None), (None, 2)],
+        None: [(None, None)],
+    }
+    df = table([(k, *row) for k, own in groups.items() for row in own], "k string, at int, n int")
+    firsts = [cleaning.first_non_null(name, ["at", "n"]) for name in ("at", "n")]
+    assert rows(df.groupBy("k").agg(*firsts)) == [
+        (None, None, None), ("copies", 1, 7), ("gap first", 1, 9), ("gaps only", 4, 2)
+    ]
+
+
+def test_first_values_of_the_order_itself_shuffle_it_once(spark):
+    df = spark.range(20_000, numPartitions=2).selectExpr(
+        "string(id) AS k", "nullif(xxhash64(id), 0) AS at", "nullif(xxhash64(id, 1), 0) AS n"
+    )
+    firsts = [cleaning.first_non_null(name, ["at", "n"]) for name in ("at", "n")]
+    one_copy = shuffled_bytes(df.groupBy("k").agg(F.min(F.struct("at", "n"))))
+    assert shuffled_bytes(df.groupBy("k").agg(*firsts)) < 1.25 * one_copy
+
+
 def test_a_parse_is_not_copied_into_filters(spark):
     parsed = spark.range(3).select(F.md5(F.col("id").cast("string")).alias("v"))
     filtered = cleaning.parsed_once(parsed).where("v > '1' AND v < 'f'")
