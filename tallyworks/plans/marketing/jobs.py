@@ -41,7 +41,9 @@ def cac_report(
     """
     bought = read_purchases(spark, purchases, csv_options)
     spent = read_ad_folder(spark, ads, multi_line=not split_ad_files)
-    return _publish(bought, lambda rows: cac_by_channel(rows, spent), f"{output}/cac", CHANNEL)
+    return _publish(
+        bought, lambda rows: cac_by_channel(rows, spent), "new_customers", f"{output}/cac", CHANNEL
+    )
 
 
 def ltv_report(
@@ -50,21 +52,26 @@ def ltv_report(
     """Write lifetime value per user, channel and campaign to OUTPUT/ltv, from a purchase CSV."""
     bought = read_purchases(spark, purchases, csv_options)
     order = ["user_id", F.asc_nulls_last("first_purchase_date")]
-    return _publish(bought, user_ltv, f"{output}/ltv", order)
+    return _publish(bought, user_ltv, "purchase_count", f"{output}/ltv", order)
 
 
 def _publish(
     bought: DataFrame,
     report: Callable[[DataFrame], DataFrame],
+    counter: str,
     path: str,
     order_by: Sequence[ColumnOrName],
 ) -> JobResult:
-    """Publish a report of the purchases, counting their unreadable dates in the same pass."""
-    seen = Observation()
+    """Publish a report of the purchases, counting their unreadable dates in the same pass.
+
+    ``counter`` is a column of the report that is positive only in rows made from purchases.
+    """
+    seen, reported = Observation(), Observation()
     watched = bought.observe(seen, F.count_if(F.isnull("purchase_date")).alias("undated"))
-    result = publish(report(watched), path, order_by)
+    rows = report(watched).observe(reported, F.bool_or(F.col(counter) > 0).alias("has_purchases"))
+    result = publish(rows, path, order_by)
     # Spark discards a branch of the plan that turns out empty, and its observation with it.
-    was_observed = not result.table.where(F.isnotnull("first_purchase_date")).isEmpty()
+    was_observed = result.figures["rows_written"] > 0 and reported.get["has_purchases"]
     undated = seen.get["undated"] if was_observed else count_unreadable_dates(bought)
     log.info("%d purchases have no readable date.", undated)
     return JobResult(result.table, {"unreadable_dates": undated, **result.figures})

@@ -49,6 +49,26 @@ def rows_read(spark, monkeypatch):
     return lambda: {name: counter.value for name, counter in counters.items() if counter.value}
 
 
+@pytest.mark.parametrize(("day", "undated"), [("2025-01-01", 1), ("soon", 3)])
+def test_the_value_report_reads_only_the_export_and_once(
+    spark, export, tmp_path, rows_read, day, undated
+):
+    purchases = export("purchases", *[f"ann,{day},google,ios,US,1"] * 2, ",,google,ios,US,1")
+    figures = jobs.ltv_report(spark, purchases, str(tmp_path)).figures
+    assert figures == {"unreadable_dates": undated, "rows_written": 1}
+    assert rows_read() == {"purchases": 3}
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_unreadable_dates_are_counted_without_a_customer(spark, export, tmp_path, copies):
+    purchases = export("purchases", *[",soon,google,ios,US,1"] * copies)
+    write_text(tmp_path / "ads" / "google.csv", "os,geo,cost\nios,US,5\n")
+    cost = jobs.cac_report(spark, purchases, str(tmp_path / "ads"), str(tmp_path))
+    assert cost.figures == {"unreadable_dates": copies, "rows_written": 1}
+    value = jobs.ltv_report(spark, purchases, str(tmp_path))
+    assert value.figures == {"unreadable_dates": copies, "rows_written": 0}
+
+
 def test_the_dashboard_reads_each_input_once(spark, export, tmp_path, rows_read):
     export("cac", "google,ios,US,2,4,2,2025-01-01,2025-01-02")
     export("ltv", "ann,google,ios,US,2025-01-01", "bob,google,ios,US,2025-01-02")
