@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import ColumnOrName
 from tallyworks.functions.dates import date_text
 from tallyworks.functions.numbers import exact_sum, round_product, round_ratio
 from tallyworks.operators.cleaning import first_non_null, parsed_once
@@ -96,18 +97,32 @@ def attach_campaign_start(purchases: DataFrame, ads: DataFrame) -> DataFrame:
     )
 
 
-def user_ltv(purchases: DataFrame, repeat_uplift: float = REPEAT_UPLIFT) -> DataFrame:
+def user_ltv(
+    purchases: DataFrame,
+    repeat_uplift: float = REPEAT_UPLIFT,
+    order_by: Sequence[ColumnOrName] = (),
+) -> DataFrame:
     """Revenue and lifetime value per user and channel, and per campaign where the export has one.
 
     The value is the revenue, raised by ``repeat_uplift`` for every purchase after the first.
+
+    ``order_by`` sorts the rows by columns of the key and by the two dates. A sort computes its
+    input twice, first to choose its ranges, so rounding and formatting come after it.
     """
     key = [name for name in LTV_KEY if name in purchases.columns]
     placed = parsed_once(purchases.select(*key, "purchase_amount", "purchase_date"))
-    customers = placed.dropna(subset=key).groupBy(*key).agg(
-        F.bround(exact_sum("purchase_amount"), 2).alias("total_revenue"),
+    day = F.col("purchase_date").cast("date")
+    totals = placed.dropna(subset=key).groupBy(*key).agg(
+        exact_sum("purchase_amount").alias("total_revenue"),
         F.count("*").alias("purchase_count"),
-        date_text(F.min("purchase_date")).alias("first_purchase_date"),
-        date_text(F.max("purchase_date")).alias("last_purchase_date"),
+        F.min(day).alias("first_purchase_date"),
+        F.max(day).alias("last_purchase_date"),
     )
+    ordered = totals.orderBy(*order_by) if order_by else totals
+    customers = ordered.withColumns({
+        "total_revenue": F.bround("total_revenue", 2),
+        "first_purchase_date": date_text("first_purchase_date"),
+        "last_purchase_date": date_text("last_purchase_date"),
+    })
     uplift = 1 + F.lit(repeat_uplift).cast("decimal(12,8)") * (F.col("purchase_count") - 1)
     return customers.withColumn("ltv_usd", round_product("total_revenue", uplift))

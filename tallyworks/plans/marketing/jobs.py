@@ -52,7 +52,9 @@ def ltv_report(
     """Write lifetime value per user, channel and campaign to OUTPUT/ltv, from a purchase CSV."""
     bought = read_purchases(spark, purchases, csv_options)
     order = ["user_id", F.asc_nulls_last("first_purchase_date")]
-    return _publish(bought, user_ltv, "purchase_count", f"{output}/ltv", order)
+    return _publish(
+        bought, lambda rows: user_ltv(rows, order_by=order), "purchase_count", f"{output}/ltv"
+    )
 
 
 def _publish(
@@ -60,7 +62,7 @@ def _publish(
     report: Callable[[DataFrame], DataFrame],
     counter: str,
     path: str,
-    order_by: Sequence[ColumnOrName],
+    order_by: Sequence[ColumnOrName] = (),
 ) -> JobResult:
     """Publish a report of the purchases, counting their unreadable dates in the same pass.
 

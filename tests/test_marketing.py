@@ -3,13 +3,14 @@
 from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.errors import InputError
 from tallyworks.plans.marketing import dashboard, jobs
-from tests.support import rows, shuffled_bytes, write_text
+from tests.support import plan_of, rows, shuffled_bytes, write_text
 
 HEADERS = {
     "purchases": "user_id,purchase_date,ad_source,platform,country,purchase_amount",
@@ -69,6 +70,38 @@ def test_unreadable_dates_are_counted_without_a_customer(spark, export, tmp_path
     assert value.figures == {"unreadable_dates": copies, "rows_written": 0}
 
 
+def test_the_value_report_is_formatted_after_its_sort(spark, export, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "publish", Mock(wraps=jobs.publish))
+    jobs.ltv_report(spark, export("purchases", "ann,2025-01-01,google,ios,US,1"), str(tmp_path))
+    after, before = plan_of(jobs.publish.call_args.args[0]).split("Exchange rangepartitioning")
+    assert "bround(total_revenue" in after
+    assert "partial_min(cast(purchase_date" in before
+
+
+def test_the_value_report_is_in_order_across_its_files(spark, export, tmp_path, any_size):
+    purchases = export(
+        "purchases",
+        "cat,0999-01-01,google,ios,US,free",
+        "bob,soon,google,ios,AT,-3",
+        "bob,2025-02-01,google,ios,DE,0.125",
+        *["bob,2025-01-09 23:59:59,google,ios,US,10"] * 2,
+        "bob,2025-03-09 02:30:00,google,ios,US,40",
+        "bob,2025-01-01,google,ios,,1",
+        ",2025-01-01,google,ios,US,1",
+        "ann,2025-06-01,google,ios,US,1",
+        "ann,,google,ios,US,1",
+    )
+    jobs.ltv_report(spark, purchases, str(tmp_path))
+    files = sorted((tmp_path / "ltv").glob("part-*.csv"))
+    assert [line for file in files for line in file.read_text().splitlines()[1:]] == [
+        "ann,google,ios,US,2.0,2,2025-06-01,2025-06-01,3.0",
+        "bob,google,ios,US,60.0,3,2025-01-09,2025-03-09,120.0",
+        "bob,google,ios,DE,0.12,1,2025-02-01,2025-02-01,0.12",
+        "bob,google,ios,AT,-3.0,1,,,-3.0",
+        "cat,google,ios,US,0.0,1,0999-01-01,0999-01-01,0.0",
+    ]
+
+
 def test_the_dashboard_reads_each_input_once(spark, export, tmp_path, rows_read):
     export("cac", "google,ios,US,2,4,2,2025-01-01,2025-01-02")
     export("ltv", "ann,google,ios,US,2025-01-01", "bob,google,ios,US,2025-01-02")
